@@ -1,0 +1,21 @@
+"""Putting a group's summary next to each of its rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of ``summary``, which has at most one row per ``by`` group, to every row.
+
+    Without ``by`` the summary's one row of numbers and text is computed now and added as
+    constants, so no join is needed. Rows without a summary get nulls.
+    """
+    if by:
+        return rows.join(summary, list(by), "left")
+    values = summary.first() or [None] * len(summary.columns)
+    constants = zip(summary.schema, values)
+    return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in constants})

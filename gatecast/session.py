@@ -1,0 +1,46 @@
+"""The Spark session that the command line uses, and a way to run independent jobs at once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+# Results never depend on these settings; they only make the jobs behave better at scale.
+RECOMMENDED_SETTINGS = {
+    # Split a hot join key even when the next step groups by that same key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams accept any lateness, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, adding each recommended setting that nobody has chosen a value for."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Submit independent Spark jobs together and return their results in order.
+
+    All jobs have ended when this returns or raises, so none is left writing in the background.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [job.result() for job in running]
