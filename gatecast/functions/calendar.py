@@ -7,6 +7,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatecast.functions.text import extract
+
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 _MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
@@ -39,7 +41,7 @@ def utc_literal(moment: datetime) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The UTC time of an ISO 8601 date and time with ``Z`` or an offset; null for other text."""
-    local, sign, hours, minutes = (F.regexp_extract(text, _INSTANT, n) for n in range(1, 5))
+    local, sign, hours, minutes = (extract(text, _INSTANT, n) for n in range(1, 5))
 
     def signed(digits: Column) -> Column:
         return F.coalesce(F.concat(sign, digits).try_cast("int"), F.lit(0))

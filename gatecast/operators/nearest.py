@@ -43,22 +43,28 @@ def with_nearest_reading(
     """
     if not timedelta(0) <= reach <= timedelta(hours=12):
         raise ValueError("The reach must be from 0 through 12 hours.")
+    measures = readings.drop(*place, reading_time).columns
     days = readings.groupBy(*place, F.to_date(reading_time).alias("_day")).agg(
-        F.collect_list(F.struct(*readings.drop(*place).columns)).alias("_readings")
+        F.collect_list(F.struct(reading_time, *measures)).alias("_readings")
     )
     moment = F.col(event_time)
     margin = F.make_dt_interval(secs=F.lit(int(reach.total_seconds())))
+    first_day, last_day = F.to_date(moment - margin), F.to_date(moment + margin)
+    hour = F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+    def with_neighbours(rows: DataFrame, day: Column, name: str) -> DataFrame:
+        """Of a day's readings, only the two on either side of the hour's start can be the best."""
+        joined = rows.withColumn("_day", day).join(days, [*place, "_day"], "left")
+        before = F.filter("_readings", lambda reading: reading[reading_time] < F.col("_hour"))
+        since = F.filter("_readings", lambda reading: reading[reading_time] >= F.col("_hour"))
+        neighbours = F.array(F.array_max(before), F.array_min(since))
+        return joined.select(*rows.columns, neighbours.alias(name))
 
     def ranked(reading: Column) -> Column:
         rank = remoteness(moment, reading[reading_time])
-        return F.struct(rank.alias("rank"), reading.alias("reading"))
+        return F.when(reading.isNotNull(), F.struct(rank.alias("rank"), reading.alias("reading")))
 
-    def with_best_on(rows: DataFrame, day: Column, name: str, needed: Column) -> DataFrame:
-        joined = rows.withColumn("_day", day).join(days, [*place, "_day"], "left")
-        best = F.when(needed, F.array_min(F.transform("_readings", ranked)))
-        return joined.select(*rows.columns, best.alias(name))
-
-    first_day, last_day = F.to_date(moment - margin), F.to_date(moment + margin)
-    matched = with_best_on(events, first_day, "_first", F.lit(True))
-    matched = with_best_on(matched, last_day, "_last", last_day > first_day)
-    return matched.select(*events.columns, F.least("_first", "_last")["reading"].alias("reading"))
+    matched = with_neighbours(events.withColumn("_hour", hour), first_day, "_first")
+    matched = with_neighbours(matched, last_day, "_last")
+    best = F.array_min(F.transform(F.concat("_first", "_last"), ranked))
+    return matched.select(*events.columns, best["reading"].alias("reading"))

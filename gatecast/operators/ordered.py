@@ -83,7 +83,8 @@ def trailing_means(
 ) -> DataFrame:
     """For each name in ``lengths``, add the mean of ``value`` over up to so many earlier rows.
 
-    The current row is left out, so a group's first row gets null. ``order`` must have no ties.
+    The current row is left out, so a group's first row gets null. ``value`` must be a whole number
+    that is never null, and ``order`` must have no ties.
     """
     slices = slice_numbers(rows, by, order)
     own, keys = rows.withColumn("_own", F.lit(True)), list(by)
@@ -92,9 +93,17 @@ def trailing_means(
         lead_in = _lead_in_rows(own, by, order, value, max(lengths.values()))
         own = own.unionByName(lead_in, allowMissingColumns=True)
 
+    # Spark adds up a sliding frame anew for every row. Differences of a running sum do not.
     window = Window.partitionBy(*keys).orderBy(*order)
-    means = {name: F.avg(value).over(window.rowsBetween(-n, -1)) for name, n in lengths.items()}
-    return own.withColumns(means).where("_own").drop("_own", _SLICE)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    running = {"_sum": F.sum(value).over(earlier), "_count": F.count("*").over(earlier)}
+
+    def mean(length: int) -> Column:
+        in_frame = F.col("_sum") - F.coalesce(F.lag("_sum", length).over(window), F.lit(0))
+        return F.try_divide(in_frame, F.least("_count", F.lit(length)))
+
+    means = {name: mean(length) for name, length in lengths.items()}
+    return own.withColumns(running).withColumns(means).where("_own").select(*rows.columns, *means)
 
 
 def slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.plans.models.encoding import CATEGORY_INPUTS, LABEL, NUMERIC_INPUTS, Encoding
+from gatecast.sources.scratch import materialize
 
 VECTOR = "features"
 # Every pass of a fit costs something per task, so tasks are only as many as the games justify.
@@ -57,6 +58,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return forest.fit(rows.select(VECTOR, LABEL))
@@ -93,7 +95,9 @@ class Ridge:
     def fit(self, train: DataFrame, encoding: Encoding) -> LinearRegressionModel:
         if self.penalty <= 0:
             raise ValueError("The penalty must be positive.")
-        rows = self.vectorize(train, encoding).select(F.col(VECTOR).alias(VECTOR, metadata={}), LABEL)
+        # Every one of the many passes would ship the encoding's plan and a name for each weight.
+        vectors = self.vectorize(train, encoding).withMetadata(VECTOR, {"ml_attr": {}})
+        rows = materialize(vectors.select(VECTOR, LABEL))
         # Spark averages the squared error and divides its penalty by the spread of the label.
         spread = train.agg(F.stddev_pop(LABEL)).first()[0]
         regression = LinearRegression(

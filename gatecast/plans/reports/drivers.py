@@ -78,12 +78,18 @@ def correlations(games: DataFrame, measures: Sequence[str] = ("attendance", *DRI
         .groupBy("pos")
         .agg(F.count("*").alias("pairs"), correlation(x, y).alias("correlation"))
     )
-    mirrored = {(a, b): pos for pos, cell in enumerate(cells) for a, b in (cell, cell[::-1])}
-    names = games.sparkSession.createDataFrame(
-        [(*cell, pos) for cell, pos in mirrored.items()],
-        "measure_a string, measure_b string, pos int",
+    both_ways = F.explode(F.array_distinct(F.array("col", F.reverse("col")))).alias("names")
+    return (
+        games.sparkSession.tvf.posexplode(F.lit([list(cell) for cell in cells]))
+        .select("pos", both_ways)
+        .join(half, "pos", "left")
+        .select(
+            F.col("names")[0].alias("measure_a"),
+            F.col("names")[1].alias("measure_b"),
+            F.zeroifnull("pairs").alias("pairs"),
+            "correlation",
+        )
     )
-    return names.join(half, "pos", "left").drop("pos").fillna({"pairs": 0})
 
 
 def by_driver(games: DataFrame, keep: Sequence[str], drivers: Sequence[str]) -> DataFrame:

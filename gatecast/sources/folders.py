@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatecast.operators.keys import require_unique
+from gatecast.operators.keys import require_unique, with_missing_columns
 from gatecast.operators.merge import overlay
 from gatecast.operators.ranking import latest_per_key
 from gatecast.session import in_parallel
@@ -96,7 +96,7 @@ class TableFolder:
     def read_or_empty(self, table: Table) -> DataFrame:
         if self.has(table):
             return self.read(table)
-        return self.spark.createDataFrame([], table.schema).limit(0)
+        return with_missing_columns(self.spark.range(0).select(), table.schema).limit(0)
 
     def path(self, table: Table | str) -> str:
         """Where other tools find a table that was written whole."""
