@@ -99,7 +99,7 @@ class Ridge:
         vectors = self.vectorize(train, encoding).withMetadata(VECTOR, {"ml_attr": {}})
         rows = materialize(vectors.select(VECTOR, LABEL))
         # Spark averages the squared error and divides its penalty by the spread of the label.
-        spread = train.agg(F.stddev_pop(LABEL)).first()[0]
+        spread = train.agg(F.stddev_samp(LABEL)).first()[0] or 0.0
         regression = LinearRegression(
             labelCol=LABEL,
             regParam=self.penalty * spread / encoding.train_games,
