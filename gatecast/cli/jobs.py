@@ -156,7 +156,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
         indoor_only=args.indoor_only,
         temperature_f=tuple(args.temperature) if args.temperature else None,
     )
-    summary = _REPORTS[args.page](options.views(spark, args), TableFolder(spark, args.output), chosen)
+    write_page = _REPORTS[args.page]
+    summary = write_page(options.views(spark, args), TableFolder(spark, args.output), chosen)
     summary.show(truncate=False)
 
 

@@ -55,7 +55,8 @@ def folder(name: str, purpose: str) -> Options:
 
 
 def day(name: str, purpose: str, **settings: Any) -> Options:
-    return {f"--{name}": {"type": date.fromisoformat, "metavar": "DATE", "help": purpose, **settings}}
+    settings |= {"type": date.fromisoformat, "metavar": "DATE", "help": purpose}
+    return {f"--{name}": settings}
 
 
 LANDING = folder("landing", "the landed schedule, feed, venue and weather documents")

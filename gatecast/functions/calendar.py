@@ -7,13 +7,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatecast.functions.text import extract
-
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 _MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
-_OFFSET = r"([+-])([01]\d|2[0-3])(?::?([0-5]\d))?"
-_INSTANT = rf"^({_MINUTE}(?::\d\d(?:\.\d+)?)?)(?:Z|{_OFFSET})\z"
+_INSTANT = rf"^{_MINUTE}(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def day_name(day: Column) -> Column:
@@ -41,13 +38,10 @@ def utc_literal(moment: datetime) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The UTC time of an ISO 8601 date and time with ``Z`` or an offset; null for other text."""
-    local, sign, hours, minutes = (extract(text, _INSTANT, n) for n in range(1, 5))
-
-    def signed(digits: Column) -> Column:
-        return F.coalesce(F.concat(sign, digits).try_cast("int"), F.lit(0))
-
-    offset = F.make_dt_interval(hours=signed(hours), mins=signed(minutes))
-    return local.try_cast("timestamp_ntz") - offset
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    instant = F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return utc_literal(datetime(1970, 1, 1)) + since_epoch
 
 
 def parse_minute(text: Column) -> Column:

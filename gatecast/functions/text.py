@@ -23,19 +23,16 @@ def look_up(label: Column, values: Mapping[str, Any]) -> Column:
     return F.try_element_at(table, label)
 
 
-def extract(text: Column, pattern: str, group: int = 1) -> Column:
-    """A pattern's group, or null where it matches nothing.
-
-    ``regexp_extract`` gives empty text there, and casting that costs an exception per row.
-    """
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
-
-
 def parse_integer(text: Column, integer_type: str) -> Column:
     """An optional sign and ASCII digits as a number; null for other text or if it is too large."""
-    return extract(text, _INTEGER).try_cast(integer_type)
+    return _captured(text, _INTEGER).try_cast(integer_type)
 
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a double; null for other text, including ``NaN`` and ``Infinity``."""
-    return extract(text, _DECIMAL).try_cast("double")
+    return _captured(text, _DECIMAL).try_cast("double")
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    # Without a match regexp_extract gives empty text, and casting that costs an exception per row.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)

@@ -43,9 +43,12 @@ def with_nearest_reading(
     """
     if not timedelta(0) <= reach <= timedelta(hours=12):
         raise ValueError("The reach must be from 0 through 12 hours.")
-    measures = readings.drop(*place, reading_time).columns
-    days = readings.groupBy(*place, F.to_date(reading_time).alias("_day")).agg(
-        F.collect_list(F.struct(reading_time, *measures)).alias("_readings")
+    packed = F.collect_list(F.struct(reading_time, *readings.drop(*place, reading_time).columns))
+    days = (
+        readings.groupBy(*place, F.to_date(reading_time).alias("_day"))
+        .agg(packed.alias("_readings"))
+        # Spark sizes readings by the compressed files they came from, and would broadcast too many.
+        .hint("merge")
     )
     moment = F.col(event_time)
     margin = F.make_dt_interval(secs=F.lit(int(reach.total_seconds())))

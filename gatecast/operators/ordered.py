@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A group with no more rows than this is never worth cutting.
@@ -135,16 +135,10 @@ def slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> C
 
 def _hot_groups(rows: DataFrame, group: Column, tasks: int) -> dict[int, int]:
     """Sizes of the groups with over ``1 / tasks`` of all rows; there are fewer than ``tasks``."""
-    everything = Observation()
-    largest = (
-        rows.groupBy(group.alias("group"))
-        .count()
-        .observe(everything, F.sum("count").alias("rows"))
-        .where(F.col("count") > MIN_HOT_ROWS)
-        .orderBy(F.desc("count"))
-        .take(tasks)
-    )
-    return {key: size for key, size in largest if size * tasks > everything.get["rows"]}
+    sizes = rows.select(group.alias("group")).rollup("group").count()
+    large = dict(sizes.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).take(tasks))
+    everything = large.pop(None, 0)
+    return {key: size for key, size in large.items() if size * tasks > everything}
 
 
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:

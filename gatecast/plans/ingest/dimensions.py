@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.calendar import day_name, is_weekend
 from gatecast.operators.merge import assign_ids, merge
 from gatecast.plans.ingest.documents import ENTRY_ORDER
+from gatecast.plans.star import teams_as
 from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit
 from gatecast.sources.schemas import DIM_DATE, DIM_TEAM, DIM_VENUE, FACT_GAME, Table
@@ -101,14 +102,10 @@ class Dimensions:
 
     def game_facts(self, games: DataFrame) -> DataFrame:
         """Rows for the game facts, with ids in place of the entries' date and names."""
-
-        def side(name: str) -> DataFrame:
-            return self.teams.select("team_name", "team_id").toDF(name, f"{name}_id")
-
         return (
             games.join(self.dates.select("game_date", "date_id"), "game_date")
-            .join(side("home_team"), "home_team")
-            .join(side("away_team"), "away_team")
+            .join(teams_as("home_team", self.teams), "home_team")
+            .join(teams_as("away_team", self.teams), "away_team")
             .join(self.venues.select("venue_name", "venue_id"), "venue_name")
             .select(*FACT_GAME.columns)
         )

@@ -7,7 +7,8 @@ counts where several say something about the same game, venue or hour.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ from gatecast.sources.scratch import materialize
 # Of two documents, or two schedule entries, the one that is greater in these columns is the later.
 DOCUMENT_ORDER = ["fetched_at", "doc_id"]
 ENTRY_ORDER = [*DOCUMENT_ORDER, "entry_no"]
-# The entry number of a row that stands for a whole document.
+# The entry number and the problem of a row that stands for a whole unreadable document.
 WHOLE_DOCUMENT = -1
+UNREADABLE = "unreadable"
 
 # The parts of each body that are used. ANY marks values whose JSON kind is checked after parsing.
 ANY = VariantType()
@@ -99,7 +101,7 @@ def list_entries(documents: DataFrame) -> DataFrame:
         }
     )
     problem = (
-        F.when(~F.col("readable"), "unreadable")
+        F.when(~F.col("readable"), UNREADABLE)
         .when(F.col("game_id").isNull(), "no_game_id")
         .when(F.coalesce(game["gameDate"], F.lit("")) == "", "no_start_time")
         .when(F.col("start_time").isNull(), "bad_start_time")
@@ -227,17 +229,43 @@ def read_parsed(landing: TableFolder, kind: Table) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ParsedDocuments:
-    """The results of the four ``parse_*`` steps."""
+class Landed:
+    """Everything that the landed documents say, and which of them could not be read.
+
+    Unreadable schedules are among the ``schedules``; ``unreadable`` lists the other kinds.
+    """
 
     schedules: DataFrame
-    feeds: DataFrame
-    venues: DataFrame
-    weather: DataFrame
+    results: DataFrame
+    locations: DataFrame
+    readings: DataFrame
+    unreadable: DataFrame
 
     @classmethod
-    def read(cls, landing: TableFolder) -> ParsedDocuments:
+    def read(cls, landing: TableFolder) -> Landed:
         """Parse every landed body once, however many steps use the result."""
-        kinds = (SCHEDULE_DOCS, FEED_DOCS, VENUE_DOCS, WEATHER_DOCS)
-        jobs = (lambda kind=kind: materialize(read_parsed(landing, kind)) for kind in kinds)
-        return cls(*in_parallel(landing.spark, *jobs))
+
+        def parse(kind: Table) -> DataFrame:
+            return materialize(read_parsed(landing, kind))
+
+        def unreadable(kind: Table, parsed: DataFrame) -> DataFrame:
+            source = F.lit(kind.name).alias("source_table")
+            return parsed.where(~F.col("readable")).select(source, "doc_id")
+
+        kinds = (FEED_DOCS, VENUE_DOCS, WEATHER_DOCS)
+        jobs = (partial(parse, kind) for kind in (SCHEDULE_DOCS, *kinds))
+        schedules, feeds, venues, weather = in_parallel(landing.spark, *jobs)
+        broken = reduce(DataFrame.unionByName, map(unreadable, kinds, (feeds, venues, weather)))
+        return cls(
+            schedules,
+            latest_results(feeds),
+            latest_locations(venues),
+            latest_readings(weather),
+            broken.distinct(),
+        )
+
+    def settled(self) -> Landed:
+        """The same with all revisions worked out now, for a load in several batches."""
+        jobs = (partial(materialize, t) for t in (self.results, self.locations, self.readings))
+        results, locations, readings = in_parallel(self.schedules.sparkSession, *jobs)
+        return replace(self, results=results, locations=locations, readings=readings)

@@ -15,9 +15,8 @@ from gatecast.plans.ingest import staging
 from gatecast.plans.ingest.dimensions import DEFAULT_LEAGUE, Dimensions, merge_venues
 from gatecast.plans.ingest.documents import (
     WHOLE_DOCUMENT,
-    ParsedDocuments,
+    Landed,
     latest_locations,
-    latest_readings,
     latest_results,
     read_parsed,
 )
@@ -41,9 +40,8 @@ from gatecast.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# What the latest load could not use, and how it accounts for its entries.
+# What the latest load could not use.
 REJECTS = Table("load_rejects", key=("source_table", "doc_id", "entry_no"))
-COUNTERS = Table("load_counters", key=("batch_no",))
 # The games that the latest load wrote, each with the last of its batches to do so.
 LOADED_GAMES = Table("loaded_games", struct(game_id=BIGINT, batch_no=INT), key=("game_id",))
 
@@ -59,14 +57,17 @@ class LoadOptions:
 
 def load_documents(
     landing: TableFolder, warehouse: TableFolder, options: LoadOptions = LoadOptions()
-) -> None:
+) -> dict[str, int]:
     """Merge the games that drew a crowd, with their dates, teams, venues and weather.
 
-    The five tables, ``REJECTS``, ``COUNTERS`` and ``LOADED_GAMES`` change together or not at all.
-    Tables that do not exist yet are created, and loading the same documents again changes nothing.
+    The five tables, ``REJECTS`` and ``LOADED_GAMES`` change together or not at all. Missing tables
+    are created, and those from before the score or coordinate columns gain them. Loading the same
+    documents again changes nothing. Returns the counters of ``count_entries``, which the warehouse
+    also keeps in its notes.
     """
     with scratch_scope(warehouse.spark), warehouse.commit(backlog=None) as commit:
-        load_batch(commit, ParsedDocuments.read(landing), options, batch_no=1)
+        load_batch(commit, Landed.read(landing), options, batch_no=1)
+    return warehouse.notes["counters"]
 
 
 def load_backlog(
@@ -74,80 +75,78 @@ def load_backlog(
     warehouse: TableFolder,
     cutoffs: Sequence[datetime],
     options: LoadOptions = LoadOptions(),
-) -> None:
+) -> dict[str, int]:
     """Load the schedules in batches by fetch time, with a new batch starting at each cutoff.
 
     Every batch is a commit that also records the progress. Called again with the same arguments
-    after a stop, this carries on with the first unfinished batch.
+    after a stop, this carries on with the first unfinished batch. Returns all batches' counters.
     """
     edges = [datetime.min, *sorted(cutoffs), datetime.max]
     backlog = repr((edges[1:-1], options))
     finished = warehouse.notes["finished_batch"] if warehouse.notes.get("backlog") == backlog else 0
     if finished == len(edges) - 1:
         log.info("All %d batches are loaded already.", finished)
-        return
+        return warehouse.notes["counters"]
 
     fetched_at = F.col("fetched_at")
     with scratch_scope(warehouse.spark):
-        documents = ParsedDocuments.read(landing)
+        landed = Landed.read(landing).settled()
         for batch_no in range(finished + 1, len(edges)):
             start, end = utc_literal(edges[batch_no - 1]), utc_literal(edges[batch_no])
-            schedules = documents.schedules.where((fetched_at >= start) & (fetched_at < end))
+            schedules = landed.schedules.where((fetched_at >= start) & (fetched_at < end))
             with warehouse.commit(backlog=backlog, finished_batch=batch_no) as commit:
-                load_batch(commit, replace(documents, schedules=schedules), options, batch_no)
+                load_batch(commit, replace(landed, schedules=schedules), options, batch_no)
+    return warehouse.notes["counters"]
 
 
-def load_batch(
-    commit: Commit, documents: ParsedDocuments, options: LoadOptions, batch_no: int
-) -> None:
+def load_batch(commit: Commit, landed: Landed, options: LoadOptions, batch_no: int) -> None:
     """Write one batch into a commit. Batches after the first add to the load's own records."""
-    spark = commit.folder.spark
+    warehouse = commit.folder
     record = commit.replace if batch_no == 1 else commit.upsert
-    documents = replace(documents, schedules=options.scope.select(documents.schedules))
+    landed = replace(landed, schedules=options.scope.select(landed.schedules))
     entries = located_entries(
-        documents.schedules, documents.feeds, documents.venues, options.fallback_coordinates
+        landed.schedules, landed.results, landed.locations, options.fallback_coordinates
     )
-    stored_venues = commit.folder.read_or_empty(DIM_VENUE)
-
-    dimensions, weathered, rejects = in_parallel(
-        spark,
+    stored_venues = warehouse.read_or_empty(DIM_VENUE)
+    dimensions, weathered, _ = in_parallel(
+        warehouse.spark,
         lambda: Dimensions.write(commit, entries, options.league),
-        lambda: materialize(with_entry_weather(entries, stored_venues, documents.weather)),
-        lambda: materialize(staging.rejects(documents)),
-    )
-    games, counters = in_parallel(
-        spark,
-        lambda: materialize(staging.last_entries(weathered)),
-        lambda: materialize(count_entries(weathered, rejects)),
+        lambda: materialize(with_entry_weather(entries, stored_venues, landed.readings)),
+        lambda: record(REJECTS, staging.rejects(landed)),
     )
-    in_parallel(
-        spark,
+
+    games = materialize(staging.last_entries(weathered))
+    skipped = staging.skipped_entries(landed.schedules, landed.results)
+    counted, *_ = in_parallel(
+        warehouse.spark,
+        lambda: count_entries(weathered, skipped).first().asDict(),
         lambda: commit.upsert(FACT_GAME, dimensions.game_facts(games)),
         lambda: commit.upsert(FACT_WEATHER, games),
         lambda: record(LOADED_GAMES, games.withColumn("batch_no", F.lit(batch_no))),
-        lambda: record(COUNTERS, counters.withColumn("batch_no", F.lit(batch_no))),
-        lambda: record(REJECTS, rejects),
     )
-    log.info("Entries of batch %d: %s", batch_no, counters.first().asDict())
+    log.info("Entries of batch %d: %s", batch_no, counted)
+    earlier = {} if batch_no == 1 else warehouse.notes["counters"]
+    commit.notes["counters"] = {name: n + earlier.get(name, 0) for name, n in counted.items()}
 
 
 def located_entries(
     schedules: DataFrame,
-    feeds: DataFrame,
-    venues: DataFrame,
+    results: DataFrame,
+    locations: DataFrame,
     fallback: FallbackCoordinates | None = None,
 ) -> DataFrame:
     """The accepted entries with their game's result and their venue's location, computed once."""
-    accepted = staging.accept_entries(schedules, latest_results(feeds))
-    return materialize(staging.with_locations(accepted, latest_locations(venues), fallback))
+    accepted = staging.accept_entries(schedules, results)
+    return materialize(staging.with_locations(accepted, locations, fallback))
 
 
 def read_located_entries(
     landing: TableFolder, fallback: FallbackCoordinates | None = None
 ) -> DataFrame:
     """``located_entries`` for everything that has landed."""
-    parsed = (read_parsed(landing, kind) for kind in (SCHEDULE_DOCS, FEED_DOCS, VENUE_DOCS))
-    return located_entries(*parsed, fallback)
+    results = latest_results(read_parsed(landing, FEED_DOCS))
+    locations = latest_locations(read_parsed(landing, VENUE_DOCS))
+    return located_entries(read_parsed(landing, SCHEDULE_DOCS), results, locations, fallback)
 
 
 def placed_games(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
@@ -158,21 +157,21 @@ def placed_games(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
 
 
 def with_entry_weather(
-    entries: DataFrame, stored_venues: DataFrame, weather: DataFrame
+    entries: DataFrame, stored_venues: DataFrame, readings: DataFrame
 ) -> DataFrame:
     """Add the weather at each entry's own start, where its venue lies once the load is merged."""
     placed = at_venue_coordinates(entries, merge_venues(stored_venues, entries))
-    return with_game_weather(placed, latest_readings(weather)).drop("reading")
+    return with_game_weather(placed, readings).drop("reading")
 
 
-def count_entries(loaded: DataFrame, rejects: DataFrame) -> DataFrame:
+def count_entries(loaded: DataFrame, skipped: DataFrame) -> DataFrame:
     """One row that accounts for every schedule entry of a load. A game listed twice counts twice.
 
-    ``loaded`` are the accepted entries with their weather.
+    ``loaded`` are the accepted entries with their weather, and ``skipped`` the others.
     """
-    skipped = rejects.where(F.col("entry_no") != WHOLE_DOCUMENT).select("reason")
-    entries = loaded.select("match_kind", *MEASURES).unionByName(skipped, allowMissingColumns=True)
-    not_attended = F.col("reason").isin(*staging.NOT_ATTENDED)
+    reasons = skipped.where(F.col("entry_no") != WHOLE_DOCUMENT).select("reason")
+    entries = loaded.select("match_kind", *MEASURES).unionByName(reasons, allowMissingColumns=True)
+    not_attended = F.col("reason").isin(staging.NO_FEED, staging.NO_ATTENDANCE)
     no_coords = F.col("match_kind") == "no_coords"
     return entries.agg(
         F.count("*").alias("found"),

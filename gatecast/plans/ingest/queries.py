@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatecast.operators.merge import with_action
 from gatecast.plans import star
 from gatecast.plans.ingest import dimensions, documents, load, staging, upkeep, weather
-from gatecast.plans.ingest.documents import ParsedDocuments, read_parsed
+from gatecast.plans.ingest.documents import Landed, read_parsed
 from gatecast.plans.ingest.staging import FallbackCoordinates, LoadScope
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import (
@@ -71,17 +71,17 @@ def game_weather_nearest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries a load would find, skip and take, and how many would lack weather."""
     tables = TableFolder(spark, data_dir)
-    parsed = ParsedDocuments.read(tables)
-    entries = load.located_entries(parsed.schedules, parsed.feeds, parsed.venues)
-    loaded = load.with_entry_weather(entries, tables.read(DIM_VENUE), parsed.weather)
-    return load.count_entries(loaded, staging.rejects(parsed))
+    landed = Landed.read(tables)
+    entries = load.located_entries(landed.schedules, landed.results, landed.locations)
+    loaded = load.with_entry_weather(entries, tables.read(DIM_VENUE), landed.readings)
+    return load.count_entries(loaded, staging.skipped_entries(landed.schedules, landed.results))
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every document and entry that a load cannot use, and why."""
-    parsed = ParsedDocuments.read(TableFolder(spark, data_dir))
+    landed = Landed.read(TableFolder(spark, data_dir))
     with TableFolder.scratch(spark).commit() as commit:
-        return commit.replace(load.REJECTS, staging.rejects(parsed))
+        return commit.replace(load.REJECTS, staging.rejects(landed))
 
 
 def upsert_teams(

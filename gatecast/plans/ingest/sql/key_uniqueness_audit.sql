@@ -6,7 +6,8 @@ WITH copies(table_name, n) AS (
     UNION ALL SELECT 'fact_weather', count(*) FROM fact_weather GROUP BY game_id
     UNION ALL SELECT 'fact_attendance_forecast', count(*) FROM fact_attendance_forecast
               GROUP BY game_id, model_name
-    UNION ALL SELECT 'model_predictions', count(*) FROM model_predictions GROUP BY game_id, model_name
+    UNION ALL SELECT 'model_predictions', count(*) FROM model_predictions
+              GROUP BY game_id, model_name
     UNION ALL SELECT 'feed_docs', count(*) FROM feed_docs GROUP BY game_pk
 )
 SELECT table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, count(n) AS distinct_keys,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +14,18 @@ from gatecast.functions.text import fold_name, look_up
 from gatecast.operators.ranking import latest_per_key
 from gatecast.plans.ingest.documents import (
     ENTRY_ORDER,
+    UNREADABLE,
     WHOLE_DOCUMENT,
-    ParsedDocuments,
-    latest_results,
+    Landed,
     usable_entries,
 )
-from gatecast.sources.schemas import FEED_DOCS, SCHEDULE_DOCS, VENUE_DOCS, WEATHER_DOCS
+from gatecast.sources.schemas import SCHEDULE_DOCS
 
 # Latitude and longitude by venue name, kept by hand for venues that the service cannot place.
 FallbackCoordinates = Mapping[str, tuple[float, float]]
 
 # Reasons for leaving out an entry that is sound in itself.
-NOT_ATTENDED = ("no_feed", "no_attendance")
+NO_FEED, NO_ATTENDANCE = "no_feed", "no_attendance"
 
 
 @dataclass(frozen=True)
@@ -84,34 +83,25 @@ def mark_last_entries(entries: DataFrame) -> DataFrame:
     return marked.drop("_last")
 
 
-def rejects(documents: ParsedDocuments) -> DataFrame:
+def rejects(landed: Landed) -> DataFrame:
     """Every unreadable document and every entry that is not accepted, with the reason."""
+    entries = skipped_entries(landed.schedules, landed.results)
+    marks = {"entry_no": F.lit(WHOLE_DOCUMENT), "reason": F.lit(UNREADABLE)}
+    return entries.select(F.lit(SCHEDULE_DOCS.name).alias("source_table"), "*").unionByName(
+        landed.unreadable.withColumns(marks), allowMissingColumns=True
+    )
+
+
+def skipped_entries(schedules: DataFrame, results: DataFrame) -> DataFrame:
+    """The parsed schedule rows that ``accept_entries`` leaves out, each with its ``reason``."""
     # Broken rows skip the join: they have no game id, and would all meet in one task.
-    broken = documents.schedules.where(F.col("problem").isNotNull())
-    results = latest_results(documents.feeds).withColumnRenamed("doc_id", "feed_id")
-    no_feed, no_attendance = NOT_ATTENDED
+    broken = schedules.where(F.col("problem").isNotNull())
+    problem = F.when(F.col("feed_id").isNull(), NO_FEED).otherwise(NO_ATTENDANCE)
     unattended = (
-        usable_entries(documents.schedules)
-        .join(results, "game_id", "left")
-        .where(F.coalesce("attendance", F.lit(0)) <= 0)
-        .withColumn("problem", F.when(F.col("feed_id").isNull(), no_feed).otherwise(no_attendance))
+        usable_entries(schedules)
+        .join(results.withColumnRenamed("doc_id", "feed_id"), "game_id", "left")
+        .where(F.zeroifnull("attendance") <= 0)
+        .withColumn("problem", problem)
     )
-    sources = [
-        (SCHEDULE_DOCS, broken),
-        (SCHEDULE_DOCS, unattended),
-        (FEED_DOCS, _unreadable(documents.feeds)),
-        (VENUE_DOCS, _unreadable(documents.venues)),
-        (WEATHER_DOCS, _unreadable(documents.weather)),
-    ]
     columns = ["doc_id", "entry_no", "game_id", F.col("problem").alias("reason")]
-    parts = (rows.select(F.lit(kind.name).alias("source_table"), *columns) for kind, rows in sources)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _unreadable(parsed: DataFrame) -> DataFrame:
-    marks = {
-        "entry_no": F.lit(WHOLE_DOCUMENT),
-        "game_id": F.lit(None).cast("bigint"),
-        "problem": F.lit("unreadable"),
-    }
-    return parsed.where(~F.col("readable")).select("doc_id").distinct().withColumns(marks)
+    return broken.select(*columns).unionByName(unattended.select(*columns))

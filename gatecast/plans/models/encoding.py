@@ -133,7 +133,9 @@ class Encoding:
         crowd = (F.col("people") + PRIOR_GAMES * self.mean_crowd) / (F.col("games") + PRIOR_GAMES)
         for name in CATEGORY_INPUTS:
             known = self.categories.where(F.col("input_name") == name).select(
-                "category", (F.col("number") - 1).alias(f"{name}_index"), crowd.alias(f"{name}_crowd")
+                "category",
+                (F.col("number") - 1).alias(f"{name}_index"),
+                crowd.alias(f"{name}_crowd"),
             )
             keyed = encoded.withColumn("category", self._filled(name, "string"))
             encoded = keyed.join(known, "category", "left").drop("category")

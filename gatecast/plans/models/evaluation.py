@@ -84,7 +84,8 @@ def compare_stored_predictions(predictions: DataFrame, output: TableFolder) -> D
             commit, scoring.compare_models(predictions, scoring.half_widths(predictions))
         )
         names = predictions.select("model_name").distinct()
-        skipped = commit.replace("skipped_models", names.join(comparison, "model_name", "left_anti"))
+        unranked = names.join(comparison, "model_name", "left_anti")
+        skipped = commit.replace("skipped_models", unranked)
         for row in skipped.toLocalIterator():
             log.warning("Skipping %s: it lacks usable validation or test rows.", row.model_name)
     return comparison
@@ -106,7 +107,8 @@ def write_per_model(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
     """
     name = F.col("model_name")
     label = F.when(name.rlike(r"^[\w.-]{1,100}\z"), name).otherwise(F.sha1(name))
-    return commit.replace(table, rows.withColumn("model", label), partition_by=["model"]).drop("model")
+    written = commit.replace(table, rows.withColumn("model", label), partition_by=["model"])
+    return written.drop("model")
 
 
 def intervals_path(evaluation: TableFolder, model_name: str) -> str:

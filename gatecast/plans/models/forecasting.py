@@ -78,7 +78,7 @@ def publish(
     require_columns(predictions, ["game_id", *FORECAST_VALUES], predictions_path)
 
     values = {
-        name: round_half_even(F.coalesce(finite(F.col(name).try_cast("double")), F.lit(0)), "bigint")
+        name: round_half_even(F.zeroifnull(finite(F.col(name).try_cast("double"))), "bigint")
         for name in FORECAST_VALUES
     }
     labels = {

@@ -117,7 +117,8 @@ def _assemble(encoded: DataFrame, category_columns: list[str]) -> DataFrame:
     numbers = [f"{name}_filled" for name in NUMERIC_INPUTS]
     # A number that train never had has no fill. As a constant it cannot influence a model.
     complete = encoded.fillna(0.0, numbers)
-    return VectorAssembler(inputCols=numbers + category_columns, outputCol=VECTOR).transform(complete)
+    assembler = VectorAssembler(inputCols=numbers + category_columns, outputCol=VECTOR)
+    return assembler.transform(complete)
 
 
 def _task_count(train: DataFrame, encoding: Encoding, min_games: int) -> int:

@@ -10,6 +10,7 @@ from gatecast.operators.quantiles import exact_quantiles
 from gatecast.operators.summaries import with_summary
 from gatecast.plans.models.scoring import BY_MODEL, is_covered, mae, residual, rmse
 from gatecast.plans.reports.risk import DEMAND_LEVELS, demand_band
+from gatecast.plans.star import teams_as
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import DIM_TEAM, FACT_GAME, FORECASTS
 
@@ -22,7 +23,7 @@ def settled_forecasts(warehouse: TableFolder) -> DataFrame:
 
 def accuracy_by_team(warehouse: TableFolder) -> DataFrame:
     """Bias, error and interval coverage for each model and home team."""
-    teams = warehouse.read(DIM_TEAM).select("team_id", "team_name").toDF("home_team_id", "home_team")
+    teams = teams_as("home_team", warehouse.read(DIM_TEAM))
     return (
         settled_forecasts(warehouse)
         .join(teams, "home_team_id")

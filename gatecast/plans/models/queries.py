@@ -147,7 +147,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.drop("valid_games", "test_games")
 
 
-def publish_forecasts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def publish_forecasts(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The forecast table after publishing the forest's stored test predictions to a copy of it."""
     forest = _stored_predictions(spark, data_dir).where(F.col("model_name") == Forest.name)
     files = TableFolder.scratch(spark)

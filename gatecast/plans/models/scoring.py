@@ -118,4 +118,5 @@ def _with_residuals_only(predictions: DataFrame) -> DataFrame:
 
 
 def _validation_errors(predictions: DataFrame) -> DataFrame:
-    return _with_residuals_only(split_rows(predictions, VALID)).withColumn("error", F.abs(residual()))
+    valid = _with_residuals_only(split_rows(predictions, VALID))
+    return valid.withColumn("error", F.abs(residual()))

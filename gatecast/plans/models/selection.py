@@ -31,15 +31,17 @@ def rank_for_production(predictions: DataFrame) -> DataFrame:
     valid = split_rows(predictions, VALID)
     in_train = error_metrics(split_rows(predictions, TRAIN), BY_MODEL)
     overall = error_metrics(valid, BY_MODEL)
-    weekly = error_metrics(valid.withColumn("week", F.trunc("game_date", "week")), [*BY_MODEL, "week"])
+    by_week = valid.withColumn("week", F.trunc("game_date", "week"))
+    weekly = error_metrics(by_week, [*BY_MODEL, "week"])
 
-    mean, mean_square = (F.sum(F.col("games") * F.col("rmse") ** n) / F.sum("games") for n in (1, 2))
+    mean = F.sum(F.col("games") * F.col("rmse")) / F.sum("games")
+    mean_square = F.sum(F.col("games") * F.col("rmse") ** 2) / F.sum("games")
     spread = F.sqrt(not_below_zero(mean_square - mean * mean)).alias("weekly_rmse_spread")
     gap = not_below_zero(F.col("valid_rmse") - F.col("train_rmse"))
     cautious = F.col("valid_rmse") + F.col("generalization_gap") + F.col("weekly_rmse_spread")
     best_first = Window.orderBy("cautious_rmse", "model_name")
     return (
-        overall.withColumnsRenamed({name: f"valid_{name}" for name in ("games", "mae", "rmse", "r2")})
+        overall.withColumnsRenamed({name: f"valid_{name}" for name in overall.columns[1:]})
         .join(in_train.select("model_name", F.col("rmse").alias("train_rmse")), "model_name")
         .join(weekly.groupBy("model_name").agg(spread), "model_name")
         .withColumn("generalization_gap", gap)

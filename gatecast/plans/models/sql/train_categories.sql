@@ -1,7 +1,7 @@
 -- How often each category occurs in the train split; its block and its place among the slots.
 -- uses: export_time_splits
 SELECT input_name, category, count(*) AS games,
-       CAST(5 + row_number() OVER (ORDER BY block, TRY_CAST(category AS BIGINT), category) AS INTEGER)
+       5 + (row_number() OVER (ORDER BY block, TRY_CAST(category AS BIGINT), category))::INTEGER
            AS slot
 FROM (SELECT unnest(['day_of_week', 'weekend_flag', 'home_team_id', 'away_team_id', 'venue_id'])
                  AS input_name,

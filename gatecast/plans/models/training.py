@@ -45,7 +45,8 @@ class AttendanceModel:
         figures = dict(vars(self.encoding))
         commit.replace("categories", figures.pop("categories"))
         self.regressor.save(commit.reserve("regressor"))
-        commit.notes.update(learner=self.learner.name, settings=asdict(self.learner), encoding=figures)
+        settings = asdict(self.learner)
+        commit.notes.update(learner=self.learner.name, settings=settings, encoding=figures)
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add ``pred_attendance``, which is never null, whatever is unknown about a game."""

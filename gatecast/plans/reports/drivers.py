@@ -119,7 +119,8 @@ def trend_lines(games: DataFrame) -> DataFrame:
 def weekend_effect() -> list[Column]:
     """Aggregates for mean crowds on weekdays and at weekends. A game without a flag is neither."""
     weekend, attendance = F.col("weekend_flag"), F.col("attendance")
-    on_weekdays, at_weekends = F.avg(F.when(~weekend, attendance)), F.avg(F.when(weekend, attendance))
+    on_weekdays = F.avg(F.when(~weekend, attendance))
+    at_weekends = F.avg(F.when(weekend, attendance))
     return [
         on_weekdays.alias("weekday_avg"),
         at_weekends.alias("weekend_avg"),

@@ -51,9 +51,10 @@ def forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and temperature limits that the filters offer, for each of the two views."""
     both = _views(spark, data_dir)
+    named = {"base": both.games(form=False), "forecast": both.forecasts(form=False)}
     base, forecast = (
         views.filter_limits(view).select(F.lit(name).alias("view_name"), "*")
-        for name, view in [("base", both.games(form=False)), ("forecast", both.forecasts(form=False))]
+        for name, view in named.items()
     )
     return base.unionByName(forecast)
 

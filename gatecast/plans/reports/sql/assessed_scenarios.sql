@@ -4,7 +4,8 @@ SELECT *,
        [0,
         CASE day_of_week WHEN 'Monday' THEN -0.06 WHEN 'Tuesday' THEN -0.05
                          WHEN 'Wednesday' THEN -0.03 WHEN 'Thursday' THEN -0.01
-                         WHEN 'Friday' THEN 0.05 WHEN 'Saturday' THEN 0.09 WHEN 'Sunday' THEN 0.04 END,
+                         WHEN 'Friday' THEN 0.05 WHEN 'Saturday' THEN 0.09
+                         WHEN 'Sunday' THEN 0.04 END,
         CASE opponent_strength WHEN 'Lower' THEN -0.04 WHEN 'Average' THEN 0
                                WHEN 'Stronger' THEN 0.05 END,
         0.005 * (temp_f - avg_temp_f),
@@ -16,5 +17,6 @@ SELECT *,
             WHEN effects[3] IS NULL THEN 'bad_opponent_strength'
             WHEN (temp_f BETWEEN 20 AND 110) IS NOT TRUE THEN 'bad_temp_f'
             WHEN (precipitation_mm BETWEEN 0 AND 15) IS NOT TRUE THEN 'bad_precipitation_mm'
-            WHEN (home_win_pct_10 BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_home_win_pct_10' END AS reason
+            WHEN (home_win_pct_10 BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_home_win_pct_10' END
+                AS reason
 FROM (SELECT DISTINCT * FROM scenarios) LEFT JOIN scenario_team_baselines USING (home_team)

@@ -9,7 +9,8 @@ WITH strongest AS (
     LIMIT 1
 )
 SELECT (SELECT home_team FROM top_teams_by_attendance WHERE team_rank = 1) AS top_team,
-       (SELECT avg_attendance FROM top_teams_by_attendance WHERE team_rank = 1) AS top_team_attendance,
+       (SELECT avg_attendance FROM top_teams_by_attendance WHERE team_rank = 1)
+           AS top_team_attendance,
        avg(attendance) FILTER (NOT weekend_flag) AS weekday_avg,
        avg(attendance) FILTER (weekend_flag) AS weekend_avg,
        weekend_avg - weekday_avg AS weekend_lift,

@@ -5,4 +5,5 @@ SELECT game_id, home_team,
 FROM base_view
 JOIN (SELECT s.* FROM score_scenarios s JOIN assessed_scenarios USING (scenario_id)
       QUALIFY row_number() OVER (PARTITION BY s.home_team
-                                 ORDER BY submitted_at DESC, scenario_id DESC) = 1) USING (home_team)
+                                 ORDER BY submitted_at DESC, scenario_id DESC) = 1)
+     USING (home_team)

@@ -30,12 +30,17 @@ def with_calendar(games: DataFrame, warehouse: TableFolder, how: str = "inner")
     return games.join(warehouse.read(DIM_DATE).drop("holiday_flag"), "date_id", how)
 
 
+def teams_as(side: str, teams: DataFrame) -> DataFrame:
+    """The team dimension in one of its roles: ``home_team_id`` and ``home_team``, say."""
+    return teams.select("team_id", "team_name").toDF(f"{side}_id", side)
+
+
 def with_names(games: DataFrame, warehouse: TableFolder, how: str = "inner") -> DataFrame:
     """Add ``home_team``, ``away_team`` and everything known about the venue."""
-    teams = warehouse.read(DIM_TEAM).select("team_id", "team_name")
+    teams = warehouse.read(DIM_TEAM)
     return (
-        games.join(teams.toDF("home_team_id", "home_team"), "home_team_id", how)
-        .join(teams.toDF("away_team_id", "away_team"), "away_team_id", how)
+        games.join(teams_as("home_team", teams), "home_team_id", how)
+        .join(teams_as("away_team", teams), "away_team_id", how)
         .join(warehouse.read(DIM_VENUE), "venue_id", how)
     )
 
@@ -43,7 +48,8 @@ def with_names(games: DataFrame, warehouse: TableFolder, how: str = "inner") ->
 def with_weather(games: DataFrame, warehouse: TableFolder) -> DataFrame:
     """Add ``temperature_f``, ``precipitation_mm`` and ``wind_kmh``; null for games without."""
     with_units = {"precipitation": "precipitation_mm", "wind_speed": "wind_kmh"}
-    return games.join(warehouse.read(FACT_WEATHER).withColumnsRenamed(with_units), "game_id", "left")
+    measures = warehouse.read(FACT_WEATHER).withColumnsRenamed(with_units)
+    return games.join(measures, "game_id", "left")
 
 
 def described_games(warehouse: TableFolder) -> DataFrame:

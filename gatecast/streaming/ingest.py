@@ -73,7 +73,8 @@ def keep_games(
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         entries = materialize(staging.accept_entries(documents.list_entries(batch), results))
         position = F.struct(*ENTRY_ORDER)
-        current = sink.folder.read_or_empty(GAME_SOURCES).select("game_id", position.alias("current"))
+        sources = sink.folder.read_or_empty(GAME_SOURCES)
+        current = sources.select("game_id", position.alias("current"))
         newer = (
             staging.last_entries(entries)
             .join(current, "game_id", "left")
@@ -125,7 +126,8 @@ def keep_load_status(schedule_docs: DataFrame, feed_docs: DataFrame, sink: Strea
     """
     entries = documents.usable_entries(documents.list_entries(schedule_docs))
     feeds = documents.parse_feeds(feed_docs).where("readable")
-    both = entries.select("game_id", F.struct(*ENTRY_ORDER, "start_time").alias("entry")).unionByName(
+    entry = F.struct(*ENTRY_ORDER, "start_time").alias("entry")
+    both = entries.select("game_id", entry).unionByName(
         feeds.select("game_id", F.struct(*DOCUMENT_ORDER, "attendance").alias("feed")),
         allowMissingColumns=True,
     )
@@ -152,7 +154,8 @@ def keep_game_weather(weather_docs: DataFrame, games: DataFrame, sink: StreamSin
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         readings = documents.latest_readings(documents.parse_weather(batch))
-        found = with_game_weather(games, readings).select("*", "reading.fetched_at", "reading.doc_id")
+        matched = with_game_weather(games, readings)
+        found = matched.select("*", "reading.fetched_at", "reading.doc_id")
         start, time = F.col("start_time"), F.col("reading_time")
         fit, version = F.when(time.isNotNull(), remoteness(start, time)), F.struct(*DOCUMENT_ORDER)
         stored = sink.folder.read_or_empty(GAME_WEATHER).select(

@@ -59,7 +59,8 @@ def keep_team_form(games: DataFrame, warehouse: TableFolder, sink: StreamSink) -
     results = form.team_results(with_calendar(games, warehouse).where(form.was_played()))
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        commit.upsert(TEAM_FORM, advance_form(sink.folder.read_or_empty(TEAM_FORM), materialize(batch)))
+        stored = sink.folder.read_or_empty(TEAM_FORM)
+        commit.upsert(TEAM_FORM, advance_form(stored, materialize(batch)))
 
     sink.commit_batches(results.select("team_id", *_RESULT.names), TEAM_FORM.name, write_batch)
 
@@ -107,4 +108,5 @@ def answer_scenarios(requests: DataFrame, views: Views, sink: StreamSink) -> Non
         .when(reason == scenarios.UNKNOWN_TEAM, reason)
         .otherwise("bad_input")
     )
-    sink.append(scenarios.assess(requests, baselines).withColumn("outcome", outcome), SCENARIO_ANSWERS)
+    answers = scenarios.assess(requests, baselines).withColumn("outcome", outcome)
+    sink.append(answers, SCENARIO_ANSWERS)

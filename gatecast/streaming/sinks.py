@@ -39,7 +39,8 @@ class StreamSink:
                 # it must still run for the stream's own state to move on.
                 batch.write.format("noop").mode("append").save()
                 return
-            with scratch_scope(self.folder.spark), self.folder.commit(**{progress: batch_id}) as commit:
+            with scratch_scope(self.folder.spark), self.folder.commit() as commit:
+                commit.notes[progress] = batch_id
                 write_batch(batch, commit)
 
         self._run(stream.writeStream.outputMode(output_mode).foreachBatch(handle), name)
@@ -60,4 +61,5 @@ class StreamSink:
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder.root}/_streams/{name}"
-        writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query.awaitTermination()

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from gatecast.sources import schemas
 from gatecast.sources.schemas import Table
+from gatecast.sources.scratch import materialize
 
 INPUT_TABLES = [
     *[schemas.SCHEDULE_DOCS, schemas.FEED_DOCS, schemas.VENUE_DOCS, schemas.WEATHER_DOCS],
@@ -34,6 +35,11 @@ def frame(spark: SparkSession, columns: Table | str, rows) -> DataFrame:
     return spark.createDataFrame(arrow(schema, rows), schema)
 
 
+def stored(spark: SparkSession, columns: Table | str, rows) -> DataFrame:
+    """Like ``frame``, but read from files, for operators that expect a scan."""
+    return materialize(frame(spark, columns, rows))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     found = (tuple(row) for row in rows.select(*columns or "*").collect())
@@ -103,7 +109,8 @@ def awkward_warehouse() -> dict[str, list]:
     days = [date(2025, 3, 14) + timedelta(days=6 * n) for n in range(37)]
     dates = calendar(days)
     dates[5], dates[6] = (5, days[5]), (6, days[6], "sunday", None, None)
-    names = ["Quillhaven Lamplighters", "Owls", "owls", " Owls", "Émus", "Moths", "", "Once", "Flat"]
+    names = ["Quillhaven Lamplighters", "Owls", "owls", " Owls", "Émus", "Moths", ""]
+    names += ["One Game", "Never Varies"]
 
     games, measures, forecasts = [], [], []
     for game_id in random.Random(8).sample(range(-50, 5000), 500):
@@ -111,7 +118,8 @@ def awkward_warehouse() -> dict[str, list]:
         home, away = pick([0, pick([1, 2, 3, 4, 5, 6, 99])]), pick([0, 1, 2, 3, 4, 5, 6, 98])
         crowd = pick([None, 0, -1, 500, 500, *(pick(range(100, 9000)) for _ in range(12))])
         scores = [pick([None, *range(4), *range(4), *range(4)]) for _ in range(2)]
-        games.append((game_id, day, home, away, pick([1, 1, 1, 2, 2, 3, 3, 77]), crowd, *scores, NOON))
+        venue = pick([1, 1, 1, 2, 2, 3, 3, 77])
+        games.append((game_id, day, home, away, venue, crowd, *scores, NOON))
         degrees = pick([None, -3, 0, 1, 10, 11, 50, 60, 61, 70, 80, 90, 120, 121])
         measures += pick([[], *5 * [[(game_id, degrees, pick([None, 0, 0, 0, 1, 9]), 12)]]])
         for model in pick([[], ["random_forest_v1_conformal"], ["a", "B"]]):
@@ -127,7 +135,8 @@ def awkward_warehouse() -> dict[str, list]:
             split = "valid" if model == "valid only" else pick(["valid", "valid", "test", "Test"])
             odd = [None, float("nan"), float("inf"), -40.5, 2.5]
             predicted = pick([pick(odd), pick(range(9000)) / 7, pick(range(9000)) / 3])
-            predictions += pick([1, 1, 2]) * [(game[0], model, split, days[0], 2025, game[5], predicted)]
+            row = (game[0], model, split, days[0], 2025, game[5], predicted)
+            predictions += pick([1, 1, 2]) * [row]
     predictions += [(n, "constant", "valid", days[0], 2025, 50, 40.0 + n) for n in range(3)]
 
     scenarios = []
@@ -149,7 +158,7 @@ def awkward_warehouse() -> dict[str, list]:
     return {
         "dim_date": dates,
         "dim_team": list(enumerate(names)),
-        "dim_venue": [(1, "Dome", "X", "Y", True), (2, 'The "Oval", North'), (3, "Park", "", "", False)],
+        "dim_venue": [(1, "Dome", "X", "Y", True), (2, 'The "Oval"'), (3, "Park", "", "", False)],
         "fact_game": games,
         "fact_weather": measures,
         "fact_attendance_forecast": forecasts,

@@ -29,7 +29,8 @@ def test_from_warehouse_to_report_step_by_step(spark, run, data_dir, tmp_path):
     assert "random_forest" in run(f"evaluate {folders} --output {tmp_path}/evaluation")
     intervals = run(f"locate {tmp_path}/evaluation test_predictions_with_intervals").strip()
     run(f"publish {warehouse} --predictions {intervals}/model=random_forest --model-name trial")
-    assert "latest_run" in run(f"report executive {warehouse} --output {tmp_path}/page --weekend-only")
+    page = run(f"report executive {warehouse} --output {tmp_path}/page --weekend-only")
+    assert "latest_run" in page
 
     published = TableFolder(spark, tmp_path / "warehouse").read(FORECASTS)
     sizes = TableFolder(spark, tmp_path / "splits").notes["split_sizes"]

@@ -1,6 +1,5 @@
 """Reading landed documents. The broken and odd bodies here are made up for the tests."""
 
-import json
 from datetime import datetime, timedelta
 
 from gatecast.plans.ingest import documents
@@ -27,7 +26,7 @@ def test_only_one_well_formed_object_is_readable(spark):
 
 
 def test_entries_are_numbered_across_dates_whatever_their_shape(spark):
-    odd_games = [None, 5, "x", [entry(8)], {"gamePk": 2, "gameDate": "2025-06-07T18:10Z", "teams": []}]
+    odd_games = [None, 5, "x", [entry(8)], entry(2) | {"teams": []}]
     body = {"dates": [{"games": [entry(1)]}, None, 3, {"games": {}}, {}, {"games": odd_games}]}
     docs = [document(1, body), document(1, body), document(2, {"Dates": body["dates"]})]
 
@@ -95,7 +94,8 @@ def test_the_latest_readable_feed_counts_even_if_it_says_less(spark):
         *[feed(5, 3, attendance=30), document(6, "{", game_pk=3), document(7, None, game_pk=4)],
     ]
     results = documents.latest_results(documents.parse_feeds(frame(spark, FEED_DOCS, docs)))
-    assert tuples(results, "game_id", "doc_id", "attendance") == [(1, 2, 20), (2, 4, None), (3, 5, 30)]
+    found = tuples(results, "game_id", "doc_id", "attendance")
+    assert found == [(1, 2, 20), (2, 4, None), (3, 5, 30)]
 
 
 def test_venue_locations(spark):
@@ -104,13 +104,17 @@ def test_venue_locations(spark):
         venues(9, (4, {"city": "Outdated"}), fetched_at=EARLIER),
         venues(
             1,
-            (1, {"latitude": " 40.25", "longitude": None, "state": "", "stateAbbrev": "ST", **default}),
+            (1, default | dict(latitude=" 40.25", longitude=None, state="", stateAbbrev="ST")),
             (2, {"latitude": "NaN", "longitude": -7e-5, "city": " A", "state": "S", **default}),
-            *[(3, {"city": "First"}), (3, {"city": "Second"}), (4, None), (None, {"city": "No id"})],
+            (3, {"city": "First"}),
+            (3, {"city": "Second"}),
+            (4, None),
+            (None, {"city": "No id"}),
         ),
         document(2, {"venues": ["odd", {"id": 5, "location": {"latitude": 3, "longitude": "4d"}}]}),
     ]
-    assert tuples(documents.latest_locations(documents.parse_venues(frame(spark, VENUE_DOCS, docs)))) == [
+    parsed = documents.parse_venues(frame(spark, VENUE_DOCS, docs))
+    assert tuples(documents.latest_locations(parsed)) == [
         (1, 40.25, 2.5, None, "ST"),
         (2, None, -7e-5, " A", "S"),
         (3, None, None, "Second", None),
@@ -144,5 +148,8 @@ def test_odd_items_do_not_shift_the_weather_lists(spark):
 def test_the_first_reading_in_the_latest_document_wins_whole(spark):
     one, two = "2025-06-07T01:00", "2025-06-07T02:00"
     old = weather(9, {one: 10, two: 20}, fetched_at=EARLIER, precipitation=[1, 2])
-    new = weather(1, {}) | {"body": json.dumps({"hourly": {"time": [one, one], "windspeed_10m": [5, 6]}})}
-    assert readings(spark, old, new, new) == [("01:00", None, None, 5.0, 1), ("02:00", 20.0, 2.0, None, 9)]
+    new = weather(1, {}, time=[one, one], windspeed_10m=[5, 6])
+    assert readings(spark, old, new, new) == [
+        ("01:00", None, None, 5.0, 1),
+        ("02:00", 20.0, 2.0, None, 9),
+    ]

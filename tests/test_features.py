@@ -10,7 +10,7 @@ from gatecast.plans.features.ratings import strength_ratings
 from gatecast.plans.features.upcoming import upcoming_features
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES
-from tests.builders import NOON, calendar, entry, frame, schedule, tuples, write_tables
+from tests.builders import NOON, calendar, entry, frame, schedule, stored, tuples, write_tables
 
 DAYS = [date(2025, 4, 1) + timedelta(days=n) for n in range(30)]
 
@@ -46,7 +46,8 @@ def test_form_ignores_games_outside_the_period_and_without_a_score(spark, tmp_pa
 def test_a_rebuild_replaces_all_rows_unless_it_fails(spark, tmp_path):
     warehouse = season(spark, tmp_path / "good", [(0, 1, 2, 1, 0), (1, 1, 2, 1, 0)])
     twice = 2 * [(9, 0, 1, 2, 1, 100, 1, 0, NOON)]
-    broken = TableFolder(spark, write_tables(tmp_path / "bad", fact_game=twice, dim_date=calendar(DAYS)))
+    write_tables(tmp_path / "bad", fact_game=twice, dim_date=calendar(DAYS))
+    broken = TableFolder(spark, tmp_path / "bad")
     output = TableFolder.scratch(spark)
 
     table.rebuild_features(warehouse, output)
@@ -74,7 +75,7 @@ def test_feature_changes(spark):
 def dated_games(spark, count, days):
     rng = random.Random(count)
     rows = [(rng.choice(DAYS[:days]), n, 1) for n in rng.sample(range(-999, 999), count)]
-    return frame(spark, "game_date date, game_id long, attendance int", rows)
+    return stored(spark, "game_date date, game_id long, attendance int", rows)
 
 
 @pytest.mark.usefixtures("small_groups_are_hot")

@@ -72,7 +72,8 @@ def test_upserts_behave_like_a_dict_while_parts_are_folded(
         expected |= changes
         assert tuples(TableFolder(spark, tmp_path).read("items")) == sorted(expected.items())
 
-    parts = json.loads((tmp_path / "_commits/00000006.json").read_text())["tables"]["items"]["parts"]
+    manifest = json.loads((tmp_path / "_commits/00000006.json").read_text())
+    parts = manifest["tables"]["items"]["parts"]
     assert len(parts) <= 3
     assert parts[0].startswith("00000001") == base_is_kept
 

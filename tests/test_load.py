@@ -43,7 +43,7 @@ STORED = {
     "dim_date": [(1, date(2025, 6, 7), None, None, True)],
     "dim_venue": [(1, "Oval", "Old City", "Old State", True, 40.0, None)],
     # Game 50 has ids that no dimension knows and that lie above all ids in the dimensions.
-    "fact_game": [(1, 1, 1, 2, 1, 5, 9, 9, NOON), (4, 1, 1, 2, 1, 44, 1, 0, NOON), (50, 2, 3, 4, 2)],
+    "fact_game": [(1, 1, 1, 2, 1, 5, 9, 9), (4, 1, 1, 2, 1, 44, 1, 0), (50, 2, 3, 4, 2)],
     "fact_weather": [(2, 99, 9, 9), (4, 40, 0, 4), (50,)],
 }
 LANDED = {
@@ -129,14 +129,13 @@ def test_every_entry_is_accounted_for(loaded):
         (2, 2, 4, "no_attendance"),
         (3, -1, None, "unreadable"),
     ]
-    assert loaded.read(load.COUNTERS).first().asDict() == {
+    assert loaded.notes["counters"] == {
         "found": 7,
         "skipped_invalid": 1,
         "skipped_attendance": 2,
         "loaded": 4,
         "missing_coords": 1,
         "missing_weather": 2,
-        "batch_no": 1,
     }
 
 
@@ -147,10 +146,10 @@ def test_loading_repeated_and_reordered_json_files_again_changes_nothing(spark,
         (tmp_path / f"{name}.json" / "part.json").write_text("\n".join(lines))
     again = TableFolder.scratch(spark, seed=loaded)
 
-    load_documents(TableFolder(spark, tmp_path), again)
+    counters = load_documents(TableFolder(spark, tmp_path), again)
 
     assert snapshot(again) == snapshot(loaded)
-    assert tuples(again.read(load.COUNTERS)) == tuples(loaded.read(load.COUNTERS))
+    assert counters == loaded.notes["counters"]
 
 
 def test_a_scoped_load_into_an_empty_warehouse_with_coordinates_kept_by_hand(spark, source):
@@ -159,7 +158,8 @@ def test_a_scoped_load_into_an_empty_warehouse_with_coordinates_kept_by_hand(spa
 
     load_documents(source, warehouse, LoadOptions(scope, "AA", {"Shed": (5, 6), "Oval": (0, 0)}))
 
-    assert games_by_name(warehouse) == [(2, date(2025, 6, 9), " owls\t", "Moths", "Shed", 1000, 3, 2)]
+    [game] = games_by_name(warehouse)
+    assert game == (2, date(2025, 6, 9), " owls\t", "Moths", "Shed", 1000, 3, 2)
     assert tuples(warehouse.read(DIM_TEAM)) == [(1, " owls\t", "AA"), (2, "Moths", "AA")]
     assert tuples(warehouse.read(FACT_WEATHER)) == [(2, 32, None, None)]
 
@@ -191,9 +191,9 @@ def test_a_backlog_resumes_after_a_half_written_batch(spark, source, loaded, mon
     assert tuples(reopened.read(FACT_GAME), "game_id") == [(1,), (2,), (4,), (50,)]
 
     load_backlog(source, reopened, [LATER])
-    load_backlog(source, reopened, [LATER])
+    counters = load_backlog(source, reopened, [LATER])
 
-    assert reopened.version == 2
+    assert reopened.version == 2 and counters == loaded.notes["counters"]
     assert games_by_name(reopened) == games_by_name(loaded)
     assert set(teams_before) < set(tuples(reopened.read(DIM_TEAM)))
     assert tuples(reopened.read(load.LOADED_GAMES)) == [(1, 1), (2, 2), (5, 2)]
@@ -220,7 +220,8 @@ def test_backfill_leaves_games_with_any_measure_alone(spark, tmp_path):
 def test_an_upgrade_adds_columns_and_keeps_undeclared_ones(spark, tmp_path):
     older = Table("older", struct(game_id=BIGINT, umpire=STRING))
     write_file(tmp_path / "fact_game" / "older.parquet", older, [(1, "U")])
-    write_file(tmp_path / "fact_game" / "newer.parquet", FACT_GAME, [{"game_id": 2, "home_score": 3}])
+    newer = [{"game_id": 2, "home_score": 3}]
+    write_file(tmp_path / "fact_game" / "newer.parquet", FACT_GAME, newer)
     warehouse = TableFolder(spark, tmp_path)
 
     upgraded = upkeep.upgrade_table(warehouse, FACT_GAME, warehouse)

@@ -48,7 +48,8 @@ def test_a_model_beats_the_mean_and_predicts_the_same_when_loaded(splits, models
     saved = models.subfolder(name)
     before = by_game(saved.read("valid_predictions"))
     error = rmse(before.attendance, before.pred_attendance)
-    assert error < (1 - gain) * rmse(before.attendance, by_game(splits.read(TRAIN)).attendance.mean())
+    train_mean = by_game(splits.read(TRAIN)).attendance.mean()
+    assert error < (1 - gain) * rmse(before.attendance, train_mean)
     assert saved.notes["validation"]["rmse"] == pytest.approx(error)
 
     unlabelled = splits.read(VALID).drop("attendance")
@@ -85,14 +86,16 @@ def test_inputs_that_train_never_had_and_unknown_teams_still_get_a_prediction(sp
     train = games(*((n, n % 3, 100 + 800 * (n % 3 == 1)) for n in range(30)))
     model = AttendanceModel.fit(learner, train)
 
-    found = by_game(model.predict(games((1, 0), (2, 1), (3, 77), (4, 78), (5, None)))).pred_attendance
+    asked = games((1, 0), (2, 1), (3, 77), (4, 78), (5, None))
+    found = by_game(model.predict(asked)).pred_attendance
     assert 100 <= found[1] < found[2] <= 900
     assert found[3] == found[4] and found[5] == found[1]
 
 
 def test_evaluation_figures_equal_those_of_the_written_files(spark, splits, models, caplog):
     output = TableFolder.scratch(spark)
-    comparison = evaluation.evaluate_models([Ridge.name, "lost", Forest.name], splits, models, output)
+    names = [Ridge.name, "lost", Forest.name]
+    comparison = evaluation.evaluate_models(names, splits, models, output)
 
     assert "Skipping lost" in caplog.text
     for row in comparison.collect():
@@ -104,7 +107,8 @@ def test_evaluation_figures_equal_those_of_the_written_files(spark, splits, mode
         assert row.q95 == pytest.approx(np.quantile(valid.residual.abs(), 0.95))
         assert row.test_rmse == pytest.approx(error)
         assert row.test_r2 == pytest.approx(1 - error**2 / np.var(test.attendance))
-        assert row.test_coverage == pytest.approx(test.attendance.between(test.lo95, test.hi95).mean())
+        covered = test.attendance.between(test.lo95, test.hi95)
+        assert row.test_coverage == pytest.approx(covered.mean())
         assert row.valid_r2 > 0 and row.test_r2 > 0 and row.test_coverage >= 0.8
         np.testing.assert_allclose(test.lo95, np.maximum(0, test.pred_attendance - row.q95))
 
@@ -118,7 +122,7 @@ def test_evaluation_needs_a_model(spark, splits):
     with pytest.raises(FileNotFoundError, match="None of the models"):
         evaluation.evaluate_models([Forest.name], splits, empty, empty)
 
-    validation_only = frame(spark, MODEL_PREDICTIONS, [(1, "draft", VALID, NOON.date(), 2025, 5, 4.0)])
+    validation_only = frame(spark, MODEL_PREDICTIONS, [(1, "draft", VALID, None, 2025, 5, 4.0)])
     with pytest.raises(ValueError, match="No model"):
         evaluation.compare_stored_predictions(validation_only, empty)
     assert empty.version == 0
@@ -177,7 +181,8 @@ def test_publishing_creates_the_table_and_then_overwrites_matches(spark, tmp_pat
     forecasting.publish(second, warehouse, earlier)
 
     assert warehouse.notes["forecasts_written"] == 1
-    assert tuples(warehouse.read(FORECASTS), "game_id", "run_ts_utc", *forecasting.FORECAST_VALUES) == [
+    table = warehouse.read(FORECASTS)
+    assert tuples(table, "game_id", "run_ts_utc", *forecasting.FORECAST_VALUES) == [
         (1, NOON, 2, 2, 4),
         (2, datetime(2025, 1, 1), 0, 0, 0),
     ]

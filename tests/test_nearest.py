@@ -18,7 +18,8 @@ def match(spark, events, readings, reach=REACH):
 
 def try_all(place, start, readings):
     days = {(start - REACH).date(), (start + REACH).date()}
-    times = sorted(t for at, _, t in readings if place is not None and at == place and t.date() in days)
+    here = (time for at, _, time in readings if place is not None and at == place)
+    times = sorted(time for time in here if time.date() in days)
     in_hour = [t for t in times if (t.date(), t.hour) == (start.date(), start.hour)]
     return in_hour[0] if in_hour else min(times, key=lambda t: abs(t - start), default=None)
 

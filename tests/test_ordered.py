@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatecast.operators.ordered import row_numbers, running_total, slice_numbers, trailing_means
 from gatecast.operators.quantiles import exact_quantiles
-from tests.builders import frame, tuples
+from tests.builders import frame, stored, tuples
 
 COLUMNS = "key string, day int, id long, value int"
 ORDER = ["day", "id"]
@@ -48,7 +48,8 @@ def test_trailing_means(spark, count):
             frames = (values[max(0, at - length) : at] for length in (1, 20))
             expected[row[2]] = tuple(fmean(before) if before else None for before in frames)
 
-    result = trailing_means(frame(spark, COLUMNS, rows), ["key"], ORDER, "value", {"a": 1, "b": 20})
+    table = stored(spark, COLUMNS, rows)
+    result = trailing_means(table, ["key"], ORDER, "value", {"a": 1, "b": 20})
 
     assert result.columns == ["key", "day", "id", "value", "a", "b"]
     assert tuples(result, "id", "a", "b") == sorted((n, *means) for n, means in expected.items())
@@ -62,7 +63,8 @@ def test_running_total(spark):
         sums = np.cumsum([row[3] for row in group])
         expected += [(row[2], through, sums[-1]) for row, through in zip(group, sums)]
 
-    result = running_total(frame(spark, COLUMNS, rows), ["key"], ORDER, F.col("value"), "sum", "all")
+    table = stored(spark, COLUMNS, rows)
+    result = running_total(table, ["key"], ORDER, F.col("value"), "sum", "all")
 
     assert tuples(result, "id", "sum", "all") == sorted(expected)
 
@@ -70,7 +72,7 @@ def test_running_total(spark):
 @pytest.mark.usefixtures("either_way")
 def test_all_rows_are_numbered_in_code_point_order(spark):
     names = [f"{start}{n}" for start in ["a", "B", "É", " ", '"\\', "ｚ", "😀"] for n in range(40)]
-    numbered = row_numbers(frame(spark, "name string", [(n,) for n in names]), [], ["name"], "n")
+    numbered = row_numbers(stored(spark, "name string", [(n,) for n in names]), [], ["name"], "n")
     assert tuples(numbered, "n", "name") == list(enumerate(sorted(names), start=1))
 
 

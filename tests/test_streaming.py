@@ -154,7 +154,8 @@ def test_weather_improves_with_better_and_revised_readings_only(spark, site):
     ]
     for arrival, expected in steps:
         ingest.keep_game_weather(site.arrive(WEATHER_DOCS, arrival), games, site.sink)
-        assert tuples(site.output.read(ingest.GAME_WEATHER), "match_kind", "temperature_f") == [expected]
+        current = site.output.read(ingest.GAME_WEATHER)
+        assert tuples(current, "match_kind", "temperature_f") == [expected]
 
 
 def test_form_orders_by_date_and_counts_a_replayed_batch_once(
@@ -163,7 +164,8 @@ def test_form_orders_by_date_and_counts_a_replayed_batch_once(
     def games(days, won):
         return site.arrive(FACT_GAME, *((100 - day, day, 1, 2, 1, 50, int(won), 0) for day in days))
 
-    stop_right_after_a_commit(reporting.keep_team_form, games(range(5, 27), False), warehouse, site.sink)
+    draws = games(range(5, 27), False)
+    stop_right_after_a_commit(reporting.keep_team_form, draws, warehouse, site.sink)
     reporting.keep_team_form(games([0, 1, 27], True), warehouse, site.sink)
 
     found = tuples(site.output.read(reporting.TEAM_FORM).drop("recent_results"))
@@ -176,7 +178,8 @@ def test_the_daily_trend_takes_in_late_forecasts(site, warehouse):
         [(2, "a", WEEKS_AGO, "m", 200, None, None), (1, "b", WEEKS_AGO, "m")],
     ):
         reporting.keep_daily_trend(site.arrive(FORECASTS, *rows), Views(warehouse), site.sink)
-    assert tuples(site.output.read(reporting.DAILY_TREND)) == [(DAYS[0], 3, 150.0, None, 300.0, NOON)]
+    trend = site.output.read(reporting.DAILY_TREND)
+    assert tuples(trend) == [(DAYS[0], 3, 150.0, None, 300.0, NOON)]
 
 
 def test_each_scenario_is_answered_once(site, warehouse):
