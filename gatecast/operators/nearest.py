@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.operators.lookups import join_lookup
+
 
 def in_same_hour(a: Column, b: Column) -> Column:
     """Whether two times lie in the same hour of the clock."""
@@ -57,7 +59,7 @@ def with_nearest_reading(
 
     def with_neighbours(rows: DataFrame, day: Column, name: str) -> DataFrame:
         """Of a day's readings, only the two on either side of the hour's start can be the best."""
-        joined = rows.withColumn("_day", day).join(days, [*place, "_day"], "left")
+        joined = join_lookup(rows.withColumn("_day", day), days, [*place, "_day"])
         before = F.filter("_readings", lambda reading: reading[reading_time] < F.col("_hour"))
         since = F.filter("_readings", lambda reading: reading[reading_time] >= F.col("_hour"))
         neighbours = F.array(F.array_max(before), F.array_min(since))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.operators.lookups import join_lookup
 from gatecast.plans.features.form import team_results
 from gatecast.sources.scratch import materialize
 
@@ -36,6 +37,6 @@ def strength_ratings(games: DataFrame, weight: float = 0.5, iterations: int = 12
         if done and done % ITERATIONS_PER_CUT == 0:
             ratings = materialize(ratings)
         opponents = ratings.select(F.col("team_id").alias("opponent_id"), "rating")
-        faced = pairings.join(opponents, "opponent_id")
+        faced = join_lookup(pairings, opponents, ["opponent_id"])
         ratings = faced.groupBy("team_id").agg(*record, adjusted.alias("rating"))
     return ratings

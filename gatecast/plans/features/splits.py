@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, Row
@@ -50,18 +50,22 @@ def split_rows(labelled: DataFrame, name: str) -> DataFrame:
 
 
 def export_splits(features: DataFrame, output: TableFolder) -> dict[str, int]:
-    """Write the tables ``train``, ``valid`` and ``test`` together and return their sizes."""
+    """Write the table ``splits``, with a Parquet folder for each, and return their sizes."""
     labelled, sizes = label_splits(features.where(F.col("attendance").isNotNull()))
     with output.commit(split_sizes=sizes) as commit:
-        commit.replace_all({name: partial(split_rows, labelled, name) for name in SPLIT_NAMES})
+        commit.replace("splits", labelled, partition_by=["split_name"])
     log.info("Split %d games: %s", sum(sizes.values()), sizes)
     return sizes
 
 
 def read_splits(folder: TableFolder, names: Sequence[str] = SPLIT_NAMES) -> DataFrame:
-    """Written splits as one table with ``split_name``."""
-    parts = (folder.read(name).withColumn("split_name", F.lit(name)) for name in names)
-    return reduce(DataFrame.unionByName, parts)
+    """Several written splits as one table with ``split_name``."""
+    return folder.read("splits").where(F.col("split_name").isin(*names))
+
+
+def read_split(folder: TableFolder, name: str) -> DataFrame:
+    """One written split. The files of the others are not opened."""
+    return split_rows(folder.read("splits"), name)
 
 
 def _games_at(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.calendar import day_name, is_weekend
+from gatecast.operators.lookups import join_lookup
 from gatecast.plans.features.form import Period, current_form, played_games
 from gatecast.plans.ingest.documents import read_parsed, usable_entries
 from gatecast.plans.ingest.staging import last_entries
@@ -29,22 +30,20 @@ def upcoming_features(landing: TableFolder, warehouse: TableFolder, as_of: date)
         .join(current_form(history, 10), "team_id", "left")
         .select("team_name", "team_id", "win_pct")
     )
-    return (
-        games.join(teams.toDF("home_team", "home_team_id", "home_win_pct_10"), "home_team", "left")
-        .join(teams.toDF("away_team", "away_team_id", "away_win_pct_10"), "away_team", "left")
-        .join(_ids_by_name(warehouse, DIM_VENUE), "venue_name", "left")
-        .select(
-            "game_id",
-            day,
-            "home_team_id",
-            "away_team_id",
-            "venue_id",
-            day_name(day).alias("day_of_week"),
-            is_weekend(day).alias("weekend_flag"),
-            F.month(day).alias("month"),
-            "home_win_pct_10",
-            "away_win_pct_10",
-        )
+    for side in ("home", "away"):
+        of_side = teams.toDF(f"{side}_team", f"{side}_team_id", f"{side}_win_pct_10")
+        games = join_lookup(games, of_side, [f"{side}_team"])
+    return join_lookup(games, _ids_by_name(warehouse, DIM_VENUE), ["venue_name"]).select(
+        "game_id",
+        day,
+        "home_team_id",
+        "away_team_id",
+        "venue_id",
+        day_name(day).alias("day_of_week"),
+        is_weekend(day).alias("weekend_flag"),
+        F.month(day).alias("month"),
+        "home_win_pct_10",
+        "away_win_pct_10",
     )
 
 

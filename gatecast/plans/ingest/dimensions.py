@@ -76,17 +76,7 @@ class Dimensions:
     def write(cls, commit: Commit, entries: DataFrame, league: str = DEFAULT_LEAGUE) -> Dimensions:
         """Merge all the entries, not only each game's last, into the three dimensions."""
         stored = commit.folder.read_or_empty
-        # A stored game may use an id that has no dimension row. A new row must not take that id.
-        used = (
-            stored(FACT_GAME)
-            .agg(
-                F.max("date_id").alias("date_id"),
-                F.max(F.greatest("home_team_id", "away_team_id")).alias("team_id"),
-                F.max("venue_id").alias("venue_id"),
-            )
-            .fillna(0)
-            .first()
-        )
+        used = _highest_ids_in_games(commit)
 
         def write(table: Table, merged: DataFrame) -> DataFrame:
             return write_dimension(commit, table, merged, above=used[table.surrogate_id])
@@ -109,3 +99,19 @@ class Dimensions:
             .join(self.venues.select("venue_name", "venue_id"), "venue_name")
             .select(*FACT_GAME.columns)
         )
+
+
+def _highest_ids_in_games(commit: Commit) -> dict[str, int]:
+    """A stored game may use an id that has no dimension row. A new row must not take that id.
+
+    Loads only add ids that do have a row, so the games are searched once and the result is noted.
+    """
+    if "highest_ids_in_games" in commit.folder.notes:
+        return commit.folder.notes["highest_ids_in_games"]
+    highest = commit.folder.read_or_empty(FACT_GAME).agg(
+        F.max("date_id").alias("date_id"),
+        F.max(F.greatest("home_team_id", "away_team_id")).alias("team_id"),
+        F.max("venue_id").alias("venue_id"),
+    )
+    commit.notes["highest_ids_in_games"] = highest.fillna(0).first().asDict()
+    return commit.notes["highest_ids_in_games"]

@@ -224,7 +224,7 @@ def read_parsed(landing: TableFolder, kind: Table) -> DataFrame:
     # do. Many files are already spread out and are parsed where they are read.
     cores = landing.spark.sparkContext.defaultParallelism
     if len(documents.inputFiles()) < cores:
-        documents = documents.repartition(cores, "doc_id")
+        documents = documents.repartition(cores)
     return _PARSERS[kind.name](documents)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.calendar import within_dates
 from gatecast.functions.text import fold_name, look_up
+from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ranking import latest_per_key
 from gatecast.plans.ingest.documents import (
     ENTRY_ORDER,
@@ -53,14 +54,14 @@ class LoadScope:
 def accept_entries(schedules: DataFrame, results: DataFrame) -> DataFrame:
     """The usable entries of games that drew a crowd, with attendance and scores."""
     attended = results.where(F.col("attendance") > 0).drop("doc_id")
-    return usable_entries(schedules).join(attended, "game_id")
+    return join_lookup(usable_entries(schedules), attended, ["game_id"], "inner")
 
 
 def with_locations(
     entries: DataFrame, locations: DataFrame, fallback: FallbackCoordinates | None = None
 ) -> DataFrame:
     """Add the venue's location. If a coordinate is missing, ``fallback`` may supply both."""
-    located = entries.join(locations, "venue_source_id", "left").drop("venue_source_id")
+    located = join_lookup(entries, locations, ["venue_source_id"]).drop("venue_source_id")
     if not fallback:
         return located
     places = {name: [float(value) for value in place] for name, place in fallback.items()}
@@ -79,8 +80,8 @@ def mark_last_entries(entries: DataFrame) -> DataFrame:
     """Keep all entries and add ``is_last``."""
     position = F.struct(*ENTRY_ORDER)
     last = entries.groupBy("game_id").agg(F.max(position).alias("_last"))
-    marked = entries.join(last, "game_id").withColumn("is_last", position == F.col("_last"))
-    return marked.drop("_last")
+    marked = join_lookup(entries, last, ["game_id"])
+    return marked.withColumn("is_last", position == F.col("_last")).drop("_last")
 
 
 def rejects(landed: Landed) -> DataFrame:
@@ -94,14 +95,14 @@ def rejects(landed: Landed) -> DataFrame:
 
 def skipped_entries(schedules: DataFrame, results: DataFrame) -> DataFrame:
     """The parsed schedule rows that ``accept_entries`` leaves out, each with its ``reason``."""
-    # Broken rows skip the join: they have no game id, and would all meet in one task.
-    broken = schedules.where(F.col("problem").isNotNull())
-    problem = F.when(F.col("feed_id").isNull(), NO_FEED).otherwise(NO_ATTENDANCE)
-    unattended = (
-        usable_entries(schedules)
-        .join(results.withColumnRenamed("doc_id", "feed_id"), "game_id", "left")
-        .where(F.zeroifnull("attendance") <= 0)
-        .withColumn("problem", problem)
+    feeds = results.select("game_id", "attendance", F.col("doc_id").alias("feed_id"))
+    reason = (
+        F.when(F.col("problem").isNotNull(), F.col("problem"))
+        .when(F.col("feed_id").isNull(), NO_FEED)
+        .when(F.zeroifnull("attendance") <= 0, NO_ATTENDANCE)
+    )
+    return (
+        join_lookup(schedules, feeds, ["game_id"])
+        .select("doc_id", "entry_no", "game_id", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    columns = ["doc_id", "entry_no", "game_id", F.col("problem").alias("reason")]
-    return broken.select(*columns).unionByName(unattended.select(*columns))

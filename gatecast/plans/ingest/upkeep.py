@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -62,8 +62,8 @@ def rehearse_recovery(
 ) -> TableFolder:
     """Load a backlog into a scratch copy of the warehouse, with a stop and a restart on the way.
 
-    The stop comes when the batch's files are written but not yet committed. Returns the copy, which
-    must not differ from a warehouse that was loaded in one go.
+    The stop comes when the batch's dimensions are written but its facts are not. Returns the copy,
+    which must not differ from a warehouse that was loaded in one go.
     """
     copy = _StoppingFolder.scratch(warehouse.spark, seed=warehouse)
     copy.stop_in_batch = stop_in_batch
@@ -80,12 +80,15 @@ class _PlannedStop(Exception):
     """The failure that a rehearsal brings about."""
 
 
+class _StoppingCommit(Commit):
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        raise _PlannedStop
+
+
 class _StoppingFolder(TableFolder):
     stop_in_batch: int
 
-    @contextmanager
-    def commit(self, **notes: Any) -> Iterator[Commit]:
-        with super().commit(**notes) as commit:
-            yield commit
-            if notes["finished_batch"] == self.stop_in_batch:
-                raise _PlannedStop
+    def commit(self, **notes: Any) -> AbstractContextManager[Commit]:
+        if notes["finished_batch"] == self.stop_in_batch:
+            return nullcontext(_StoppingCommit(self, notes))
+        return super().commit(**notes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import round_half_even
@@ -25,6 +25,12 @@ def at_venue_coordinates(entries: DataFrame, venues: DataFrame) -> DataFrame:
     return entries.drop(*PLACE).join(venues.select("venue_name", *PLACE), "venue_name", "left")
 
 
+def lack_of_match() -> Column:
+    """The ``match_kind`` of a game without a reading."""
+    unplaced = F.col("latitude").isNull() | F.col("longitude").isNull()
+    return F.when(unplaced, "no_coords").otherwise("no_reading")
+
+
 def with_game_weather(games: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``MATCH_COLUMNS``, and the chosen ``reading`` itself, to rows with a start and a place.
 
@@ -33,8 +39,7 @@ def with_game_weather(games: DataFrame, readings: DataFrame) -> DataFrame:
     matched = with_nearest_reading(games, readings, PLACE, "start_time", "reading_time", REACH)
     reading = F.col("reading")
     match_kind = (
-        F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), "no_coords")
-        .when(reading.isNull(), "no_reading")
+        F.when(reading.isNull(), lack_of_match())
         .when(in_same_hour(F.col("start_time"), reading["reading_time"]), "same_hour")
         .otherwise("nearest")
     )

@@ -31,6 +31,9 @@ INPUTS = struct(**{n: FEATURES.schema[n].dataType for n in [*NUMERIC_INPUTS, *CA
 # A category's typical crowd is its mean with this many average games mixed in, so that a category
 # seen once does not simply give away its game's attendance.
 PRIOR_GAMES = 2
+# Spark only knows the size of all categories together, so inputs with at most this many are
+# broadcast explicitly. Larger ones are joined with a shuffle.
+MAX_BROADCAST_CATEGORIES = 100_000
 
 
 def count_values(train: DataFrame) -> DataFrame:
@@ -137,6 +140,8 @@ class Encoding:
                 (F.col("number") - 1).alias(f"{name}_index"),
                 crowd.alias(f"{name}_crowd"),
             )
+            if self.category_counts[name] <= MAX_BROADCAST_CATEGORIES:
+                known = F.broadcast(known)
             keyed = encoded.withColumn("category", self._filled(name, "string"))
             encoded = keyed.join(known, "category", "left").drop("category")
         return encoded.fillna(self.mean_crowd, [f"{name}_crowd" for name in CATEGORY_INPUTS])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.calendar import utc_literal
 from gatecast.functions.numbers import finite, round_half_even
 from gatecast.operators.keys import require_columns
-from gatecast.operators.summaries import with_summary
+from gatecast.operators.lookups import with_summary
 from gatecast.plans.features.splits import TRAIN, VALID, label_splits, read_splits, split_rows
 from gatecast.plans.models import scoring
 from gatecast.plans.models.evaluation import CARRIED_COLUMNS

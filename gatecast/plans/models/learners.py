@@ -21,7 +21,7 @@ from gatecast.sources.scratch import materialize
 
 VECTOR = "features"
 # Every pass of a fit costs something per task, so tasks are only as many as the games justify.
-MAX_GAMES_PER_TASK = 2_000_000
+MAX_GAMES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)

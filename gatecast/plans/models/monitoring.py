@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.statistics import share
+from gatecast.operators.lookups import with_summary
 from gatecast.operators.quantiles import exact_quantiles
-from gatecast.operators.summaries import with_summary
 from gatecast.plans.models.scoring import BY_MODEL, is_covered, mae, residual, rmse
 from gatecast.plans.reports.risk import DEMAND_LEVELS, demand_band
 from gatecast.plans.star import teams_as

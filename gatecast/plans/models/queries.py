@@ -89,8 +89,8 @@ def select_stable_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's forecasts for the test split, with 95% intervals."""
     split_folder, models = _trained(spark, data_dir, Forest())
-    model, games = AttendanceModel.load(models, Forest.name), split_folder.read(TEST)
-    output = TableFolder.scratch(spark)
+    model = AttendanceModel.load(models, Forest.name)
+    games, output = splits.read_split(split_folder, TEST), TableFolder.scratch(spark)
     return forecasting.write_forecasts(model, games, split_folder, output, "test_forecasts")
 
 
@@ -174,7 +174,7 @@ def documents_to_forecasts(
     warehouse = work.subfolder("warehouse", seed=tables)
     chain.run_chain(tables, warehouse, work, run_time)
     published = warehouse.read(FORECASTS).where(F.col("model_name") == forecasting.PUBLISHED_MODEL)
-    return published.join(work.subfolder("splits").read(TEST), "game_id").select(
+    return published.join(splits.read_split(work.subfolder("splits"), TEST), "game_id").select(
         *["game_id", "model_name", "run_ts_utc", "interval_method", "game_date", "attendance"],
         *forecasting.FORECAST_VALUES,
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import finite, not_below_zero
 from gatecast.functions.statistics import share, varies
+from gatecast.operators.lookups import with_summary
 from gatecast.operators.quantiles import exact_quantiles, sketched_quantiles
-from gatecast.operators.summaries import with_summary
 from gatecast.plans.features.splits import TEST, VALID, split_rows
 
 # The share of games that an interval is meant to cover.

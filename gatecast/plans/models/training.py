@@ -9,10 +9,11 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.plans.features.splits import TRAIN, VALID
+from gatecast.plans.features.splits import TRAIN, VALID, read_split
 from gatecast.plans.models.encoding import Encoding
 from gatecast.plans.models.learners import LEARNERS, Learner
 from gatecast.plans.models.scoring import error_metrics
+from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.scratch import scratch_scope
 
@@ -60,11 +61,14 @@ def train_model(learner: Learner, splits: TableFolder, models: TableFolder) -> D
     Validation MAE, RMSE and R2 are logged and kept in the saved model's notes.
     """
     with scratch_scope(models.spark), models.subfolder(learner.name).commit() as commit:
-        model = AttendanceModel.fit(learner, splits.read(TRAIN))
-        model.save(commit)
-        predicted = model.predict(splits.read(VALID))
+        model = AttendanceModel.fit(learner, read_split(splits, TRAIN))
         columns = ["game_id", "game_date", "attendance", "pred_attendance"]
-        predictions = commit.replace("valid_predictions", predicted.select(*columns))
+        predicted = model.predict(read_split(splits, VALID)).select(*columns)
+        predictions, _ = in_parallel(
+            models.spark,
+            lambda: commit.replace("valid_predictions", predicted),
+            lambda: model.save(commit),
+        )
         commit.notes["validation"] = error_metrics(predictions).first().asDict()
     log.info("Validation of %s: %s", learner.name, commit.notes["validation"])
     return predictions

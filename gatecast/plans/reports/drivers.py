@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.calendar import DAY_NAMES
 from gatecast.functions.statistics import correlation, line_intercept, line_slope
+from gatecast.operators.lookups import with_summary
 from gatecast.operators.ranking import top_rows
-from gatecast.operators.summaries import with_summary
 from gatecast.plans.reports.views import Selection, Views
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.scratch import materialize, scratch_scope

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatecast.operators.lookups import with_summary
 from gatecast.operators.quantiles import exact_quantiles, sketched_quantiles
 from gatecast.operators.ranking import top_rows
-from gatecast.operators.summaries import with_summary
 
 # The quantiles at or beyond which a crowd counts as unusually small or large.
 DEMAND_LEVELS = {"low_threshold": 0.15, "high_threshold": 0.85}

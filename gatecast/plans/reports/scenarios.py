@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import not_below_zero
 from gatecast.functions.text import look_up
+from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ordered import row_numbers
 from gatecast.operators.ranking import latest_per_key
 from gatecast.plans.reports.views import Views
@@ -55,7 +56,7 @@ def team_baselines(history: DataFrame) -> DataFrame:
     means = history.groupBy("home_team").agg(F.avg("attendance").alias("team_mean"))
     deviation = F.abs(F.col("attendance") - F.col("team_mean"))
     return (
-        history.join(means, "home_team")
+        join_lookup(history, means, ["home_team"])
         .groupBy("home_team")
         .agg(
             F.count("*").alias("games"),
@@ -74,7 +75,7 @@ def assess(scenarios: DataFrame, baselines: DataFrame) -> DataFrame:
 
     Repeated scenarios count once. ``scenarios`` may be a stream.
     """
-    joined = scenarios.dropDuplicates(["scenario_id"]).join(baselines, "home_team", "left")
+    joined = join_lookup(scenarios.dropDuplicates(["scenario_id"]), baselines, ["home_team"])
     multiplier = F.when(F.col("reason").isNull(), sum(_effects().values(), F.lit(1.0)))
     projection = not_below_zero(F.col("avg_attendance") * F.col("multiplier"))
     margin = RANGE_DEVIATIONS * F.col("mean_abs_deviation")
@@ -112,7 +113,7 @@ def against_history(assessed: DataFrame, history: DataFrame) -> DataFrame:
     lines = _valid(assessed).select("home_team", "submitted_at", "scenario_id", line)
     current = latest_per_key(lines, ["home_team"], ["submitted_at", "scenario_id"])
     numbered = row_numbers(history, ["home_team"], ["game_date", "game_id"], "game_no")
-    return numbered.join(current, "home_team").select(
+    return join_lookup(numbered, current, ["home_team"], "inner").select(
         "game_id", "home_team", "game_no", "game_date", "attendance", "scenario_id", "scenario_line"
     )
 

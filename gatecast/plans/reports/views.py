@@ -58,14 +58,16 @@ class Views:
         counted = self.warehouse.read(FACT_GAME).where(F.col("attendance").isNotNull())
         return self._describe(counted, _BASE_COLUMNS, weather, form)
 
-    def forecasts(
-        self, published: DataFrame | None = None, *, weather: bool = True, form: bool = True
-    ) -> DataFrame:
-        """One row per stored forecast, or per row of ``published``, which may be a stream."""
-        published = self.warehouse.read(FORECASTS) if published is None else published
-        games = published.join(self.warehouse.read(FACT_GAME), "game_id")
+    def forecasts(self, *, weather: bool = True, form: bool = True) -> DataFrame:
+        """One row per published forecast, whatever its game's attendance."""
+        games = self.warehouse.read(FORECASTS).join(self.warehouse.read(FACT_GAME), "game_id")
         return self._describe(games, _FORECAST_COLUMNS, weather, form)
 
+    def game_days(self) -> DataFrame:
+        """The date of every game whose forecasts would be shown."""
+        games = self.warehouse.read(FACT_GAME)
+        return self._describe(games, ["game_id", "game_date"], weather=False, form=False)
+
     def _describe(
         self, games: DataFrame, columns: list[str], weather: bool, form: bool
     ) -> DataFrame:

@@ -39,7 +39,7 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     All jobs have ended when this returns or raises, so none is left writing in the background.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]

@@ -59,10 +59,9 @@ class TableFolder:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.seed = seed
-        self.version = self._latest_version()
+        self.version = 0
         self._manifest: dict[str, Any] = {"tables": {}, "notes": {}}
-        if self.version:
-            self._manifest = json.loads(self._manifest_file(self.version).read_text())
+        self.refresh()
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed: TableFolder | None = None) -> TableFolder:
@@ -80,6 +79,12 @@ class TableFolder:
         """A table folder inside this one, with commits of its own."""
         return TableFolder(self.spark, f"{self.root}/{name}", seed)
 
+    def refresh(self) -> None:
+        """Catch up with the commits of others."""
+        self.version = self._latest_version()
+        if self.version:
+            self._manifest = json.loads(self._manifest_file(self.version).read_text())
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the commits so far have noted, such as counters or the last finished batch."""
@@ -130,7 +135,7 @@ class TableFolder:
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes replace listing a long history."""
-        version, step = 0, 1
+        version, step = self.version, 1
         while step:
             if self._manifest_file(version + step).exists():
                 version, step = version + step, step * 2

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.operators.keys import with_missing_columns
 from gatecast.operators.nearest import remoteness
 from gatecast.plans.ingest import documents, staging
 from gatecast.plans.ingest.dimensions import DEFAULT_LEAGUE, Dimensions
 from gatecast.plans.ingest.documents import DOCUMENT_ORDER, ENTRY_ORDER
-from gatecast.plans.ingest.weather import PLACE, with_game_weather
+from gatecast.plans.ingest.weather import MATCH_COLUMNS, PLACE, lack_of_match, with_game_weather
 from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit
 from gatecast.sources.schemas import BIGINT, FACT_GAME, INT, STRING, TIME, Table, struct
@@ -73,7 +74,7 @@ def keep_games(
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         entries = materialize(staging.accept_entries(documents.list_entries(batch), results))
         position = F.struct(*ENTRY_ORDER)
-        sources = sink.folder.read_or_empty(GAME_SOURCES)
+        sources = sink.folder.read_or_empty(GAME_SOURCES).join(entries, "game_id", "left_semi")
         current = sources.select("game_id", position.alias("current"))
         newer = (
             staging.last_entries(entries)
@@ -151,23 +152,31 @@ def keep_game_weather(weather_docs: DataFrame, games: DataFrame, sink: StreamSin
     A reading that lost once can never win later, so each game's current one is all the state.
     """
     games = materialize(games.select("game_id", "start_time", *PLACE))
+    without_row = games.join(sink.folder.read_or_empty(GAME_WEATHER), "game_id", "left_anti")
+    with sink.folder.commit() as commit:
+        waiting = without_row.withColumn("match_kind", lack_of_match())
+        commit.upsert(GAME_WEATHER, with_missing_columns(waiting, GAME_WEATHER.schema))
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         readings = documents.latest_readings(documents.parse_weather(batch))
-        matched = with_game_weather(games, readings)
-        found = matched.select("*", "reading.fetched_at", "reading.doc_id")
-        start, time = F.col("start_time"), F.col("reading_time")
-        fit, version = F.when(time.isNotNull(), remoteness(start, time)), F.struct(*DOCUMENT_ORDER)
-        stored = sink.folder.read_or_empty(GAME_WEATHER).select(
-            "game_id", F.struct(fit.alias("fit"), version.alias("version")).alias("old")
-        )
-        old = F.col("old")
-        is_better = (
-            old.isNull()
-            | (old["fit"].isNull() & fit.isNotNull())
-            | (fit < old["fit"])
-            | ((fit == old["fit"]) & (version > old["version"]))
-        )
-        commit.upsert(GAME_WEATHER, found.join(stored, "game_id", "left").where(is_better))
+        concerned = games.join(batch.select(*PLACE), PLACE, "left_semi")
+        matched = with_game_weather(concerned, readings).where(F.col("reading").isNotNull())
+        version = [f"reading.{name}" for name in DOCUMENT_ORDER]
+        found = materialize(matched.select("game_id", "start_time", *MATCH_COLUMNS, *version))
+        commit.upsert(GAME_WEATHER, _improvements(found, sink.folder.read(GAME_WEATHER)))
 
     sink.commit_batches(weather_docs, GAME_WEATHER.name, write_batch)
+
+
+def _improvements(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose reading fits better than the stored one, or revises it."""
+    time = F.col("reading_time")
+    fit = F.when(time.isNotNull(), remoteness(F.col("start_time"), time))
+    version = F.struct(*DOCUMENT_ORDER)
+    current = stored.join(found, "game_id", "left_semi").select(
+        "game_id", fit.alias("old_fit"), version.alias("old_version")
+    )
+    old_fit = F.col("old_fit")
+    revises = (fit == old_fit) & (version > F.col("old_version"))
+    compared = found.join(current, "game_id")
+    return compared.where(old_fit.isNull() | (fit < old_fit) | revises)

@@ -72,7 +72,7 @@ def advance_form(stored: DataFrame, results: DataFrame) -> DataFrame:
     never matter again, so the state stays small even for a team that plays most of the games.
     """
     added = results.groupBy("team_id").agg(F.count("*").alias("added"))
-    teams = added.join(stored, "team_id", "left")
+    teams = added.join(stored.join(added, "team_id", "left_semi"), "team_id", "left")
     counts = teams.select("team_id", (F.zeroifnull("games") + F.col("added")).alias("games"))
     candidates = results.unionByName(teams.select("team_id", F.inline("recent_results")))
 
@@ -95,7 +95,7 @@ def advance_form(stored: DataFrame, results: DataFrame) -> DataFrame:
 
 def keep_daily_trend(forecasts: DataFrame, views: Views, sink: StreamSink) -> None:
     """Keep the mean forecast per game day. Each forecast arrives once; the state is a row a day."""
-    known = views.forecasts(forecasts, weather=False, form=False)
+    known = forecasts.join(materialize(views.game_days()), "game_id")
     sink.upsert(executive.daily_trend(known, executive.latest_run()), DAILY_TREND)
 
 

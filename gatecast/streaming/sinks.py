@@ -34,6 +34,7 @@ class StreamSink:
         progress = f"{name}_batch"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            self.folder.refresh()
             if batch_id <= self.folder.notes.get(progress, -1):
                 # Spark stopped before it could record this batch. The tables have it already, but
                 # it must still run for the stream's own state to move on.

@@ -9,7 +9,7 @@ import pytest
 
 from gatecast.operators.keys import DuplicateKeyError
 from gatecast.plans.features.queries import export_time_splits
-from gatecast.plans.features.splits import TEST, TRAIN, VALID
+from gatecast.plans.features.splits import TEST, TRAIN, VALID, read_split
 from gatecast.plans.features.upcoming import upcoming_features
 from gatecast.plans.models import chain, evaluation, forecasting, selection
 from gatecast.plans.models.encoding import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -48,17 +48,17 @@ def test_a_model_beats_the_mean_and_predicts_the_same_when_loaded(splits, models
     saved = models.subfolder(name)
     before = by_game(saved.read("valid_predictions"))
     error = rmse(before.attendance, before.pred_attendance)
-    train_mean = by_game(splits.read(TRAIN)).attendance.mean()
+    train_mean = by_game(read_split(splits, TRAIN)).attendance.mean()
     assert error < (1 - gain) * rmse(before.attendance, train_mean)
     assert saved.notes["validation"]["rmse"] == pytest.approx(error)
 
-    unlabelled = splits.read(VALID).drop("attendance")
+    unlabelled = read_split(splits, VALID).drop("attendance")
     after = by_game(AttendanceModel.load(models, name).predict(unlabelled))
     np.testing.assert_allclose(after.pred_attendance, before.pred_attendance, rtol=1e-12)
 
 
 def test_ridge_finds_the_closed_form_solution(splits):
-    train, valid = by_game(splits.read(TRAIN)), by_game(splits.read(VALID))
+    train, valid = by_game(read_split(splits, TRAIN)), by_game(read_split(splits, VALID))
 
     def design(games):
         columns = [games[name].fillna(train[name].median()) for name in NUMERIC_INPUTS]
@@ -71,9 +71,9 @@ def test_ridge_finds_the_closed_form_solution(splits):
     x = design(train) - centre
     weights = np.linalg.solve(x.T @ x + 30 * np.eye(x.shape[1]), x.T @ (train.attendance - mean))
 
-    model = AttendanceModel.fit(Ridge(penalty=30), splits.read(TRAIN))
+    model = AttendanceModel.fit(Ridge(penalty=30), read_split(splits, TRAIN))
 
-    found = by_game(model.predict(splits.read(VALID))).pred_attendance
+    found = by_game(model.predict(read_split(splits, VALID))).pred_attendance
     np.testing.assert_allclose(found, mean + (design(valid) - centre) @ weights, atol=2)
 
 
@@ -129,7 +129,7 @@ def test_evaluation_needs_a_model(spark, splits):
 
 
 def test_upcoming_forecasts_follow_the_home_teams_past_crowds(spark, data_dir, splits, models):
-    tables, train = TableFolder(spark, data_dir), by_game(splits.read(TRAIN))
+    tables, train = TableFolder(spark, data_dir), by_game(read_split(splits, TRAIN))
     games = upcoming_features(tables, tables, date(2025, 10, 20))
     model, output = AttendanceModel.load(models, Forest.name), TableFolder.scratch(spark)
 
@@ -218,11 +218,11 @@ def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, data_dir, mo
     chain.run_chain(tables, warehouse, TableFolder(spark, work.root))
 
     forecasts, splits = warehouse.read(FORECASTS), work.subfolder("splits")
-    everything, test = by_game(forecasts), by_game(splits.read(TEST))
+    everything, test = by_game(forecasts), by_game(read_split(splits, TEST))
     published = everything[everything.run_ts_utc == NOON]
     assert list(published.index) == list(test.index)
     assert test.attendance.between(published.lo95, published.hi95).mean() >= 0.8
-    always_the_mean = rmse(test.attendance, by_game(splits.read(TRAIN)).attendance.mean())
+    always_the_mean = rmse(test.attendance, by_game(read_split(splits, TRAIN)).attendance.mean())
     assert rmse(test.attendance, published.pred_attendance) < always_the_mean
     replaced = by_game(tables.read(FORECASTS).exceptAll(forecasts))
     assert set(replaced.index) <= set(test.index)
