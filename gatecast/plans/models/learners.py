@@ -22,6 +22,9 @@ from gatecast.sources.scratch import materialize
 VECTOR = "features"
 # Every pass of a fit costs something per task, so tasks are only as many as the games justify.
 MAX_GAMES_PER_TASK = 500_000
+# What each task may hold of the forest's split statistics. This grows the same trees as Spark's 256
+# and is as fast, but also fits when eight tasks share a heap of one gigabyte.
+TREE_STATISTICS_MB = 32
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,7 @@ class Forest:
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
+            maxMemoryInMB=TREE_STATISTICS_MB,
             seed=self.seed,
         )
         return forest.fit(rows.select(VECTOR, LABEL))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,15 @@ def replay(tables: TableFolder, table: Table, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of about so many batches, in no particular order.
 
     This rebuilds what a stream keeps from history, through the same code that keeps it current.
+    A batch is made of whole files, so a table with too few of them is first written out as more.
     """
     rows = tables.read(table)
-    files_per_batch = max(1, ceil(len(rows.inputFiles()) / batches))
-    path = scratch_path(tables.spark, "replay")
-    rows.repartition(files_per_batch * batches).write.parquet(path)
-    return arriving_files(tables.spark, path, table, files_per_batch=files_per_batch)
+    files = rows.inputFiles()
+    enough = batches * tables.spark.sparkContext.defaultParallelism
+    places = {(posixpath.dirname(file), posixpath.splitext(file)[1]) for file in files}
+    if len(files) >= enough and [kind for _, kind in places] == [".parquet"]:
+        path, count = tables.path(table), len(files)
+    else:
+        path, count = scratch_path(tables.spark, "replay"), max(enough, len(files))
+        rows.repartition(count).write.parquet(path)
+    return arriving_files(tables.spark, path, table, files_per_batch=ceil(count / batches))
