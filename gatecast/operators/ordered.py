@@ -1,9 +1,9 @@
 """Windows over ordered groups that stay parallel when one group holds much of the data.
 
-A Spark window sorts each group in a single task. These operators first count the groups. One that
-outweighs a task's fair share is cut into consecutive slices of its order; the window runs on every
-slice separately, and the little that a slice needs from those before it is handed over. All other
-groups take the plain window. Results are the same wherever the cuts fall.
+A Spark window sorts each group in a single task. Here a hot group is first cut into consecutive
+slices of its order. The window runs on every slice separately, and the little that a slice needs
+from those before it is handed over. Results are the same wherever the cuts fall, and where no group
+is hot the plan is a plain window.
 
 The input is read more than once, so pass a scan or a materialized table.
 """
@@ -15,13 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group with no more rows than this is never worth cutting.
-MIN_HOT_ROWS = 50_000
-# Cuts fall at random, so slices are made much smaller than a task to let their sizes even out.
-SLICES_PER_TASK = 16
-MAX_CUTS = 100_000
-
-_SLICE = "_slice"
+from gatecast.operators.slicing import SLICE, Slicing
 
 
 def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -38,39 +32,26 @@ def running_total(
     total: str | None = None,
 ) -> DataFrame:
     """Add the sum of a non-null ``weight`` through each row, and as ``total`` over its group."""
-    slices = slice_numbers(rows, by, order)
-    keys = list(by)
-    if slices is not None:
-        rows, keys = rows.withColumn(_SLICE, slices), [*by, _SLICE]
+    slicing = Slicing.choose(rows, by, order)
+    sliced, keys = (slicing.apply(rows), [*by, SLICE]) if slicing else (rows, by)
 
     whole = Window.partitionBy(*keys)
     so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(weight).over(so_far)}
     if total:
         sums[total] = F.sum(weight).over(whole)
-    summed = rows.withColumns(sums)
-    if slices is None:
+    summed = sliced.withColumns(sums)
+    if not slicing:
         return summed
 
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    handover = (
-        rows.where(F.col(_SLICE) > 0)
-        .groupBy(*keys)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            F.struct(*keys).alias("_keys"),
-            F.sum("_weight").over(earlier).alias("_before"),
-            F.sum("_weight").over(group).alias("_total"),
-        )
-    )
-    sums = {name: F.col(name) + F.coalesce("_before", F.lit(0))}
+    handover = _slice_totals(slicing.hot_rows(rows), by, weight)
+    sums = {name: F.col(name) + F.zeroifnull("_before")}
     if total:
         sums[total] = F.coalesce("_total", total)
     return (
         summed.join(handover, F.struct(*keys) == F.col("_keys"), "left")
         .withColumns(sums)
-        .drop(_SLICE, *handover.columns)
+        .select(*rows.columns, *sums)
     )
 
 
@@ -86,12 +67,11 @@ def trailing_means(
     The current row is left out, so a group's first row gets null. ``value`` must be a whole number
     that is never null, and ``order`` must have no ties.
     """
-    slices = slice_numbers(rows, by, order)
-    own, keys = rows.withColumn("_own", F.lit(True)), list(by)
-    if slices is not None:
-        own, keys = own.withColumn(_SLICE, slices), [*by, _SLICE]
-        lead_in = _lead_in_rows(own, by, order, value, max(lengths.values()))
-        own = own.unionByName(lead_in, allowMissingColumns=True)
+    slicing = Slicing.choose(rows, by, order)
+    own, keys = rows.withColumn("_own", F.lit(True)), by
+    if slicing:
+        lead_in = _lead_in_rows(slicing.hot_rows(rows), by, order, value, max(lengths.values()))
+        own, keys = slicing.apply(own).unionByName(lead_in, allowMissingColumns=True), [*by, SLICE]
 
     # Spark adds up a sliding frame anew for every row. Differences of a running sum do not.
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -106,65 +86,34 @@ def trailing_means(
     return own.withColumns(running).withColumns(means).where("_own").select(*rows.columns, *means)
 
 
-def slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
-    """Slice numbers that rise with ``order`` from 1 in hot groups and are 0 in all others.
-
-    Returns None if no group is hot.
-    """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    # Groups are told apart by a hash. A collision only means that a small group is sliced too.
-    group = F.xxhash64(*by) if by else F.lit(0)
-
-    hot = _hot_groups(rows, group, tasks)
-    if not hot:
-        return None
-    is_hot, position = group.isin(*hot), F.struct(*order)
-    wanted = min(SLICES_PER_TASK * tasks, MAX_CUTS)
-    drawn = (
-        rows.where(is_hot)
-        .select(position.alias("cut"))
-        .sample(fraction=min(1.0, wanted / sum(hot.values())), seed=0)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+def _slice_totals(hot: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
+    """For every slice, the weight of the slices before it and that of its whole group."""
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hot.groupBy(*by, SLICE)
+        .agg(F.sum(weight).alias("_weight"))
+        .select(
+            F.struct(*by, SLICE).alias("_keys"),
+            F.sum("_weight").over(earlier).alias("_before"),
+            F.sum("_weight").over(group).alias("_total"),
+        )
     )
-    as_json, count = drawn.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(as_json), drawn.schema["cuts"].dataType)
-    return F.when(is_hot, _count_at_most(cuts, count, position) + 1).otherwise(0)
-
-
-def _hot_groups(rows: DataFrame, group: Column, tasks: int) -> dict[int, int]:
-    """Sizes of the groups with over ``1 / tasks`` of all rows; there are fewer than ``tasks``."""
-    sizes = rows.select(group.alias("group")).rollup("group").count()
-    large = dict(sizes.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).take(tasks))
-    everything = large.pop(None, 0)
-    return {key: size for key, size in large.items() if size * tasks > everything}
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many items of a sorted array are at most ``value``, by binary search."""
-    steps = [2**power for power in range(length.bit_length(), -1, -1)]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _lead_in_rows(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, length: int
+    hot: DataFrame, by: Sequence[str], order: Sequence[str], value: str, length: int
 ) -> DataFrame:
-    """For every slice of a hot group, copies of the ``length`` rows that come just before it."""
-    backwards = Window.partitionBy(*by, _SLICE).orderBy(*map(F.desc, order))
+    """For every slice, copies of the ``length`` rows that come just before it."""
+    backwards = Window.partitionBy(*by, SLICE).orderBy(*map(F.desc, order))
     tails = (
-        sliced.where(F.col(_SLICE) > 0)
-        .withColumn("_from_end", F.row_number().over(backwards))
+        hot.withColumn("_from_end", F.row_number().over(backwards))
         .where(F.col("_from_end") <= length)
-        .groupBy(*by, _SLICE)
+        .groupBy(*by, SLICE)
         .agg(F.collect_list(F.struct(*order, value)).alias("_tail"))
     )
     # A slice may hold a single row, so the lead-in can reach back over as many slices as rows.
-    earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(-length, -1)
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(-length, -1)
     newest_first = F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)), asc=False)
     lead_ins = tails.withColumn("_lead_in", F.slice(newest_first, 1, length))
-    return lead_ins.select(*by, _SLICE, F.inline("_lead_in"))
+    return lead_ins.select(*by, SLICE, F.inline("_lead_in"))

@@ -184,18 +184,19 @@ def latest_locations(venues: DataFrame) -> DataFrame:
 def parse_weather(documents: DataFrame) -> DataFrame:
     """One row per document with its place and its parallel lists of times and measures."""
     parsed = parse_json_objects(documents, "body", WEATHER_BODY)
-    return parsed.select(*DOCUMENT_ORDER, "readable", "latitude", "longitude", "content.hourly.*")
+    lists = parsed.select(*DOCUMENT_ORDER, "readable", "latitude", "longitude", "content.hourly.*")
+    return lists.withColumn("time", F.transform("time", parse_minute))
 
 
 def latest_readings(weather: DataFrame) -> DataFrame:
     """One reading per place and time: the first one in the latest document that has it."""
     position = F.col("position")
     readings = (
-        weather.select("*", F.posexplode("time").alias("position", "time_text"))
+        weather.select("*", F.posexplode("time").alias("position", "reading_time"))
         .select(
             "latitude",
             "longitude",
-            parse_minute(F.col("time_text")).alias("reading_time"),
+            "reading_time",
             finite(F.get("temperature_2m", position)).alias("temperature_c"),
             finite(F.get("precipitation", position)).alias("precipitation_mm"),
             finite(F.get("windspeed_10m", position)).alias("wind_kmh"),

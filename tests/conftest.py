@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gatecast.operators import ordered
+from gatecast.operators import slicing
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -38,4 +38,4 @@ def data_dir() -> str:
 @pytest.fixture
 def small_groups_are_hot(monkeypatch):
     """Let a few dozen rows count as a hot group, so that small tests reach the slicing."""
-    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 20)
+    monkeypatch.setattr(slicing, "MIN_HOT_ROWS", 20)

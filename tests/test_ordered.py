@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatecast.operators.ordered import row_numbers, running_total, slice_numbers, trailing_means
+from gatecast.operators.ordered import row_numbers, running_total, trailing_means
 from gatecast.operators.quantiles import exact_quantiles
+from gatecast.operators.slicing import MAX_CUTS, SLICE, Slicing
 from tests.builders import frame, stored, tuples
 
 COLUMNS = "key string, day int, id long, value int"
@@ -80,15 +81,23 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.floor(F.col("id") / 500))
     rows = spark.range(300_000).withColumns({"key": key, "day": F.lit(1)})
 
-    slices = rows.groupBy("key", slice_numbers(rows, ["key"], ORDER).alias("slice")).count()
+    slices = Slicing.choose(rows, ["key"], ORDER).apply(rows).groupBy("key", SLICE).count()
 
     assert slices.agg(F.max("count")).first()[0] < 10_000
-    assert slices.where("key >= 0 AND slice != 0").isEmpty()
+    assert slices.where(f"key >= 0 AND {SLICE} IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, MAX_CUTS])
+def test_a_slice_is_the_number_of_cuts_passed(spark, count):
+    slicing = Slicing(F.lit(True), ["id"], [f'{{"id": {3 * n}}}' for n in range(1, count + 1)])
+    passed = F.least(F.floor(F.col("id") / 3), F.lit(count))
+    sliced = slicing.apply(spark.range(3 * count + 9))
+    assert sliced.agg(F.every(F.col(SLICE) == passed)).first()[0]
 
 
 def test_even_groups_are_not_sliced(spark):
     rows = spark.range(300_000).withColumn("key", F.floor(F.col("id") / 500))
-    assert slice_numbers(rows, ["key"], ["id"]) is None
+    assert Slicing.choose(rows, ["key"], ["id"]) is None
 
 
 @pytest.mark.usefixtures("either_way")
