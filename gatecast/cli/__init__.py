@@ -6,8 +6,9 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from gatecast.cli import jobs, streams
-from gatecast.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -22,4 +23,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gatecast").setLevel(logging.INFO)
-    args.run(build_session(f"gatecast {args.command}"), args)
+    builder = SparkSession.builder.appName(f"gatecast {args.command}")
+    args.run(builder.config("spark.ui.enabled", "false").getOrCreate(), args)

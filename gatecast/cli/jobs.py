@@ -145,7 +145,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     chain.run_chain(landing, options.warehouse(spark, args), work, args.run_time, settings)
 
 
-@COMMANDS.add({"page": {"choices": _REPORTS}}, WAREHOUSE, OUTPUT, SEASON, _FILTERS)
+@COMMANDS.add({"page": {"choices": _REPORTS}}, options.VIEWS, OUTPUT, _FILTERS)
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write all tables of a report page."""
     chosen = Selection(
@@ -161,7 +161,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     summary.show(truncate=False)
 
 
-@COMMANDS.add(options.folder("requests", "holds the table scenarios"), WAREHOUSE, OUTPUT, SEASON)
+@COMMANDS.add(options.folder("requests", "holds the table scenarios"), options.VIEWS, OUTPUT)
 def score_scenarios(spark: SparkSession, args: Namespace) -> None:
     """Project attendance for what-if requests."""
     requests, output = TableFolder(spark, args.requests), TableFolder(spark, args.output)

@@ -71,6 +71,11 @@ SEASON = {
     **day("season-start", "first day of the games with features", default=MODEL_SEASON.start),
     **day("season-end", "last day of the games with features", default=MODEL_SEASON.end),
 }
+VIEWS = {
+    **WAREHOUSE,
+    **SEASON,
+    "--stored-form": {"action": "store_true", "help": "read form from the current feature table"},
+}
 LOAD = {
     **day("start-date", "first game day to load", required=True),
     **day("end-date", "last game day to load", required=True),
@@ -102,7 +107,7 @@ def season(args: Namespace) -> Period:
 
 
 def views(spark: SparkSession, args: Namespace) -> Views:
-    return Views(warehouse(spark, args), season(args))
+    return Views(warehouse(spark, args), season(args), args.stored_form)
 
 
 def load_options(args: Namespace) -> LoadOptions:

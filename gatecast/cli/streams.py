@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.cli import options
-from gatecast.cli.options import LANDING, OUTPUT, SEASON, WAREHOUSE
+from gatecast.cli.options import LANDING, OUTPUT, WAREHOUSE
 from gatecast.plans.ingest.documents import latest_results, read_parsed
 from gatecast.plans.ingest.load import placed_games
 from gatecast.sources import schemas
@@ -62,14 +62,14 @@ def stream_form(spark: SparkSession, args: Namespace) -> None:
     reporting.keep_team_form(games, options.warehouse(spark, args), _sink(spark, args))
 
 
-@COMMANDS.add(_STREAM, WAREHOUSE, OUTPUT, SEASON)
+@COMMANDS.add(_STREAM, options.VIEWS, OUTPUT)
 def stream_daily_trend(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily forecast trend current as forecasts arrive."""
     forecasts = _arriving(spark, args, schemas.FORECASTS)
     reporting.keep_daily_trend(forecasts, options.views(spark, args), _sink(spark, args))
 
 
-@COMMANDS.add(_STREAM, WAREHOUSE, OUTPUT, SEASON)
+@COMMANDS.add(_STREAM, options.VIEWS, OUTPUT)
 def stream_scenarios(spark: SparkSession, args: Namespace) -> None:
     """Answer what-if requests as they arrive."""
     requests = _arriving(spark, args, schemas.SCENARIOS)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.calendar import day_name, is_weekend
 from gatecast.operators.merge import assign_ids, merge
+from gatecast.parallel import in_parallel
 from gatecast.plans.ingest.documents import ENTRY_ORDER
 from gatecast.plans.star import teams_as
-from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit
 from gatecast.sources.schemas import DIM_DATE, DIM_TEAM, DIM_VENUE, FACT_GAME, Table
 from gatecast.sources.scratch import materialize

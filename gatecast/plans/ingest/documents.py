@@ -7,9 +7,6 @@ counts where several say something about the same game, venue or hour.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
@@ -19,8 +16,8 @@ from gatecast.functions.json_values import json_integer, json_text
 from gatecast.functions.numbers import finite
 from gatecast.functions.text import parse_decimal
 from gatecast.operators.json_objects import parse_json_objects
+from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ranking import latest_per_key
-from gatecast.session import in_parallel
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import (
     DOUBLE,
@@ -32,7 +29,6 @@ from gatecast.sources.schemas import (
     Table,
     struct,
 )
-from gatecast.sources.scratch import materialize
 
 # Of two documents, or two schedule entries, the one that is greater in these columns is the later.
 DOCUMENT_ORDER = ["fetched_at", "doc_id"]
@@ -218,55 +214,12 @@ _PARSERS = {
 }
 
 
-def read_parsed(landing: TableFolder, kind: Table) -> DataFrame:
-    """Read and parse all landed documents of one kind."""
+def read_parsed(landing: TableFolder, kind: Table, requests: DataFrame | None = None) -> DataFrame:
+    """Parse the landed documents of one kind: all, or those that match a row of ``requests``."""
     documents = landing.read(kind)
+    files, cores = len(documents.inputFiles()), landing.spark.sparkContext.defaultParallelism
+    if requests is not None:
+        documents = join_lookup(documents, requests.distinct(), requests.columns, "left_semi")
     # JSON compresses so well that a few small files can hold more parsing than a few cores should
     # do. Many files are already spread out and are parsed where they are read.
-    cores = landing.spark.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) < cores:
-        documents = documents.repartition(cores)
-    return _PARSERS[kind.name](documents)
-
-
-@dataclass(frozen=True)
-class Landed:
-    """Everything that the landed documents say, and which of them could not be read.
-
-    Unreadable schedules are among the ``schedules``; ``unreadable`` lists the other kinds.
-    """
-
-    schedules: DataFrame
-    results: DataFrame
-    locations: DataFrame
-    readings: DataFrame
-    unreadable: DataFrame
-
-    @classmethod
-    def read(cls, landing: TableFolder) -> Landed:
-        """Parse every landed body once, however many steps use the result."""
-
-        def parse(kind: Table) -> DataFrame:
-            return materialize(read_parsed(landing, kind))
-
-        def unreadable(kind: Table, parsed: DataFrame) -> DataFrame:
-            source = F.lit(kind.name).alias("source_table")
-            return parsed.where(~F.col("readable")).select(source, "doc_id")
-
-        kinds = (FEED_DOCS, VENUE_DOCS, WEATHER_DOCS)
-        jobs = (partial(parse, kind) for kind in (SCHEDULE_DOCS, *kinds))
-        schedules, feeds, venues, weather = in_parallel(landing.spark, *jobs)
-        broken = reduce(DataFrame.unionByName, map(unreadable, kinds, (feeds, venues, weather)))
-        return cls(
-            schedules,
-            latest_results(feeds),
-            latest_locations(venues),
-            latest_readings(weather),
-            broken.distinct(),
-        )
-
-    def settled(self) -> Landed:
-        """The same with all revisions worked out now, for a load in several batches."""
-        jobs = (partial(materialize, t) for t in (self.results, self.locations, self.readings))
-        results, locations, readings = in_parallel(self.schedules.sparkSession, *jobs)
-        return replace(self, results=results, locations=locations, readings=readings)
+    return _PARSERS[kind.name](documents.repartition(cores) if files < cores else documents)

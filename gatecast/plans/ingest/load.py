@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.calendar import utc_literal
+from gatecast.parallel import in_parallel
 from gatecast.plans.ingest import staging
 from gatecast.plans.ingest.dimensions import DEFAULT_LEAGUE, Dimensions, merge_venues
 from gatecast.plans.ingest.documents import (
     WHOLE_DOCUMENT,
-    Landed,
     latest_locations,
     latest_results,
     read_parsed,
 )
+from gatecast.plans.ingest.landed import Landed
 from gatecast.plans.ingest.staging import FallbackCoordinates, LoadScope
 from gatecast.plans.ingest.weather import MEASURES, at_venue_coordinates, with_game_weather
-from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.schemas import (
     BIGINT,
@@ -66,7 +66,7 @@ def load_documents(
     also keeps in its notes.
     """
     with scratch_scope(warehouse.spark), warehouse.commit(backlog=None) as commit:
-        load_batch(commit, Landed.read(landing), options, batch_no=1)
+        _load_batch(commit, _read_landed(landing, warehouse, options), options, batch_no=1)
     return warehouse.notes["counters"]
 
 
@@ -79,7 +79,8 @@ def load_backlog(
     """Load the schedules in batches by fetch time, with a new batch starting at each cutoff.
 
     Every batch is a commit that also records the progress. Called again with the same arguments
-    after a stop, this carries on with the first unfinished batch. Returns all batches' counters.
+    after a stop, this carries on with the first unfinished batch. Finished batches are not loaded
+    again, so documents that land later are for ``load_documents``. Returns all batches' counters.
     """
     edges = [datetime.min, *sorted(cutoffs), datetime.max]
     backlog = repr((edges[1:-1], options))
@@ -90,45 +91,15 @@ def load_backlog(
 
     fetched_at = F.col("fetched_at")
     with scratch_scope(warehouse.spark):
-        landed = Landed.read(landing).settled()
+        landed = _read_landed(landing, warehouse, options).settled()
         for batch_no in range(finished + 1, len(edges)):
             start, end = utc_literal(edges[batch_no - 1]), utc_literal(edges[batch_no])
             schedules = landed.schedules.where((fetched_at >= start) & (fetched_at < end))
             with warehouse.commit(backlog=backlog, finished_batch=batch_no) as commit:
-                load_batch(commit, replace(landed, schedules=schedules), options, batch_no)
+                _load_batch(commit, replace(landed, schedules=schedules), options, batch_no)
     return warehouse.notes["counters"]
 
 
-def load_batch(commit: Commit, landed: Landed, options: LoadOptions, batch_no: int) -> None:
-    """Write one batch into a commit. Batches after the first add to the load's own records."""
-    warehouse = commit.folder
-    record = commit.replace if batch_no == 1 else commit.upsert
-    landed = replace(landed, schedules=options.scope.select(landed.schedules))
-    entries = located_entries(
-        landed.schedules, landed.results, landed.locations, options.fallback_coordinates
-    )
-    stored_venues = warehouse.read_or_empty(DIM_VENUE)
-    dimensions, weathered, _ = in_parallel(
-        warehouse.spark,
-        lambda: Dimensions.write(commit, entries, options.league),
-        lambda: materialize(with_entry_weather(entries, stored_venues, landed.readings)),
-        lambda: record(REJECTS, staging.rejects(landed)),
-    )
-
-    games = materialize(staging.last_entries(weathered))
-    skipped = staging.skipped_entries(landed.schedules, landed.results)
-    counted, *_ = in_parallel(
-        warehouse.spark,
-        lambda: count_entries(weathered, skipped).first().asDict(),
-        lambda: commit.upsert(FACT_GAME, dimensions.game_facts(games)),
-        lambda: commit.upsert(FACT_WEATHER, games),
-        lambda: record(LOADED_GAMES, games.withColumn("batch_no", F.lit(batch_no))),
-    )
-    log.info("Entries of batch %d: %s", batch_no, counted)
-    earlier = {} if batch_no == 1 else warehouse.notes["counters"]
-    commit.notes["counters"] = {name: n + earlier.get(name, 0) for name, n in counted.items()}
-
-
 def located_entries(
     schedules: DataFrame,
     results: DataFrame,
@@ -181,3 +152,38 @@ def count_entries(loaded: DataFrame, skipped: DataFrame) -> DataFrame:
         F.count_if(no_coords).alias("missing_coords"),
         F.count_if(~no_coords & F.coalesce(*MEASURES).isNull()).alias("missing_weather"),
     )
+
+
+def _read_landed(landing: TableFolder, warehouse: TableFolder, options: LoadOptions) -> Landed:
+    if options.scope == LoadScope():
+        return Landed.read(landing)
+    stored_venues = warehouse.read_or_empty(DIM_VENUE)
+    return Landed.read_scope(landing, options.scope, stored_venues, options.fallback_coordinates)
+
+
+def _load_batch(commit: Commit, landed: Landed, options: LoadOptions, batch_no: int) -> None:
+    """Write one batch into a commit. Batches after the first add to the load's own records."""
+    warehouse = commit.folder
+    record = commit.replace if batch_no == 1 else commit.upsert
+    entries = located_entries(
+        landed.schedules, landed.results, landed.locations, options.fallback_coordinates
+    )
+    stored_venues = warehouse.read_or_empty(DIM_VENUE)
+    dimensions, weathered, _ = in_parallel(
+        warehouse.spark,
+        lambda: Dimensions.write(commit, entries, options.league),
+        lambda: materialize(with_entry_weather(entries, stored_venues, landed.readings)),
+        lambda: record(REJECTS, landed.rejects()),
+    )
+
+    games = materialize(staging.last_entries(weathered))
+    counted, *_ = in_parallel(
+        warehouse.spark,
+        lambda: count_entries(weathered, landed.skipped()).first().asDict(),
+        lambda: commit.upsert(FACT_GAME, dimensions.game_facts(games)),
+        lambda: commit.upsert(FACT_WEATHER, games),
+        lambda: record(LOADED_GAMES, games.withColumn("batch_no", F.lit(batch_no))),
+    )
+    log.info("Entries of batch %d: %s", batch_no, counted)
+    earlier = {} if batch_no == 1 else warehouse.notes["counters"]
+    commit.notes["counters"] = {name: n + earlier.get(name, 0) for name, n in counted.items()}

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gatecast.operators.merge import with_action
 from gatecast.plans import star
 from gatecast.plans.ingest import dimensions, documents, load, staging, upkeep, weather
-from gatecast.plans.ingest.documents import Landed, read_parsed
+from gatecast.plans.ingest.documents import read_parsed
+from gatecast.plans.ingest.landed import Landed
 from gatecast.plans.ingest.staging import FallbackCoordinates, LoadScope
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import (
@@ -74,14 +75,14 @@ def load_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.read(tables)
     entries = load.located_entries(landed.schedules, landed.results, landed.locations)
     loaded = load.with_entry_weather(entries, tables.read(DIM_VENUE), landed.readings)
-    return load.count_entries(loaded, staging.skipped_entries(landed.schedules, landed.results))
+    return load.count_entries(loaded, landed.skipped())
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every document and entry that a load cannot use, and why."""
     landed = Landed.read(TableFolder(spark, data_dir))
     with TableFolder.scratch(spark).commit() as commit:
-        return commit.replace(load.REJECTS, staging.rejects(landed))
+        return commit.replace(load.REJECTS, landed.rejects())
 
 
 def upsert_teams(

@@ -13,14 +13,7 @@ from gatecast.functions.calendar import within_dates
 from gatecast.functions.text import fold_name, look_up
 from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ranking import latest_per_key
-from gatecast.plans.ingest.documents import (
-    ENTRY_ORDER,
-    UNREADABLE,
-    WHOLE_DOCUMENT,
-    Landed,
-    usable_entries,
-)
-from gatecast.sources.schemas import SCHEDULE_DOCS
+from gatecast.plans.ingest.documents import ENTRY_ORDER, WHOLE_DOCUMENT, usable_entries
 
 # Latitude and longitude by venue name, kept by hand for venues that the service cannot place.
 FallbackCoordinates = Mapping[str, tuple[float, float]]
@@ -84,15 +77,6 @@ def mark_last_entries(entries: DataFrame) -> DataFrame:
     return marked.withColumn("is_last", position == F.col("_last")).drop("_last")
 
 
-def rejects(landed: Landed) -> DataFrame:
-    """Every unreadable document and every entry that is not accepted, with the reason."""
-    entries = skipped_entries(landed.schedules, landed.results)
-    marks = {"entry_no": F.lit(WHOLE_DOCUMENT), "reason": F.lit(UNREADABLE)}
-    return entries.select(F.lit(SCHEDULE_DOCS.name).alias("source_table"), "*").unionByName(
-        landed.unreadable.withColumns(marks), allowMissingColumns=True
-    )
-
-
 def skipped_entries(schedules: DataFrame, results: DataFrame) -> DataFrame:
     """The parsed schedule rows that ``accept_entries`` leaves out, each with its ``reason``."""
     feeds = results.select("game_id", "attendance", F.col("doc_id").alias("feed_id"))

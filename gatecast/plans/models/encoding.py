@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gatecast.operators.keys import with_missing_columns
 from gatecast.operators.ordered import row_numbers
 from gatecast.operators.quantiles import quantiles_of_counts
-from gatecast.session import in_parallel
+from gatecast.parallel import in_parallel
 from gatecast.sources.schemas import BIGINT, FEATURES, struct
 from gatecast.sources.scratch import materialize
 

@@ -9,10 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.parallel import in_parallel
 from gatecast.plans.features.splits import TEST, VALID, read_splits, split_rows
 from gatecast.plans.models import scoring
 from gatecast.plans.models.training import AttendanceModel
-from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.scratch import materialize, scratch_scope
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.operators.merge import with_action
+from gatecast.parallel import in_parallel
 from gatecast.plans.features import form, splits, table, upcoming
 from gatecast.plans.features.queries import AS_OF
 from gatecast.plans.features.splits import TEST, TRAIN
@@ -23,7 +24,6 @@ from gatecast.plans.models import (
 )
 from gatecast.plans.models.learners import Forest, Learner, Ridge
 from gatecast.plans.models.training import AttendanceModel, train_model
-from gatecast.session import in_parallel
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FORECASTS, MODEL_PREDICTIONS
 from gatecast.sources.scratch import materialize

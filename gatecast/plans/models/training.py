@@ -9,11 +9,11 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.parallel import in_parallel
 from gatecast.plans.features.splits import TRAIN, VALID, read_split
 from gatecast.plans.models.encoding import Encoding
 from gatecast.plans.models.learners import LEARNERS, Learner
 from gatecast.plans.models.scoring import error_metrics
-from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.scratch import scratch_scope
 

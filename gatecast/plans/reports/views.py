@@ -21,7 +21,7 @@ from gatecast.plans.features.form import (
     was_played,
 )
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import FACT_GAME, FORECASTS
+from gatecast.sources.schemas import FACT_GAME, FEATURES, FORECASTS
 from gatecast.sources.scratch import materialize
 
 ALL_TEAMS = "All Teams"
@@ -48,10 +48,14 @@ class Views:
     Day of week, weekend flag, month and form are those of the feature table, so they are null for
     games that were not played in ``period``. Weather and form each cost a join of two large tables;
     switch off what a report does not need, and the views leave those columns out.
+
+    Form is worked out from the games. With ``stored_form`` it is read from the feature table, which
+    is cheaper and right as long as that was built for ``period`` after the last load.
     """
 
     warehouse: TableFolder
     period: Period = MODEL_SEASON
+    stored_form: bool = False
 
     def games(self, *, weather: bool = True, form: bool = True) -> DataFrame:
         """One row per game with a known attendance, even if that is zero or below."""
@@ -68,6 +72,11 @@ class Views:
         games = self.warehouse.read(FACT_GAME)
         return self._describe(games, ["game_id", "game_date"], weather=False, form=False)
 
+    def _form(self) -> DataFrame:
+        if self.stored_form:
+            return self.warehouse.read(FEATURES).select("game_id", *_FORM)
+        return form_by_game(played_games(self.warehouse, self.period))
+
     def _describe(
         self, games: DataFrame, columns: list[str], weather: bool, form: bool
     ) -> DataFrame:
@@ -76,8 +85,7 @@ class Views:
         if weather:
             games = star.with_weather(games, self.warehouse)
         if form:
-            history = played_games(self.warehouse, self.period)
-            games = games.join(form_by_game(history), "game_id", "left")
+            games = games.join(self._form(), "game_id", "left")
         played = was_played(self.period)
         described = star.with_names(games, self.warehouse).withColumns(
             {

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from gatecast.operators.keys import require_unique, with_missing_columns
 from gatecast.operators.merge import overlay
 from gatecast.operators.ranking import latest_per_key
-from gatecast.session import in_parallel
+from gatecast.parallel import in_parallel
 from gatecast.sources.files import Location
 from gatecast.sources.schemas import Table
 from gatecast.sources.scratch import scratch_path

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from gatecast.operators.keys import with_missing_columns
 from gatecast.operators.nearest import remoteness
+from gatecast.parallel import in_parallel
 from gatecast.plans.ingest import documents, staging
 from gatecast.plans.ingest.dimensions import DEFAULT_LEAGUE, Dimensions
 from gatecast.plans.ingest.documents import DOCUMENT_ORDER, ENTRY_ORDER
 from gatecast.plans.ingest.weather import MATCH_COLUMNS, PLACE, lack_of_match, with_game_weather
-from gatecast.session import in_parallel
 from gatecast.sources.folders import Commit
 from gatecast.sources.schemas import BIGINT, FACT_GAME, INT, STRING, TIME, Table, struct
 from gatecast.sources.scratch import materialize

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.schemas import Table
 from gatecast.sources.scratch import materialize, scratch_scope
 
+# The streams accept any lateness, so their state must be able to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamSink:
     """A folder that streams write to. Their checkpoints are kept there too, so they can resume.
@@ -62,5 +71,19 @@ class StreamSink:
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder.root}/_streams/{name}"
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _defaults(self.folder.spark, STATE_ON_DISK):
+            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         query.awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not chosen. A stream keeps those it is started with."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

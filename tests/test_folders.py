@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from gatecast.operators.keys import DuplicateKeyError
-from gatecast.session import in_parallel
+from gatecast.parallel import in_parallel
 from gatecast.sources import folders
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import BIGINT, STRING, Table, struct

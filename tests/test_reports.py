@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatecast import definitions
+from gatecast.plans.features.table import rebuild_features
 from gatecast.plans.models.queries import approx_conformal_half_width
 from gatecast.plans.reports import drivers, queries, risk, teams
-from gatecast.plans.reports.views import Selection
+from gatecast.plans.reports.views import Selection, Views
 from gatecast.sources.folders import TableFolder
 from tests.builders import frame, tuples, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -49,6 +50,13 @@ def test_an_empty_selection_is_reported_and_is_no_error(spark, data_dir, tmp_pat
     assert "No forecasts match" in caplog.text and "No games match" in caplog.text
 
 
+def test_form_from_the_feature_table_gives_the_same_view(spark, data_dir):
+    warehouse = TableFolder.scratch(spark, seed=TableFolder(spark, data_dir))
+    rebuild_features(warehouse, warehouse)
+    games = Views(warehouse, stored_form=True).games()
+    assert_same_rows(games, run_sql(definitions.sql("base_view"), data_dir))
+
+
 def test_filter_bounds_without_games(spark, tmp_path):
     bounds = queries.filter_bounds(spark, write_tables(tmp_path))
     assert tuples(bounds) == [(name, None, None, 0.0, 40.0) for name in ("base", "forecast")]

@@ -21,8 +21,8 @@ from gatecast.sources.schemas import (
     WEATHER_DOCS,
 )
 from gatecast.streaming import ingest, reporting
-from gatecast.streaming.arrivals import arriving_files
-from gatecast.streaming.sinks import StreamSink
+from gatecast.streaming.arrivals import arriving_files, replay
+from gatecast.streaming.sinks import STATE_ON_DISK, StreamSink
 from tests.builders import (
     NOON,
     calendar,
@@ -77,6 +77,21 @@ def warehouse(spark, tmp_path_factory):
     return TableFolder(spark, folder)
 
 
+@pytest.mark.parametrize("files", [1, 200], ids=["written out", "in place"])
+def test_a_replay_delivers_every_row_once_in_three_batches(spark, site, files):
+    for part in range(files):
+        site.arrive(FACT_GAME, *((n,) for n in range(part, 600, files)))
+    batches = []
+
+    def keep(batch, _):
+        batches.append(tuples(batch, "game_id"))
+
+    site.sink.commit_batches(replay(TableFolder(spark, site.root), FACT_GAME), "trial", keep)
+
+    assert len(batches) == 3
+    assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(600)]
+
+
 def test_a_late_schedule_adds_games_but_replaces_no_newer_entry(spark, site):
     results = latest_results(parse_feeds(frame(spark, FEED_DOCS, [feed(n, n) for n in (1, 2, 3)])))
     first = schedule(5, entry(1, home="Current"), entry(2))
@@ -120,6 +135,8 @@ def test_feeds_are_counted_once_and_the_latest_stays(site, stop_right_after_a_co
 
     assert tuples(site.output.read(ingest.LATEST_RESULTS)) == [(1, 2, NOON, 2, 200, 3, 2)]
     assert tuples(site.output.read(ingest.UNREADABLE_FEEDS)) == [(3, NOON, 1)]
+    assert list(site.root.glob("output/_streams/*/state/**/*.changelog"))
+    assert not any(site.spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
 def test_either_side_of_a_match_may_come_first(site):
