@@ -72,32 +72,38 @@ def train_ridge(spark: SparkSession, data_dir: str, ridge: Ridge = Ridge()) -> D
     return train_model(ridge, _written_splits(spark, data_dir), TableFolder.scratch(spark))
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest()
+) -> DataFrame:
     """Train and save both models, then load them and measure their errors and intervals."""
-    split_folder, models = _trained(spark, data_dir, Forest(), Ridge())
+    split_folder, models = _trained(spark, data_dir, forest, Ridge())
     names, output = [Forest.name, Ridge.name], TableFolder.scratch(spark)
     return evaluation.evaluate_models(names, split_folder, models, output).drop("model_rank")
 
 
-def select_stable_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_stable_model(spark: SparkSession, data_dir: str, forest: Forest = Forest()) -> DataFrame:
     """Train both models and choose between them by error, generalization and stability."""
-    split_folder, models = _trained(spark, data_dir, Forest(), Ridge())
+    split_folder, models = _trained(spark, data_dir, forest, Ridge())
     names, output = [Forest.name, Ridge.name], TableFolder.scratch(spark)
     return selection.select_model(names, split_folder, models, output)
 
 
-def forest_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_test_forecasts(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest()
+) -> DataFrame:
     """The saved forest's forecasts for the test split, with 95% intervals."""
-    split_folder, models = _trained(spark, data_dir, Forest())
+    split_folder, models = _trained(spark, data_dir, forest)
     model = AttendanceModel.load(models, Forest.name)
     games, output = splits.read_split(split_folder, TEST), TableFolder.scratch(spark)
     return forecasting.write_forecasts(model, games, split_folder, output, "test_forecasts")
 
 
-def forecast_upcoming_games(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def forecast_upcoming_games(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, forest: Forest = Forest()
+) -> DataFrame:
     """The forest's forecasts, with 95% intervals, for games scheduled on or after a date."""
     tables, output = TableFolder(spark, data_dir), TableFolder.scratch(spark)
-    split_folder, models = _trained(spark, data_dir, Forest())
+    split_folder, models = _trained(spark, data_dir, forest)
     model = AttendanceModel.load(models, Forest.name)
     games = upcoming.upcoming_features(tables, tables, as_of)
     written = forecasting.write_forecasts(model, games, split_folder, output, "upcoming_forecasts")
@@ -167,12 +173,13 @@ def documents_to_forecasts(
     spark: SparkSession,
     data_dir: str,
     run_time: datetime = RUN_TIME,
+    forest: Forest = Forest(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole chain on a copy of the warehouse and return the forecasts it published."""
     tables, work = TableFolder(spark, data_dir), TableFolder.output(spark, output_dir)
     warehouse = work.subfolder("warehouse", seed=tables)
-    chain.run_chain(tables, warehouse, work, run_time)
+    chain.run_chain(tables, warehouse, work, run_time, chain.ChainSettings(forest=forest))
     published = warehouse.read(FORECASTS).where(F.col("model_name") == forecasting.PUBLISHED_MODEL)
     return published.join(splits.read_split(work.subfolder("splits"), TEST), "game_id").select(
         *["game_id", "model_name", "run_ts_utc", "interval_method", "game_date", "attendance"],

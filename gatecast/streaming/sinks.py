@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 class StreamSink:
@@ -71,7 +73,7 @@ class StreamSink:
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder.root}/_streams/{name}"
-        with _defaults(self.folder.spark, STATE_ON_DISK):
+        with _starting, _defaults(self.folder.spark, STATE_ON_DISK):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         query.awaitTermination()
 

@@ -1,4 +1,4 @@
-"""Comparing a query's result with its SQL definition, run by DuckDB over the same files."""
+"""Comparing results with SQL that DuckDB runs over the same files, or with actual crowds."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,5 +40,14 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             assert not differing, f"{len(differing)} rows differ in {field.name}: {differing[:3]}"
 
 
+def by_game(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().set_index("game_id").sort_index()
+
+
+def rmse(actual: pd.Series, predicted: pd.Series | float) -> float:
+    """NaN if any prediction is missing."""
+    return float(np.sqrt(((actual - predicted) ** 2).mean(skipna=False)))
+
+
 def _typed_names(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gatecast.operators import slicing
+from tests.builders import awkward_warehouse, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -21,9 +22,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving and a half-hour offset exposes any reliance on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # The tests run many tiny jobs, whose time goes to planning and compiling.
+        # The tests run many tiny jobs, whose time goes to compiling and allocating.
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -35,6 +38,11 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_warehouse())
+
+
 @pytest.fixture
 def small_groups_are_hot(monkeypatch):
     """Let a few dozen rows count as a hot group, so that small tests reach the slicing."""

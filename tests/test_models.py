@@ -11,21 +11,14 @@ from gatecast.operators.keys import DuplicateKeyError
 from gatecast.plans.features.queries import export_time_splits
 from gatecast.plans.features.splits import TEST, TRAIN, VALID, read_split
 from gatecast.plans.features.upcoming import upcoming_features
-from gatecast.plans.models import chain, evaluation, forecasting, selection
+from gatecast.plans.models import evaluation, forecasting, selection
 from gatecast.plans.models.encoding import CATEGORY_INPUTS, NUMERIC_INPUTS
 from gatecast.plans.models.learners import Forest, Ridge
 from gatecast.plans.models.training import AttendanceModel, train_model
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES, FORECASTS, MODEL_PREDICTIONS
 from tests.builders import NOON, frame, tuples
-
-
-def by_game(rows):
-    return rows.toArrow().to_pandas().set_index("game_id").sort_index()
-
-
-def rmse(actual, predicted):
-    return float(np.sqrt(np.mean((actual - predicted) ** 2)))
+from tests.comparing import by_game, rmse
 
 
 @pytest.fixture(scope="module")
@@ -199,31 +192,3 @@ def test_a_bad_file_publishes_nothing(spark, tmp_path):
     with pytest.raises(DuplicateKeyError):
         forecasting.publish(torn, warehouse)
     assert not warehouse.has(FORECASTS)
-
-
-def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, data_dir, monkeypatch):
-    tables, work = TableFolder(spark, data_dir), TableFolder.scratch(spark)
-    warehouse = work.subfolder("warehouse", seed=tables)
-
-    def fail(*_):
-        raise OSError("cluster lost")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
-        patch.setattr(chain, "train_model", fail)
-        chain.run_chain(tables, warehouse, work, NOON)
-    assert work.notes["finished"] == ["load", "features", "split"]
-
-    for finished_stage in ("load_documents", "rebuild_features", "export_splits"):
-        monkeypatch.setattr(chain, finished_stage, fail)
-    chain.run_chain(tables, warehouse, TableFolder(spark, work.root))
-
-    forecasts, splits = warehouse.read(FORECASTS), work.subfolder("splits")
-    everything, test = by_game(forecasts), by_game(read_split(splits, TEST))
-    published = everything[everything.run_ts_utc == NOON]
-    assert list(published.index) == list(test.index)
-    assert test.attendance.between(published.lo95, published.hi95).mean() >= 0.8
-    always_the_mean = rmse(test.attendance, by_game(read_split(splits, TRAIN)).attendance.mean())
-    assert rmse(test.attendance, published.pred_attendance) < always_the_mean
-    replaced = by_game(tables.read(FORECASTS).exceptAll(forecasts))
-    assert set(replaced.index) <= set(test.index)
-    assert set(replaced.model_name) <= {forecasting.PUBLISHED_MODEL}

@@ -121,9 +121,9 @@ def assert_near_in_rank(found, values, level, error):
     assert values[max(first, 1) - 1] <= found <= values[min(last, count) - 1]
 
 
-def test_sketched_quartiles_of_small_teams(spark, data_dir):
-    crowds = run_sql(definitions.sql("base_view"), data_dir).to_pandas().groupby("home_team")
-    rows = queries.approx_team_quartiles(spark, data_dir).collect()
+def test_sketched_quartiles_of_small_teams(spark, awkward_dir):
+    crowds = run_sql(definitions.sql("base_view"), awkward_dir).to_pandas().groupby("home_team")
+    rows = queries.approx_team_quartiles(spark, awkward_dir).collect()
     assert len(rows) == crowds.ngroups
     for row in rows:
         values = crowds.get_group(row.home_team).attendance
@@ -132,17 +132,17 @@ def test_sketched_quartiles_of_small_teams(spark, data_dir):
             assert_near_in_rank(row[name], values, level, 0.005)
 
 
-def test_sketched_half_widths(spark, data_dir):
-    residuals = run_sql(definitions.sql("validation_residuals"), data_dir).to_pandas()
+def test_sketched_half_widths(spark, awkward_dir):
+    residuals = run_sql(definitions.sql("validation_residuals"), awkward_dir).to_pandas()
     errors = residuals.residual.abs().dropna().groupby(residuals.model_name)
-    rows = approx_conformal_half_width(spark, data_dir).collect()
+    rows = approx_conformal_half_width(spark, awkward_dir).collect()
     assert {row.model_name: row.valid_games for row in rows} == errors.size().to_dict()
     for row in rows:
         assert_near_in_rank(row.q95, errors.get_group(row.model_name), 0.95, 0.001)
 
 
-def test_sketched_demand_flags_follow_their_thresholds(spark, data_dir):
-    rows = queries.approx_demand_flags(spark, data_dir).toArrow().to_pandas()
+def test_sketched_demand_flags_follow_their_thresholds(spark, awkward_dir):
+    rows = queries.approx_demand_flags(spark, awkward_dir).toArrow().to_pandas()
     [low], [high] = rows.low_threshold.unique(), rows.high_threshold.unique()
     assert_near_in_rank(low, rows.pred_attendance.dropna(), 0.15, 0.001)
     assert_near_in_rank(high, rows.pred_attendance.dropna(), 0.85, 0.001)
