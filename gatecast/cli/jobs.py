@@ -181,6 +181,12 @@ def upgrade_table(spark: SparkSession, args: Namespace) -> None:
     upkeep.upgrade_table(warehouse, _TABLES[args.table], warehouse)
 
 
+@COMMANDS.add({"table": {"choices": _TABLES}}, WAREHOUSE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a warehouse table and its upserts as one plain Parquet data set."""
+    options.warehouse(spark, args).compact(_TABLES[args.table])
+
+
 @COMMANDS.add(WAREHOUSE, OUTPUT)
 def audit_keys(spark: SparkSession, args: Namespace) -> None:
     """Check that the warehouse's keys are unique."""

@@ -11,7 +11,8 @@ from gatecast.cli.options import LANDING, OUTPUT, WAREHOUSE
 from gatecast.plans.ingest.documents import latest_results, read_parsed
 from gatecast.plans.ingest.load import placed_games
 from gatecast.sources import schemas
-from gatecast.sources.folders import FORMAT_OPTIONS, TableFolder
+from gatecast.sources.folders import TableFolder
+from gatecast.sources.stored import FORMAT_OPTIONS
 from gatecast.streaming import ingest, reporting
 from gatecast.streaming.arrivals import arriving_files
 from gatecast.streaming.sinks import StreamSink

@@ -15,9 +15,8 @@ from gatecast.plans.star import with_calendar
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FACT_GAME
 
-# How many earlier results each win share looks back on, and the decimals that are kept of it.
+# How many earlier results each win share looks back on.
 FORM_LENGTHS = (5, 10, 20)
-SHARE_DECIMALS = 3
 # The order of a team's results. Should a team be listed against itself, its home side comes first.
 RESULT_ORDER = ["game_date", "game_id", "is_away"]
 
@@ -50,6 +49,11 @@ def was_played(period: Period = Period()) -> Column:
     return has_crowd() & has_scores() & period.has_game()
 
 
+def rounded_share(share: Column) -> Column:
+    """A win share to three decimals, halves going up. ``round`` would go through decimal text."""
+    return F.floor(share * 1000 + 0.5) / 1000
+
+
 def played_games(warehouse: TableFolder, period: Period = Period()) -> DataFrame:
     """The stored games that were played in the period, with their calendar columns."""
     return with_calendar(warehouse.read(FACT_GAME), warehouse).where(was_played(period))
@@ -81,7 +85,7 @@ def form_by_game(games: DataFrame) -> DataFrame:
 
     def share(side: str, length: int) -> Column:
         of_side = F.when(F.col("is_away") == (side == "away"), F.col(f"win_pct_{length}"))
-        return F.round(F.max(of_side), SHARE_DECIMALS).alias(f"{side}_win_pct_{length}")
+        return rounded_share(F.max(of_side)).alias(f"{side}_win_pct_{length}")
 
     shares = (share(side, length) for side in ("home", "away") for length in FORM_LENGTHS)
     return rolling_form(games).groupBy("game_id").agg(*shares)
@@ -96,4 +100,4 @@ def recent_results(results: DataFrame, length: int) -> DataFrame:
 def current_form(games: DataFrame, length: int) -> DataFrame:
     """Each team's rounded share of wins in its last results, going into its next game."""
     recent = recent_results(team_results(games), length)
-    return recent.groupBy("team_id").agg(F.round(F.avg("win"), SHARE_DECIMALS).alias("win_pct"))
+    return recent.groupBy("team_id").agg(rounded_share(F.avg("win")).alias("win_pct"))

@@ -28,6 +28,7 @@ def label_splits(games: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     The games are not sorted. Counts per day show on which two days the splits end, only those days
     are numbered, and every game is then compared with the two games found there.
     """
+    # One row per calendar day, however many games there are.
     days = sorted(games.groupBy("game_date").count().collect())
     total = sum(count for _, count in days)
     if total < MIN_GAMES:

@@ -22,7 +22,12 @@ log = logging.getLogger(__name__)
 BRIEF_COLUMNS = ["game_id", "game_date", "season", "attendance"]
 CARRIED_COLUMNS = [
     *BRIEF_COLUMNS,
-    *["home_team_id", "away_team_id", "venue_id", "day_of_week", "weekend_flag", "month"],
+    "home_team_id",
+    "away_team_id",
+    "venue_id",
+    "day_of_week",
+    "weekend_flag",
+    "month",
 ]
 INTERVALS_TABLE = "test_predictions_with_intervals"
 

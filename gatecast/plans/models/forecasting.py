@@ -51,7 +51,10 @@ def baseline_forecasts(games: DataFrame) -> DataFrame:
     usual = train.groupBy(*key).agg(F.avg("attendance").alias("usual"))
     overall = train.agg(F.avg("attendance").alias("overall"))
     predictions = with_summary(with_summary(labelled, usual, key), overall).select(
-        *["split_name", "game_id", "game_date", "attendance"],
+        "split_name",
+        "game_id",
+        "game_date",
+        "attendance",
         F.when(F.col("usual").isNull(), "overall").otherwise("team_day").alias("basis"),
         F.coalesce("usual", "overall").alias("pred_attendance"),
     )

@@ -182,7 +182,12 @@ def documents_to_forecasts(
     chain.run_chain(tables, warehouse, work, run_time, chain.ChainSettings(forest=forest))
     published = warehouse.read(FORECASTS).where(F.col("model_name") == forecasting.PUBLISHED_MODEL)
     return published.join(splits.read_split(work.subfolder("splits"), TEST), "game_id").select(
-        *["game_id", "model_name", "run_ts_utc", "interval_method", "game_date", "attendance"],
+        "game_id",
+        "model_name",
+        "run_ts_utc",
+        "interval_method",
+        "game_date",
+        "attendance",
         *forecasting.FORECAST_VALUES,
     )
 

@@ -23,8 +23,16 @@ HIGH_CROWD, MONITOR, WEATHER_RISK = "High Crowd", "Monitor", "Weather Risk"
 
 FLAG_COLUMNS = ["interval_width", "weather_risk_flag", "demand_flag", "forecast_flag"]
 _LISTED_COLUMNS = [
-    *["game_id", "model_name", "game_date", "home_team", "away_team", "venue_name"],
-    *["pred_attendance", "lo95", "hi95", "forecast_flag"],
+    "game_id",
+    "model_name",
+    "game_date",
+    "home_team",
+    "away_team",
+    "venue_name",
+    "pred_attendance",
+    "lo95",
+    "hi95",
+    "forecast_flag",
 ]
 
 

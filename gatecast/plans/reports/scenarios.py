@@ -41,8 +41,13 @@ VALID_RANGES = {"temp_f": (20, 110), "precipitation_mm": (0.0, 15.0), "home_win_
 UNKNOWN_TEAM = "unknown_team"
 PROJECTION_COLUMNS = ["pred_attendance", "lo95", "hi95"]
 HISTORY_COLUMNS = [
-    *["game_id", "home_team", "game_date", "attendance"],
-    *["temperature_f", "precipitation_mm", "home_win_pct_10"],
+    "game_id",
+    "home_team",
+    "game_date",
+    "attendance",
+    "temperature_f",
+    "precipitation_mm",
+    "home_win_pct_10",
 ]
 
 

@@ -40,9 +40,18 @@ def summaries(games: DataFrame) -> DataFrame:
     )
     quartiles = exact_quantiles(games, "attendance", QUARTILES, ["home_team"])
     return figures.join(quartiles, "home_team").select(
-        *["home_team", "games", "first_date", "last_date", "avg_attendance", "std_attendance"],
-        *["min_attendance", *QUARTILES, "max_attendance"],
-        *["weekend_avg", "weekday_avg", "weekend_lift"],
+        "home_team",
+        "games",
+        "first_date",
+        "last_date",
+        "avg_attendance",
+        "std_attendance",
+        "min_attendance",
+        *QUARTILES,
+        "max_attendance",
+        "weekend_avg",
+        "weekday_avg",
+        "weekend_lift",
     )
 
 

@@ -32,12 +32,28 @@ _NAMES = ["home_team", "away_team", "venue_name", "city", "state", "indoor_flag"
 _WEATHER = ["temperature_f", "precipitation_mm", "wind_kmh"]
 _FORM = ["home_win_pct_10", "away_win_pct_10"]
 _BASE_COLUMNS = [
-    *["game_id", "game_date", "attendance", "home_team_id", "away_team_id", "venue_id"],
-    *[*_NAMES, *_WEATHER, "day_of_week", "weekend_flag", "month", *_FORM],
+    "game_id",
+    "game_date",
+    "attendance",
+    "home_team_id",
+    "away_team_id",
+    "venue_id",
+    *_NAMES,
+    *_WEATHER,
+    "day_of_week",
+    "weekend_flag",
+    "month",
+    *_FORM,
 ]
 _FORECAST_COLUMNS = [
-    *[*FORECASTS.columns, "game_date"],
-    *[*_NAMES, *_WEATHER, "day_of_week", "weekend_flag", *_FORM, "attendance"],
+    *FORECASTS.columns,
+    "game_date",
+    *_NAMES,
+    *_WEATHER,
+    "day_of_week",
+    "weekend_flag",
+    *_FORM,
+    "attendance",
 ]
 
 

@@ -19,28 +19,21 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from dataclasses import asdict, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gatecast.operators.keys import require_unique, with_missing_columns
 from gatecast.operators.merge import overlay
-from gatecast.operators.ranking import latest_per_key
 from gatecast.parallel import in_parallel
 from gatecast.sources.files import Location
 from gatecast.sources.schemas import Table
 from gatecast.sources.scratch import scratch_path
+from gatecast.sources.stored import FORMAT_OPTIONS, StoredTable
 
-# Formats that a table may come in. A text row that does not fit its schema stops the job.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
-}
 # Upserts are folded together once a table has this many parts, and into the full table once they
 # also weigh this share of it. Reads stay cheap without every upsert rewriting the table.
 MAX_PARTS = 8
@@ -50,9 +43,9 @@ REWRITE_SHARE = 0.25
 class TableFolder:
     """The tables under ``root`` as of the moment it was opened, plus its own later commits.
 
-    A table that no commit has written is looked for as a plain file or folder (``NAME.parquet``,
-    ``NAME.json``, ``NAME.csv`` or Parquet files in ``NAME``) and then in ``seed``. Seeding lets a
-    job merge into a copy of tables that it may only read.
+    A table that no commit has written is looked for as plain files and then in ``seed``. Seeding
+    lets a job merge into a copy of tables that it may only read. ``notes`` holds what the commits
+    so far have noted, such as counters or the last finished batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: TableFolder | None = None):
@@ -60,7 +53,8 @@ class TableFolder:
         self.root = str(root).rstrip("/")
         self.seed = seed
         self.version = 0
-        self._manifest: dict[str, Any] = {"tables": {}, "notes": {}}
+        self.notes: dict[str, Any] = {}
+        self._tables: dict[str, StoredTable] = {}
         self.refresh()
 
     @classmethod
@@ -81,34 +75,42 @@ class TableFolder:
 
     def refresh(self) -> None:
         """Catch up with the commits of others."""
-        self.version = self._latest_version()
+        # Versions have no gaps, so a few probes replace listing a long history.
+        step = 1
+        while step:
+            if self._manifest_file(self.version + step).exists():
+                self.version, step = self.version + step, step * 2
+            else:
+                step //= 2
         if self.version:
-            self._manifest = json.loads(self._manifest_file(self.version).read_text())
+            manifest = json.loads(self._manifest_file(self.version).read_text())
+            self._tables = {name: StoredTable(**t) for name, t in manifest["tables"].items()}
+            self.notes = manifest["notes"]
 
-    @property
-    def notes(self) -> Mapping[str, Any]:
-        """What the commits so far have noted, such as counters or the last finished batch."""
-        return self._manifest["notes"]
+    def find(self, table: Table) -> StoredTable | None:
+        """The table's files in this folder, leaving the seed aside."""
+        return self._tables.get(table.name) or StoredTable.find_plain(self.spark, self.root, table)
 
     def has(self, table: Table | str) -> bool:
-        return bool(self._entry(_declared(table)) or (self.seed and self.seed.has(table)))
+        return bool(self.find(_declared(table)) or (self.seed and self.seed.has(table)))
 
     def read(self, table: Table | str) -> DataFrame:
         """The table's current rows. Declared columns that older files lack come back null."""
-        folder, entry = self._locate(_declared(table))
-        return folder._scan(_declared(table), entry)
+        root, stored = self._locate(_declared(table))
+        return stored.scan(self.spark, root, _declared(table).schema)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        """Like ``read``, but a table that does not exist yet has no rows."""
         if self.has(table):
             return self.read(table)
         return with_missing_columns(self.spark.range(0).select(), table.schema).limit(0)
 
     def path(self, table: Table | str) -> str:
         """Where other tools find a table that was written whole."""
-        folder, entry = self._locate(_declared(table))
-        if len(entry["parts"]) > 1:
-            raise ValueError(f"{_declared(table).name} has upserts on top; use read().")
-        return f"{folder.root}/{entry['parts'][0]}"
+        root, stored = self._locate(_declared(table))
+        if len(stored.parts) > 1:
+            raise ValueError(f"{_declared(table).name} has upserts on top; compact it first.")
+        return f"{root}/{stored.parts[0]}"
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
@@ -118,62 +120,31 @@ class TableFolder:
         """
         commit = Commit(self, notes)
         yield commit
-        manifest = {
-            "tables": {**self._manifest["tables"], **commit.tables},
-            "notes": {**self.notes, **commit.notes},
-        }
+        tables, notes = self._tables | commit.tables, self.notes | commit.notes
+        manifest = {"tables": {name: asdict(t) for name, t in tables.items()}, "notes": notes}
         self._manifest_file(self.version + 1).create(json.dumps(manifest, indent=1))
-        self.version, self._manifest = self.version + 1, manifest
+        self.version, self._tables, self.notes = self.version + 1, tables, notes
 
     def note(self, **notes: Any) -> None:
         """Commit notes without changing a table."""
         with self.commit(**notes):
             pass
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table and its upserts as one plain Parquet data set."""
+        with self.commit() as commit:
+            commit.replace(table, self.read(table))
+
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes replace listing a long history."""
-        version, step = self.version, 1
-        while step:
-            if self._manifest_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
-    def _entry(self, table: Table) -> dict[str, Any] | None:
-        if table.name in self._manifest["tables"]:
-            return self._manifest["tables"][table.name]
-        plain = {f"{table.name}.{kind}": kind for kind in FORMAT_OPTIONS} | {table.name: "parquet"}
-        for name, kind in plain.items():
-            if Location(self.spark, f"{self.root}/{name}").exists():
-                return {"format": kind, "key": table.key, "parts": [name]}
-        return None
-
-    def _locate(self, table: Table) -> tuple[TableFolder, dict[str, Any]]:
-        if entry := self._entry(table):
-            return self, entry
+    def _locate(self, table: Table) -> tuple[str, StoredTable]:
+        if stored := self.find(table):
+            return self.root, stored
         if self.seed:
             return self.seed._locate(table)
         raise FileNotFoundError(f"There is no table {table.name} in {self.root}.")
 
-    def _scan(self, table: Table, entry: Mapping[str, Any]) -> DataFrame:
-        schema = table.schema
-        if schema is None and "schema" in entry:
-            schema = StructType.fromJson(entry["schema"])
-        options = FORMAT_OPTIONS[entry["format"]]
-        base, *upserts = (
-            self.spark.read.load(f"{self.root}/{part}", entry["format"], schema, **options)
-            for part in entry["parts"]
-        )
-        if len(upserts) > 1:
-            numbered = (part.withColumn("_part", F.lit(n)) for n, part in enumerate(upserts))
-            stacked = reduce(DataFrame.unionByName, numbered)
-            upserts = [latest_per_key(stacked, entry["key"], ["_part"])]
-        return overlay(base, upserts[0], entry["key"]) if upserts else base
-
 
 class Commit:
     """Writes that become visible together. Different tables may be written from several threads."""
@@ -181,7 +152,7 @@ class Commit:
     def __init__(self, folder: TableFolder, notes: Mapping[str, Any]):
         self.folder = folder
         self.notes = dict(notes)
-        self.tables: dict[str, dict[str, Any]] = {}
+        self.tables: dict[str, StoredTable] = {}
         self._attempt = f"{folder.version + 1:08d}-{uuid4().hex[:8]}"
 
     def replace(
@@ -193,23 +164,7 @@ class Commit:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the whole table, check its keys, and return it as written."""
-        table = _declared(table)
-        if table.schema is not None:
-            rows = rows.select(*table.columns).to(table.schema)
-        part = f"{self._attempt}/{table.name}"
-        writer = rows.write.format(file_format).partitionBy(*partition_by)
-        writer.options(**FORMAT_OPTIONS[file_format]).save(f"{self.folder.root}/{part}")
-        entry = {
-            "format": file_format,
-            "key": table.key,
-            "parts": [part],
-            "schema": rows.schema.jsonValue(),
-        }
-        written = self.folder._scan(table, entry)
-        if table.unique_keys:
-            require_unique(written, table.unique_keys, table.name)
-        self.tables[table.name] = entry
-        return written
+        return self._write(_declared(table), rows, [], file_format, partition_by)
 
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables at the same time; return them as written."""
@@ -225,33 +180,43 @@ class Commit:
 
         The cost normally follows the size of the changes, not of the table.
         """
-        folder = self.folder
-        entry = folder._entry(table)
-        if entry is None or entry["format"] != "parquet" or self._is_due_for_rewrite(entry):
-            kept = []
-            if folder.has(table):
-                changes = overlay(folder.read(table), changes, table.key)
-        elif len(entry["parts"]) >= MAX_PARTS:
-            kept = entry["parts"][:1]
-            earlier = folder._scan(table, {**entry, "parts": entry["parts"][1:]})
-            changes = overlay(earlier, changes, table.key)
+        spark, root = self.folder.spark, self.folder.root
+        stored = self.folder.find(table)
+        takes_parts = stored is not None and stored.file_format == "parquet"
+        if takes_parts and len(stored.parts) < MAX_PARTS:
+            self._write(table, changes, on_top_of=stored.parts)
+        elif takes_parts and stored.upserted_share(spark, root) < REWRITE_SHARE:
+            earlier = replace(stored, parts=stored.parts[1:]).scan(spark, root, table.schema)
+            self._write(table, overlay(earlier, changes, table.key), on_top_of=stored.parts[:1])
         else:
-            kept = entry["parts"]
-        self.replace(table, changes)
-        self.tables[table.name]["parts"][:0] = kept
+            self.replace(table, overlay(self.folder.read_or_empty(table), changes, table.key))
 
     def reserve(self, name: str) -> str:
-        """A path in this commit for something that writes itself, such as a fitted model."""
+        """A path in this commit for a fitted model, which writes itself."""
         part = f"{self._attempt}/{name}"
-        self.tables[name] = {"parts": [part]}
+        self.tables[name] = StoredTable("model", [part])
         return f"{self.folder.root}/{part}"
 
-    def _is_due_for_rewrite(self, entry: Mapping[str, Any]) -> bool:
-        if len(entry["parts"]) < MAX_PARTS:
-            return False
-        spark, root = self.folder.spark, self.folder.root
-        base, *upserts = (Location(spark, f"{root}/{part}").size() for part in entry["parts"])
-        return sum(upserts) >= REWRITE_SHARE * base
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        on_top_of: Sequence[str],
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        if table.schema is not None:
+            rows = rows.select(*table.columns).to(table.schema)
+        part = f"{self._attempt}/{table.name}"
+        writer = rows.write.format(file_format).partitionBy(*partition_by)
+        writer.options(**FORMAT_OPTIONS[file_format]).save(f"{self.folder.root}/{part}")
+
+        stored = StoredTable(file_format, [part], table.key, rows.schema.json())
+        written = stored.scan(self.folder.spark, self.folder.root, table.schema)
+        if table.unique_keys:
+            require_unique(written, table.unique_keys, table.name)
+        self.tables[table.name] = replace(stored, parts=[*on_top_of, part])
+        return written
 
 
 def _declared(table: Table | str) -> Table:

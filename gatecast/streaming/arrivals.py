@@ -7,9 +7,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.sources.folders import FORMAT_OPTIONS, TableFolder
+from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import Table
 from gatecast.sources.scratch import scratch_path
+from gatecast.sources.stored import FORMAT_OPTIONS
 
 
 def arriving_files(
@@ -20,7 +21,8 @@ def arriving_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that appear in a folder."""
-    reader = spark.readStream.options(**FORMAT_OPTIONS[file_format])
+    # By default Spark skips files that are dated a week before the newest one it has seen.
+    reader = spark.readStream.options(**FORMAT_OPTIONS[file_format], maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path, file_format, table.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gatecast.plans.features import form
-from gatecast.plans.features.form import FORM_LENGTHS, SHARE_DECIMALS
+from gatecast.plans.features.form import FORM_LENGTHS
 from gatecast.plans.reports import executive, scenarios
 from gatecast.plans.reports.views import Views
 from gatecast.plans.star import with_calendar
@@ -78,7 +78,7 @@ def advance_form(stored: DataFrame, results: DataFrame) -> DataFrame:
 
     def share(length: int) -> Column:
         wins = F.when(F.col("recency") <= length, F.col("win"))
-        return F.round(F.avg(wins), SHARE_DECIMALS).alias(f"win_pct_{length}")
+        return form.rounded_share(F.avg(wins)).alias(f"win_pct_{length}")
 
     return (
         form.recent_results(candidates, max(FORM_LENGTHS))

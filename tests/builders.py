@@ -18,8 +18,13 @@ from gatecast.sources.schemas import Table
 from gatecast.sources.scratch import materialize
 
 INPUT_TABLES = [
-    *[schemas.SCHEDULE_DOCS, schemas.FEED_DOCS, schemas.VENUE_DOCS, schemas.WEATHER_DOCS],
-    *[*schemas.WAREHOUSE_TABLES, schemas.MODEL_PREDICTIONS, schemas.SCENARIOS],
+    schemas.SCHEDULE_DOCS,
+    schemas.FEED_DOCS,
+    schemas.VENUE_DOCS,
+    schemas.WEATHER_DOCS,
+    *schemas.WAREHOUSE_TABLES,
+    schemas.MODEL_PREDICTIONS,
+    schemas.SCENARIOS,
 ]
 NOON = datetime(2025, 6, 1, 12)
 

@@ -2,6 +2,7 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatecast.operators.keys import DuplicateKeyError
 from gatecast.plans.features import form, splits, table
@@ -36,6 +37,13 @@ def test_form_looks_back_only_and_rounds_halves_up(spark, tmp_path):
     ]
 
 
+def test_every_possible_share_is_rounded_as_in_exact_arithmetic(spark):
+    records = [(wins, n) for n in range(1, max(form.FORM_LENGTHS) + 1) for wins in range(n + 1)]
+    share = form.rounded_share(F.col("wins") / F.col("n"))
+    found = tuples(frame(spark, "wins int, n int", records).withColumn("share", share))
+    assert found == sorted((wins, n, (2000 * wins + n) // (2 * n) / 1000) for wins, n in records)
+
+
 def test_form_ignores_games_outside_the_period_and_without_a_score(spark, tmp_path):
     games = [(0, 1, 2, 1, 0), (1, 1, 2, 0, 1), (2, 1, 2, 1, None), (3, 2, 1, 0, 0), (4, 1, 2, 0, 0)]
     features = table.game_features(season(spark, tmp_path, games), Period(DAYS[1], DAYS[3]))

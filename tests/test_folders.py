@@ -102,6 +102,16 @@ def test_text_formats(spark, tmp_path, name, text):
     assert tuples(TableFolder(spark, tmp_path).read(ITEMS)) == [(1, 'a,"b')]
 
 
+def test_other_tools_can_read_a_table_once_it_is_compacted(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path)
+    upsert(folder, [(1, "a"), (2, "a")])
+    upsert(folder, [(2, "b")])
+    with pytest.raises(ValueError, match="compact"):
+        folder.path(ITEMS)
+    folder.compact(ITEMS)
+    assert tuples(spark.read.parquet(folder.path(ITEMS))) == [(1, "a"), (2, "b")]
+
+
 def test_a_missing_table(spark, tmp_path):
     folder = TableFolder(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="items"):

@@ -15,15 +15,24 @@ from tests.comparing import assert_same_rows, run_sql
 
 PAGES = {
     queries.executive_forecast_report: [
-        *["forecast_daily_trend", "forecast_flag_counts", "priority_games", "priority_cards"],
+        "forecast_daily_trend",
+        "forecast_flag_counts",
+        "priority_games",
+        "priority_cards",
     ],
     queries.attendance_drivers_report: [
-        *["driver_kpis", "top_teams_by_attendance", "weekday_team_heatmap"],
-        *["attendance_trend_lines", "correlation_matrix"],
+        "driver_kpis",
+        "top_teams_by_attendance",
+        "weekday_team_heatmap",
+        "attendance_trend_lines",
+        "correlation_matrix",
     ],
     queries.team_profile_report: [
-        *["team_weekday_stats", "team_top_opponents", "team_driver_correlations"],
-        *["team_temperature_buckets", "team_form_buckets"],
+        "team_weekday_stats",
+        "team_top_opponents",
+        "team_driver_correlations",
+        "team_temperature_buckets",
+        "team_form_buckets",
     ],
     queries.score_scenarios: ["scenario_effects", "scenario_rejects"],
 }

@@ -1,5 +1,6 @@
 """Each stream is stopped and restarted between arrivals that are late or repeated."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -48,7 +49,11 @@ class Site:
         self.spark, self.root, self.numbers = spark, root, count()
 
     def arrive(self, table, *rows):
-        write_file(self.root / table.name / f"{next(self.numbers)}.parquet", table, rows)
+        """Add a file that is dated a month before the previous one, as a late copy would be."""
+        number = next(self.numbers)
+        path = self.root / table.name / f"{number}.parquet"
+        write_file(path, table, rows)
+        os.utime(path, 2 * ((NOON - timedelta(days=30 * number)).timestamp(),))
         return arriving_files(self.spark, str(self.root / table.name), table)
 
     @property
