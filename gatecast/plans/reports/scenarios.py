@@ -78,7 +78,7 @@ def team_baselines(history: DataFrame) -> DataFrame:
 def assess(scenarios: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add each scenario's baselines and either its projection or the ``reason`` it has none.
 
-    Repeated scenarios count once. ``scenarios`` may be a stream.
+    Repeated scenarios count once.
     """
     joined = join_lookup(scenarios.dropDuplicates(["scenario_id"]), baselines, ["home_team"])
     multiplier = F.when(F.col("reason").isNull(), sum(_effects().values(), F.lit(1.0)))

@@ -26,7 +26,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.operators.keys import require_unique, with_missing_columns
+from gatecast.operators.keys import require_unique
 from gatecast.operators.merge import overlay
 from gatecast.parallel import in_parallel
 from gatecast.sources.files import Location
@@ -103,7 +103,8 @@ class TableFolder:
         """Like ``read``, but a table that does not exist yet has no rows."""
         if self.has(table):
             return self.read(table)
-        return with_missing_columns(self.spark.range(0).select(), table.schema).limit(0)
+        # The limit tells Spark that there are no rows, so it drops the joins with them.
+        return self.spark.createDataFrame([], table.schema).limit(0)
 
     def path(self, table: Table | str) -> str:
         """Where other tools find a table that was written whole."""

@@ -33,9 +33,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of them, in their own session or in ``spark``."""
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     if (made := _scope.get()) is not None:
         made.append(path)

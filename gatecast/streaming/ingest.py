@@ -108,15 +108,14 @@ def keep_results(feed_docs: DataFrame, sink: StreamSink) -> None:
         .select("game_id", "versions", "feed.*", F.col("unreadable_id").isNull().alias("readable"))
     )
 
-    def write_batch(batch: DataFrame, commit: Commit) -> None:
-        changes = materialize(batch)
+    def write_changes(changes: DataFrame, commit: Commit) -> None:
         in_parallel(
             sink.folder.spark,
             lambda: commit.upsert(LATEST_RESULTS, changes.where("readable")),
             lambda: commit.upsert(UNREADABLE_FEEDS, changes.where("NOT readable")),
         )
 
-    sink.commit_batches(latest, LATEST_RESULTS.name, write_batch, output_mode="update")
+    sink.commit_changes(latest, LATEST_RESULTS.name, write_changes)
 
 
 def keep_load_status(schedule_docs: DataFrame, feed_docs: DataFrame, sink: StreamSink) -> None:

@@ -51,6 +51,7 @@ SCENARIO_ANSWERS = Table(
         lo95=DOUBLE,
         hi95=DOUBLE,
     ),
+    key=("scenario_id",),
 )
 
 
@@ -108,5 +109,10 @@ def answer_scenarios(requests: DataFrame, views: Views, sink: StreamSink) -> Non
         .when(reason == scenarios.UNKNOWN_TEAM, reason)
         .otherwise("bad_input")
     )
-    answers = scenarios.assess(requests, baselines).withColumn("outcome", outcome)
-    sink.append(answers, SCENARIO_ANSWERS)
+
+    def write_answers(new_requests: DataFrame, commit: Commit) -> None:
+        answers = scenarios.assess(new_requests, baselines).withColumn("outcome", outcome)
+        commit.upsert(SCENARIO_ANSWERS, answers)
+
+    first_arrivals = requests.dropDuplicates(["scenario_id"])
+    sink.commit_changes(first_arrivals, SCENARIO_ANSWERS.name, write_answers)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.schemas import Table
@@ -55,27 +54,34 @@ class StreamSink:
                 commit.notes[progress] = batch_id
                 write_batch(batch, commit)
 
-        self._run(stream.writeStream.outputMode(output_mode).foreachBatch(handle), name)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{self.folder.root}/_streams/{name}")
+            .trigger(**trigger)
+        )
+        with _starting, _defaults(self.folder.spark, STATE_ON_DISK):
+            query = writer.start()
+        query.awaitTermination()
 
-    def upsert(self, aggregate: DataFrame, table: Table) -> None:
-        """Keep a table equal to a streaming aggregate by writing the rows that change."""
+    def commit_changes(
+        self, stateful: DataFrame, name: str, write_changes: Callable[[DataFrame, Commit], None]
+    ) -> None:
+        """Like ``commit_batches``, for the rows that a stream with state adds or changes.
 
-        def write_batch(changes: DataFrame, commit: Commit) -> None:
-            commit.upsert(table, materialize(changes))
+        Such a batch must be computed exactly once, and comes in a session that cannot split hot
+        join keys. It is therefore handed over as a table in the folder's own session.
+        """
 
-        self.commit_batches(aggregate, table.name, write_batch, output_mode="update")
+        def write_batch(batch: DataFrame, commit: Commit) -> None:
+            write_changes(materialize(batch, self.folder.spark), commit)
 
-    def append(self, stream: DataFrame, table: Table) -> None:
-        """Add the stream's rows to a table, through Spark's own exactly-once file sink."""
-        writer = stream.select(*table.columns).writeStream.format("parquet")
-        self._run(writer.option("path", f"{self.folder.root}/{table.name}"), table.name)
+        self.commit_batches(stateful, name, write_batch, output_mode="update")
 
-    def _run(self, writer: DataStreamWriter, name: str) -> None:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.folder.root}/_streams/{name}"
-        with _starting, _defaults(self.folder.spark, STATE_ON_DISK):
-            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        query.awaitTermination()
+    def upsert(self, aggregate: DataFrame, table: Table) -> None:
+        """Keep a table equal to a streaming aggregate by writing the rows that change."""
+        self.commit_changes(aggregate, table.name, lambda rows, commit: commit.upsert(table, rows))
 
 
 @contextmanager
