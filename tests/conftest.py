@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gatecast.operators import slicing
-from tests.builders import awkward_warehouse, write_tables
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -40,7 +41,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_warehouse())
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture
