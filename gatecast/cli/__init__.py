@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from gatecast.cli import jobs, streams
+from gatecast.cli import jobs, streams, tables
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gatecast", description="Attendance forecasting on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in [*jobs.COMMANDS, *streams.COMMANDS]:
+    for command in [*jobs.COMMANDS, *streams.COMMANDS, *tables.COMMANDS]:
         command.add_to(subcommands)
     return parser
 

@@ -192,15 +192,3 @@ def audit_keys(spark: SparkSession, args: Namespace) -> None:
     """Check that the warehouse's keys are unique."""
     audit = upkeep.audit_keys(options.warehouse(spark, args), TableFolder(spark, args.output))
     audit.show(truncate=False)
-
-
-@COMMANDS.add({"folder": {}, "table": {}, "--rows": {"type": int, "default": 20}})
-def show(spark: SparkSession, args: Namespace) -> None:
-    """Print some rows of a table."""
-    TableFolder(spark, args.folder).read(args.table).show(args.rows, truncate=False)
-
-
-@COMMANDS.add({"folder": {}, "table": {}})
-def locate(spark: SparkSession, args: Namespace) -> None:
-    """Print the path of a table's current files."""
-    print(TableFolder(spark, args.folder).path(args.table))

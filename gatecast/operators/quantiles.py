@@ -11,7 +11,7 @@ from gatecast.operators.ordered import running_total
 from gatecast.sources.scratch import materialize
 
 # Approximate quantiles are off by at most one part in this many of the group's rows.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
 
 
 def exact_quantiles(

@@ -54,7 +54,8 @@ def export_splits(features: DataFrame, output: TableFolder) -> dict[str, int]:
     """Write the table ``splits``, with a Parquet folder for each, and return their sizes."""
     labelled, sizes = label_splits(features.where(F.col("attendance").isNotNull()))
     with output.commit(split_sizes=sizes) as commit:
-        commit.replace("splits", labelled, partition_by=["split_name"])
+        in_order = labelled.sortWithinPartitions("split_name", "game_date", "game_id")
+        commit.replace("splits", in_order, partition_by=["split_name"])
     log.info("Split %d games: %s", sum(sizes.values()), sizes)
     return sizes
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 from typing import ClassVar
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -20,7 +20,6 @@ from gatecast.plans.models.encoding import CATEGORY_INPUTS, LABEL, NUMERIC_INPUT
 from gatecast.sources.scratch import materialize
 
 VECTOR = "features"
-# Every pass of a fit costs something per task, so tasks are only as many as the games justify.
 MAX_GAMES_PER_TASK = 500_000
 # What each task may hold of the forest's split statistics. This grows the same trees as Spark's 256
 # and is as fast, but also fits when eight tasks share a heap of one gigabyte.
@@ -53,7 +52,7 @@ class Forest:
         # makes them visit the same tree nodes in turn, which is much kinder to the CPU's caches.
         rows = (
             self.vectorize(train, encoding)
-            .repartition(_task_count(train, encoding, min_games=2_000), "game_id")
+            .repartition(_task_count(train, encoding, task_cost_in_games=500), "game_id")
             .sortWithinPartitions("home_team_id_crowd", "day_of_week_crowd", "game_id")
         )
         forest = RandomForestRegressor(
@@ -110,7 +109,8 @@ class Ridge:
             standardization=False,
             solver="l-bfgs",
         )
-        return regression.fit(rows.repartition(_task_count(train, encoding, min_games=200_000)))
+        tasks = _task_count(train, encoding, task_cost_in_games=100_000)
+        return regression.fit(rows.repartition(tasks))
 
 
 Learner = Forest | Ridge
@@ -125,7 +125,11 @@ def _assemble(encoded: DataFrame, category_columns: list[str]) -> DataFrame:
     return assembler.transform(complete)
 
 
-def _task_count(train: DataFrame, encoding: Encoding, min_games: int) -> int:
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    games = encoding.train_games
-    return max(ceil(games / MAX_GAMES_PER_TASK), min(cores, ceil(games / min_games)))
+def _task_count(train: DataFrame, encoding: Encoding, task_cost_in_games: int) -> int:
+    """Each further task shortens a pass, but adds one more partial result to merge.
+
+    The two balance at about the square root below. Tasks must also stay small enough to cache.
+    """
+    cores, games = train.sparkSession.sparkContext.defaultParallelism, encoding.train_games
+    balanced = min(cores, ceil(sqrt(games / task_cost_in_games)))
+    return max(balanced, ceil(games / MAX_GAMES_PER_TASK))

@@ -38,6 +38,12 @@ def test_from_warehouse_to_report_step_by_step(spark, run, data_dir, tmp_path):
     assert "card_rank" in run(f"show {tmp_path}/page priority_cards")
 
 
+def test_any_query_can_be_run_by_name(spark, run, data_dir, tmp_path):
+    assert "home_team_list: The choices" in run("list-queries")
+    assert "list_position" in run(f"query home_team_list --tables {data_dir} --output {tmp_path}")
+    assert not TableFolder(spark, tmp_path).read("home_team_list").isEmpty()
+
+
 def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     write_file(tmp_path / "feed_docs" / "first.parquet", FEED_DOCS, [feed(1, 7, attendance=5)])
     run(f"stream-results --arrivals {tmp_path} --output {tmp_path}/live")
