@@ -16,7 +16,7 @@ from gatecast.plans.ingest import documents, staging
 from gatecast.plans.ingest.dimensions import DEFAULT_LEAGUE, Dimensions
 from gatecast.plans.ingest.documents import DOCUMENT_ORDER, ENTRY_ORDER
 from gatecast.plans.ingest.weather import MATCH_COLUMNS, PLACE, lack_of_match, with_game_weather
-from gatecast.sources.folders import Commit
+from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.schemas import BIGINT, FACT_GAME, INT, STRING, TIME, Table, struct
 from gatecast.sources.scratch import materialize
 from gatecast.streaming.sinks import StreamSink
@@ -151,10 +151,7 @@ def keep_game_weather(weather_docs: DataFrame, games: DataFrame, sink: StreamSin
     A reading that lost once can never win later, so each game's current one is all the state.
     """
     games = materialize(games.select("game_id", "start_time", *PLACE))
-    without_row = games.join(sink.folder.read_or_empty(GAME_WEATHER), "game_id", "left_anti")
-    with sink.folder.commit() as commit:
-        waiting = without_row.withColumn("match_kind", lack_of_match())
-        commit.upsert(GAME_WEATHER, with_missing_columns(waiting, GAME_WEATHER.schema))
+    _add_waiting_rows(games, sink.folder)
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         readings = documents.latest_readings(documents.parse_weather(batch))
@@ -167,6 +164,16 @@ def keep_game_weather(weather_docs: DataFrame, games: DataFrame, sink: StreamSin
     sink.commit_batches(weather_docs, GAME_WEATHER.name, write_batch)
 
 
+def _add_waiting_rows(games: DataFrame, folder: TableFolder) -> None:
+    """Give each game that has no weather row yet one that says why it has no reading."""
+    without_row = games.join(folder.read_or_empty(GAME_WEATHER), "game_id", "left_anti")
+    if folder.has(GAME_WEATHER) and without_row.isEmpty():
+        return
+    with folder.commit() as commit:
+        waiting = without_row.withColumn("match_kind", lack_of_match())
+        commit.upsert(GAME_WEATHER, with_missing_columns(waiting, GAME_WEATHER.schema))
+
+
 def _improvements(found: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``found`` whose reading fits better than the stored one, or revises it."""
     time = F.col("reading_time")
