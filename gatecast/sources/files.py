@@ -18,6 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, for clients other than Hadoop's."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -26,11 +30,11 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, text: str) -> None:
-        """Make a text file appear whole, or raise ``FileExistsError`` if the name is taken."""
+    def create(self, content: str | bytes) -> None:
+        """Make a file appear whole, or raise ``FileExistsError`` if the name is taken."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 

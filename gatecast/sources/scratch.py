@@ -33,13 +33,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of them, in their own session or in ``spark``."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once and return a scan of them, in their own session or in ``spark``.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     if (made := _scope.get()) is not None:
         made.append(path)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
