@@ -60,6 +60,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each string: the sum of the hashes of its bytes, each with its position."""
+    data, bounds = unpack(strings)
+    positions = ranges(np.zeros(len(strings), np.int64), np.diff(bounds))
+    sums = np.cumulative_sum(mix(positions << 8 | data), include_initial=True)
+    return np.diff(sums[bounds])
+
+
 class HashTable:
     """Distinct non-negative keys and their values, in open addressing with linear probing."""
 

@@ -22,9 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from gatecast.llm.arrays import as_lists, mix
+from gatecast.llm.arrays import as_lists, hash_strings, mix
 from gatecast.llm.batches import Columns, add_columns, map_chunks, row_key, texts_of
 from gatecast.llm.hamming_windows import HammingIndex, SlidingSimHash
 from gatecast.llm.ordering import with_offsets
@@ -142,7 +141,7 @@ class _ItemIndex:
         windows = defaultdict(list)
         for number, (_, words) in enumerate(items):
             size = search.window_words(len(words))
-            sliding = SlidingSimHash(_pair_hashes(_word_hashes(words)), size)
+            sliding = SlidingSimHash(_pair_hashes(hash_strings(pa.array(words))), size)
             prints, offsets = np.unique(sliding.windows(size - 1), return_index=True)
             windows[size].append((prints, np.full(len(prints), number), offsets))
         self._by_size = {}
@@ -179,7 +178,7 @@ class _ItemIndex:
 
     def _windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of windows over all the texts: size, first and last words, and fingerprints."""
-        hashes = _pair_hashes(_word_hashes(words.vocabulary.to_pylist()).take(words.ids))
+        hashes = _pair_hashes(hash_strings(words.vocabulary).take(words.ids))
         longest = max(self._by_size, default=0)
         starts, lengths = words.bounds[:-1], np.diff(words.bounds)
         for base in range(0, len(hashes), _WINDOWS_AT_ONCE):
@@ -214,10 +213,6 @@ class _ItemIndex:
         return sum(n * sum(map(self._rarities.get, shingle)) for shingle, n in shingles.items())
 
 
-def _word_hashes(words: Sequence[str]) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, map(str.encode, words)), np.uint64, len(words))
-
-
 def _pair_hashes(word_hashes: np.ndarray) -> np.ndarray:
     return mix(3 * word_hashes[:-1] + word_hashes[1:])
 
