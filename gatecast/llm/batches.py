@@ -45,7 +45,6 @@ def map_chunks(
     """Replace each chunk of rows with any number of others.
 
     A chunk holds about ``CHUNK_BYTES`` of the column ``bulk``, which is text, binary or an array.
-    Every task works with its own copy of ``compute``, which may therefore keep a cache.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
@@ -83,7 +82,9 @@ def add_columns(
         return [*(chunk.column(at) for at in kept), *compute(values)]
 
     schema = StructType([*(rows.schema[at] for at in kept), *new]).toNullable()
-    return map_chunks(rows, extend, schema, bulk=source)
+    # The other columns travel under plain names, as theirs may hold dots.
+    plain = (name if name == source else f"_{at}" for at, name in enumerate(rows.columns))
+    return map_chunks(rows.toDF(*plain), extend, schema, bulk=source)
 
 
 def texts_of(chunk: pa.RecordBatch) -> pa.StringArray:

@@ -121,7 +121,7 @@ def _with_spans(documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootst
         learned.withColumn("kind", F.lit(LEARNED_KIND))
     )
     numbered = F.struct("number", F.struct("kind", "start", "end").alias("span"))
-    spans = found.groupBy("key").agg(F.sort_array(F.collect_list(numbered))["span"].alias("spans"))
+    spans = found.groupBy("key").agg(F.sort_array(F.collect_set(numbered))["span"].alias("spans"))
 
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("document"))
     filled = F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans")
