@@ -39,7 +39,8 @@ _RULES = (
     (re.compile(r"([0-9a-f][0-9a-f]{15,})"), 16),
 )
 _TOKEN = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9_-]={0,2}")
-_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
+_CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_.=-")
+_TOKEN_CHARACTERS = "".join(_CHARACTER_CLASSES)
 
 # From the smallest to the largest. In a shape, the character with an alphabet's number stands for
 # any of its members.
@@ -69,7 +70,7 @@ class FormatLearning:
     max_length: int = 256
     significance: float = 0.05
     min_shape_share: float = 1e-12
-    min_bits: float = 16.0
+    min_bits: float = 12.0
 
 
 class SecretScanner:
@@ -90,11 +91,7 @@ class SecretScanner:
             )
             for label, values in examples.items()
         }
-        self._ordinary = {}
-        for first in _TOKEN_CHARACTERS:
-            counts = {next_: ordinary_pairs.get(first + next_, 0) + 1 for next_ in _TOKEN_CHARACTERS}
-            total = sum(counts.values())
-            self._ordinary |= {(first, next_): math.log2(n / total) for next_, n in counts.items()}
+        self._ordinary = _character_model(ordinary_pairs)
 
     def spans(self, text: str) -> list[Span]:
         matches = _rule_matches(text)
@@ -210,6 +207,20 @@ def _other_tokens(text: str, spans: Sequence[Span]) -> Iterator[re.Match]:
             yield token
 
 
+def _character_model(pairs: Mapping[str, int]) -> dict[tuple[str, str], float]:
+    """The log2 probability of each character after each other, smoothed by adding one.
+
+    Only the class of the one before counts. A finer model would learn the prefixes of the secrets
+    that are among the ordinary tokens.
+    """
+    model = {}
+    for members in _CHARACTER_CLASSES:
+        counts = {c: 1 + sum(pairs.get(m + c, 0) for m in members) for c in _TOKEN_CHARACTERS}
+        total = sum(counts.values())
+        model |= {(m, c): math.log2(n / total) for m in members for c, n in counts.items()}
+    return model
+
+
 def _prefixes(values: Sequence[str]) -> Iterator[str]:
     """For each value, its longest beginning that is shared too often to be chance.
 
