@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ WORST_SENTENCES = 3
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 _DISGUISES = np.isin(np.arange(256), list(b".-_*+~^#|!@$"))
 _STEM_LENGTHS = (5, 7)
+# The machine puts a toxic sentence at least 2 above a neutral one. Far more says nothing new.
+_SURELY_TOXIC = 3.0
 
 WordScorer = Callable[[pa.StringArray], np.ndarray]
 
@@ -46,21 +50,23 @@ class ToxicityTraining:
     """How the model is fitted.
 
     It learns from a bounded sample of at most ``toxic_documents`` and ``clean_documents`` whole
-    texts, without near copies. A word is a cue if it, or its stem, is ``min_lift`` times as common
+    texts, without repetition. A word is a cue if it, or its stem, is ``min_lift`` times as common
     in the toxic ones, with a log-likelihood ratio of ``min_evidence``. Up to two thirds of the
-    ``landmarks`` are cues. ``decay``, ``max_gap`` and ``degree`` shape the kernel.
+    ``landmarks`` are cues. ``decay``, ``max_gap`` and ``degree`` shape the kernel. Every cue that
+    the first fit confirms is also taught in ``misspellings`` forms with a character inserted.
     """
 
     toxic_documents: int = 2000
     clean_documents: int = 5000
     landmarks: int = 300
-    min_lift: float = 8.0
-    min_evidence: float = 9.0
-    decay: float = 0.8
-    max_gap: int = 2
+    min_lift: float = 6.0
+    min_evidence: float = 8.0
+    decay: float = 0.95
+    max_gap: int = 3
     degree: int = 3
-    cost: float = 1.0
+    cost: float = 4.0
     relabellings: int = 1
+    misspellings: int = 16
 
 
 @dataclass(frozen=True)
@@ -114,23 +120,26 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 
 class _Sentences:
-    """The sentences of a chunk of texts; ``bounds`` divides the words among them."""
+    """The sentences of a chunk of texts, each as the set of its words."""
 
     def __init__(self, texts: pa.StringArray):
-        self.words = words = _without_disguises(Words.of(texts))
+        words = _without_disguises(Words.of(texts))
         marks = np.flatnonzero(_SENTENCE_ENDS.take(words.data))
         following = np.searchsorted(words.ends, marks, "right")
         between_words = np.append(words.starts, len(words.data))[following] > marks
         edges = np.union1d(following[between_words], words.bounds)
         pieces = -(-np.diff(edges) // SENTENCE_WORDS)
         steps = ranges(np.zeros_like(pieces), pieces) * SENTENCE_WORDS
-        self.bounds = np.append(np.repeat(edges[:-1], pieces) + steps, len(words))
-        self.texts = np.searchsorted(words.bounds, self.bounds[:-1], "right") - 1
+        firsts = np.repeat(edges[:-1], pieces) + steps
+        self.texts = np.searchsorted(words.bounds, firsts, "right") - 1
+
+        sentences, self._ids = _distinct_uses(words, np.append(firsts, len(words)))
+        self._vocabulary, self._bounds = words.vocabulary, bounds_of(np.bincount(sentences))
 
     def worst(self, word_scores: WordScorer) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of each text's highest-scoring sentences, and their summed word scores."""
-        by_word = np.asarray(word_scores(self.words.vocabulary)).take(self.words.ids)
-        sums = np.add.reduceat(by_word, self.bounds[:-1])
+        by_word = np.asarray(word_scores(self._vocabulary)).take(self._ids)
+        sums = np.add.reduceat(by_word, self._bounds[:-1])
         order = np.lexsort((-sums, self.texts))
         places = np.arange(len(order)) - np.searchsorted(self.texts, self.texts)
         chosen = order[places < WORST_SENTENCES]
@@ -138,11 +147,11 @@ class _Sentences:
 
     def kernel_rows(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
         """The kernel between the chosen sentences and the landmarks."""
-        lengths = np.diff(self.bounds)[chosen]
-        members = self.words.ids[ranges(self.bounds[chosen], lengths)]
+        lengths = np.diff(self._bounds)[chosen]
+        members = self._ids[ranges(self._bounds[chosen], lengths)]
         owners = owners_of(bounds_of(lengths))
         sums = np.zeros((len(chosen), len(kernel.landmarks)), np.float32)
-        for rows in kernel.rows(self.words.vocabulary.take(members)):
+        for rows in kernel.rows(self._vocabulary.take(members)):
             sentences, starts = np.unique(owners[: len(rows)], return_index=True)
             sums[sentences] += np.add.reduceat(rows, starts)
             owners = owners[len(rows) :]
@@ -159,9 +168,16 @@ def _without_disguises(words: Words) -> Words:
     return words.joined(adjacent & (broken | spelled))
 
 
+def _distinct_uses(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of a run of words and an id that occurs in it."""
+    pairs = np.sort(owners_of(bounds) << 32 | words.ids)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def _evidence(texts: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
     """For each text, a measure of how far its worst sentences rise above a neutral one."""
-    return np.log1p(np.bincount(texts, np.maximum(sums, 0) ** 2, count))
+    return np.log1p(np.bincount(texts, np.clip(sums, 0, _SURELY_TOXIC) ** 2, count))
 
 
 def _scorer(model: ToxicityModel) -> Callable[[pa.StringArray], Columns]:
@@ -188,15 +204,28 @@ def _sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining)
     # The broadcast side is no larger than the sample.
     chosen = F.broadcast(toxic.union(clean).drop("draw"))
     drawn = documents.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
+    return _without_repetition(drawn)
 
-    # Near copies would make all their words look like cues. Most share their least sentence hash.
-    family = F.array_min(F.transform(F.split("text", r"(?<=\S{4}[.!?\n])\s*(?=\S)"), _hash))
-    first = F.min(F.struct("doc_id", "text")).alias("first")
-    return drawn.groupBy(family, "toxic").agg(first).select("first.*", "toxic")
 
+def _without_repetition(sample: DataFrame) -> DataFrame:
+    """Leave each sentence to the first document of its class, and drop those that lose half.
 
-def _hash(value: Column) -> Column:
-    return F.xxhash64(value)
+    Otherwise all the words of a much-copied toxic text would look like cues.
+    """
+    sentences = F.array_distinct(F.split("text", r"[.\n]\s*+(?!$)"))
+    listed = sample.withColumn("sentences", sentences).select(
+        F.struct("doc_id", F.size("sentences").alias("sentences")).alias("document"),
+        F.explode("sentences").alias("sentence"),
+        "toxic",
+    )
+    firsts = listed.groupBy("sentence", "toxic").agg(F.min("document").alias("first"))
+    return (
+        firsts.groupBy("first", "toxic")
+        .agg(F.sort_array(F.collect_list("sentence")).alias("own"))
+        .where("2 * size(own) > first.sentences")
+        .select("first.doc_id", F.array_join("own", "\n").alias("text"), "toxic")
+        .repartition(sample.sparkSession.sparkContext.defaultParallelism)
+    )
 
 
 def _vocabulary(sample: DataFrame) -> DataFrame:
@@ -204,9 +233,8 @@ def _vocabulary(sample: DataFrame) -> DataFrame:
 
     def count(chunk: pa.RecordBatch) -> Columns:
         words = _without_disguises(Words.of(texts_of(chunk)))
-        uses = np.unique(owners_of(words.bounds) << 32 | words.ids)
-        ids, is_toxic = uses & 0xFFFFFFFF, np.asarray(chunk["toxic"])[uses >> 32]
-        size = len(words.vocabulary)
+        texts, ids = _distinct_uses(words, words.bounds)
+        is_toxic, size = np.asarray(chunk["toxic"])[texts], len(words.vocabulary)
         return [words.vocabulary, *(np.bincount(ids[m], None, size) for m in (is_toxic, ~is_toxic))]
 
     counted = map_chunks(sample, count, "word string, toxic long, clean long")
@@ -268,19 +296,22 @@ def _fit(
         return np.where(likeness > 0.999, 2, likeness / SENTENCE_WORDS)
 
     whitening = kernel.whitening()
-    word_scores, bias = by_cues, -1.0
+    word_scores, bias, insults = by_cues, -1.0, []
     features, labels = np.empty((0, len(whitening)), np.float32), np.empty(0, bool)
     for _ in range(1 + training.relabellings):
         worst = _worst_sentences(sample, word_scores, kernel, whitening)
         found = worst["features"].combine_chunks().flatten().to_numpy().reshape(len(worst), -1)
         in_toxic = worst["toxic"].to_numpy()
         labelled = ~in_toxic | (worst["sum"].to_numpy() + bias > 0)
-        features = np.concatenate([features, found[labelled]])
+        misspelt = [rows @ whitening for rows in kernel.rows(_misspelt(insults, training))]
+        features = np.concatenate([features, found[labelled], *misspelt])
         labels = np.concatenate([labels, in_toxic[labelled]])
+        labels = np.pad(labels, (0, len(features) - len(labels)), constant_values=True)
 
         weights, bias = fit_svm(features, labels, training.cost)
         model = ToxicityModel(kernel, whitening @ weights, bias)
-        word_scores = model.word_scores
+        word_scores, cues = model.word_scores, pa.array(near_cues.landmarks)
+        insults = cues.filter(word_scores(cues) > _SURELY_TOXIC / 2).to_pylist()
         # Only support vectors matter to the next fit.
         support = np.where(labels, 1, -1) * (features @ weights + bias) < 1
         features, labels = features[support], labels[support]
@@ -290,6 +321,12 @@ def _fit(
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _misspelt(insults: list[str], training: ToxicityTraining) -> pa.StringArray:
+    random = Random(0)
+    cuts = [(w, random.randint(1, len(w))) for w in insults for _ in range(training.misspellings)]
+    return pa.array([w[:at] + random.choice(ascii_lowercase) + w[at:] for w, at in cuts], "string")
+
+
 def _worst_sentences(
     sample: DataFrame, word_scores: WordScorer, kernel: LandmarkKernel, whitening: np.ndarray
 ) -> pa.Table:
