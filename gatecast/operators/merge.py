@@ -14,9 +14,9 @@ def overlay(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataF
     """The stored rows, with incoming rows added or put in their place whole, nulls included.
 
     Only the incoming keys take part in the join. While they are few enough for Spark to
-    broadcast, the stored table is not shuffled.
+    broadcast, the stored table is not shuffled. Without a key all incoming rows are added.
     """
-    untouched = stored.join(incoming.select(*key), list(key), "left_anti")
+    untouched = stored.join(incoming.select(*key), list(key), "left_anti") if key else stored
     return untouched.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
@@ -28,7 +28,7 @@ def merge(
     keep: Sequence[str] = (),
     fill: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert with a rule per column for keys that are on both sides.
+    """The row that each incoming key should have, by a rule per column for keys that are stored.
 
     The incoming value wins, except in ``keep`` columns, where the stored value stays even if it is
     null, and in ``fill`` columns, where it stays if the incoming one is null. Columns that
@@ -49,7 +49,7 @@ def merge(
     def packed(side: DataFrame, name: str) -> DataFrame:
         return side.select(*key, F.struct(*side.drop(*key).columns).alias(name))
 
-    both = packed(stored, "_old").join(packed(incoming, "_new"), list(key), "full")
+    both = packed(stored, "_old").join(packed(incoming, "_new"), list(key), "right")
     return both.select(*(decide(name).alias(name) for name in stored.columns))
 
 

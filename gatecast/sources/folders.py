@@ -26,7 +26,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.operators.keys import require_unique
+from gatecast.operators.keys import require_unique, with_missing_columns
 from gatecast.operators.merge import overlay
 from gatecast.parallel import in_parallel
 from gatecast.sources.files import Location
@@ -134,7 +134,7 @@ class TableFolder:
     def compact(self, table: Table) -> None:
         """Rewrite a table and its upserts as one plain Parquet data set."""
         with self.commit() as commit:
-            commit.replace(table, self.read(table))
+            commit.rewrite(table, self.read(table))
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
@@ -179,7 +179,8 @@ class Commit:
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert ``changes`` over the rows with the same key, creating the table if need be.
 
-        The cost normally follows the size of the changes, not of the table.
+        The cost normally follows the size of the changes, not of the table. Columns that are not
+        declared keep their values, and a table without a key is appended to.
         """
         spark, root = self.folder.spark, self.folder.root
         stored = self.folder.find(table)
@@ -190,7 +191,22 @@ class Commit:
             earlier = replace(stored, parts=stored.parts[1:]).scan(spark, root, table.schema)
             self._write(table, overlay(earlier, changes, table.key), on_top_of=stored.parts[:1])
         else:
-            self.replace(table, overlay(self.folder.read_or_empty(table), changes, table.key))
+            self.rewrite(table, overlay(self.folder.read_or_empty(table), changes, table.key))
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Like ``replace``, but each key keeps what it has in columns that are not declared."""
+        rows = _as_declared(table, rows)
+        if table.key and self.folder.has(table):
+            root, stored = self.folder._locate(table)
+            others = stored.undeclared(self.folder.spark, root, table)
+            if len(others.columns) > len(table.key):
+                carried = rows.join(others, list(table.key), "left")
+                rows = with_missing_columns(carried, table.schema)
+        self.replace(replace(table, schema=None), rows)
+
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table that this commit has written or upserted into."""
+        return self.tables[table.name].scan(self.folder.spark, self.folder.root, table.schema)
 
     def reserve(self, name: str) -> str:
         """A path in this commit for a fitted model, which writes itself."""
@@ -206,8 +222,7 @@ class Commit:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        if table.schema is not None:
-            rows = rows.select(*table.columns).to(table.schema)
+        rows = _as_declared(table, rows)
         part = f"{self._attempt}/{table.name}"
         writer = rows.write.format(file_format).partitionBy(*partition_by)
         writer.options(**FORMAT_OPTIONS[file_format]).save(f"{self.folder.root}/{part}")
@@ -222,3 +237,7 @@ class Commit:
 
 def _declared(table: Table | str) -> Table:
     return Table(table) if isinstance(table, str) else table
+
+
+def _as_declared(table: Table, rows: DataFrame) -> DataFrame:
+    return rows if table.schema is None else rows.select(*table.columns).to(table.schema)

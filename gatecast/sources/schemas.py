@@ -154,6 +154,11 @@ FEATURES = Table(
 )
 WAREHOUSE_TABLES = (DIM_TEAM, DIM_DATE, DIM_VENUE, FACT_GAME, FACT_WEATHER, FORECASTS)
 
+# Forecasts as later runs publish them. One game and model may come any number of times.
+PUBLICATIONS = Table(
+    "forecast_publications", T.StructType([*struct(publication_id=BIGINT), *FORECASTS.schema])
+)
+
 # Files from modellers and planners. Their rows may come more than once.
 MODEL_PREDICTIONS = Table(
     "model_predictions",

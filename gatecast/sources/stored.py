@@ -53,13 +53,22 @@ class StoredTable:
         )
         return overlay(base, self._combine(upserts), self.key) if upserts else base
 
+    def undeclared(self, spark: SparkSession, root: str, table: Table) -> DataFrame:
+        """The key, and every other column of the first part's files that ``table`` lacks."""
+        options = FORMAT_OPTIONS[self.file_format] | {"mergeSchema": "true"}
+        found = spark.read.load(f"{root}/{self.parts[0]}", self.file_format, **options).schema
+        others = [field for field in found if field.name not in table.columns]
+        schema = StructType([*table.schema, *others])
+        first = StoredTable(self.file_format, self.parts[:1]).scan(spark, root, schema)
+        return first.select(*table.key, *(f"`{field.name}`" for field in others))
+
     def upserted_share(self, spark: SparkSession, root: str) -> float:
         """The size of the upserts relative to that of the first part."""
         base, *upserts = (Location(spark, f"{root}/{part}").size() for part in self.parts)
         return sum(upserts) / max(base, 1)
 
     def _combine(self, upserts: Sequence[DataFrame]) -> DataFrame:
-        if len(upserts) == 1:
-            return upserts[0]
+        if len(upserts) == 1 or not self.key:
+            return reduce(DataFrame.unionByName, upserts)
         numbered = (part.withColumn("_part", F.lit(n)) for n, part in enumerate(upserts))
         return latest_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_part"])

@@ -20,7 +20,7 @@ def test_overlay_replaces_whole_rows_and_names_the_action(spark):
     assert tuples(merged) == [(1, 10, "kept"), (2, None, "updated"), (3, 30, "inserted")]
 
 
-def test_merge_applies_a_rule_per_column(spark):
+def test_merge_gives_each_incoming_key_its_row_by_a_rule_per_column(spark):
     stored = [(7, "a", 1, 1, 1), (8, "b", 1, None, 1), (9, "c", 1, 1, 1)]
     incoming = [("a", None, 2, None), ("b", 2, 2, 2), ("d", 2, 2, None)]
     merged = merge(
@@ -33,7 +33,6 @@ def test_merge_applies_a_rule_per_column(spark):
     assert tuples(merged) == [
         (7, "a", None, 1, 1),
         (8, "b", 2, None, 2),
-        (9, "c", 1, 1, 1),
         (None, "d", 2, 2, None),
     ]
 
