@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from gatecast.functions.text import parse_integer
 
@@ -18,18 +17,3 @@ def json_integer(value: Column, integer_type: str, *, allow_commas: bool = False
     """An integer written as a number or as text. Anything with a fraction, even 12.0, is null."""
     text = F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.try_cast("string"))
     return parse_integer(F.replace(text, F.lit(",")) if allow_commas else text, integer_type)
-
-
-def conform(value: Column, shape: DataType) -> Column:
-    """Read a JSON value as ``shape``; each part that has another shape becomes null on its own."""
-    # Spark's own cast does just that, except that it takes text and true for numbers.
-    if "double" not in shape.simpleString():
-        return F.try_variant_get(value, "$", shape.simpleString())
-    if isinstance(shape, StructType):
-        members = ((f, F.try_variant_get(value, f"$.{f.name}", "variant")) for f in shape)
-        return F.struct(*(conform(member, f.dataType).alias(f.name) for f, member in members))
-    if isinstance(shape, ArrayType):
-        items = F.try_variant_get(value, "$", "array<variant>")
-        return F.transform(items, lambda item: conform(item, shape.elementType))
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))

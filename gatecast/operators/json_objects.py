@@ -2,48 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, VariantType
 
-from gatecast.functions.json_values import conform
+from gatecast.functions.text import parse_decimal
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Put at the start of every string, so that one read as text is never taken for a list or an object.
+_MARK = "_"
 
 
 def parse_json_objects(rows: DataFrame, column: str, shape: StructType) -> DataFrame:
     """Replace a text column by ``readable`` and ``content``.
 
-    ``readable`` says whether the text is exactly one well-formed JSON object. If so, ``content``
-    holds it as ``shape``, with null for each part that is absent or has another shape.
+    ``readable`` says whether the text is exactly one well-formed JSON object, whatever it holds. If
+    so, ``content`` has it as ``shape``, with null for each part that is absent or has another
+    shape. Of a repeated key the last value counts, and a double may be written as text.
 
     Nearly all texts fit their shape and are parsed once, by ``from_json``. That parser gives up on
-    the rest of a list after one odd item, so the few misfits are read again as variants.
+    the rest of a list after one odd item, so the few misfits are read again a level at a time.
     """
-    text = F.col(column)
-    # Spark stops reading after the first JSON value. A closing member exposes any trailing text.
-    framed = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    frame = StructType().add("content", shape).add("complete", BooleanType())
-    frame_or_misfit = StructType(list(frame)).add("misfit", StringType())
-
-    typed = F.col("_typed")
-    parsed = (
-        rows.withColumn("_typed", F.from_json(framed, frame_or_misfit, _STRICT_JSON))
-        .withColumn("_misfit", F.try_parse_json(typed["misfit"]))
-        .withColumn(
-            "_frame",
-            F.when(typed["misfit"].isNull(), typed.dropFields("misfit")).otherwise(
-                conform(F.col("_misfit"), frame)
-            ),
-        )
-    )
+    text, typed = F.col(column), F.col("_typed")
+    fits = typed["misfit"].isNull()
+
+    def in_frame(members: StructType) -> Column:
+        framed = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+        frame = members.add("complete", "boolean").add("misfit", "string")
+        return F.from_json(framed, frame, _STRICT_JSON)
+
+    # Spark stops reading after the first JSON value, so the text is set in an object and in a list.
+    # Whatever trails that value breaks one of the two.
+    intact = F.struct(F.lit(True).alias("complete"), F.lit(None).cast("string").alias("misfit"))
+    in_object = F.when(fits, typed["complete"]).otherwise(in_frame(StructType()) == intact)
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    readable = F.coalesce(is_object & F.col("_frame.complete"), F.lit(False))
-    content = F.when(readable, F.col("_frame.content"))
+    parsed = rows.withColumn("_typed", in_frame(StructType().add("content", shape))).withColumn(
+        "readable", F.coalesce(is_object & in_object & in_list, F.lit(False))
+    )
+    marked = F.when(F.col("readable") & ~fits, F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"'))
+    content = F.when(fits, typed["content"]).otherwise(_conform(F.col("_marked"), shape))
+    outcome = F.struct("readable", F.when(F.col("readable"), content).alias("content"))
     # Filters cannot be pushed below a generator, where each would parse the text once more.
-    outcome = F.inline(F.array(F.struct(readable.alias("readable"), content.alias("content"))))
-    return parsed.select(*(name for name in rows.columns if name != column), outcome)
+    others = (name for name in rows.columns if name != column)
+    return parsed.withColumn("_marked", marked).select(*others, F.inline(F.array(outcome)))
+
+
+def _conform(value: Column, shape: DataType) -> Column:
+    """Read marked JSON text, or the content of a marked string, as ``shape``."""
+    if isinstance(shape, StructType):
+        whole = F.when(F.ltrim(value, F.lit(" \t\r\n")).startswith("{"), value)
+        members = (_conform(_member(whole, f.name), f.dataType).alias(f.name) for f in shape)
+        return F.struct(*members)
+    if isinstance(shape, ArrayType):
+        items = F.from_json(F.when(value.startswith("["), value), "array<string>")
+        return F.transform(items, lambda item: _conform(item, shape.elementType))
+    # As a lambda's argument the value is worked out once, however often it is used.
+    return F.transform(F.array(value), lambda single: _single_value(single, shape))[0]
+
+
+def _member(marked_object: Column, name: str) -> Column:
+    return F.from_json(marked_object, StructType().add(_MARK + name, "string"))[_MARK + name]
+
+
+def _single_value(value: Column, kind: DataType) -> Column:
+    is_string, string = value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))
+    if isinstance(kind, VariantType):
+        emptied = F.when(value.rlike(r"^[\[{]"), "{}").otherwise(value)
+        return F.when(is_string, string.try_cast(kind)).otherwise(F.try_parse_json(emptied))
+    text = F.when(is_string, string).otherwise(value)
+    return parse_decimal(text) if isinstance(kind, DoubleType) else text

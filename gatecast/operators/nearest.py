@@ -29,47 +29,63 @@ def remoteness(event_time: Column, reading_time: Column) -> Column:
 
 def with_nearest_reading(
     events: DataFrame,
-    readings: DataFrame,
+    series: DataFrame,
     place: Sequence[str],
+    version: Sequence[str],
     event_time: str,
     reading_time: str,
     reach: timedelta,
 ) -> DataFrame:
-    """Add the struct ``reading``: the event's least remote reading, or null if it has none.
+    """Add the struct ``reading``: the event's least remote reading with its version, or null.
 
-    Candidates are the readings at the same ``place`` on the whole days that come within ``reach``
-    of the event, so on one day or two. ``readings`` must have at most one row per place and minute.
+    A row of ``series`` has a place, a version and an array ``readings``. Of several readings for
+    one place and time, the first in the series of the greatest version counts. An event's
+    candidates are those at its place on the one or two whole days that come within ``reach`` of it.
 
-    A place's readings are packed into one array per day, which therefore has at most 1,440 items.
-    Each event meets two arrays at most, however many events and readings its place has.
+    Only the readings on either side of the start of an event's hour can be its best. The series are
+    cut into days, days that no event needs are dropped, and each of the others gives up just those
+    two readings for each hour in demand. Revisions are settled among these alone, in an aggregate
+    that is reduced before its shuffle. ``events`` is read twice.
     """
     if not timedelta(0) <= reach <= timedelta(hours=12):
         raise ValueError("The reach must be from 0 through 12 hours.")
-    packed = F.collect_list(F.struct(reading_time, *readings.drop(*place, reading_time).columns))
-    days = (
-        readings.groupBy(*place, F.to_date(reading_time).alias("_day"))
-        .agg(packed.alias("_readings"))
-        # Spark sizes readings by the compressed files they came from, and would broadcast too many.
-        .hint("merge")
-    )
     moment = F.col(event_time)
     margin = F.make_dt_interval(secs=F.lit(int(reach.total_seconds())))
-    first_day, last_day = F.to_date(moment - margin), F.to_date(moment + margin)
     hour = F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    slot = {"_hour": hour, "_from": F.to_date(moment - margin), "_to": F.to_date(moment + margin)}
+    slotted, key = events.withColumns(slot), [*place, *slot]
+    demand = slotted.select(*key).distinct()
+    demand = demand.withColumn("_day", F.explode(F.array_distinct(F.array("_from", "_to"))))
+
+    listed = F.col("readings")
+    days = F.array_distinct(listed[reading_time].cast("array<date>"))
+    of_day = F.filter(listed, lambda each: F.to_date(each[reading_time]) == F.col("_day"))
+    daily = (
+        series.select(*place, *version, listed, F.explode_outer(days).alias("_day"))
+        .withColumn("readings", of_day)
+        .join(demand, [*place, "_day"])
+    )
+
+    def neighbour(time: Column) -> Column:
+        """The day's first reading at that time, behind a rank that is greatest for the best."""
+        reading = F.get(listed, (F.array_position(listed[reading_time], time) - 1).cast("int"))
+        rank = F.struct((-F.abs(time - F.col("_hour"))).alias("closeness"), *version)
+        return F.when(time.isNotNull(), F.struct(rank.alias("rank"), reading.alias("reading")))
+
+    before = F.array_max(F.filter(listed[reading_time], lambda time: time < F.col("_hour")))
+    since = F.array_min(F.filter(listed[reading_time], lambda time: time >= F.col("_hour")))
+    sides = F.array(*(F.max(neighbour(F.col(side))) for side in ("_before", "_since")))
+    neighbours = (
+        daily.withColumns({"_before": before, "_since": since})
+        .groupBy(*key)
+        .agg(F.array_compact(sides).alias("_sides"))
+    )
+
+    def ranked(side: Column) -> Column:
+        reading = side["reading"]
+        for name in version:
+            reading = reading.withField(name, side["rank"][name])
+        return F.struct(remoteness(moment, reading[reading_time]), reading.alias("reading"))
 
-    def with_neighbours(rows: DataFrame, day: Column, name: str) -> DataFrame:
-        """Of a day's readings, only the two on either side of the hour's start can be the best."""
-        joined = join_lookup(rows.withColumn("_day", day), days, [*place, "_day"])
-        before = F.filter("_readings", lambda reading: reading[reading_time] < F.col("_hour"))
-        since = F.filter("_readings", lambda reading: reading[reading_time] >= F.col("_hour"))
-        neighbours = F.array(F.array_max(before), F.array_min(since))
-        return joined.select(*rows.columns, neighbours.alias(name))
-
-    def ranked(reading: Column) -> Column:
-        rank = remoteness(moment, reading[reading_time])
-        return F.when(reading.isNotNull(), F.struct(rank.alias("rank"), reading.alias("reading")))
-
-    matched = with_neighbours(events.withColumn("_hour", hour), first_day, "_first")
-    matched = with_neighbours(matched, last_day, "_last")
-    best = F.array_min(F.transform(F.concat("_first", "_last"), ranked))
-    return matched.select(*events.columns, best["reading"].alias("reading"))
+    best = F.array_min(F.transform("_sides", ranked))["reading"]
+    return join_lookup(slotted, neighbours, key).select(*events.columns, best.alias("reading"))

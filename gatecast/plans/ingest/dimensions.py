@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.calendar import day_name, is_weekend
+from gatecast.operators.keys import require_unique
 from gatecast.operators.merge import assign_ids, merge
 from gatecast.parallel import in_parallel
 from gatecast.plans.ingest.documents import ENTRY_ORDER
@@ -27,12 +28,12 @@ def teams_of(entries: DataFrame) -> DataFrame:
 
 
 def merge_teams(stored: DataFrame, entries: DataFrame, league: str = DEFAULT_LEAGUE) -> DataFrame:
-    """The team dimension with every team of the entries in ``league``. New rows lack an id."""
+    """The row of every team of the entries, now in ``league``. New rows lack an id."""
     return merge(stored, teams_of(entries).withColumn("league", F.lit(league)), DIM_TEAM.key)
 
 
 def merge_dates(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """The date dimension with every game day of the entries. Holidays set by hand stay."""
+    """The row of every game day of the entries. Holidays set by hand stay."""
     day = F.col("game_date")
     calendar = {
         "day_of_week": day_name(day),
@@ -44,7 +45,7 @@ def merge_dates(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def merge_venues(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """The venue dimension with every venue of the entries. A null never replaces a known value.
+    """The row of every venue of the entries. A null never replaces a known value.
 
     Entries that have not been given locations only add their venues' names.
     """
@@ -59,9 +60,22 @@ def merge_venues(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def write_dimension(commit: Commit, table: Table, merged: DataFrame, above: int = 0) -> DataFrame:
-    """Give a merged dimension's new rows their ids, write it, and return it as written."""
-    numbered = assign_ids(materialize(merged), table.surrogate_id, table.key, above)
-    return commit.replace(table, numbered)
+    """Upsert those merged rows that are new, with an id, or changed. Returns the whole dimension.
+
+    If there are none, nothing is written. The stored names and ids must be unique either way.
+    """
+    stored = commit.folder.read_or_empty(table)
+    changes, highest, _ = in_parallel(
+        commit.folder.spark,
+        lambda: materialize(merged.subtract(stored)),
+        lambda: stored.agg(F.max(table.surrogate_id)).first()[0],
+        lambda: require_unique(stored, table.unique_keys, table.name),
+    )
+    if commit.folder.find(table) and changes.isEmpty():
+        return stored
+    taken = max(highest or 0, above)
+    commit.upsert(table, assign_ids(changes, table.surrogate_id, table.key, above=taken))
+    return commit.read(table)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,6 @@ from gatecast.functions.json_values import json_integer, json_text
 from gatecast.functions.numbers import finite
 from gatecast.functions.text import parse_decimal
 from gatecast.operators.json_objects import parse_json_objects
-from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ranking import latest_per_key
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import (
@@ -42,7 +41,7 @@ ANY = VariantType()
 _SIDE = struct(team=struct(name=ANY))
 _GAME = struct(
     gamePk=ANY,
-    gameDate=STRING,
+    gameDate=ANY,
     teams=struct(home=_SIDE, away=_SIDE),
     venue=struct(id=ANY, name=ANY),
 )
@@ -60,13 +59,14 @@ _LOCATION = struct(
     defaultCoordinates=struct(latitude=STRING, longitude=STRING),
 )
 VENUE_BODY = struct(venues=ArrayType(struct(id=ANY, location=_LOCATION)))
+# Each measure of a reading, and the list that the service gives it in.
+_MEASURES = {
+    "temperature_c": "temperature_2m",
+    "precipitation_mm": "precipitation",
+    "wind_kmh": "windspeed_10m",
+}
 WEATHER_BODY = struct(
-    hourly=struct(
-        time=ArrayType(STRING),
-        temperature_2m=ArrayType(DOUBLE),
-        precipitation=ArrayType(DOUBLE),
-        windspeed_10m=ArrayType(DOUBLE),
-    )
+    hourly=struct(time=ArrayType(STRING), **dict.fromkeys(_MEASURES.values(), ArrayType(DOUBLE)))
 )
 
 
@@ -90,16 +90,17 @@ def list_entries(documents: DataFrame) -> DataFrame:
     )
 
     game = F.col("col")
+    start_text = json_text(game["gameDate"])
     identified = listed.withColumns(
         {
             "game_id": F.nullifzero(json_integer(game["gamePk"], "bigint")),
-            "start_time": parse_instant(game["gameDate"]),
+            "start_time": parse_instant(start_text),
         }
     )
     problem = (
         F.when(~F.col("readable"), UNREADABLE)
         .when(F.col("game_id").isNull(), "no_game_id")
-        .when(F.coalesce(game["gameDate"], F.lit("")) == "", "no_start_time")
+        .when(F.coalesce(start_text, F.lit("")) == "", "no_start_time")
         .when(F.col("start_time").isNull(), "bad_start_time")
     )
 
@@ -178,32 +179,28 @@ def latest_locations(venues: DataFrame) -> DataFrame:
 
 
 def parse_weather(documents: DataFrame) -> DataFrame:
-    """One row per document with its place and its parallel lists of times and measures."""
+    """One row per document with its place and, in its order, the ``readings`` with a real time."""
+    hourly = F.col("content.hourly")
+
+    def reading(time: Column, position: Column) -> Column:
+        values = ((name, F.get(hourly[source], position)) for name, source in _MEASURES.items())
+        measures = (finite(value).alias(name) for name, value in values)
+        return F.struct(parse_minute(time).alias("reading_time"), *measures)
+
+    readings = F.transform(hourly["time"], reading)
+    timed = F.filter(readings, lambda each: each["reading_time"].isNotNull()).alias("readings")
     parsed = parse_json_objects(documents, "body", WEATHER_BODY)
-    lists = parsed.select(*DOCUMENT_ORDER, "readable", "latitude", "longitude", "content.hourly.*")
-    return lists.withColumn("time", F.transform("time", parse_minute))
+    return parsed.select(*DOCUMENT_ORDER, "readable", "latitude", "longitude", timed)
 
 
 def latest_readings(weather: DataFrame) -> DataFrame:
     """One reading per place and time: the first one in the latest document that has it."""
-    position = F.col("position")
-    readings = (
-        weather.select("*", F.posexplode("time").alias("position", "reading_time"))
-        .select(
-            "latitude",
-            "longitude",
-            "reading_time",
-            finite(F.get("temperature_2m", position)).alias("temperature_c"),
-            finite(F.get("precipitation", position)).alias("precipitation_mm"),
-            finite(F.get("windspeed_10m", position)).alias("wind_kmh"),
-            "doc_id",
-            "fetched_at",
-            position,
-        )
-        .where(F.col("reading_time").isNotNull())
+    listed = weather.select("*", F.posexplode_outer("readings").alias("position", "reading"))
+    readings = listed.where(F.col("position").isNotNull()).select(
+        "latitude", "longitude", "reading.*", "doc_id", "fetched_at", "position"
     )
     key = ["reading_time", "latitude", "longitude"]
-    return latest_per_key(readings, key, [*DOCUMENT_ORDER, -position]).drop("position")
+    return latest_per_key(readings, key, [*DOCUMENT_ORDER, -F.col("position")]).drop("position")
 
 
 _PARSERS = {
@@ -214,12 +211,15 @@ _PARSERS = {
 }
 
 
-def read_parsed(landing: TableFolder, kind: Table, requests: DataFrame | None = None) -> DataFrame:
-    """Parse the landed documents of one kind: all, or those that match a row of ``requests``."""
-    documents = landing.read(kind)
-    files, cores = len(documents.inputFiles()), landing.spark.sparkContext.defaultParallelism
-    if requests is not None:
-        documents = join_lookup(documents, requests.distinct(), requests.columns, "left_semi")
+def read_parsed(landing: TableFolder, kind: Table) -> DataFrame:
+    """Parse all the landed documents of one kind."""
+    return parse_landed(landing, kind, landing.read(kind))
+
+
+def parse_landed(landing: TableFolder, kind: Table, chosen: DataFrame) -> DataFrame:
+    """Parse some of the landed documents of one kind."""
+    files = len(landing.read(kind).inputFiles())
+    cores = landing.spark.sparkContext.defaultParallelism
     # JSON compresses so well that a few small files can hold more parsing than a few cores should
     # do. Many files are already spread out and are parsed where they are read.
-    return _PARSERS[kind.name](documents.repartition(cores) if files < cores else documents)
+    return _PARSERS[kind.name](chosen.repartition(cores) if files < cores else chosen)

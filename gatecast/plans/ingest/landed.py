@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gatecast.parallel import in_parallel
 from gatecast.plans.ingest import documents, staging
-from gatecast.plans.ingest.documents import UNREADABLE, WHOLE_DOCUMENT, read_parsed
+from gatecast.plans.ingest.documents import UNREADABLE, WHOLE_DOCUMENT
+from gatecast.plans.ingest.parsed import KINDS, ParsedDocuments
 from gatecast.plans.ingest.staging import FallbackCoordinates, LoadScope
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import FEED_DOCS, SCHEDULE_DOCS, VENUE_DOCS, WEATHER_DOCS
+from gatecast.sources.schemas import DIM_VENUE, FEED_DOCS, SCHEDULE_DOCS, VENUE_DOCS, WEATHER_DOCS
 from gatecast.sources.scratch import materialize
 
 
@@ -27,45 +28,50 @@ class Landed:
     schedules: DataFrame
     results: DataFrame
     locations: DataFrame
-    readings: DataFrame
+    weather: DataFrame
     unreadable: DataFrame
 
     @classmethod
-    def read(cls, landing: TableFolder) -> Landed:
-        """Parse all documents."""
-        kinds = (SCHEDULE_DOCS, FEED_DOCS, VENUE_DOCS, WEATHER_DOCS)
-        return cls._of(*_materialize_all(*(read_parsed(landing, kind) for kind in kinds)))
+    def read(cls, landing: TableFolder, warehouse: TableFolder) -> Landed:
+        """All documents, of which only those that are new to the warehouse have to be parsed."""
+        parsed = ParsedDocuments(landing, warehouse)
+        return cls.of(*in_parallel(landing.spark, *(partial(parsed.read, kind) for kind in KINDS)))
 
     @classmethod
     def read_scope(
         cls,
         landing: TableFolder,
+        warehouse: TableFolder,
         scope: LoadScope,
-        stored_venues: DataFrame,
         fallback: FallbackCoordinates,
     ) -> Landed:
         """Keep the schedule entries in scope, and parse only the feeds and weather they may need.
 
         Those two kinds hold most of the bytes, and their requests tell what they are about.
         """
-        schedules, venues = _materialize_all(
-            scope.select(read_parsed(landing, SCHEDULE_DOCS)), read_parsed(landing, VENUE_DOCS)
+        parsed = ParsedDocuments(landing, warehouse)
+        schedules, venues = in_parallel(
+            landing.spark,
+            lambda: materialize(scope.select(parsed.read(SCHEDULE_DOCS))),
+            lambda: parsed.read(VENUE_DOCS),
         )
         # However a venue's coordinates are merged, its latitude will be one of these.
         stated = staging.with_locations(schedules, documents.latest_locations(venues), fallback)
-        stored = stored_venues.join(schedules.select("venue_name").distinct(), "venue_name")
+        named = schedules.select("venue_name").distinct()
+        stored = warehouse.read_or_empty(DIM_VENUE).join(named, "venue_name")
         latitudes = stated.select("latitude").union(stored.select("latitude"))
-        games = schedules.select(F.col("game_id").alias("game_pk"))
-        feeds, weather = _materialize_all(
-            read_parsed(landing, FEED_DOCS, requests=games),
-            read_parsed(landing, WEATHER_DOCS, requests=latitudes),
+        feeds, weather = in_parallel(
+            landing.spark,
+            lambda: parsed.read(FEED_DOCS, schedules.select(F.col("game_id").alias("game_pk"))),
+            lambda: parsed.read(WEATHER_DOCS, latitudes),
         )
-        return cls._of(schedules, feeds, venues, weather)
+        return cls.of(schedules, feeds, venues, weather)
 
     def settled(self) -> Landed:
-        """The same with all revisions worked out now, for a load in several batches."""
-        results, locations, readings = _materialize_all(self.results, self.locations, self.readings)
-        return replace(self, results=results, locations=locations, readings=readings)
+        """The same with results and locations worked out now, for a load in several batches."""
+        jobs = (partial(materialize, rows) for rows in (self.results, self.locations))
+        results, locations = in_parallel(self.results.sparkSession, *jobs)
+        return replace(self, results=results, locations=locations)
 
     def skipped(self) -> DataFrame:
         """The schedule rows that are not accepted, each with its ``reason``."""
@@ -78,9 +84,10 @@ class Landed:
         return entries.unionByName(self.unreadable.withColumns(marks), allowMissingColumns=True)
 
     @classmethod
-    def _of(
+    def of(
         cls, schedules: DataFrame, feeds: DataFrame, venues: DataFrame, weather: DataFrame
     ) -> Landed:
+        """From the parsed documents of each kind."""
         bad_feeds, bad_venues, bad_weather = (
             parsed.where("NOT readable").select(F.lit(kind.name).alias("source_table"), "doc_id")
             for kind, parsed in [(FEED_DOCS, feeds), (VENUE_DOCS, venues), (WEATHER_DOCS, weather)]
@@ -89,10 +96,6 @@ class Landed:
             schedules,
             documents.latest_results(feeds),
             documents.latest_locations(venues),
-            documents.latest_readings(weather),
+            weather,
             bad_feeds.union(bad_venues).union(bad_weather).distinct(),
         )
-
-
-def _materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    return in_parallel(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -21,6 +21,7 @@ from gatecast.plans.ingest.documents import (
     read_parsed,
 )
 from gatecast.plans.ingest.landed import Landed
+from gatecast.plans.ingest.parsed import landed_digest
 from gatecast.plans.ingest.staging import FallbackCoordinates, LoadScope
 from gatecast.plans.ingest.weather import MEASURES, at_venue_coordinates, with_game_weather
 from gatecast.sources.folders import Commit, TableFolder
@@ -78,12 +79,13 @@ def load_backlog(
 ) -> dict[str, int]:
     """Load the schedules in batches by fetch time, with a new batch starting at each cutoff.
 
-    Every batch is a commit that also records the progress. Called again with the same arguments
-    after a stop, this carries on with the first unfinished batch. Finished batches are not loaded
-    again, so documents that land later are for ``load_documents``. Returns all batches' counters.
+    Every batch is a commit that also records the progress and the documents seen. Called again with
+    the same arguments and documents, this carries on with the first unfinished batch. A document
+    that has landed since may bear on any batch, so then all are merged again, though only the new
+    documents are parsed. Returns all batches' counters.
     """
     edges = [datetime.min, *sorted(cutoffs), datetime.max]
-    backlog = repr((edges[1:-1], options))
+    backlog = repr((edges[1:-1], options, landed_digest(landing)))
     finished = warehouse.notes["finished_batch"] if warehouse.notes.get("backlog") == backlog else 0
     if finished == len(edges) - 1:
         log.info("All %d batches are loaded already.", finished)
@@ -128,11 +130,11 @@ def placed_games(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
 
 
 def with_entry_weather(
-    entries: DataFrame, stored_venues: DataFrame, readings: DataFrame
+    entries: DataFrame, stored_venues: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """Add the weather at each entry's own start, where its venue lies once the load is merged."""
     placed = at_venue_coordinates(entries, merge_venues(stored_venues, entries))
-    return with_game_weather(placed, readings).drop("reading")
+    return with_game_weather(materialize(placed), weather).drop("reading")
 
 
 def count_entries(loaded: DataFrame, skipped: DataFrame) -> DataFrame:
@@ -156,9 +158,8 @@ def count_entries(loaded: DataFrame, skipped: DataFrame) -> DataFrame:
 
 def _read_landed(landing: TableFolder, warehouse: TableFolder, options: LoadOptions) -> Landed:
     if options.scope == LoadScope():
-        return Landed.read(landing)
-    stored_venues = warehouse.read_or_empty(DIM_VENUE)
-    return Landed.read_scope(landing, options.scope, stored_venues, options.fallback_coordinates)
+        return Landed.read(landing, warehouse)
+    return Landed.read_scope(landing, warehouse, options.scope, options.fallback_coordinates)
 
 
 def _load_batch(commit: Commit, landed: Landed, options: LoadOptions, batch_no: int) -> None:
@@ -172,7 +173,7 @@ def _load_batch(commit: Commit, landed: Landed, options: LoadOptions, batch_no:
     dimensions, weathered, _ = in_parallel(
         warehouse.spark,
         lambda: Dimensions.write(commit, entries, options.league),
-        lambda: materialize(with_entry_weather(entries, stored_venues, landed.readings)),
+        lambda: materialize(with_entry_weather(entries, stored_venues, landed.weather)),
         lambda: record(REJECTS, landed.rejects()),
     )
 

@@ -8,10 +8,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.operators.merge import with_action
+from gatecast.parallel import in_parallel
 from gatecast.plans import star
 from gatecast.plans.ingest import dimensions, documents, load, staging, upkeep, weather
 from gatecast.plans.ingest.documents import read_parsed
 from gatecast.plans.ingest.landed import Landed
+from gatecast.plans.ingest.parsed import KINDS
 from gatecast.plans.ingest.staging import FallbackCoordinates, LoadScope
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import (
@@ -28,6 +30,9 @@ from gatecast.sources.schemas import (
 )
 from gatecast.sources.scratch import materialize
 
+# The fetch times at which a backlog is cut into batches unless others are given.
+BACKLOG_CUTOFFS = (datetime(2025, 9, 27), datetime(2025, 10, 9))
+
 
 def schedule_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per listed game, with its UTC start and stand-ins for missing names."""
@@ -64,23 +69,31 @@ def accepted_entries(
 def game_weather_nearest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded game's weather, and how well the reading fits its start."""
     tables = TableFolder(spark, data_dir)
-    readings = documents.latest_readings(read_parsed(tables, WEATHER_DOCS))
-    games = weather.with_game_weather(load.placed_games(tables, tables), readings)
-    return games.select("game_id", "start_time", *weather.MATCH_COLUMNS)
+    games, parsed = in_parallel(
+        spark,
+        lambda: materialize(load.placed_games(tables, tables)),
+        lambda: materialize(read_parsed(tables, WEATHER_DOCS)),
+    )
+    matched = weather.with_game_weather(games, parsed)
+    return matched.select("game_id", "start_time", *weather.MATCH_COLUMNS)
 
 
 def load_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries a load would find, skip and take, and how many would lack weather."""
     tables = TableFolder(spark, data_dir)
-    landed = Landed.read(tables)
+    landed = Landed.read(tables, TableFolder.scratch(spark))
     entries = load.located_entries(landed.schedules, landed.results, landed.locations)
-    loaded = load.with_entry_weather(entries, tables.read(DIM_VENUE), landed.readings)
+    loaded = load.with_entry_weather(entries, tables.read(DIM_VENUE), landed.weather)
     return load.count_entries(loaded, landed.skipped())
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every document and entry that a load cannot use, and why."""
-    landed = Landed.read(TableFolder(spark, data_dir))
+    tables = TableFolder(spark, data_dir)
+    # Venues and weather are only asked whether they are readable, so they need not be stored.
+    schedules, feeds, *others = (read_parsed(tables, kind) for kind in KINDS)
+    reused = in_parallel(spark, lambda: materialize(schedules), lambda: materialize(feeds))
+    landed = Landed.of(*reused, *others)
     with TableFolder.scratch(spark).commit() as commit:
         return commit.replace(load.REJECTS, landed.rejects())
 
@@ -89,25 +102,23 @@ def upsert_teams(
     spark: SparkSession, data_dir: str, league: str = dimensions.DEFAULT_LEAGUE
 ) -> DataFrame:
     """The team dimension after a load, with what the load did to each row."""
-    stored = TableFolder(spark, data_dir).read(DIM_TEAM)
-    entries = materialize(_attended_entries(spark, data_dir))
-    merged = dimensions.merge_teams(stored, entries, league)
-    return _written_dimension(DIM_TEAM, merged, stored, dimensions.teams_of(entries))
+    tables, entries = TableFolder(spark, data_dir), _attended_entries(spark, data_dir)
+    merged = dimensions.merge_teams(tables.read(DIM_TEAM), entries, league)
+    return _written_dimension(tables, DIM_TEAM, merged)
 
 
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension after a load, with what the load did to each row."""
-    stored = TableFolder(spark, data_dir).read(DIM_DATE)
-    days = materialize(_attended_entries(spark, data_dir).select("game_date").distinct())
-    return _written_dimension(DIM_DATE, dimensions.merge_dates(stored, days), stored, days)
+    tables, entries = TableFolder(spark, data_dir), _attended_entries(spark, data_dir)
+    merged = dimensions.merge_dates(tables.read(DIM_DATE), entries)
+    return _written_dimension(tables, DIM_DATE, merged)
 
 
 def upsert_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venue dimension after a load, with what the load did to each row."""
     tables = TableFolder(spark, data_dir)
-    stored, entries = tables.read(DIM_VENUE), load.read_located_entries(tables)
-    merged = dimensions.merge_venues(stored, entries)
-    return _written_dimension(DIM_VENUE, merged, stored, entries.select("venue_name").distinct())
+    merged = dimensions.merge_venues(tables.read(DIM_VENUE), load.read_located_entries(tables))
+    return _written_dimension(tables, DIM_VENUE, merged)
 
 
 def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,15 +186,16 @@ def load_one_team(
     )
 
 
-def load_resume_after_stop(
+def load_in_batches(
     spark: SparkSession,
     data_dir: str,
-    cutoffs: Sequence[datetime] = (datetime(2025, 9, 27), datetime(2025, 10, 9)),
-    stop_in_batch: int = 2,
+    cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """All games after a backlog load that was stopped and resumed, with the batch of each."""
+    """All games after a backlog load, or after its remaining batches, with the batch of each."""
     tables = TableFolder(spark, data_dir)
-    warehouse = upkeep.rehearse_recovery(tables, tables, cutoffs, stop_in_batch)
+    warehouse = TableFolder.output(spark, output_dir, seed=tables)
+    load.load_backlog(tables, warehouse, cutoffs)
     games = star.described_games(warehouse).select(*star.GAME_COLUMNS)
     return games.join(warehouse.read(load.LOADED_GAMES), "game_id", "left")
 
@@ -198,9 +210,8 @@ def _attended_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.accept_entries(schedules, feed_results(spark, data_dir))
 
 
-def _written_dimension(
-    table: Table, merged: DataFrame, stored: DataFrame, incoming: DataFrame
-) -> DataFrame:
-    with TableFolder.scratch(merged.sparkSession).commit() as commit:
+def _written_dimension(tables: TableFolder, table: Table, merged: DataFrame) -> DataFrame:
+    merged = materialize(merged)
+    with TableFolder.scratch(tables.spark, seed=tables).commit() as commit:
         written = dimensions.write_dimension(commit, table, merged)
-    return with_action(written, stored, incoming, table.key)
+    return with_action(written, tables.read(table), merged, table.key)

@@ -1,8 +1,11 @@
 -- uses: landed_documents
 SELECT latitude, longitude, try_strptime(moment ->> '$', '%Y-%m-%dT%H:%M') AS reading_time,
-       TRY_CAST(CAST(celsius AS VARCHAR) AS DOUBLE) AS temperature_c,
-       TRY_CAST(CAST(rain AS VARCHAR) AS DOUBLE) AS precipitation_mm,
-       TRY_CAST(CAST(wind AS VARCHAR) AS DOUBLE) AS wind_kmh,
+       CASE WHEN isfinite(TRY_CAST(celsius ->> '$' AS DOUBLE))
+            THEN CAST(celsius ->> '$' AS DOUBLE) END AS temperature_c,
+       CASE WHEN isfinite(TRY_CAST(rain ->> '$' AS DOUBLE))
+            THEN CAST(rain ->> '$' AS DOUBLE) END AS precipitation_mm,
+       CASE WHEN isfinite(TRY_CAST(wind ->> '$' AS DOUBLE))
+            THEN CAST(wind ->> '$' AS DOUBLE) END AS wind_kmh,
        doc_id
 FROM (SELECT doc_id, fetched_at, latitude, longitude,
              unnest(json_extract(body, '$.hourly.time[*]')) AS moment,

@@ -1,24 +1,17 @@
-"""Looking after the warehouse between loads: its columns, its keys and its recovery."""
+"""Looking after the warehouse between loads: its columns and its keys."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
-from datetime import datetime
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.operators.keys import DuplicateKeyError, key_profile, with_missing_columns
-from gatecast.plans.ingest.load import load_backlog
-from gatecast.sources.folders import Commit, TableFolder
+from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEED_DOCS, MODEL_PREDICTIONS, WAREHOUSE_TABLES, Table
 
-log = logging.getLogger(__name__)
-
 # What identifies the subject of a row in the incoming tables, where repeats are to be expected.
 INCOMING_KEYS = {MODEL_PREDICTIONS: ("game_id", "model_name"), FEED_DOCS: ("game_pk",)}
 
@@ -55,40 +48,3 @@ def audit_keys(
         names = ", ".join(sorted(row.table_name for row in broken))
         raise DuplicateKeyError(f"Keys are repeated in {names}.")
     return audit
-
-
-def rehearse_recovery(
-    landing: TableFolder, warehouse: TableFolder, cutoffs: Sequence[datetime], stop_in_batch: int
-) -> TableFolder:
-    """Load a backlog into a scratch copy of the warehouse, with a stop and a restart on the way.
-
-    The stop comes when the batch's dimensions are written but its facts are not. Returns the copy,
-    which must not differ from a warehouse that was loaded in one go.
-    """
-    copy = _StoppingFolder.scratch(warehouse.spark, seed=warehouse)
-    copy.stop_in_batch = stop_in_batch
-    try:
-        load_backlog(landing, copy, cutoffs)
-    except _PlannedStop:
-        log.info("Stopped in batch %d; starting again.", stop_in_batch)
-    reopened = TableFolder(warehouse.spark, copy.root, seed=warehouse)
-    load_backlog(landing, reopened, cutoffs)
-    return reopened
-
-
-class _PlannedStop(Exception):
-    """The failure that a rehearsal brings about."""
-
-
-class _StoppingCommit(Commit):
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        raise _PlannedStop
-
-
-class _StoppingFolder(TableFolder):
-    stop_in_batch: int
-
-    def commit(self, **notes: Any) -> AbstractContextManager[Commit]:
-        if notes["finished_batch"] == self.stop_in_batch:
-            return nullcontext(_StoppingCommit(self, notes))
-        return super().commit(**notes)

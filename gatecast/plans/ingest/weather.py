@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import round_half_even
 from gatecast.operators.nearest import in_same_hour, with_nearest_reading
-from gatecast.plans.ingest.documents import latest_readings, read_parsed
+from gatecast.plans.ingest.documents import DOCUMENT_ORDER, read_parsed
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import DIM_VENUE, FACT_GAME, FACT_WEATHER, WEATHER_DOCS
+from gatecast.sources.scratch import materialize, scratch_scope
 
 PLACE = ["latitude", "longitude"]
 MEASURES = ["temperature_f", "precipitation", "wind_speed"]
@@ -31,12 +32,15 @@ def lack_of_match() -> Column:
     return F.when(unplaced, "no_coords").otherwise("no_reading")
 
 
-def with_game_weather(games: DataFrame, readings: DataFrame) -> DataFrame:
+def with_game_weather(games: DataFrame, weather: DataFrame) -> DataFrame:
     """Add ``MATCH_COLUMNS``, and the chosen ``reading`` itself, to rows with a start and a place.
 
-    The measures are whole degrees Fahrenheit, millimetres and km/h, all from the one reading.
+    ``weather`` holds parsed documents. The measures are whole degrees Fahrenheit, millimetres and
+    km/h, all from the one reading. ``games`` is read twice, so pass a scan or a stored table.
     """
-    matched = with_nearest_reading(games, readings, PLACE, "start_time", "reading_time", REACH)
+    matched = with_nearest_reading(
+        games, weather, PLACE, DOCUMENT_ORDER, "start_time", "reading_time", REACH
+    )
     reading = F.col("reading")
     match_kind = (
         F.when(reading.isNull(), lack_of_match())
@@ -66,8 +70,8 @@ def backfill_weather(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
         .join(warehouse.read(DIM_VENUE), "venue_id", "left")
         .select("game_id", "start_time", *PLACE)
     )
-    matched = with_game_weather(games, latest_readings(read_parsed(landing, WEATHER_DOCS)))
-    with warehouse.commit() as commit:
+    with scratch_scope(warehouse.spark), warehouse.commit() as commit:
+        matched = with_game_weather(materialize(games), read_parsed(landing, WEATHER_DOCS))
         found = commit.replace("weather_backfill", matched.select("game_id", *MATCH_COLUMNS))
         commit.upsert(FACT_WEATHER, found)
     return found

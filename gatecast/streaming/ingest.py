@@ -154,9 +154,9 @@ def keep_game_weather(weather_docs: DataFrame, games: DataFrame, sink: StreamSin
     _add_waiting_rows(games, sink.folder)
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        readings = documents.latest_readings(documents.parse_weather(batch))
-        concerned = games.join(batch.select(*PLACE), PLACE, "left_semi")
-        matched = with_game_weather(concerned, readings).where(F.col("reading").isNotNull())
+        concerned = games.join(batch.select(*PLACE).distinct(), PLACE, "left_semi")
+        matched = with_game_weather(concerned, documents.parse_weather(batch))
+        matched = matched.where(F.col("reading").isNotNull())
         version = [f"reading.{name}" for name in DOCUMENT_ORDER]
         found = materialize(matched.select("game_id", "start_time", *MATCH_COLUMNS, *version))
         commit.upsert(GAME_WEATHER, _improvements(found, sink.folder.read(GAME_WEATHER)))

@@ -41,6 +41,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "feed_docs": _landed(rng, [_feed(rng, n, landed_ids) for n in range(200)]),
         "venue_docs": _landed(rng, [_venues(rng, n) for n in range(12)]),
         "weather_docs": _landed(rng, [_weather(rng, n) for n in range(40)]),
+        "forecast_publications": _with_repeats(rng, _publications(rng, games)),
     }
 
 
@@ -75,6 +76,21 @@ def _forecasts(rng: Random, games: list[tuple]) -> list[tuple]:
     return forecasts
 
 
+def _publications(rng: Random, games: list[tuple]) -> list[tuple]:
+    pick, ids = rng.choice, [6000, *(game[0] for game in games[300:600])]
+    return [
+        (
+            number,
+            pick([ids[1], pick(ids), pick(ids)]),
+            pick(["a", "A", "B"]),
+            NOON + timedelta(days=pick([-1, 0, 1])),
+            "m",
+            *pick([(None, None, None), (0, 0, 0), (number, None, 9000)]),
+        )
+        for number in range(600)
+    ]
+
+
 def _predictions(rng: Random, games: list[tuple]) -> list[tuple]:
     pick, odd = rng.choice, [None, float("nan"), float("inf"), -40.5, 2.5]
     rows = [(n, "constant", "valid", DAYS[0], 2025, 50, 40.0 + n) for n in range(3)]
@@ -110,7 +126,7 @@ def _schedule(rng: Random, doc_id: int, game_ids: list[int]) -> dict:
     names = [*TEAMS[:7], "QUILLHAVEN lamplighters\t", "Newcomers", None]
     for _ in range(rng.randrange(8)):
         game_id = pick([game_ids[0], pick(game_ids), pick([*game_ids, 0, None])])
-        unusual = pick([None, "", "2025-02-30T10:00:00Z", "2025-10-19T23:30:00-01:00"])
+        unusual = pick([None, "", [], "2025-02-30T10:00:00Z", "2025-10-19T23:30:00-01:00"])
         start = pick([unusual, *5 * [_minute(rng, 15) + pick([":00Z", ":30Z", ":00-04:00"])]])
         venue = pick([None, *range(8)]), pick(["Dome", 'The "Oval"', "Shed", "dome", None])
         entries.append(entry(game_id, start, pick(names), pick(names), venue))
@@ -139,7 +155,7 @@ def _venues(rng: Random, doc_id: int) -> dict:
 def _weather(rng: Random, doc_id: int) -> dict:
     times = [rng.choice(["n/a", _minute(rng, 30), _minute(rng, 360)]) for _ in range(8)]
     lists = {
-        name: [rng.choice([None, 0.5, 1.5, 2.5, 17.3]) for _ in range(rng.choice([0, 5, 8, 9]))]
+        name: [rng.choice([None, 0.5, " 1.5", 2.5, 17.3]) for _ in range(rng.choice([0, 5, 8, 9]))]
         for name in ("temperature_2m", "precipitation", "windspeed_10m")
     }
     return weather(doc_id, {}, rng.choice(PLACES), time=times, **lists)

@@ -22,6 +22,7 @@ INPUT_TABLES = [
     schemas.VENUE_DOCS,
     schemas.WEATHER_DOCS,
     *schemas.WAREHOUSE_TABLES,
+    schemas.PUBLICATIONS,
     schemas.MODEL_PREDICTIONS,
     schemas.SCENARIOS,
 ]

@@ -2,9 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from gatecast.plans.ingest import documents
+from gatecast.plans.ingest import documents, queries
 from gatecast.sources.schemas import FEED_DOCS, SCHEDULE_DOCS, VENUE_DOCS, WEATHER_DOCS
-from tests.builders import NOON, document, entry, feed, frame, schedule, tuples, venues, weather
+from tests.builders import (
+    NOON,
+    document,
+    entry,
+    feed,
+    frame,
+    schedule,
+    tuples,
+    venues,
+    weather,
+    write_tables,
+)
 
 EARLIER = NOON - timedelta(days=1)
 
@@ -25,6 +36,49 @@ def test_only_one_well_formed_object_is_readable(spark):
     assert {bodies[n]: flag for n, flag in found} == {body: body in readable for body in bodies}
 
 
+def test_all_kinds_and_the_rejects_agree_on_what_is_readable(spark, tmp_path):
+    odd_parts = '"dates":7,"liveData":[1],"venues":{},"hourly":[],"a":1,"a":2'
+
+    def versions(sound: dict) -> list[dict]:
+        body = sound["body"]
+        trailing = [',"x":1', ',"complete":true} junk', "] junk", ",{}", '],"x":[1']
+        bodies = ["{" + odd_parts + "," + body[1:], *(body + junk for junk in trailing)]
+        return [sound | {"doc_id": n, "body": text} for n, text in enumerate(bodies)]
+
+    landed = {
+        "schedule_docs": schedule(0, entry(1)),
+        "feed_docs": feed(0, 1, attendance=5),
+        "venue_docs": venues(0, (1, {"city": "Here"})),
+        "weather_docs": weather(0, {"2025-06-07T18:00": 20}),
+    }
+    folder = write_tables(tmp_path, **{name: versions(sound) for name, sound in landed.items()})
+
+    assert tuples(queries.schedule_entries(spark, folder), "doc_id", "home_team") == [(0, "Owls")]
+    assert tuples(queries.feed_results(spark, folder), "doc_id", "attendance") == [(0, 5)]
+    assert tuples(queries.venue_lookup(spark, folder), "venue_source_id", "city") == [(1, "Here")]
+    assert tuples(queries.weather_readings(spark, folder), "doc_id", "temperature_c") == [(0, 20)]
+    rejects = tuples(queries.load_rejects(spark, folder), "source_table", "doc_id", "reason")
+    assert rejects == [(name, n, "unreadable") for name in sorted(landed) for n in range(1, 6)]
+
+
+def test_an_oddly_shaped_body_is_read_whatever_else_it_holds(spark):
+    crowd = {"gameData": {"gameInfo": {"attendance": 5}}}
+    bodies = [
+        crowd | {"liveData": [1], "notes": 7_000_000 * 'x\\"'},
+        '{"gameData":{"gameInfo":{"attendance":5}},"liveData":[1],"a":1,"a":2}',
+        {"gameData": '{"gameInfo": {"attendance": 5}}'},
+    ]
+    docs = frame(spark, FEED_DOCS, [document(n, body, game_pk=n) for n, body in enumerate(bodies)])
+    found = tuples(documents.parse_feeds(docs), "doc_id", "readable", "attendance")
+    assert found == [(0, True, 5), (1, True, 5), (2, True, None)]
+
+
+def test_a_list_or_an_object_is_no_start_time(spark):
+    parsed = parsed_schedules(spark, schedule(1, entry(1, {}), entry(2, []), entry(3, 7)))
+    found = tuples(parsed, "game_id", "problem")
+    assert found == [(1, "no_start_time"), (2, "no_start_time"), (3, "bad_start_time")]
+
+
 def test_entries_are_numbered_across_dates_whatever_their_shape(spark):
     odd_games = [None, 5, "x", [entry(8)], entry(2) | {"teams": []}]
     body = {"dates": [{"games": [entry(1)]}, None, 3, {"games": {}}, {}, {"games": odd_games}]}
@@ -36,7 +90,7 @@ def test_entries_are_numbered_across_dates_whatever_their_shape(spark):
 
 
 def test_game_ids(spark):
-    cases = [(7, 7), (-7, -7), (2**63 - 1, 2**63 - 1), ("7", 7)]
+    cases = [(7, 7), (-7, -7), (2**63 - 1, 2**63 - 1), ("7", 7), (" +8\t", 8)]
     cases += [(given, None) for given in [None, 0, 7.0, 7.5, True, "x", [7], 2**63]]
     parsed = parsed_schedules(spark, schedule(1, *(entry(given) for given, _ in cases)))
     assert tuples(parsed, "entry_no", "game_id") == [(n, case[1]) for n, case in enumerate(cases)]
@@ -135,7 +189,7 @@ def test_odd_items_do_not_shift_the_weather_lists(spark):
     hourly = {
         "time": times,
         "temperature_2m": [0, 1.5, [2], 3, 4, 5, "warm", 7],
-        "precipitation": [0, 0.25],
+        "precipitation": [True, " 0.25\n"],
         "windspeed_10m": "calm",
     }
     assert readings(spark, document(1, {"hourly": hourly}, latitude=1.0, longitude=2.0)) == [

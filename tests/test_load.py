@@ -7,10 +7,11 @@ import pytest
 
 from gatecast.operators.keys import DuplicateKeyError
 from gatecast.plans import star
-from gatecast.plans.ingest import load, upkeep
+from gatecast.plans.ingest import load, parsed, upkeep
 from gatecast.plans.ingest.load import LoadOptions, load_backlog, load_documents
 from gatecast.plans.ingest.staging import LoadScope
 from gatecast.plans.ingest.weather import backfill_weather
+from gatecast.sources import folders
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.schemas import (
     BIGINT,
@@ -19,6 +20,8 @@ from gatecast.sources.schemas import (
     DIM_VENUE,
     FACT_GAME,
     FACT_WEATHER,
+    FEED_DOCS,
+    SCHEDULE_DOCS,
     STRING,
     Table,
     struct,
@@ -28,6 +31,7 @@ from tests.builders import (
     document,
     entry,
     feed,
+    frame,
     schedule,
     tuples,
     venues,
@@ -199,6 +203,29 @@ def test_a_backlog_resumes_after_a_half_written_batch(spark, source, loaded, mon
     assert tuples(reopened.read(load.LOADED_GAMES)) == [(1, 1), (2, 2), (5, 2)]
 
 
+def test_a_rerun_parses_and_writes_only_what_is_new(spark, tmp_path, monkeypatch):
+    landing = TableFolder(spark, write_tables(tmp_path, **STORED, **LANDED))
+    warehouse = TableFolder.scratch(spark, seed=landing)
+    before = load_backlog(landing, warehouse, [])
+    dimension_files = [warehouse.find(table) for table in (DIM_DATE, DIM_TEAM, DIM_VENUE)]
+
+    for kind, new in ((SCHEDULE_DOCS, schedule(0, entry(9))), (FEED_DOCS, feed(3, 9))):
+        write_file(tmp_path / f"{kind.name}.parquet", kind, [*LANDED[kind.name], new])
+    seen, parse = {}, parsed.parse_landed
+
+    def watched(landing, kind, documents):
+        seen[kind.name] = tuples(documents, "doc_id")
+        return parse(landing, kind, documents)
+
+    monkeypatch.setattr(parsed, "parse_landed", watched)
+    after = load_backlog(landing, warehouse, [])
+
+    assert seen == {"schedule_docs": [(0,)], "feed_docs": [(3,)]}
+    assert after == before | {"found": 8, "loaded": 5}
+    assert (9, 72, 0, 2) in tuples(warehouse.read(FACT_WEATHER))
+    assert [warehouse.find(table) for table in (DIM_DATE, DIM_TEAM, DIM_VENUE)] == dimension_files
+
+
 def test_backfill_leaves_games_with_any_measure_alone(spark, tmp_path):
     folder = write_tables(
         tmp_path,
@@ -217,7 +244,7 @@ def test_backfill_leaves_games_with_any_measure_alone(spark, tmp_path):
     ]
 
 
-def test_an_upgrade_adds_columns_and_keeps_undeclared_ones(spark, tmp_path):
+def test_an_upgrade_adds_columns_and_keeps_undeclared_ones_for_good(spark, tmp_path, monkeypatch):
     older = Table("older", struct(game_id=BIGINT, umpire=STRING))
     write_file(tmp_path / "fact_game" / "older.parquet", older, [(1, "U")])
     newer = [{"game_id": 2, "home_score": 3}]
@@ -228,3 +255,16 @@ def test_an_upgrade_adds_columns_and_keeps_undeclared_ones(spark, tmp_path):
 
     assert upgraded.columns == [*FACT_GAME.columns, "umpire"]
     assert tuples(upgraded, "game_id", "home_score", "umpire") == [(1, None, "U"), (2, 3, None)]
+
+    monkeypatch.setattr(folders, "MAX_PARTS", 2)
+    for game_id in (1, 3, 4):
+        change = frame(spark, FACT_GAME, [{"game_id": game_id, "home_score": 8}])
+        with warehouse.commit() as commit:
+            commit.upsert(FACT_GAME, change)
+    assert len(warehouse.find(FACT_GAME).parts) == 2
+    warehouse.compact(FACT_GAME)
+
+    files = spark.read.parquet(warehouse.path(FACT_GAME))
+    assert files.columns == upgraded.columns
+    found = tuples(files, "game_id", "home_score", "umpire")
+    assert found == [(1, 8, "U"), (2, 3, None), (3, 8, None), (4, 8, None)]

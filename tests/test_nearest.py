@@ -2,6 +2,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatecast.operators.nearest import with_nearest_reading
 from tests.builders import frame, tuples
@@ -11,8 +12,12 @@ REACH = timedelta(hours=3)
 
 def match(spark, events, readings, reach=REACH):
     events = frame(spark, "id int, place int, start timestamp_ntz", events)
-    readings = frame(spark, "place int, value int, time timestamp_ntz", readings)
-    matched = with_nearest_reading(events, readings, ["place"], "start", "time", reach)
+    series = (
+        frame(spark, "place int, version int, time timestamp_ntz", readings)
+        .groupBy("place", "version")
+        .agg(F.collect_list(F.struct("time")).alias("readings"))
+    )
+    matched = with_nearest_reading(events, series, ["place"], ["version"], "start", "time", reach)
     return dict(tuples(matched, "id", "reading.time"))
 
 
@@ -61,6 +66,20 @@ def test_edges(spark):
     assert found == {name: june(best) for name, _, _, best in cases}
 
 
+def test_the_first_reading_in_the_latest_version_wins_but_only_at_its_own_time(spark):
+    early, late = datetime(2025, 6, 2, 17), datetime(2025, 6, 2, 22)
+    rows = [(0, 1, [(early, 10), (late, 11)]), (0, 2, [(early, None), (early, 21)])]
+    columns = "place int, version int, readings array<struct<time: timestamp_ntz, value: int>>"
+    starts = [(1, 0, early), (2, 0, early + timedelta(hours=1)), (3, 0, late)]
+    events = frame(spark, "id int, place int, start timestamp_ntz", starts)
+
+    series = frame(spark, columns, 2 * rows)
+    matched = with_nearest_reading(events, series, ["place"], ["version"], "start", "time", REACH)
+
+    found = tuples(matched, "id", "reading.version", "reading.value")
+    assert found == [(1, 2, None), (2, 2, None), (3, 1, 11)]
+
+
 def test_a_reach_beyond_two_days_is_refused(spark):
     with pytest.raises(ValueError, match="reach"):
         match(spark, [], [], timedelta(hours=13))

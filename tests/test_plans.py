@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from gatecast.operators.lookups import join_lookup
 from gatecast.plans.ingest import queries as ingest
+from gatecast.plans.ingest.documents import read_parsed
+from gatecast.plans.ingest.weather import with_game_weather
 from gatecast.plans.reports import queries as reports
 from gatecast.plans.reports.views import Selection
-from tests.builders import frame, tuples
+from gatecast.sources.folders import TableFolder
+from gatecast.sources.schemas import WEATHER_DOCS
+from gatecast.sources.scratch import materialize
+from tests.builders import NOON, frame, stored, tuples
 
 
 @pytest.fixture
@@ -57,7 +62,23 @@ def test_null_keys_find_nothing_in_a_lookup(spark):
     [ingest.schedule_entries, ingest.feed_results, ingest.venue_lookup, ingest.weather_readings],
 )
 def test_a_body_is_parsed_once(spark, data_dir, plan_of, query):
-    assert plan_of(query(spark, data_dir), "simple").count("from_json(") == 1
+    plan = plan_of(query(spark, data_dir), "simple")
+    assert plan.count("from_json(StructField(content,") == plan.count("lengthOfJsonArray(") == 1
+
+
+def test_days_that_no_game_needs_are_dropped_before_revisions_are_settled(
+    spark, data_dir, plan_of
+):
+    columns = "start_time timestamp_ntz, latitude double, longitude double"
+    games = stored(spark, columns, [(NOON, 40.0, -70.0)])
+    weather = materialize(read_parsed(TableFolder(spark, data_dir), WEATHER_DOCS))
+
+    # A plan is printed from its last step down to its scans.
+    plan = plan_of(with_game_weather(games, weather), "simple")
+    settled, scanned = plan.index("partial_max"), re.search(r"FileScan .*readings", plan).start()
+
+    assert re.search(r"Join \[.*_day", plan[settled:scanned])
+    assert "Exchange" not in plan[settled:scanned]
 
 
 def test_filters_reach_the_scans(spark, data_dir, plan_of):
