@@ -16,14 +16,24 @@ from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import DIM_TEAM, DIM_VENUE, SCHEDULE_DOCS, Table
 
 
+def upcoming_entries(landing: TableFolder, as_of: date) -> DataFrame:
+    """Every game's last schedule entry, if that is on or after ``as_of``."""
+    entries = last_entries(usable_entries(read_parsed(landing, SCHEDULE_DOCS)))
+    return entries.where(F.col("game_date") >= as_of)
+
+
 def upcoming_features(landing: TableFolder, warehouse: TableFolder, as_of: date) -> DataFrame:
-    """One row per game whose last schedule entry is on or after ``as_of``.
+    """The model inputs of all ``upcoming_entries``."""
+    return entry_features(upcoming_entries(landing, as_of), warehouse, as_of)
+
+
+def entry_features(games: DataFrame, warehouse: TableFolder, as_of: date) -> DataFrame:
+    """One row of model inputs for each schedule entry in ``games``.
 
-    Form comes from the games played before that date, in any season. Ids and form are null for
+    Form comes from the games played before ``as_of``, in any season. Ids and form are null for
     names that the warehouse does not know, and there is no weather yet.
     """
     day = F.col("game_date")
-    games = last_entries(usable_entries(read_parsed(landing, SCHEDULE_DOCS))).where(day >= as_of)
     history = played_games(warehouse, Period(end=as_of - timedelta(days=1)))
     teams = (
         _ids_by_name(warehouse, DIM_TEAM)

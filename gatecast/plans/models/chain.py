@@ -10,9 +10,11 @@ from gatecast.plans.features.form import MODEL_SEASON, Period
 from gatecast.plans.features.splits import export_splits
 from gatecast.plans.features.table import rebuild_features
 from gatecast.plans.ingest.load import LoadOptions, load_documents
+from gatecast.plans.ingest.parsed import landed_digest
 from gatecast.plans.models.evaluation import evaluate_models, intervals_path
 from gatecast.plans.models.forecasting import publish
-from gatecast.plans.models.learners import Forest
+from gatecast.plans.models.learners import Forest, Ridge
+from gatecast.plans.models.selection import publish_selected, select_model
 from gatecast.plans.models.training import train_model
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES
@@ -22,11 +24,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """What to load, which games to learn from, and the forest to train."""
+    """What to load, which games to learn from, and the forest to train.
+
+    With a ``rival``, that is trained too, and the model that ``select_model`` prefers is published.
+    """
 
     load: LoadOptions = LoadOptions()
     period: Period = MODEL_SEASON
     forest: Forest = Forest()
+    rival: Ridge | None = None
 
 
 def run_chain(
@@ -40,18 +46,29 @@ def run_chain(
 
     Features and forecasts go to the warehouse; ``splits``, ``models`` and ``evaluation`` are
     subfolders of ``work``, which also records the finished stages. A failed stage stops the run.
-    Called again with the same settings, and the same run time or none, it carries on there.
+    Called again with the same settings, and the same run time or none, it carries on there, unless
+    documents have landed since: then it starts over, so that they are not left out.
     """
     splits, models, evaluation = map(work.subfolder, ("splits", "models", "evaluation"))
-    model_name = settings.forest.name
-    run_time, finished = _progress(work, run_time, settings)
+    learners = [learner for learner in (settings.forest, settings.rival) if learner]
+    names = [learner.name for learner in learners]
+    inputs = repr((settings, landed_digest(landing)))
+    run_time, finished = _progress(work, run_time, inputs)
+
+    def publish_forecasts() -> None:
+        if settings.rival:
+            select_model(names, splits, models, evaluation)
+            publish_selected(splits, models, evaluation, warehouse, run_time)
+        else:
+            publish(intervals_path(evaluation, settings.forest.name), warehouse, run_time)
+
     stages = {
         "load": lambda: load_documents(landing, warehouse, settings.load),
         "features": lambda: rebuild_features(warehouse, warehouse, settings.period),
         "split": lambda: export_splits(warehouse.read(FEATURES), splits),
-        "train": lambda: train_model(settings.forest, splits, models),
-        "evaluate": lambda: evaluate_models([model_name], splits, models, evaluation),
-        "publish": lambda: publish(intervals_path(evaluation, model_name), warehouse, run_time),
+        "train": lambda: [train_model(learner, splits, models) for learner in learners],
+        "evaluate": lambda: evaluate_models(names, splits, models, evaluation),
+        "publish": publish_forecasts,
     }
     for name, stage in stages.items():
         if name in finished:
@@ -59,15 +76,15 @@ def run_chain(
             continue
         stage()
         finished = [*finished, name]
-        work.note(run_time=run_time.isoformat(), settings=repr(settings), finished=finished)
+        work.note(run_time=run_time.isoformat(), inputs=inputs, finished=finished)
 
 
 def _progress(
-    work: TableFolder, run_time: datetime | None, settings: ChainSettings
+    work: TableFolder, run_time: datetime | None, inputs: str
 ) -> tuple[datetime, list[str]]:
     """The run's time and its finished stages: those of the last run if this one resumes it."""
     last = work.notes
-    if last.get("settings") == repr(settings):
+    if last.get("inputs") == inputs:
         last_time = datetime.fromisoformat(last["run_time"])
         if run_time == last_time or (run_time is None and "publish" not in last["finished"]):
             return last_time, last["finished"]

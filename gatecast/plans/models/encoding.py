@@ -130,21 +130,31 @@ class Encoding:
         Adds ``NAME_filled`` for each number. For each category it adds ``NAME_index``, its place
         from 0 among the known values or null if it is new, and ``NAME_crowd``, its typical crowd.
         """
-        encoded = with_missing_columns(games, INPUTS).withColumns(
-            {f"{name}_filled": self._filled(name, "double") for name in NUMERIC_INPUTS}
-        )
         crowd = (F.col("people") + PRIOR_GAMES * self.mean_crowd) / (F.col("games") + PRIOR_GAMES)
+        known = self.categories.select(
+            "input_name", "category", (F.col("number") - 1).alias("index"), crowd.alias("crowd")
+        )
+        crowds = [f"{name}_crowd" for name in CATEGORY_INPUTS]
+        return self.look_up(games, known).fillna(self.mean_crowd, crowds)
+
+    def fill_numbers(self, games: DataFrame) -> DataFrame:
+        filled = {f"{name}_filled": self._filled(name, "double") for name in NUMERIC_INPUTS}
+        return with_missing_columns(games, INPUTS).withColumns(filled)
+
+    def look_up(self, games: DataFrame, known: DataFrame) -> DataFrame:
+        """Fill the numbers and, for each category input, add ``NAME_X`` for each further column X.
+
+        ``known`` starts with ``input_name, category`` and has at most the learned categories.
+        """
+        encoded = self.fill_numbers(games)
         for name in CATEGORY_INPUTS:
-            known = self.categories.where(F.col("input_name") == name).select(
-                "category",
-                (F.col("number") - 1).alias(f"{name}_index"),
-                crowd.alias(f"{name}_crowd"),
-            )
+            values = (F.col(column).alias(f"{name}_{column}") for column in known.columns[2:])
+            of_input = known.where(F.col("input_name") == name).select("category", *values)
             if self.category_counts[name] <= MAX_BROADCAST_CATEGORIES:
-                known = F.broadcast(known)
+                of_input = F.broadcast(of_input)
             keyed = encoded.withColumn("category", self._filled(name, "string"))
-            encoded = keyed.join(known, "category", "left").drop("category")
-        return encoded.fillna(self.mean_crowd, [f"{name}_crowd" for name in CATEGORY_INPUTS])
+            encoded = keyed.join(of_input, "category", "left").drop("category")
+        return encoded
 
     def _filled(self, name: str, kind: str) -> Column:
         return F.coalesce(F.col(name).cast(kind), F.lit(self.fills[name]))

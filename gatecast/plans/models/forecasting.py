@@ -24,19 +24,25 @@ from gatecast.sources.scratch import scratch_scope
 log = logging.getLogger(__name__)
 
 # The labels under which forecasts are published unless a run is given others.
-PUBLISHED_MODEL = "random_forest_v1_conformal"
+PUBLISHED_SUFFIX = "_v1_conformal"
+PUBLISHED_MODEL = f"random_forest{PUBLISHED_SUFFIX}"
 PUBLISHED_METHOD = "conformal_95_valid"
 FORECAST_VALUES = ["pred_attendance", "lo95", "hi95"]
 
 
+def forecast(model: AttendanceModel, games: DataFrame, splits: TableFolder) -> DataFrame:
+    """Add ``FORECAST_VALUES`` to ``games``, with intervals from the validation split."""
+    width = scoring.half_widths(model.predict(read_splits(splits, [VALID])), by=())
+    return scoring.with_intervals(model.predict(games), width, by=())
+
+
 def write_forecasts(
     model: AttendanceModel, games: DataFrame, splits: TableFolder, output: TableFolder, table: str
 ) -> DataFrame:
-    """Write and return forecasts for ``games``, with intervals from the validation split."""
+    """Write and return the ``forecast`` of each game."""
     carried = [name for name in CARRIED_COLUMNS if name in games.columns]
     with scratch_scope(output.spark), output.commit() as commit:
-        width = scoring.half_widths(model.predict(read_splits(splits, [VALID])), by=())
-        forecasts = scoring.with_intervals(model.predict(games), width, by=())
+        forecasts = forecast(model, games, splits)
         return commit.replace(table, forecasts.select(*carried, *FORECAST_VALUES))
 
 

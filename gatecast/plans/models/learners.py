@@ -1,135 +1,8 @@
-"""The two kinds of attendance model, both fitted by Spark ML."""
-
-from __future__ import annotations
-
-from dataclasses import dataclass
-from math import ceil, sqrt
-from typing import ClassVar
-
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from gatecast.plans.models.encoding import CATEGORY_INPUTS, LABEL, NUMERIC_INPUTS, Encoding
-from gatecast.sources.scratch import materialize
-
-VECTOR = "features"
-MAX_GAMES_PER_TASK = 500_000
-# What each task may hold of the forest's split statistics. This grows the same trees as Spark's 256
-# and is as fast, but also fits when eight tasks share a heap of one gigabyte.
-TREE_STATISTICS_MB = 32
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A random forest in which every input is eligible at every node.
-
-    Depth is limited because the statistics that Spark exchanges double with every level; Spark
-    allows 30 at most. Shallow trees cannot use one-hot columns well, as each split would set apart
-    a single team. Each category is therefore ranked by its typical crowd in train, which lets one
-    split divide all teams into those that draw more and those that draw less. See Wright and
-    Koenig, "Splitting on categorical predictors in random forests", PeerJ, 2019.
-    """
-
-    trees: int = 200
-    max_depth: int = 8
-    seed: int = 0
-
-    name: ClassVar[str] = "random_forest"
-    model_type: ClassVar[type] = RandomForestRegressionModel
-
-    def vectorize(self, games: DataFrame, encoding: Encoding) -> DataFrame:
-        return _assemble(encoding.apply(games), [f"{name}_crowd" for name in CATEGORY_INPUTS])
-
-    def fit(self, train: DataFrame, encoding: Encoding) -> RandomForestRegressionModel:
-        # A fixed layout makes the bootstrap repeatable. Putting alike games side by side also
-        # makes them visit the same tree nodes in turn, which is much kinder to the CPU's caches.
-        rows = (
-            self.vectorize(train, encoding)
-            .repartition(_task_count(train, encoding, task_cost_in_games=500), "game_id")
-            .sortWithinPartitions("home_team_id_crowd", "day_of_week_crowd", "game_id")
-        )
-        forest = RandomForestRegressor(
-            labelCol=LABEL,
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            maxMemoryInMB=TREE_STATISTICS_MB,
-            seed=self.seed,
-        )
-        return forest.fit(rows.select(VECTOR, LABEL))
-
-
-@dataclass(frozen=True)
-class Ridge:
-    """A linear model on one-hot inputs that minimizes squared error + penalty * squared weights.
-
-    Spark sends the weights to every executor, so their number is bounded: an input with more than
-    ``max_block`` known values folds them onto that many weights, as feature hashing does.
-    """
-
-    penalty: float = 1.0
-    max_block: int = 2**20
-
-    name: ClassVar[str] = "ridge"
-    model_type: ClassVar[type] = LinearRegressionModel
-
-    def vectorize(self, games: DataFrame, encoding: Encoding) -> DataFrame:
-        sizes = {name: min(n, self.max_block) for name, n in encoding.category_counts.items() if n}
-        # New values get one index past the block, which the encoder turns into all zeros.
-        slots = [
-            F.coalesce(F.col(f"{name}_index") % size, F.lit(size)).alias(
-                f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-            )
-            for name, size in sizes.items()
-        ]
-        slotted = encoding.apply(games).select("*", *slots)
-        blocks = [f"{name}_block" for name in sizes]
-        one_hot = OneHotEncoder(inputCols=[f"{name}_slot" for name in sizes], outputCols=blocks)
-        return _assemble(one_hot.fit(slotted).transform(slotted), blocks)
-
-    def fit(self, train: DataFrame, encoding: Encoding) -> LinearRegressionModel:
-        if self.penalty <= 0:
-            raise ValueError("The penalty must be positive.")
-        # Every one of the many passes would ship the encoding's plan and a name for each weight.
-        vectors = self.vectorize(train, encoding).withMetadata(VECTOR, {"ml_attr": {}})
-        rows = materialize(vectors.select(VECTOR, LABEL))
-        # Spark averages the squared error and divides its penalty by the spread of the label.
-        spread = train.agg(F.stddev_samp(LABEL)).first()[0] or 0.0
-        regression = LinearRegression(
-            labelCol=LABEL,
-            regParam=self.penalty * spread / encoding.train_games,
-            standardization=False,
-            solver="l-bfgs",
-        )
-        tasks = _task_count(train, encoding, task_cost_in_games=100_000)
-        return regression.fit(rows.repartition(tasks))
+"""The kinds of attendance model."""
 
+from gatecast.plans.models.forest import Forest, ForestTrees
+from gatecast.plans.models.ridge import Ridge, RidgeWeights
 
 Learner = Forest | Ridge
+Regressor = ForestTrees | RidgeWeights
 LEARNERS = {kind.name: kind for kind in (Forest, Ridge)}
-
-
-def _assemble(encoded: DataFrame, category_columns: list[str]) -> DataFrame:
-    numbers = [f"{name}_filled" for name in NUMERIC_INPUTS]
-    # A number that train never had has no fill. As a constant it cannot influence a model.
-    complete = encoded.fillna(0.0, numbers)
-    assembler = VectorAssembler(inputCols=numbers + category_columns, outputCol=VECTOR)
-    return assembler.transform(complete)
-
-
-def _task_count(train: DataFrame, encoding: Encoding, task_cost_in_games: int) -> int:
-    """Each further task shortens a pass, but adds one more partial result to merge.
-
-    The two balance at about the square root below. Tasks must also stay small enough to cache.
-    """
-    cores, games = train.sparkSession.sparkContext.defaultParallelism, encoding.train_games
-    balanced = min(cores, ceil(sqrt(games / task_cost_in_games)))
-    return max(balanced, ceil(games / MAX_GAMES_PER_TASK))

@@ -12,18 +12,21 @@ from gatecast.operators.merge import with_action
 from gatecast.parallel import in_parallel
 from gatecast.plans.features import form, splits, table, upcoming
 from gatecast.plans.features.queries import AS_OF
-from gatecast.plans.features.splits import TEST, TRAIN
+from gatecast.plans.features.splits import TEST, TRAIN, VALID
 from gatecast.plans.models import (
+    backtest,
     chain,
     encoding,
     evaluation,
     forecasting,
+    importance,
     monitoring,
     scoring,
     selection,
 )
 from gatecast.plans.models.learners import Forest, Learner, Ridge
 from gatecast.plans.models.training import AttendanceModel, train_model
+from gatecast.plans.reports.upcoming import write_upcoming_report
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FORECASTS, MODEL_PREDICTIONS
 from gatecast.sources.scratch import materialize
@@ -110,6 +113,41 @@ def forecast_upcoming_games(
     return written.select("game_id", "game_date", "home_team_id", *forecasting.FORECAST_VALUES)
 
 
+def upcoming_games_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    forest: Forest = Forest(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the executive page for games not played yet, and return their flagged forecasts."""
+    tables, output = TableFolder(spark, data_dir), TableFolder.output(spark, output_dir)
+    split_folder, models = _trained(spark, data_dir, forest)
+    model = AttendanceModel.load(models, Forest.name)
+    return write_upcoming_report(model, split_folder, tables, tables, as_of, output)
+
+
+def backtest_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = date(2025, 7, 1),
+    forest: Forest = Forest(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every later month's forecasts from a forest that knows only the months before."""
+    output = TableFolder.output(spark, output_dir)
+    return backtest.write_backtest(forest, _features(spark, data_dir), first_month, output)
+
+
+def forest_input_importance(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest(), seed: int = 0
+) -> DataFrame:
+    """How the saved forest's validation error rises as each group of inputs is shuffled."""
+    split_folder, models = _trained(spark, data_dir, forest)
+    model, games = AttendanceModel.load(models, Forest.name), splits.read_split(split_folder, VALID)
+    return importance.write_input_importance(model, games, TableFolder.scratch(spark), seed)
+
+
 def group_mean_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the test split from past team averages: the baseline to beat."""
     games = form.played_games(TableFolder(spark, data_dir), form.MODEL_SEASON)
@@ -169,6 +207,19 @@ def publish_forecasts(
     return with_action(merged, stored, published, FORECASTS.key)
 
 
+def publish_selected_model(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, forest: Forest = Forest()
+) -> DataFrame:
+    """Choose a model and publish its test forecasts to a copy of the table; return those rows."""
+    split_folder, models = _trained(spark, data_dir, forest, Ridge())
+    selection.select_model([Forest.name, Ridge.name], split_folder, models, models)
+    tables = TableFolder(spark, data_dir)
+    warehouse = TableFolder.scratch(spark, seed=tables)
+    published = selection.publish_selected(split_folder, models, models, warehouse, run_time)
+    games = _with_test_games(published, split_folder)
+    return with_action(games, tables.read_or_empty(FORECASTS), published, FORECASTS.key)
+
+
 def documents_to_forecasts(
     spark: SparkSession,
     data_dir: str,
@@ -181,15 +232,7 @@ def documents_to_forecasts(
     warehouse = work.subfolder("warehouse", seed=tables)
     chain.run_chain(tables, warehouse, work, run_time, chain.ChainSettings(forest=forest))
     published = warehouse.read(FORECASTS).where(F.col("model_name") == forecasting.PUBLISHED_MODEL)
-    return published.join(splits.read_split(work.subfolder("splits"), TEST), "game_id").select(
-        "game_id",
-        "model_name",
-        "run_ts_utc",
-        "interval_method",
-        "game_date",
-        "attendance",
-        *forecasting.FORECAST_VALUES,
-    )
+    return _with_test_games(published, work.subfolder("splits"))
 
 
 def forecast_accuracy_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +269,12 @@ def _trained(
     return split_folder, models
 
 
+def _with_test_games(published: DataFrame, split_folder: TableFolder) -> DataFrame:
+    values = forecasting.FORECAST_VALUES
+    games = published.join(splits.read_split(split_folder, TEST), "game_id")
+    return games.select(*published.drop(*values).columns, "game_date", "attendance", *values)
+
+
 def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = TableFolder(spark, data_dir).read(MODEL_PREDICTIONS)
     columns = ["model_name", "split_name", *evaluation.BRIEF_COLUMNS, "pred_attendance"]

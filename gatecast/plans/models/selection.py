@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import not_below_zero
-from gatecast.plans.features.splits import TRAIN, VALID, split_rows
+from gatecast.plans.features.splits import TEST, TRAIN, VALID, read_split, split_rows
 from gatecast.plans.models.evaluation import load_models, predict_splits
+from gatecast.plans.models.forecasting import PUBLISHED_SUFFIX, publish, write_forecasts
 from gatecast.plans.models.scoring import BY_MODEL, error_metrics
+from gatecast.plans.models.training import AttendanceModel
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.scratch import scratch_scope
 
@@ -59,3 +62,22 @@ def select_model(
         ranking = commit.replace("model_selection", rank_for_production(predictions))
         commit.notes["selected_model"] = ranking.where("selected").first().model_name
     return ranking
+
+
+def publish_selected(
+    splits: TableFolder,
+    models: TableFolder,
+    choice: TableFolder,
+    warehouse: TableFolder,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Publish the test forecasts of the model that ``select_model`` noted in ``choice``.
+
+    Raises ``FileNotFoundError``, and writes nothing, if there is no choice or no such model.
+    """
+    if "selected_model" not in choice.notes:
+        raise FileNotFoundError(f"No model has been selected in {choice.root}.")
+    name = choice.notes["selected_model"]
+    model = AttendanceModel.load(models, name)
+    write_forecasts(model, read_split(splits, TEST), splits, choice, "selected_forecasts")
+    return publish(choice.path("selected_forecasts"), warehouse, run_time, name + PUBLISHED_SUFFIX)

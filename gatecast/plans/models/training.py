@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.parallel import in_parallel
 from gatecast.plans.features.splits import TRAIN, VALID, read_split
 from gatecast.plans.models.encoding import Encoding
-from gatecast.plans.models.learners import LEARNERS, Learner
+from gatecast.plans.models.learners import LEARNERS, Learner, Regressor
 from gatecast.plans.models.scoring import error_metrics
 from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.scratch import scratch_scope
@@ -26,7 +25,7 @@ class AttendanceModel:
 
     learner: Learner
     encoding: Encoding
-    regressor: Model
+    regressor: Regressor
 
     @classmethod
     def fit(cls, learner: Learner, train: DataFrame) -> AttendanceModel:
@@ -37,21 +36,21 @@ class AttendanceModel:
     def load(cls, models: TableFolder, name: str) -> AttendanceModel:
         """The model last saved under ``name``. Raises ``FileNotFoundError`` if there is none."""
         folder = models.subfolder(name)
-        path = folder.path("regressor")
+        categories = folder.read("categories")
         learner = LEARNERS[folder.notes["learner"]](**folder.notes["settings"])
-        encoding = Encoding(**folder.notes["encoding"], categories=folder.read("categories"))
-        return cls(learner, encoding, learner.model_type.load(path))
+        encoding = Encoding(**folder.notes["encoding"], categories=categories)
+        return cls(learner, encoding, learner.model_type.load(folder))
 
     def save(self, commit: Commit) -> None:
         figures = dict(vars(self.encoding))
         commit.replace("categories", figures.pop("categories"))
-        self.regressor.save(commit.reserve("regressor"))
+        self.regressor.save(commit)
         settings = asdict(self.learner)
         commit.notes.update(learner=self.learner.name, settings=settings, encoding=figures)
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add ``pred_attendance``, which is never null, whatever is unknown about a game."""
-        scored = self.regressor.transform(self.learner.vectorize(games, self.encoding))
+        scored = self.regressor.predict(games, self.encoding)
         return scored.select(*games.columns, F.col("prediction").alias("pred_attendance"))
 
 

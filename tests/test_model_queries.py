@@ -1,18 +1,30 @@
 """The queries that train a model, end to end on a made-up league whose crowds follow a rule."""
 
 import random
+import shutil
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gatecast import definitions
 from gatecast.plans.models import chain, queries
 from gatecast.plans.models.forecasting import PUBLISHED_MODEL
-from gatecast.plans.models.learners import Forest
+from gatecast.plans.models.learners import Forest, Ridge
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import FORECASTS
-from tests.builders import NOON, calendar, entry, feed, schedule, tuples, write_tables
+from gatecast.sources.schemas import FACT_GAME, FEED_DOCS, FORECASTS
+from tests.builders import (
+    NOON,
+    calendar,
+    entry,
+    feed,
+    schedule,
+    tuples,
+    weather,
+    write_file,
+    write_tables,
+)
 from tests.comparing import by_game, rmse, run_sql
 
 SMALL_FOREST = Forest(trees=20, max_depth=6)
@@ -40,6 +52,7 @@ def league(tmp_path_factory):
         *[entry(2001, saturday, "T6", "T1", (6, "V6")), entry(2002, monday, "T1", "T6", (1, "V1"))],
         *[entry(2003, monday, "New", "Newer"), entry(2004, monday, "Newer", "New")],
         entry(2005, "2025-09-01T18:00:00Z", "T2", "T3", (2, "V2")),
+        entry(2006, "2025-09-02T18:00:00Z", "T3", "T2", (3, "V3")),
     ]
     return write_tables(
         tmp_path_factory.mktemp("league"),
@@ -47,9 +60,13 @@ def league(tmp_path_factory):
         fact_weather=[(n, rng.choice([None, 50, 70]), 0, None) for n in range(0, 1000, 2)],
         dim_date=[(0, days[0]), *calendar(days)[1:]],
         dim_team=[(n, f"T{n}") for n in range(1, 7)],
-        dim_venue=[(n, f"V{n}") for n in range(1, 7)],
+        dim_venue=[(n, f"V{n}", None, None, None, float(n), 0.0) for n in range(1, 7)],
         schedule_docs=[schedule(1, *listed)],
         feed_docs=[feed(1, 2005, attendance=6000)],
+        weather_docs=[
+            weather(1, {"2025-10-25T18:00": -20.0}, place=(6.0, 0.0), precipitation=[0.5]),
+            weather(2, {"2025-10-27T15:00": -20.0}, place=(1.0, 0.0)),
+        ],
         fact_attendance_forecast=OTHER_FORECASTS,
     )
 
@@ -69,6 +86,20 @@ def test_validation_error_comes_close_to_the_noise(spark, league, splits, query,
     assert rmse(found.attendance, found.pred_attendance) < 1.5 * NOISE
 
 
+def test_later_crowds_never_influence_the_forest(spark, league, tmp_path):
+    altered = shutil.copytree(league, tmp_path / "altered")
+    games = pd.read_parquet(altered / "fact_game.parquet")
+    games.loc[games.game_id >= 700, "attendance"] = 99_999
+    write_file(altered / "fact_game.parquet", FACT_GAME, games.to_dict("records"))
+
+    before, after = (
+        by_game(queries.train_forest(spark, folder, SMALL_FOREST)) for folder in (league, altered)
+    )
+
+    assert (after.attendance == 99_999).all()
+    assert after.pred_attendance.equals(before.pred_attendance)
+
+
 def test_both_models_are_evaluated(spark, league):
     rows = queries.evaluate_saved_models(spark, league, SMALL_FOREST).collect()
     assert sorted(row[:3] for row in rows) == [("random_forest", 150, 150), ("ridge", 150, 150)]
@@ -82,6 +113,35 @@ def test_one_model_is_selected(spark, league):
     assert [row[1] for row in tuples(ranking, "cautious_rmse", "selected")] == [True, False]
 
 
+def test_the_selected_model_is_published(spark, league, splits):
+    found = by_game(queries.publish_selected_model(spark, league, forest=Forest(2, max_depth=1)))
+    assert found.attendance.equals(splits["test"].attendance)
+    assert set(zip(found.model_name, found.action)) == {("ridge_v1_conformal", "inserted")}
+    assert rmse(found.attendance, found.pred_attendance) < 1.5 * NOISE
+    assert found.attendance.between(found.lo95, found.hi95).mean() > 0.88
+
+
+def test_a_backtest_learns_from_earlier_months_and_skips_those_without(spark, league, tmp_path):
+    forecasts = queries.backtest_by_month(spark, league, date(2025, 4, 9), SMALL_FOREST, tmp_path)
+
+    output = TableFolder(spark, tmp_path)
+    assert output.notes["skipped_months"] == ["2025-04-01", "2025-05-01"]
+    runs = forecasts.groupBy("test_month", "train_games", "valid_games").count()
+    assert tuples(runs) == [(date(2025, 6, 1), 300, 310, 300), (date(2025, 7, 1), 610, 300, 90)]
+    for month in output.read("backtest_months").collect():
+        assert month.rmse < 2 * NOISE < month.q95 * 1.2 and month.coverage > 0.88
+
+
+def test_importance_finds_the_inputs_that_the_crowds_follow(spark, league):
+    ranked = queries.forest_input_importance(spark, league, SMALL_FOREST)
+    home, day, *others = ranked.orderBy("importance_rank").collect()
+    assert (home.input_group, day.input_group, len(others)) == ("home", "calendar", 3)
+    assert home.valid_games == 150 and home.valid_rmse < 1.5 * NOISE
+    # Two crowds drawn at random differ by the square root of two times the spread of crowds.
+    assert home.shuffled_rmse == pytest.approx(2**0.5 * 3000 * np.std(range(6)), rel=0.15)
+    assert day.rmse_rise > 500 and all(abs(row.rmse_rise) < 50 for row in others)
+
+
 def test_intervals_cover_the_test_split(spark, league, splits):
     found = by_game(queries.forest_test_forecasts(spark, league, SMALL_FOREST))
     assert found.away_team_id.equals(splits["test"].away_team_id)
@@ -97,6 +157,41 @@ def test_upcoming_games_follow_the_rule_and_unknown_teams_get_a_forecast(spark,
     assert crowds.min() <= found[2003] == found[2004] <= crowds.max()
 
 
+def test_upcoming_games_are_flagged_and_ranked(spark, league, tmp_path):
+    flagged = queries.upcoming_games_report(spark, league, forest=SMALL_FOREST, output_dir=tmp_path)
+
+    weather_columns = ["game_id", "temperature_f", "precipitation_mm"]
+    assert tuples(flagged, *weather_columns, "forecast_flag", "priority_rank", "card_rank") == [
+        (2001, -4, 0, "High Crowd", 1, 1),
+        (2002, -4, None, "Weather Risk", 2, 2),
+        (2003, None, None, "Monitor", None, None),
+        (2004, None, None, "Monitor", None, None),
+    ]
+    assert TableFolder(spark, tmp_path).read("forecast_headline").first().games == 4
+
+
+def test_having_no_upcoming_games_is_reported(spark, league, caplog):
+    assert queries.upcoming_games_report(spark, league, date(2030, 1, 1), Forest(2, 1)).isEmpty()
+    assert "No games are scheduled" in caplog.text
+
+
+def test_a_finished_chain_runs_again_once_a_document_has_landed(spark, league, tmp_path):
+    tables = TableFolder(spark, shutil.copytree(league, tmp_path / "tables"))
+    work = TableFolder(spark, tmp_path / "work")
+    settings = chain.ChainSettings(forest=Forest(2, max_depth=1), rival=Ridge(tolerance=0.01))
+
+    def run() -> int:
+        chain.run_chain(tables, tables, work, NOON, settings)
+        return tables.version
+
+    assert run() == run()
+    write_file(tmp_path / "tables" / "feed_docs.parquet", FEED_DOCS, [feed(2, 2006, 9000)])
+    run()
+
+    [published] = tables.read(FORECASTS).where("game_id = 2006").collect()
+    assert published.model_name == "ridge_v1_conformal"
+
+
 def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, league, tmp_path, monkeypatch):
     def run(run_time):
         return queries.documents_to_forecasts(spark, league, run_time, SMALL_FOREST, str(tmp_path))

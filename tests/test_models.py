@@ -70,7 +70,7 @@ def test_ridge_finds_the_closed_form_solution(splits):
     np.testing.assert_allclose(found, mean + (design(valid) - centre) @ weights, atol=2)
 
 
-@pytest.mark.parametrize("learner", [Forest(trees=5, max_depth=3), Ridge(), Ridge(max_block=2)])
+@pytest.mark.parametrize("learner", [Forest(trees=5, max_depth=3), Ridge()])
 def test_inputs_that_train_never_had_and_unknown_teams_still_get_a_prediction(spark, learner):
     def games(*rows):
         names = ["game_id", "home_team_id", "attendance"]
@@ -85,6 +85,17 @@ def test_inputs_that_train_never_had_and_unknown_teams_still_get_a_prediction(sp
     assert found[3] == found[4] and found[5] == found[1]
 
 
+@pytest.mark.parametrize("learner", [Forest(trees=10), Ridge()])
+def test_every_team_is_told_apart_from_all_others(spark, learner):
+    crowds = {team: 500 * (1 + 7 * team % 60) for team in range(60)}
+    rows = [dict(game_id=n, home_team_id=n % 60, attendance=crowds[n % 60]) for n in range(1200)]
+    train = frame(spark, FEATURES, rows)
+
+    found = by_game(AttendanceModel.fit(learner, train).predict(train.where("game_id < 60")))
+
+    assert (np.diff(found.sort_values("attendance").pred_attendance) > 400).all()
+
+
 def test_evaluation_figures_equal_those_of_the_written_files(spark, splits, models, caplog):
     output = TableFolder.scratch(spark)
     names = [Ridge.name, "lost", Forest.name]
@@ -159,6 +170,16 @@ def test_the_selected_model_is_noted(spark, splits, models):
     assert best[1:] == (output.notes["selected_model"], True) and not other[2]
 
 
+def test_nothing_is_published_without_a_choice_or_without_its_model(spark, splits, models):
+    choice, warehouse = TableFolder.scratch(spark), TableFolder.scratch(spark)
+    with pytest.raises(FileNotFoundError, match="No model has been selected"):
+        selection.publish_selected(splits, models, choice, warehouse)
+    choice.note(selected_model="lost")
+    with pytest.raises(FileNotFoundError):
+        selection.publish_selected(splits, models, choice, warehouse)
+    assert warehouse.version == 0
+
+
 def predictions_file(spark, path, rows, columns="pred_attendance double, lo95 double, hi95 double"):
     frame(spark, f"game_id long, {columns}", rows).write.parquet(str(path))
     return str(path)
