@@ -67,26 +67,24 @@ def weekday_heatmap(games: DataFrame, count: int = TOP_TEAMS) -> DataFrame:
 def correlations(games: DataFrame, measures: Sequence[str] = ("attendance", *DRIVERS)) -> DataFrame:
     """The correlation matrix in long form. Each cell uses the games that have both measures."""
     cells = list(combinations_with_replacement(measures, 2))
-    values = (
-        F.struct(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+    figures = (
+        F.struct(
+            F.array(F.lit(a), F.lit(b)).alias("names"),
+            F.regr_count(a, b).alias("pairs"),
+            correlation(F.col(a), F.col(b)).alias("correlation"),
+        )
         for a, b in cells
     )
-    x, y = F.col("col.x"), F.col("col.y")
-    half = (
-        games.select(F.posexplode(F.array(*values)))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("pos")
-        .agg(F.count("*").alias("pairs"), correlation(x, y).alias("correlation"))
-    )
-    both_ways = F.explode(F.array_distinct(F.array("col", F.reverse("col")))).alias("names")
+    numbers = games.select(*(F.col(name).cast("double") for name in measures))
+    both_ways = F.array_distinct(F.array("names", F.reverse("names")))
     return (
-        games.sparkSession.tvf.posexplode(F.lit([list(cell) for cell in cells]))
-        .select("pos", both_ways)
-        .join(half, "pos", "left")
+        numbers.agg(F.array(*figures).alias("half"))
+        .select(F.inline("half"))
+        .withColumn("names", F.explode(both_ways))
         .select(
             F.col("names")[0].alias("measure_a"),
             F.col("names")[1].alias("measure_b"),
-            F.zeroifnull("pairs").alias("pairs"),
+            "pairs",
             "correlation",
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatecast.plans.reports import risk
 from gatecast.plans.reports.views import Selection, Views
-from gatecast.sources.folders import TableFolder
+from gatecast.sources.folders import Commit, TableFolder
 from gatecast.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -37,22 +37,26 @@ def daily_trend(forecasts: DataFrame, *more: Column) -> DataFrame:
     return forecasts.groupBy("game_date").agg(F.count("*").alias("games"), *means, *more)
 
 
+def write_page(commit: Commit, flagged: DataFrame) -> dict[str, DataFrame]:
+    """Write the page's tables for some flagged forecasts, and return them by name."""
+    return commit.replace_all(
+        {
+            "forecast_headline": lambda: headline(flagged),
+            "forecast_daily_trend": lambda: daily_trend(flagged),
+            "forecast_flag_counts": lambda: risk.flag_counts(flagged),
+            "priority_games": lambda: risk.priority_list(flagged),
+            "priority_cards": lambda: risk.summary_cards(flagged),
+        }
+    )
+
+
 def write_executive_report(
     views: Views, output: TableFolder, selection: Selection = Selection()
 ) -> DataFrame:
     """Publish all tables of the page together and return the headline row."""
     with scratch_scope(output.spark), output.commit(selection=repr(selection)) as commit:
         forecasts = materialize(selection.apply(views.forecasts(form=False)))
-        flagged = risk.with_flags(forecasts)
-        written = commit.replace_all(
-            {
-                "forecast_headline": lambda: headline(forecasts),
-                "forecast_daily_trend": lambda: daily_trend(forecasts),
-                "forecast_flag_counts": lambda: risk.flag_counts(flagged),
-                "priority_games": lambda: risk.priority_list(flagged),
-                "priority_cards": lambda: risk.summary_cards(flagged),
-            }
-        )
+        written = write_page(commit, risk.with_flags(forecasts))
         if forecasts.isEmpty():
             log.warning("No forecasts match %s.", selection)
     return written["forecast_headline"]

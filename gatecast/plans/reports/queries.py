@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.plans.reports import drivers, executive, risk, scenarios, teams, views
+from gatecast.plans.reports import drivers, executive, extremes, risk, scenarios, teams, views
 from gatecast.plans.reports.views import ALL_TEAMS, Selection, Views
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import SCENARIOS
@@ -29,6 +29,9 @@ ONE_TEAM_LATE_SEASON = Selection(
     end=date(2025, 10, 10),
     temperature_f=(0, 80),
 )
+PAST_YEAR_OF_FORECASTS = Selection(
+    start=date(2024, 10, 1), end=date(2025, 10, 10), temperature_f=(20, 100)
+)
 
 
 def base_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +164,33 @@ def attendance_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.trend_lines(base_view(spark, data_dir))
 
 
+def weather_extremes_effect(
+    spark: SparkSession, data_dir: str, limits: extremes.WeatherLimits = extremes.WeatherLimits()
+) -> DataFrame:
+    """Crowds relative to the home team's mean in wet, cold, hot and ordinary weather."""
+    return extremes.weather_effect(_views(spark, data_dir).games(form=False), limits)
+
+
 def team_profile_report(
-    spark: SparkSession, data_dir: str, team: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = Selection(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the attendance profile of every selected home team, and return the summary."""
+    output = TableFolder.output(spark, output_dir)
+    return teams.write_team_report(_views(spark, data_dir), output, selection)
+
+
+def forecast_team_profile(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = PAST_YEAR_OF_FORECASTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the attendance profile of one home team or of all, and return the summary."""
+    """Write the profile of the crowds behind some forecasts, and return the summary per team."""
     output = TableFolder.output(spark, output_dir)
-    return teams.write_team_report(_views(spark, data_dir), output, Selection(home_team=team))
+    return teams.write_forecast_team_report(_views(spark, data_dir), output, selection)
 
 
 def team_weekday_stats(spark: SparkSession, data_dir: str) -> DataFrame:

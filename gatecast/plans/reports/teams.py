@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,9 +29,13 @@ FORM_BANDS = ["Low", "Below Avg", "Above Avg", "High"]
 
 
 def summaries(games: DataFrame) -> DataFrame:
-    """Each home team's span of dates, distribution of crowds and weekend effect."""
+    """Each home team's span of dates, distribution of crowds and weekend effect.
+
+    All rows count towards ``games`` and the dates; the rest describes those ``with_attendance``.
+    """
     figures = games.groupBy("home_team").agg(
         *_crowds(),
+        F.count("attendance").alias("with_attendance"),
         F.min("game_date").alias("first_date"),
         F.max("game_date").alias("last_date"),
         F.stddev_samp("attendance").alias("std_attendance"),
@@ -39,9 +44,10 @@ def summaries(games: DataFrame) -> DataFrame:
         *weekend_effect(),
     )
     quartiles = exact_quantiles(games, "attendance", QUARTILES, ["home_team"])
-    return figures.join(quartiles, "home_team").select(
+    return figures.join(quartiles, "home_team", "left").select(
         "home_team",
         "games",
+        "with_attendance",
         "first_date",
         "last_date",
         "avg_attendance",
@@ -106,12 +112,37 @@ def write_team_report(
     views: Views, output: TableFolder, selection: Selection = Selection()
 ) -> DataFrame:
     """Publish all tables of the profile together and return the summary per team."""
+
+    def summarize(games: DataFrame) -> DataFrame:
+        return summaries(games).drop("with_attendance")
+
+    return _write_profile(views.games(), summarize, output, selection)
+
+
+def write_forecast_team_report(
+    views: Views, output: TableFolder, selection: Selection = Selection()
+) -> DataFrame:
+    """The same for the crowds that came to forecast games. A game counts once per model."""
+
+    def summarize(forecasts: DataFrame) -> DataFrame:
+        return summaries(forecasts).withColumnRenamed("games", "forecasts")
+
+    return _write_profile(views.forecasts(), summarize, output, selection)
+
+
+def _write_profile(
+    view: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    output: TableFolder,
+    selection: Selection,
+) -> DataFrame:
     needed = ["home_team", "away_team", "game_date", "day_of_week", "weekend_flag", "attendance"]
     with scratch_scope(output.spark), output.commit(selection=repr(selection)) as commit:
-        games = materialize(selection.apply(views.games()).select(*needed, *DRIVERS))
+        selected = materialize(selection.apply(view).select(*needed, *DRIVERS))
+        games = selected.where(F.col("attendance").isNotNull())
         written = commit.replace_all(
             {
-                "team_summary": lambda: summaries(games),
+                "team_summary": lambda: summarize(selected),
                 "team_weekday_stats": lambda: weekday_stats(games),
                 "team_top_opponents": lambda: top_opponents(games),
                 "team_driver_correlations": lambda: driver_correlations(games),
@@ -119,7 +150,7 @@ def write_team_report(
                 "team_form_buckets": lambda: form_buckets(games),
             }
         )
-        if games.isEmpty():
+        if selected.isEmpty():
             log.warning("No games match %s.", selection)
     return written["team_summary"]
 

@@ -55,7 +55,8 @@ def test_an_empty_selection_is_reported_and_is_no_error(spark, data_dir, tmp_pat
     assert tuples(takeaways) == [7 * (None,)]
     matrix = TableFolder(spark, tmp_path).read("correlation_matrix")
     assert tuples(matrix, "pairs", "correlation") == 36 * [(0, None)]
-    assert queries.team_profile_report(spark, data_dir, team="Nobody").isEmpty()
+    assert queries.team_profile_report(spark, data_dir, nobody).isEmpty()
+    assert queries.forecast_team_profile(spark, data_dir, nobody).isEmpty()
     assert "No forecasts match" in caplog.text and "No games match" in caplog.text
 
 
