@@ -13,11 +13,12 @@ from gatecast.sources.schemas import (
     FACT_GAME,
     FEED_DOCS,
     FORECASTS,
+    PUBLICATIONS,
     SCENARIOS,
     SCHEDULE_DOCS,
     WEATHER_DOCS,
 )
-from gatecast.streaming import ingest, reporting
+from gatecast.streaming import form, ingest, reporting
 from gatecast.streaming.arrivals import replay
 from gatecast.streaming.sinks import StreamSink
 
@@ -59,8 +60,8 @@ def stream_game_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form going into its next game."""
     tables, output = TableFolder(spark, data_dir), TableFolder.scratch(spark)
-    reporting.keep_team_form(replay(tables, FACT_GAME), tables, StreamSink(output))
-    return output.read(reporting.TEAM_FORM).drop("recent_results")
+    form.keep_team_form(replay(tables, FACT_GAME), tables, StreamSink(output))
+    return output.read(form.TEAM_FORM).where("games > 0").drop("recent_results")
 
 
 def stream_forecast_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,14 @@ def stream_forecast_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame
     return output.read(reporting.DAILY_TREND)
 
 
+def stream_republished_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend after later publications have replaced and added to the stored forecasts."""
+    tables, output = TableFolder(spark, data_dir), TableFolder.scratch(spark)
+    publications, stored = replay(tables, PUBLICATIONS), tables.read_or_empty(FORECASTS)
+    reporting.keep_daily_trend(publications, Views(tables), StreamSink(output), start_from=stored)
+    return output.read(reporting.DAILY_TREND)
+
+
 def stream_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for each what-if request, however often it arrived."""
     tables, output = TableFolder(spark, data_dir), TableFolder.scratch(spark)

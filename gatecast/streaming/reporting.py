@@ -1,34 +1,31 @@
-"""Team form, the daily forecast trend and what-if answers, kept current as rows arrive."""
+"""The daily forecast trend and what-if answers, kept current as rows arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from gatecast.plans.features import form
-from gatecast.plans.features.form import FORM_LENGTHS
+from gatecast.operators.keys import with_missing_columns
+from gatecast.operators.ranking import latest_per_key
 from gatecast.plans.reports import executive, scenarios
 from gatecast.plans.reports.views import Views
-from gatecast.plans.star import with_calendar
-from gatecast.sources.folders import Commit, TableFolder
-from gatecast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIME, Table, struct
+from gatecast.sources.folders import Commit
+from gatecast.sources.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    FORECASTS,
+    PUBLICATIONS,
+    STRING,
+    TIME,
+    Table,
+    struct,
+)
 from gatecast.sources.scratch import materialize
 from gatecast.streaming.sinks import StreamSink
 
-_RESULT = struct(game_date=DATE, game_id=BIGINT, is_away=BOOLEAN, win=INT)
-TEAM_FORM = Table(
-    "team_form",
-    struct(
-        team_id=BIGINT,
-        games=BIGINT,
-        last_game_id=BIGINT,
-        last_game_date=DATE,
-        **{f"win_pct_{length}": DOUBLE for length in FORM_LENGTHS},
-        recent_results=ArrayType(_RESULT),
-    ),
-    key=("team_id",),
-)
+# The one forecast that counts for each game and model. Copies of stored ones lack a publication id.
+CURRENT_FORECASTS = Table("current_forecasts", PUBLICATIONS.schema, key=FORECASTS.key)
 DAILY_TREND = Table(
     "forecast_daily_trend",
     struct(
@@ -55,49 +52,38 @@ SCENARIO_ANSWERS = Table(
 )
 
 
-def keep_team_form(games: DataFrame, warehouse: TableFolder, sink: StreamSink) -> None:
-    """Keep each team's form going into its next game. Each game arrives once, in any order."""
-    results = form.team_results(with_calendar(games, warehouse).where(form.was_played()))
-
-    def write_batch(batch: DataFrame, commit: Commit) -> None:
-        stored = sink.folder.read_or_empty(TEAM_FORM)
-        commit.upsert(TEAM_FORM, advance_form(stored, materialize(batch)))
-
-    sink.commit_batches(results.select("team_id", *_RESULT.names), TEAM_FORM.name, write_batch)
-
+def keep_daily_trend(
+    forecasts: DataFrame, views: Views, sink: StreamSink, start_from: DataFrame | None = None
+) -> None:
+    """Keep ``CURRENT_FORECASTS`` and their means per game day, as forecasts are published.
 
-def advance_form(stored: DataFrame, results: DataFrame) -> DataFrame:
-    """New ``TEAM_FORM`` rows for the teams in ``results``.
-
-    A team's state is its count and its last results. A result that has dropped out of those can
-    never matter again, so the state stays small even for a team that plays most of the games.
+    Of a game and model's forecasts, the one with the greatest run time and ``publication_id`` wins
+    whole; without such ids a later batch wins a tie. Any of them replaces a row of ``start_from``,
+    which is copied on the first start. Only the days that a batch changes are worked out again.
     """
-    added = results.groupBy("team_id").agg(F.count("*").alias("added"))
-    teams = added.join(stored.join(added, "team_id", "left_semi"), "team_id", "left")
-    counts = teams.select("team_id", (F.zeroifnull("games") + F.col("added")).alias("games"))
-    candidates = results.unionByName(teams.select("team_id", F.inline("recent_results")))
+    game_days, key = materialize(views.game_days()), list(FORECASTS.key)
+    position = F.struct("run_ts_utc", "publication_id")
 
-    def share(length: int) -> Column:
-        wins = F.when(F.col("recency") <= length, F.col("win"))
-        return form.rounded_share(F.avg(wins)).alias(f"win_pct_{length}")
+    def take_in(changes: DataFrame, commit: Commit) -> None:
+        commit.upsert(CURRENT_FORECASTS, changes)
+        days = game_days.join(changes, "game_id", "left_semi").select("game_date").distinct()
+        on_those_days = game_days.join(days, "game_date", "left_semi")
+        current = commit.read(CURRENT_FORECASTS).join(on_those_days, "game_id")
+        commit.upsert(DAILY_TREND, executive.daily_trend(current, executive.latest_run()))
 
-    return (
-        form.recent_results(candidates, max(FORM_LENGTHS))
-        .groupBy("team_id")
-        .agg(
-            F.min_by("game_id", "recency").alias("last_game_id"),
-            F.max("game_date").alias("last_game_date"),
-            *map(share, FORM_LENGTHS),
-            F.collect_list(F.struct(*_RESULT.names)).alias("recent_results"),
-        )
-        .join(counts, "team_id")
-    )
-
-
-def keep_daily_trend(forecasts: DataFrame, views: Views, sink: StreamSink) -> None:
-    """Keep the mean forecast per game day. Each forecast arrives once; the state is a row a day."""
-    known = forecasts.join(materialize(views.game_days()), "game_id")
-    sink.upsert(executive.daily_trend(known, executive.latest_run()), DAILY_TREND)
+    def write_batch(batch: DataFrame, commit: Commit) -> None:
+        latest = latest_per_key(batch, key, [position, *FORECASTS.columns])
+        published = sink.folder.read_or_empty(CURRENT_FORECASTS).dropna(subset=["publication_id"])
+        compared = latest.join(published.select(*key, position.alias("current")), key, "left")
+        is_newer = F.col("current").isNull() | (position >= F.col("current"))
+        take_in(materialize(compared.where(is_newer)), commit)
+
+    if start_from is not None and not sink.folder.has(CURRENT_FORECASTS):
+        with sink.folder.commit() as commit:
+            take_in(with_missing_columns(start_from, PUBLICATIONS.schema), commit)
+    if "publication_id" not in forecasts.columns:
+        forecasts = forecasts.withColumn("publication_id", F.lit(0).cast("long"))
+    sink.commit_batches(forecasts, DAILY_TREND.name, write_batch)
 
 
 def answer_scenarios(requests: DataFrame, views: Views, sink: StreamSink) -> None:

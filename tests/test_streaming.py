@@ -17,11 +17,12 @@ from gatecast.sources.schemas import (
     FACT_GAME,
     FEED_DOCS,
     FORECASTS,
+    PUBLICATIONS,
     SCENARIOS,
     SCHEDULE_DOCS,
     WEATHER_DOCS,
 )
-from gatecast.streaming import ingest, reporting
+from gatecast.streaming import form, ingest, reporting
 from gatecast.streaming.arrivals import arriving_files, replay
 from gatecast.streaming.sinks import STATE_ON_DISK, StreamSink
 from tests.builders import (
@@ -187,13 +188,52 @@ def test_form_orders_by_date_and_counts_a_replayed_batch_once(
         return site.arrive(FACT_GAME, *((100 - day, day, 1, 2, 1, 50, int(won), 0) for day in days))
 
     draws = games(range(5, 27), False)
-    stop_right_after_a_commit(reporting.keep_team_form, draws, warehouse, site.sink)
-    reporting.keep_team_form(games([0, 1, 27], True), warehouse, site.sink)
+    stop_right_after_a_commit(form.keep_team_form, draws, warehouse, site.sink)
+    form.keep_team_form(games([0, 1, 27], True), warehouse, site.sink)
 
-    found = tuples(site.output.read(reporting.TEAM_FORM).drop("recent_results"))
+    found = tuples(site.output.read(form.TEAM_FORM).drop("recent_results"))
     assert found == [(1, 25, 73, DAYS[27], 0.2, 0.1, 0.05), (2, 25, 73, DAYS[27], 0.0, 0.0, 0.0)]
 
 
+def test_a_corrected_game_replaces_its_earlier_result(site, warehouse):
+    def arrive(*games):
+        form.keep_team_form(site.arrive(FACT_GAME, *games), warehouse, site.sink)
+        return tuples(site.output.read(form.TEAM_FORM), "team_id", "games", "win_pct_20")
+
+    first_win, losses = (0, 0, 1, 2, 1, 50, 1, 0), [(n, n, 1, 2, 1, 50, 0, 1) for n in range(1, 20)]
+    won, lost = (20, 20, 1, 3, 1, 50, 1, 0), (20, 20, 1, 3, 1, 50, 0, 1)
+    assert arrive(first_win, *losses, won, won) == [(1, 21, 0.05), (2, 20, 0.95), (3, 1, 0.0)]
+    assert arrive(lost, first_win) == [(1, 21, 0.0), (2, 20, 0.95), (3, 1, 1.0)]
+    # Without its crowd the game no longer counts, and the first win comes back into view.
+    assert arrive((20, 20, 1, 3, 1, 0, 0, 1)) == [(1, 20, 0.05), (2, 20, 0.95), (3, 0, None)]
+
+
+def test_a_republished_forecast_replaces_the_earlier_one(site, warehouse):
+    for crowd, run in ((100, NOON), (200, NOON), (300, WEEKS_AGO)):
+        arriving = site.arrive(FORECASTS, (1, "a", run, "m", crowd))
+        reporting.keep_daily_trend(arriving, Views(warehouse), site.sink)
+    assert tuples(site.output.read(reporting.DAILY_TREND)) == [(DAYS[0], 1, 200, None, None, NOON)]
+
+
+def test_publications_replace_stored_forecasts_and_each_other_across_a_stop(
+    spark, site, warehouse, stop_right_after_a_commit
+):
+    stored = frame(spark, FORECASTS, [(1, "a", NOON, "m", 100), (2, "a", NOON, "m", 300)])
+
+    def arguments(*publications):
+        return site.arrive(PUBLICATIONS, *publications), Views(warehouse), site.sink, stored
+
+    def trend():
+        return tuples(site.output.read(reporting.DAILY_TREND), "games", "avg_pred_attendance")
+
+    reporting.keep_daily_trend(*arguments((5, 1, "a", WEEKS_AGO, "m", 500)))
+    assert trend() == [(2, 400)]
+    second = (7, 1, "a", WEEKS_AGO, "m", 700)
+    stop_right_after_a_commit(reporting.keep_daily_trend, *arguments(second))
+    reporting.keep_daily_trend(*arguments((6, 1, "a", WEEKS_AGO, "m", 600), (8, 2, "a", NOON, "m")))
+    assert trend() == [(2, 700)]
+
+
 def test_the_daily_trend_takes_in_late_forecasts(site, warehouse):
     for rows in (
         [(1, "a", NOON, "m", 100, None, 300), (7, "a", NOON, "m", 9, 9, 9)],
