@@ -9,15 +9,15 @@ from pyspark.sql import SparkSession
 
 from gatecast.cli import options
 from gatecast.cli.options import LANDING, MODELS, OUTPUT, RUN_TIME, SEASON, SPLITS, WAREHOUSE
-from gatecast.plans.features.splits import export_splits
+from gatecast.plans.features.splits import VALID, export_splits, read_split
 from gatecast.plans.features.table import rebuild_features
 from gatecast.plans.features.upcoming import upcoming_features
 from gatecast.plans.ingest import upkeep, weather
 from gatecast.plans.ingest.load import load_backlog, load_documents
-from gatecast.plans.models import chain, evaluation, forecasting, selection
-from gatecast.plans.models.learners import LEARNERS, Forest, Ridge
+from gatecast.plans.models import backtest, chain, evaluation, forecasting, importance, selection
+from gatecast.plans.models.learners import LEARNERS, Forest, Learner, Ridge
 from gatecast.plans.models.training import AttendanceModel, train_model
-from gatecast.plans.reports import drivers, executive, scenarios, teams
+from gatecast.plans.reports import drivers, executive, scenarios, teams, upcoming
 from gatecast.plans.reports.views import Selection
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES, WAREHOUSE_TABLES
@@ -29,8 +29,11 @@ _REPORTS = {
     "executive": executive.write_executive_report,
     "drivers": drivers.write_drivers_report,
     "teams": teams.write_team_report,
+    "forecast-teams": teams.write_forecast_team_report,
 }
 _MODEL = {"--model": {"choices": LEARNERS, "default": Forest.name}}
+_PENALTY = {"--penalty": {"type": float, "default": Ridge.penalty, "help": "ridge's penalty"}}
+_AS_OF = options.day("as-of", "first day whose games are not played yet", required=True)
 _MODEL_NAMES = {"--names": {"nargs": "+", "default": list(LEARNERS), "help": "models to consider"}}
 _CUTOFFS = {
     "--cutoffs": {
@@ -72,13 +75,10 @@ def split(spark: SparkSession, args: Namespace) -> None:
     export_splits(options.warehouse(spark, args).read(FEATURES), TableFolder(spark, args.splits))
 
 
-@COMMANDS.add(
-    SPLITS, MODELS, _MODEL, options.FOREST, {"--penalty": {"type": float, "default": Ridge.penalty}}
-)
+@COMMANDS.add(SPLITS, MODELS, _MODEL, options.FOREST, _PENALTY)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save a model."""
-    learner = Ridge(args.penalty) if args.model == Ridge.name else options.forest(args)
-    train_model(learner, TableFolder(spark, args.splits), TableFolder(spark, args.models))
+    train_model(_learner(args), TableFolder(spark, args.splits), TableFolder(spark, args.models))
 
 
 @COMMANDS.add(SPLITS, MODELS, OUTPUT, _MODEL_NAMES)
@@ -95,15 +95,40 @@ def select_model(spark: SparkSession, args: Namespace) -> None:
     selection.select_model(args.names, *folders).show(truncate=False)
 
 
+@COMMANDS.add(SPLITS, MODELS, OUTPUT, _MODEL, {"--seed": {"type": int, "default": 0}})
+def explain_model(spark: SparkSession, args: Namespace) -> None:
+    """Rank the groups of inputs by how much a saved model's accuracy rests on them."""
+    model = AttendanceModel.load(TableFolder(spark, args.models), args.model)
+    games = read_split(TableFolder(spark, args.splits), VALID)
+    output = TableFolder(spark, args.output)
+    importance.write_input_importance(model, games, output, args.seed).show()
+
+
 @COMMANDS.add(
-    LANDING,
     WAREHOUSE,
-    SPLITS,
-    MODELS,
     OUTPUT,
     _MODEL,
-    options.day("as-of", "first day whose games are not played yet", required=True),
+    options.FOREST,
+    _PENALTY,
+    options.day("first-month", "a day of the first month to forecast", required=True),
 )
+def backtest_months(spark: SparkSession, args: Namespace) -> None:
+    """Replay the season of the feature table with a new model for every month."""
+    warehouse, output = options.warehouse(spark, args), TableFolder(spark, args.output)
+    backtest.write_backtest(_learner(args), warehouse.read(FEATURES), args.first_month, output)
+    output.read("backtest_months").orderBy("test_month").show()
+
+
+@COMMANDS.add(LANDING, WAREHOUSE, SPLITS, MODELS, OUTPUT, _MODEL, _AS_OF)
+def report_upcoming(spark: SparkSession, args: Namespace) -> None:
+    """Write the executive page for the scheduled games that are not played yet."""
+    landing, warehouse = TableFolder(spark, args.landing), options.warehouse(spark, args)
+    splits, output = TableFolder(spark, args.splits), TableFolder(spark, args.output)
+    model = AttendanceModel.load(TableFolder(spark, args.models), args.model)
+    upcoming.write_upcoming_report(model, splits, landing, warehouse, args.as_of, output)
+
+
+@COMMANDS.add(LANDING, WAREHOUSE, SPLITS, MODELS, OUTPUT, _MODEL, _AS_OF)
 def forecast_upcoming(spark: SparkSession, args: Namespace) -> None:
     """Forecast the scheduled games that are not played yet."""
     landing, warehouse = TableFolder(spark, args.landing), options.warehouse(spark, args)
@@ -127,6 +152,15 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     forecasting.publish(args.predictions, warehouse, args.run_time, args.model_name)
 
 
+@COMMANDS.add(
+    SPLITS, MODELS, options.folder("choice", "the output of select-model"), WAREHOUSE, RUN_TIME
+)
+def publish_selected(spark: SparkSession, args: Namespace) -> None:
+    """Publish the test forecasts of the model that select-model chose."""
+    folders = (TableFolder(spark, path) for path in (args.splits, args.models, args.choice))
+    selection.publish_selected(*folders, options.warehouse(spark, args), args.run_time)
+
+
 @COMMANDS.add(
     LANDING,
     WAREHOUSE,
@@ -135,12 +169,15 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     SEASON,
     options.FOREST,
     RUN_TIME,
+    {"--select": {"action": "store_true", "help": "train ridge too and publish the better model"}},
+    _PENALTY,
 )
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Go from landed documents to published forecasts, resuming an unfinished run."""
     landing, work = TableFolder(spark, args.landing), TableFolder(spark, args.work)
+    rival = Ridge(args.penalty) if args.select else None
     settings = chain.ChainSettings(
-        options.load_options(args), options.season(args), options.forest(args)
+        options.load_options(args), options.season(args), options.forest(args), rival
     )
     chain.run_chain(landing, options.warehouse(spark, args), work, args.run_time, settings)
 
@@ -192,3 +229,7 @@ def audit_keys(spark: SparkSession, args: Namespace) -> None:
     """Check that the warehouse's keys are unique."""
     audit = upkeep.audit_keys(options.warehouse(spark, args), TableFolder(spark, args.output))
     audit.show(truncate=False)
+
+
+def _learner(args: Namespace) -> Learner:
+    return Ridge(args.penalty) if args.model == Ridge.name else options.forest(args)

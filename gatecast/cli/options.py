@@ -91,6 +91,7 @@ LOAD = {
 FOREST = {
     "--trees": {"type": int, "default": Forest.trees, "help": "trees in the forest"},
     "--max-depth": {"type": int, "default": Forest.max_depth, "help": "depth limit, 30 at most"},
+    "--max-bins": {"type": int, "default": Forest.max_bins, "help": "levels of each input"},
 }
 RUN_TIME = {
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time to publish under; default now"}
@@ -116,4 +117,4 @@ def load_options(args: Namespace) -> LoadOptions:
 
 
 def forest(args: Namespace) -> Forest:
-    return Forest(args.trees, args.max_depth)
+    return Forest(args.trees, args.max_depth, args.max_bins)

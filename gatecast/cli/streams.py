@@ -13,7 +13,7 @@ from gatecast.plans.ingest.load import placed_games
 from gatecast.sources import schemas
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.stored import FORMAT_OPTIONS
-from gatecast.streaming import ingest, reporting
+from gatecast.streaming import form, ingest, reporting
 from gatecast.streaming.arrivals import arriving_files
 from gatecast.streaming.sinks import StreamSink
 
@@ -60,7 +60,7 @@ def stream_weather(spark: SparkSession, args: Namespace) -> None:
 def stream_form(spark: SparkSession, args: Namespace) -> None:
     """Keep each team's form current as games arrive."""
     games = _arriving(spark, args, schemas.FACT_GAME)
-    reporting.keep_team_form(games, options.warehouse(spark, args), _sink(spark, args))
+    form.keep_team_form(games, options.warehouse(spark, args), _sink(spark, args))
 
 
 @COMMANDS.add(_STREAM, options.VIEWS, OUTPUT)
@@ -70,6 +70,14 @@ def stream_daily_trend(spark: SparkSession, args: Namespace) -> None:
     reporting.keep_daily_trend(forecasts, options.views(spark, args), _sink(spark, args))
 
 
+@COMMANDS.add(_STREAM, options.VIEWS, OUTPUT)
+def stream_publications(spark: SparkSession, args: Namespace) -> None:
+    """Keep the daily trend current as publications replace and add to the stored forecasts."""
+    arriving, views = _arriving(spark, args, schemas.PUBLICATIONS), options.views(spark, args)
+    stored = views.warehouse.read_or_empty(schemas.FORECASTS)
+    reporting.keep_daily_trend(arriving, views, _sink(spark, args), start_from=stored)
+
+
 @COMMANDS.add(_STREAM, options.VIEWS, OUTPUT)
 def stream_scenarios(spark: SparkSession, args: Namespace) -> None:
     """Answer what-if requests as they arrive."""
