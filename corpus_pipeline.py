@@ -7,6 +7,8 @@ Null and empty texts are clean, and count as copies of each other. Empty tables
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from gatecast.llm.credentials import learn_formats, redact_secrets
 from gatecast.llm.decontamination import drop_contaminated
 from gatecast.llm.simhash import drop_near_duplicates
 from gatecast.llm.toxicity import drop_toxic
-from gatecast.sources.scratch import materialize
+from gatecast.sources.files import Location
+from gatecast.sources.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result before the next reads it."""
-    docs = queries.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared checkpoint folder, read back for the next stage, and
+    removed once that stage's own result is safe.
+    """
+    docs, superseded = queries.table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if superseded:
+            superseded.remove()
+        docs, superseded = spark.read.parquet(path), Location(spark, path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
