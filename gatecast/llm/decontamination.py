@@ -39,10 +39,10 @@ class LeakSearch:
     """What counts as a leak, and how it is looked for.
 
     Similarity is the share of an item's shingle weight that a passage of about its length holds. A
-    shingle weighs the summed inverse item frequencies of its words, so wording that many items share
-    counts for little. Window sizes grow by the factor ``size_step``; an item is indexed by all its
-    windows of the largest size that fits, and a factor of 1 gives each length its own size. One
-    index holds items of ``index_words`` words in all, plus at most one item more.
+    shingle weighs the summed inverse item frequencies of its words, so wording that many items
+    share counts for little. Window sizes grow by the factor ``size_step``; an item is indexed by
+    all its windows of the largest size that fits, and a factor of 1 gives each length its own size.
+    One index holds items of ``index_words`` words in all, plus at most one item more.
     """
 
     shingle_words: int = 5
@@ -68,9 +68,9 @@ def with_leaks(
     """Add ``leaks``: for each item in the text, its ``item_id, similarity, start, end``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item that a text holds several times is listed
-    once, with the first of its most similar passages, in code points. Items that are null or shorter
-    than a shingle prove nothing and are ignored; repeated ones count once. A null or empty text has
-    no leaks, and neither has any text if the benchmark is empty.
+    once, with the first of its most similar passages, in code points. Items that are null or
+    shorter than a shingle prove nothing and are ignored; repeated ones count once. A null or empty
+    text has no leaks, and neither has any text if the benchmark is empty.
     """
     leak = F.struct("item_id", "similarity", "start", "end")
     leaks = _leaks(documents, benchmark, search).groupBy("key")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +122,7 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, training: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
-    """Fit a model to the columns ``text`` and ``lang``; rows without language or letters are skipped."""
+    """Fit a model to ``text`` and ``lang``, skipping rows without a language or a letter."""
     labelled = labelled.select("text", F.col("lang").cast("string")).dropna(subset=["lang"])
     labelled = labelled.where(F.col("text").cast("string").rlike(r"\p{L}"))
     sizes = dict(sorted(labelled.groupBy("lang").count().take(training.max_languages + 1)))
@@ -148,11 +147,12 @@ def with_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     text that is null or has no letter is ``und`` with score 0, as is any text if the model was
     trained on nothing.
     """
-    return add_columns(documents, model.label, f"lang_pred string, score double, spans {SPANS_TYPE}")
+    added = f"lang_pred string, score double, spans {SPANS_TYPE}"
+    return add_columns(documents, model.label, added)
 
 
 def _lexicon(labelled: DataFrame, size: Column, training: LanguageTraining) -> DataFrame:
-    """Pairs of ``word`` and ``language``, by falling number of uses per document of the language."""
+    """Pairs of ``word`` and ``language``, by falling uses per document of the language."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         words = Words.of(texts_of(chunk), LETTERS)
@@ -222,6 +222,6 @@ def _fit(model: LanguageModel, passages: pa.Table, training: LanguageTraining) -
 def _spans(words: Words, labels: np.ndarray, names: pa.Array) -> pa.ListArray:
     edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.bounds)
     first, last = edges[:-1], edges[1:] - 1
-    fields = chain([names.take(labels[first])], words.extent(first, last).astype(np.int32))
-    spans = pa.StructArray.from_arrays(list(fields), ["kind", "start", "end"])
+    fields = [names.take(labels[first]), *words.extent(first, last).astype(np.int32)]
+    spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end"])
     return as_lists(spans, np.searchsorted(edges, words.bounds))

@@ -152,5 +152,6 @@ def _with_level(rows: DataFrame, value: str, cuts: Sequence[str], name: str) ->
     for power in reversed(range(len(cuts).bit_length())):
         midpoints = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
         midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_type), name)[value]
-        rows = rows.withColumn(name, 2 * F.col(name) + F.when(midpoint <= F.col(value), 1).otherwise(0))
+        upper_half = F.when(midpoint <= F.col(value), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + upper_half)
     return rows

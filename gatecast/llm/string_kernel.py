@@ -62,7 +62,7 @@ class LandmarkKernel:
         return (vectors / np.sqrt(np.maximum(values, 1e-4))).astype(np.float32)
 
     def _subsequences(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word number, hash and weight of all distinct subsequences; a word's weights have norm 1."""
+        """Word number, hash and weight of all distinct subsequences, normalised per word."""
         if len(words) > 2 ** (64 - _WORD_SHIFT):
             raise ValueError(f"There can be at most {2 ** (64 - _WORD_SHIFT)} landmarks.")
         codes, bounds = spell(words)

@@ -19,8 +19,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.llm.arrays import Memo, as_lists, bounds_of, owners_of, ranges
@@ -28,7 +27,6 @@ from gatecast.llm.batches import Columns, add_columns, map_chunks, texts_of
 from gatecast.llm.string_kernel import LandmarkKernel, fit_sigmoid, fit_svm, sigmoid
 from gatecast.llm.words import Words
 from gatecast.operators.lookups import join_lookup
-from gatecast.operators.ranking import top_rows
 from gatecast.sources.scratch import materialize, scratch_scope
 
 # A longer run of words without a full stop is cut into sentences of this length.
@@ -198,11 +196,11 @@ def _sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining)
     marked = usable.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     marked = marked.join(documents.select("doc_id"), "doc_id", "semi")
     toxic, clean = (
-        top_rows(marked.where(F.col("toxic") == label), [F.xxhash64("doc_id")], count, "draw")
+        marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(count)
         for label, count in ((True, training.toxic_documents), (False, training.clean_documents))
     )
     # The broadcast side is no larger than the sample.
-    chosen = F.broadcast(toxic.union(clean).drop("draw"))
+    chosen = F.broadcast(toxic.union(clean))
     drawn = documents.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
     return _without_repetition(drawn)
 
