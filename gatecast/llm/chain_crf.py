@@ -29,13 +29,14 @@ class Lattice:
         self._weights, self._forward, self._backward = weights, weights.copy(), weights.copy()
 
         # Both messages include the weight of their own position, and are scaled to sum to one.
-        edges = firsts.tolist()
-        hops = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
-        for earlier, later in hops:
-            self._pass_on(self._forward[earlier], self._moves, self._forward[later])
-        reverse_moves = self._moves.T.copy()
-        for earlier, later in reversed(hops):
-            self._pass_on(self._backward[later], reverse_moves, self._backward[earlier])
+        edges, reverse_moves = firsts.tolist(), self._moves.T.copy()
+        for before, start, end in zip(edges, edges[1:], edges[2:]):
+            running = self._forward[before : before + end - start]
+            self._pass_on(running, self._moves, self._forward[start:end])
+        edges.reverse()
+        for end, start, before in zip(edges, edges[1:], edges[2:]):
+            running = self._backward[before : before + end - start]
+            self._pass_on(self._backward[start:end], reverse_moves, running)
 
     def marginals(self) -> np.ndarray:
         """The probability of every label at every position."""

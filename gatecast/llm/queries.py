@@ -35,6 +35,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(name)
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents. If they come in too few files to keep all cores busy, spread out."""
+    rows, cores = table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * len(rows.inputFiles()) < cores else rows
+
+
 def held_out() -> Column:
     """The quarter of the documents whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -106,8 +112,7 @@ def token_file_digests(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, and how often its words switch language."""
-    documents = table(spark, data_dir, "documents")
-    model = train_language_model(documents.where(~held_out()))
+    model = train_language_model(documents(spark, data_dir).where(~held_out()))
     switches = F.greatest(F.size("spans") - 1, F.lit(0)).alias("switches")
     return with_languages(_texts(spark, data_dir), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", switches
@@ -142,7 +147,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "documents").select("doc_id", "text")
+    return documents(spark, data_dir).select("doc_id", "text")
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
