@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared checkpoint folder, read back for the next stage, and
     removed once that stage's own result is safe.
     """
-    docs, superseded = queries.table(spark, sf_dir, "documents"), None
+    docs, superseded = queries.documents(spark, sf_dir), None
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         with scratch_scope(spark):
