@@ -62,18 +62,20 @@ class ToxicityTraining:
     decay: float = 0.95
     max_gap: int = 3
     degree: int = 3
-    cost: float = 4.0
+    cost: float = 8.0
     relabellings: int = 1
     misspellings: int = 16
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus each word's kernel values times ``coefficients``."""
+    """A sentence scores the sum of its words' kernel values times ``coefficients``.
+
+    ``slope`` and ``intercept`` turn the scores of a text's worst sentences into a probability.
+    """
 
     kernel: LandmarkKernel
     coefficients: np.ndarray
-    bias: float = -1.0
     slope: float = 0.0
     intercept: float = -np.inf
 
@@ -294,34 +296,35 @@ def _fit(
         return np.where(likeness > 0.999, 2, likeness / SENTENCE_WORDS)
 
     whitening = kernel.whitening()
-    word_scores, bias, insults = by_cues, -1.0, []
-    features, labels = np.empty((0, len(whitening)), np.float32), np.empty(0, bool)
+    word_scores, bias = by_cues, -1.0
+    examples: list[tuple[np.ndarray, bool]] = []
     for _ in range(1 + training.relabellings):
         worst = _worst_sentences(sample, word_scores, kernel, whitening)
         found = worst["features"].combine_chunks().flatten().to_numpy().reshape(len(worst), -1)
-        in_toxic = worst["toxic"].to_numpy()
-        labelled = ~in_toxic | (worst["sum"].to_numpy() + bias > 0)
-        misspelt = [rows @ whitening for rows in kernel.rows(_misspelt(insults, training))]
-        features = np.concatenate([features, found[labelled], *misspelt])
-        labels = np.concatenate([labels, in_toxic[labelled]])
-        labels = np.pad(labels, (0, len(features) - len(labels)), constant_values=True)
-
+        in_toxic, is_suspect = worst["toxic"].to_numpy(), worst["sum"].to_numpy() + bias > 0
+        clean = found[~in_toxic]
+        examples += [(clean, False), (found[in_toxic & is_suspect], True)]
+        labels = np.concatenate([np.full(len(rows), label) for rows, label in examples])
+        features = np.concatenate([rows for rows, _ in examples])
         weights, bias = fit_svm(features, labels, training.cost)
-        model = ToxicityModel(kernel, whitening @ weights, bias)
+        model = ToxicityModel(kernel, whitening @ weights)
         word_scores, cues = model.word_scores, pa.array(near_cues.landmarks)
-        insults = cues.filter(word_scores(cues) > _SURELY_TOXIC / 2).to_pylist()
-        # Only support vectors matter to the next fit.
-        support = np.where(labels, 1, -1) * (features @ weights + bias) < 1
-        features, labels = features[support], labels[support]
+
+        # The next fit also gets this one's clean support vectors, and misspelt insults set in clean
+        # sentences, which is to add up their features.
+        examples = [(features[~labels & (features @ weights + bias > -1)], False)]
+        misspelt = _misspelt(cues.filter(word_scores(cues) > _SURELY_TOXIC / 2), training)
+        for rows in kernel.rows(misspelt):
+            examples.append((rows @ whitening + np.resize(clean, rows.shape), True))
 
     _, firsts, texts = np.unique(worst["document"], return_index=True, return_inverse=True)
     slope, intercept = fit_sigmoid(_evidence(texts, found @ weights, len(firsts)), in_toxic[firsts])
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _misspelt(insults: list[str], training: ToxicityTraining) -> pa.StringArray:
+def _misspelt(insults: pa.StringArray, training: ToxicityTraining) -> pa.StringArray:
     random = Random(0)
-    cuts = [(w, random.randint(1, len(w))) for w in insults for _ in range(training.misspellings)]
+    cuts = [(w, random.randint(1, len(w))) for w in insults.to_pylist() * training.misspellings]
     return pa.array([w[:at] + random.choice(ascii_lowercase) + w[at:] for w, at in cuts], "string")
 
 
@@ -339,4 +342,5 @@ def _worst_sentences(
 
     numbered = sample.withColumn("document", F.xxhash64("doc_id", "text"))
     schema = "document long, toxic boolean, sum float, features array<float>"
-    return map_chunks(numbered, describe, schema).toArrow()
+    described = map_chunks(numbered, describe, schema).toArrow()
+    return described.sort_by([("document", "ascending"), ("sum", "descending")])
