@@ -24,6 +24,7 @@ from gatecast.sources.files import Location
 from gatecast.sources.scratch import scratch_path
 
 CHUNK_BYTES = 2 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 # One Arrow array, numpy array or list for each column of a result.
@@ -31,8 +32,15 @@ Columns = Sequence[Any]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: Any) -> DataFrame:
-    """``mapInArrow`` for functions of this library, whether or not executors have it installed."""
-    _ship_library(rows.sparkSession)
+    """``mapInArrow`` for functions of this library, whether or not executors have it installed.
+
+    A batch is held several times over on its way to Python. Unless the session has a limit of its
+    own, it is given one of a chunk per batch.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
     return rows.mapInArrow(function, schema)
 
 

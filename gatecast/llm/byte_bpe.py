@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.llm.arrays import HashTable, Memo, as_lists, bounds_of, expand, pack, ranges, unpack
+from gatecast.llm.arrays import HashTable, as_lists, bounds_of, expand, pack, ranges, unpack
 from gatecast.llm.batches import Columns, add_columns
 from gatecast.sources.files import Location
 
@@ -37,11 +37,10 @@ def encode_texts(documents: DataFrame, bpe: ByteBpe, packed: bool = False) -> Da
     The ids are an array or, if ``packed``, one binary value of little-endian unsigned 32-bit
     integers, which is cheaper to move and to map into memory.
     """
-    known_pieces = Memo(bpe.encode_pieces)
 
     def encode(texts: pa.StringArray) -> Columns:
         pieces = [bpe.splitter.findall(text) for text in texts.to_pylist()]
-        ids, bounds = expand(pa.array(pieces, pa.list_(pa.string())), known_pieces)
+        ids, bounds = expand(pa.array(pieces, pa.list_(pa.string())), bpe.encode_pieces)
         return [pack(ids.astype("<u4"), bounds) if packed else as_lists(ids, bounds)]
 
     added = "ids binary" if packed else "ids array<int>"
