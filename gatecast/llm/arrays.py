@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
+from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A worker keeps one memo at a time, and starts it afresh once its entries take this much.
+MEMO_BYTES = 40 * 2**20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -103,26 +108,39 @@ class HashTable:
 
 
 class Memo:
-    """Remembers what ``compute`` gave for each string, and starts afresh beyond ``capacity``."""
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 32 * 2**20):
-        self._compute, self._capacity = compute, capacity
-        self._known: pa.RecordBatch | None = None
-
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        if self._known is None or self._known.nbytes > self._capacity:
-            self._known = self._entries(distinct)
-            return self._known["value"]
-        places = pc.index_in(distinct, self._known["key"]).fill_null(-1).to_numpy().copy()
-        new = places < 0
-        places[new] = len(self._known) + np.arange(new.sum())
-        self._known = pa.concat_batches([self._known, self._entries(distinct.filter(new))])
-        return self._known["value"].take(places)
+    """Remembers what ``compute`` gave for each string, across the tasks that one worker runs."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array | np.ndarray]):
+        self._compute, self._name = compute, uuid4()
+
+    def __call__(self, distinct: pa.StringArray) -> pa.Array:
+        store = _store_of(self._name)
+        if store.entries is None or store.entries.nbytes > MEMO_BYTES or not len(store.entries):
+            store.places[:], store.entries = 0, self._entries(distinct[:1])
+        slots = (hash_strings(distinct) % len(store.places)).view(np.int64)
+        places = store.places.take(slots)
+        new = np.flatnonzero(pc.not_equal(store.entries["key"].take(places), distinct))
+        places[new] = store.places[slots[new]] = len(store.entries) + np.arange(len(new))
+        store.entries = pa.concat_batches([store.entries, self._entries(distinct.take(new))])
+        return store.entries["value"].take(places)
 
     def _entries(self, keys: pa.Array) -> pa.RecordBatch:
         return pa.record_batch({"key": keys, "value": self._compute(keys)})
 
 
+class _Store:
+    """Keys and values, and for every hash slot the place of the last key that fell into it."""
+
+    def __init__(self) -> None:
+        self.entries: pa.RecordBatch | None = None
+        self.places = np.zeros(MEMO_BYTES // 8, np.int32)
+
+
+@lru_cache(maxsize=1)
+def _store_of(memo: UUID) -> _Store:
+    return _Store()
+
+
 def expand(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, ...]:
     """Replace every piece with its list of ids; ``encode`` sees each distinct piece once.
 

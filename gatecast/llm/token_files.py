@@ -19,7 +19,6 @@ the manifest, so a lost executor leaves at most files that no reader sees.
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterator
 from functools import partial
@@ -36,9 +35,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gatecast.llm import stream_vbyte
-from gatecast.llm.arrays import Memo, as_lists, bounds_of, expand, pack, unpack
+from gatecast.llm.arrays import as_lists, bounds_of, pack, unpack
 from gatecast.llm.batches import Batches, Columns, add_columns, map_batches, map_chunks, runs
 from gatecast.llm.ordering import with_offsets
+from gatecast.llm.text_encoder import TextEncoder
 from gatecast.sources.files import Location
 from gatecast.sources.scratch import materialize, scratch_scope
 
@@ -66,7 +66,7 @@ def write_token_files(
     tokenizer = Tokenizer.from_str(Location(spark, tokenizer_path).read_text())
     id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
     id_type = np.min_scalar_type(id_count - 1)
-    encoder = _TextEncoder(tokenizer)
+    encoder = TextEncoder(tokenizer)
 
     def tokenise(texts: pa.StringArray) -> Columns:
         ids, bounds = encoder.encode(texts)
@@ -137,56 +137,8 @@ def decode_file(content: bytes) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarr
         raise ValueError("The token file is not as long as its header says.")
     for first, end in runs(lengths, _DECODED_AT_ONCE):
         parts = body[control[first] : control[end]], body[data[first] : data[end]]
-        yield doc_ids[first:end], lengths[first:end], stream_vbyte.decode(*parts, lengths[first:end])
-
-
-class _TextEncoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
-
-    A tokenizer that drops white space encodes a word alike wherever it stands. It is then asked
-    about each distinct word only once.
-    """
-
-    _PROBE = "It's  a\ttest\nof 12 words , spaces\r\nand\x0bbreaks\x0c. "
-    _SEPARATOR = "~"
-    _WORDS_PER_CALL = 256
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        whole, self._separator, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (self._PROBE, self._SEPARATOR, *self._PROBE.split())
-        )
-        self._by_word = whole == [*chain(*words)] and len(self._separator) == 1
-        self._known_words = Memo(self._encode_words)
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, ...]:
-        """All ids, and the bounds of each text's."""
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if self._by_word:
-            return expand(pc.ascii_split_whitespace(texts), self._known_words)
-        return unpack(self._encode_each(texts.to_pylist()), np.int32)
-
-    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        step = self._WORDS_PER_CALL
-        groups = [words[at : at + step].to_pylist() for at in range(0, len(words), step)]
-        return pa.concat_arrays([self._encode_together(group) for group in groups or [[]]])
-
-    def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """One call for many words costs half as much as a call for each."""
-        joined = "".join(f"{word} {self._SEPARATOR} " for word in words)
-        ids, _ = unpack(self._encode_each([joined]), np.int32)
-        ends = np.flatnonzero(ids == self._separator)
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        counts = lengths[first:end]
+        yield doc_ids[first:end], counts, stream_vbyte.decode(*parts, counts)
 
 
 def _ids_by_frequency(tokenised: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
