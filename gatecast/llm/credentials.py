@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gatecast.llm.automata import Automaton
 from gatecast.llm.batches import Columns, add_columns, map_chunks, texts_of
 from gatecast.llm.spans import SPANS_TYPE, Span, masked, with_text
+from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ranking import top_rows
 from gatecast.sources.scratch import materialize, scratch_scope
 
@@ -147,15 +148,9 @@ def learn_formats(
         tokens = tokens.union(labelled.select("label", "value").dropna())
     with scratch_scope(documents.sparkSession):
         tokens = materialize(tokens.distinct())
-        usable = tokens.where(F.isnotnull("label") & (F.length("value") <= learning.max_length))
-        sample = top_rows(usable, [F.xxhash64("value")], learning.max_examples, "draw", ["label"])
-        examples = defaultdict(list)
-        for label, value, _ in sorted(sample.collect()):
-            examples[label].append(value)
-
         pair = F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"), 1)).alias("pair")
         pairs = tokens.where("label is null").select(pair).groupBy("pair").count()
-        return SecretScanner(examples, dict(pairs.collect()), learning)
+        return SecretScanner(_examples(tokens, learning), dict(pairs.collect()), learning)
 
 
 def with_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
@@ -185,6 +180,16 @@ def redact_secrets(
     return with_text(redacted, F.coalesce("redacted", "document.text"))
 
 
+def _examples(tokens: DataFrame, learning: FormatLearning) -> dict[str, list[str]]:
+    """Each label's sample, thinned out first so that no task meets all credentials of a label."""
+    usable = tokens.where(F.isnotnull("label") & (F.length("value") <= learning.max_length))
+    draw, wanted = F.xxhash64("value"), learning.max_examples
+    counted = join_lookup(usable, usable.groupBy("label").count(), ["label"])
+    thinned = counted.where(F.pmod(draw, "count") < 2 * wanted)
+    sample = top_rows(thinned, [draw], wanted, "number", by=["label"]).groupBy("label")
+    return dict(sample.agg(F.sort_array(F.collect_list("value"))).collect())
+
+
 def _rule_matches(text: str) -> list[tuple[Span, str]]:
     """Each rule's leftmost matches that do not overlap and are long enough, with the credential."""
     matches = [
