@@ -34,10 +34,13 @@ def byte_encoding(name: str = "byte_bpe_50k.tiktoken") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks(name), special_tokens={})
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def token_ids(texts: list[str | None], name: str = "word_bpe_49k.json") -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    return [tokenizer(name).encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def as_uint32(ids: list[int]) -> bytes:
