@@ -19,6 +19,10 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     width = bits * len(axes)
     if not 0 < width < 64:
         raise ValueError(f"{len(axes)} axes of {bits} bits do not make an index of 1 to 63 bits.")
+    # Constant axes would be copied into every later step, doubling it each time, unless they come
+    # out of a generator.
+    opaque = F.inline(F.array("_cell"))
+    rows = rows.withColumn("_cell", F.struct(*axes)).drop(*axes).select("*", opaque).drop("_cell")
     head = axes[0]
     for bit in range(bits - 1, 0, -1):
         low = 2**bit - 1
