@@ -66,11 +66,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each string: the sum of the hashes of its bytes, each with its position."""
+    """A 64-bit hash of each string, summed over its bytes eight at a time."""
     data, bounds = unpack(strings)
-    positions = ranges(np.zeros(len(strings), np.int64), np.diff(bounds))
-    sums = np.cumulative_sum(mix(positions << 8 | data), include_initial=True)
-    return np.diff(sums[bounds])
+    counts = (np.diff(bounds) + 7) >> 3
+    limb_bounds = bounds_of(counts)
+    starts = 8 * np.arange(limb_bounds[-1]) + np.repeat(bounds[:-1] - 8 * limb_bounds[:-1], counts)
+    remaining = (np.repeat(bounds[1:], counts) - starts).view(np.uint64)
+    at_every_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    # The shift drops the bytes that belong to the next string.
+    limbs = at_every_byte[starts] << (64 - 8 * np.minimum(remaining, 8))
+    sums = np.cumulative_sum(mix(limbs + remaining * _GOLDEN), include_initial=True)
+    return np.diff(sums[limb_bounds])
 
 
 class HashTable:

@@ -31,7 +31,7 @@ from gatecast.llm.words import Words
 from gatecast.operators.lookups import join_lookup
 from gatecast.sources.scratch import materialize
 
-_WINDOWS_AT_ONCE = 16_384
+_WINDOWS_AT_ONCE = 65_536
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,7 @@ class _ItemIndex:
 
     def _windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of windows over all the texts: size, first and last words, and fingerprints."""
-        hashes = _pair_hashes(hash_strings(words.vocabulary).take(words.ids))
+        hashes = _pair_hashes(hash_strings(words.lowered))
         longest = max(self._by_size, default=0)
         starts, lengths = words.bounds[:-1], np.diff(words.bounds)
         for base in range(0, len(hashes), _WINDOWS_AT_ONCE):
@@ -200,7 +200,7 @@ class _ItemIndex:
         slack = math.ceil(len(item_words) * (1 - self._search.min_similarity))
         low = max(start - slack, words.bounds[text])
         high = min(start + len(item_words) + slack, words.bounds[text + 1])
-        passage = _shingles(words.vocabulary.take(words.ids[low:high]).to_pylist(), size)
+        passage = _shingles(words.lowered[low:high].to_pylist(), size)
 
         wanted = Counter(_shingles(item_words, size))
         matching = [at for at, shingle in enumerate(passage) if shingle in wanted]

@@ -7,6 +7,9 @@ import numpy as np
 from gatecast.llm.arrays import bounds_of, ranges
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
+_GROUPS = 4
+# The votes of this many windows fit the processor's cache.
+_WINDOWS_IN_CACHE = 2048
 
 
 class SlidingSimHash:
@@ -18,13 +21,20 @@ class SlidingSimHash:
 
     def __init__(self, hashes: np.ndarray, longest: int):
         self._counter = np.min_scalar_type(longest)
-        votes = np.zeros((len(hashes) + 1, 64), self._counter)
-        votes[1:] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-        self._sums = np.cumsum(votes.view(np.uint64), axis=0)
+        self._sums = np.zeros((len(hashes) + 1, 64), self._counter).view(np.uint64)
+        for part in _in_cache(len(hashes)):
+            bits = np.unpackbits(hashes[part].view(np.uint8)).reshape(-1, 64)
+            votes = bits.astype(self._counter, copy=False).view(np.uint64)
+            votes[0] += self._sums[part.start]
+            np.cumsum(votes, axis=0, out=self._sums[1:][part])
 
     def windows(self, size: int) -> np.ndarray:
         """One fingerprint for each run of ``size`` consecutive features."""
-        return self._majority(self._sums[size:] - self._sums[:-size], size // 2)
+        ends, starts = self._sums[size:], self._sums[:-size]
+        prints = np.empty(len(ends), np.uint64)
+        for part in _in_cache(len(prints)):
+            prints[part] = self._majority(ends[part] - starts[part], size // 2)
+        return prints
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._majority(self._sums[ends] - self._sums[starts], (ends - starts)[:, None] // 2)
@@ -38,33 +48,51 @@ class HammingIndex:
 
     Fingerprints within ``radius`` bits differ by at most ``radius // 4`` in one of the blocks. Each
     is filed under every block value that close to its own, so four lookups cannot miss it.
+
+    Most probes are ruled out before that. For each of four groups of fingerprints, a table holds
+    the least distance from every block value, and their sum over the blocks is a lower bound.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
+        self._tables, self._least = [], [_least_distances(b) for b in _blocks(fingerprints)]
         for block in _blocks(fingerprints):
-            keys = (block[:, None].astype(np.uint16) ^ flips).ravel()
+            keys = (block[:, None] ^ flips).ravel()
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
             filed = np.argsort(keys, kind="stable") // len(flips)
-            numbers = (part.astype(np.int32) for part in (bounds_of(sizes), sizes, filed))
-            self._tables.append((sizes > 0, *numbers))
+            self._tables.append((bounds_of(sizes).astype(np.int32), filed.astype(np.int32)))
 
     def within_radius(self, probes: np.ndarray) -> np.ndarray:
         """Rows of a probe's number and a stored fingerprint's; a pair may come once per block."""
+        bounds = np.zeros(len(probes), np.uint32)
+        for least, block in zip(self._least, _blocks(probes)):
+            bounds += least.take(block, mode="wrap")
+        possible = np.flatnonzero((bounds.view(np.uint8) <= self._radius).view(np.uint32) != 0)
         pairs = []
-        for block, (occupied, starts, sizes, filed) in zip(_blocks(probes), self._tables):
-            probe = np.flatnonzero(occupied.take(block))
-            keys = block.take(probe)
-            counts = sizes.take(keys)
-            probe, stored = np.repeat(probe, counts), filed.take(ranges(starts.take(keys), counts))
+        for block, (starts, filed) in zip(_blocks(probes[possible]), self._tables):
+            first, counts = starts.take(block), starts[1:].take(block) - starts.take(block)
+            probe, stored = np.repeat(possible, counts), filed.take(ranges(first, counts))
             distances = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(stored))
             close = np.flatnonzero(distances <= self._radius)
-            pairs.append(np.stack([probe[close], stored[close]], axis=1))
-        return np.concatenate(pairs)
+            pairs.append((probe[close], stored[close]))
+        return np.concatenate(pairs, axis=1).T
+
+
+def _in_cache(count: int) -> list[slice]:
+    return [slice(first, first + _WINDOWS_IN_CACHE) for first in range(0, count, _WINDOWS_IN_CACHE)]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return np.array(fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T, np.intp, order="C")
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+
+
+def _least_distances(block: np.ndarray) -> np.ndarray:
+    """For every block value, its distance from the nearest in each group, a byte per group."""
+    distances = np.full((_BLOCK_VALUES, _GROUPS), 16, np.uint8)
+    distances[block, np.arange(len(block)) * _GROUPS // max(len(block), 1)] = 0
+    for bit in range(16):
+        sides = distances.reshape(-1, 2, _GROUPS << bit)
+        np.minimum(sides, sides[:, ::-1] + 1, out=sides)
+    return distances.view(np.uint32).ravel()

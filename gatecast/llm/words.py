@@ -50,6 +50,11 @@ class Words:
         """The number of each text's first word, followed by the number of words."""
         return np.searchsorted(self.starts, self.text_starts)
 
+    @cached_property
+    def lowered(self) -> pa.StringArray:
+        """Every word, in lower case."""
+        return pc.utf8_lower(pack(self.letters, self.letter_bounds).view(pa.string()))
+
     @property
     def vocabulary(self) -> pa.StringArray:
         return self._coded.dictionary
@@ -78,8 +83,7 @@ class Words:
 
     @cached_property
     def _coded(self) -> pa.DictionaryArray:
-        as_written = pack(self.letters, self.letter_bounds).view(pa.string()).dictionary_encode()
-        return pc.utf8_lower(as_written.dictionary).dictionary_encode().take(as_written.indices)
+        return self.lowered.dictionary_encode()
 
 
 def spell(vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
