@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gatecast.llm.arrays import Memo, as_lists, bounds_of, owners_of, ranges
 from gatecast.llm.batches import Columns, add_columns, map_chunks, texts_of
 from gatecast.llm.string_kernel import LandmarkKernel, fit_sigmoid, fit_svm, sigmoid
-from gatecast.llm.words import Words
+from gatecast.llm.words import LETTERS, Words
 from gatecast.operators.lookups import join_lookup
 from gatecast.sources.scratch import materialize, scratch_scope
 
@@ -35,9 +35,9 @@ SENTENCE_WORDS = 32
 WORST_SENTENCES = 3
 
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
-_DISGUISES = np.isin(np.arange(256), list(b".-_*+~^#|!@$"))
+_DISGUISES = np.isin(np.arange(256), list(b".-_*+~^#|!@$0123456789"))
 _STEM_LENGTHS = (5, 7)
-# The machine puts a toxic sentence at least 2 above a neutral one. Far more says nothing new.
+# The machine puts a toxic sentence at least 2 above a clean one. Far more says nothing new.
 _SURELY_TOXIC = 3.0
 
 WordScorer = Callable[[pa.StringArray], np.ndarray]
@@ -69,13 +69,14 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence scores the sum of its words' kernel values times ``coefficients``.
+    """A sentence's margin is ``bias`` plus its words' kernel values times ``coefficients``.
 
-    ``slope`` and ``intercept`` turn the scores of a text's worst sentences into a probability.
+    ``slope`` and ``intercept`` turn the margins of a text's worst sentences into a probability.
     """
 
     kernel: LandmarkKernel
     coefficients: np.ndarray
+    bias: float = -1.0
     slope: float = 0.0
     intercept: float = -np.inf
 
@@ -100,7 +101,7 @@ def train_toxicity_model(
             return ToxicityModel(_kernel([], training), np.empty(0, np.float32))
         near_cues = _kernel(cues, training)
         kernel = _kernel(cues + _look_alikes(vocabulary, near_cues, training), training)
-        return _fit(sample, near_cues, kernel, training)
+        return _calibrated(_fit(sample, near_cues, kernel, training), sample)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,7 +124,7 @@ class _Sentences:
     """The sentences of a chunk of texts, each as the set of its words."""
 
     def __init__(self, texts: pa.StringArray):
-        words = _without_disguises(Words.of(texts))
+        words = _undisguised_words(texts)
         marks = np.flatnonzero(_SENTENCE_ENDS.take(words.data))
         following = np.searchsorted(words.ends, marks, "right")
         between_words = np.append(words.starts, len(words.data))[following] > marks
@@ -158,8 +159,9 @@ class _Sentences:
         return sums
 
 
-def _without_disguises(words: Words) -> Words:
-    """Rejoin words that were broken up, as in ``stu*pid``, ``s.c.u.m`` and ``i d i o t``."""
+def _undisguised_words(texts: pa.StringArray) -> Words:
+    """Words, rejoined where they were broken up as in ``stu*pid``, ``lo7ser`` or ``i d i o t``."""
+    words = Words.of(texts, LETTERS)
     lengths = words.ends - words.starts
     next_lengths, between = np.append(lengths[1:], 0)[: len(words)], words.data[words.ends]
     adjacent = np.append(words.starts[1:], -1)[: len(words)] == words.ends + 1
@@ -175,19 +177,19 @@ def _distinct_uses(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _evidence(texts: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
-    """For each text, a measure of how far its worst sentences rise above a neutral one."""
-    return np.log1p(np.bincount(texts, np.clip(sums, 0, _SURELY_TOXIC) ** 2, count))
+def _evidence(texts: pa.StringArray, word_scores: WordScorer, bias: float) -> np.ndarray:
+    """For each text, a measure of how far its worst sentences pass the margin of clean ones."""
+    sentences = _Sentences(texts)
+    chosen, sums = sentences.worst(word_scores)
+    excess = np.clip(sums + bias + 1, 0, _SURELY_TOXIC)
+    return np.log1p(np.bincount(sentences.texts[chosen], excess**2, len(texts)))
 
 
 def _scorer(model: ToxicityModel) -> Callable[[pa.StringArray], Columns]:
     known_words = Memo(model.word_scores)
 
     def score(texts: pa.StringArray) -> Columns:
-        sentences = _Sentences(texts)
-        chosen, sums = sentences.worst(known_words)
-        evidence = _evidence(sentences.texts[chosen], sums, len(texts))
-        return [sigmoid(model.slope * evidence + model.intercept)]
+        return [sigmoid(model.slope * _evidence(texts, known_words, model.bias) + model.intercept)]
 
     return score
 
@@ -232,7 +234,7 @@ def _vocabulary(sample: DataFrame) -> DataFrame:
     """Every ``word``, with the numbers of ``toxic`` and ``clean`` documents that use it."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        words = _without_disguises(Words.of(texts_of(chunk)))
+        words = _undisguised_words(texts_of(chunk))
         texts, ids = _distinct_uses(words, words.bounds)
         is_toxic, size = np.asarray(chunk["toxic"])[texts], len(words.vocabulary)
         return [words.vocabulary, *(np.bincount(ids[m], None, size) for m in (is_toxic, ~is_toxic))]
@@ -295,30 +297,43 @@ def _fit(
         likeness = _likeness(near_cues, words)
         return np.where(likeness > 0.999, 2, likeness / SENTENCE_WORDS)
 
-    whitening = kernel.whitening()
-    word_scores, bias = by_cues, -1.0
-    examples: list[tuple[np.ndarray, bool]] = []
+    whitening, cues = kernel.whitening(), pa.array(near_cues.landmarks)
+    word_scores, bias, clean = by_cues, -1.0, whitening[:0]
     for _ in range(1 + training.relabellings):
         worst = _worst_sentences(sample, word_scores, kernel, whitening)
         found = worst["features"].combine_chunks().flatten().to_numpy().reshape(len(worst), -1)
         in_toxic, is_suspect = worst["toxic"].to_numpy(), worst["sum"].to_numpy() + bias > 0
-        clean = found[~in_toxic]
-        examples += [(clean, False), (found[in_toxic & is_suspect], True)]
-        labels = np.concatenate([np.full(len(rows), label) for rows, label in examples])
-        features = np.concatenate([rows for rows, _ in examples])
-        weights, bias = fit_svm(features, labels, training.cost)
-        model = ToxicityModel(kernel, whitening @ weights)
-        word_scores, cues = model.word_scores, pa.array(near_cues.landmarks)
-
-        # The next fit also gets this one's clean support vectors, and misspelt insults set in clean
-        # sentences, which is to add up their features.
-        examples = [(features[~labels & (features @ weights + bias > -1)], False)]
-        misspelt = _misspelt(cues.filter(word_scores(cues) > _SURELY_TOXIC / 2), training)
-        for rows in kernel.rows(misspelt):
-            examples.append((rows @ whitening + np.resize(clean, rows.shape), True))
-
-    _, firsts, texts = np.unique(worst["document"], return_index=True, return_inverse=True)
-    slope, intercept = fit_sigmoid(_evidence(texts, found @ weights, len(firsts)), in_toxic[firsts])
+        clean, toxic = np.concatenate([clean, found[~in_toxic]]), found[in_toxic & is_suspect]
+        del worst, found
+
+        # Setting a misspelt insult in a clean sentence adds up their features.
+        plain = ToxicityModel(kernel, whitening @ _separate(clean, [toxic], training)[0])
+        misspelt = _misspelt(cues.filter(plain.word_scores(cues) > _SURELY_TOXIC / 2), training)
+        disguised = [
+            rows @ whitening + clean.take(range(len(rows)), axis=0, mode="wrap")
+            for rows in kernel.rows(misspelt)
+        ]
+        weights, bias = _separate(clean, [toxic, *disguised], training)
+
+        model = ToxicityModel(kernel, whitening @ weights, bias)
+        # Of these clean sentences, only the support vectors matter to the next fit.
+        word_scores, clean = model.word_scores, clean[clean @ weights + bias > -1]
+    return model
+
+
+def _separate(
+    clean: np.ndarray, toxic: list[np.ndarray], training: ToxicityTraining
+) -> tuple[np.ndarray, float]:
+    features = np.concatenate([clean, *toxic])
+    return fit_svm(features, np.arange(len(features)) >= len(clean), training.cost)
+
+
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    def weigh(texts: pa.StringArray) -> Columns:
+        return [_evidence(texts, model.word_scores, model.bias)]
+
+    weighed = add_columns(sample, weigh, "evidence double", keep_source=False).toArrow()
+    slope, intercept = fit_sigmoid(weighed["evidence"].to_numpy(), weighed["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
 
