@@ -49,11 +49,12 @@ class Forest:
     Koenig, "Splitting on categorical predictors in random forests", PeerJ, 2019.
 
     Spark tries up to ``max_bins - 1`` thresholds per input, at its quantiles. Teams whose typical
-    crowds fall between the same two thresholds are therefore alike to the trees.
+    crowds fall between the same two thresholds are therefore alike to the trees. The defaults are
+    where validation error levels off.
     """
 
     trees: int = 200
-    max_depth: int = 8
+    max_depth: int = 10
     max_bins: int = 64
     seed: int = 0
 
