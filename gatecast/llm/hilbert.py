@@ -19,11 +19,7 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     width = bits * len(axes)
     if not 0 < width < 64:
         raise ValueError(f"{len(axes)} axes of {bits} bits do not make an index of 1 to 63 bits.")
-    # Constant axes would be copied into every later step, doubling it each time, unless they come
-    # out of a generator.
-    opaque = F.inline(F.array("_cell"))
-    rows = rows.withColumn("_cell", F.struct(*axes)).drop(*axes).select("*", opaque).drop("_cell")
-    head = axes[0]
+    rows, head = _fenced(rows, axes), axes[0]
     for bit in range(bits - 1, 0, -1):
         low = 2**bit - 1
         for axis in axes:
@@ -37,7 +33,7 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     rows = rows.withColumn(name, F.expr(gray)).drop(*axes)
     for power in range((width - 1).bit_length()):
         rows = rows.withColumn(name, F.col(name).bitwiseXOR(F.shiftright(name, 2**power)))
-    return rows
+    return _fenced(rows, [name])
 
 
 def hilbert_keys(cells: np.ndarray) -> np.ndarray:
@@ -53,3 +49,12 @@ def hilbert_keys(cells: np.ndarray) -> np.ndarray:
             head ^= reflect | exchange
     gray = np.concatenate([(axes >> bit) & 1 for bit in range(7, -1, -1)])
     return np.packbits(np.bitwise_xor.accumulate(gray), axis=0).T
+
+
+def _fenced(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pass columns through a generator, which Spark moves neither constants nor filters across.
+
+    Either would be substituted into one step after another, and double in size with each.
+    """
+    packed = rows.withColumn("_fenced", F.struct(*names)).drop(*names)
+    return packed.select("*", F.inline_outer(F.array("_fenced"))).drop("_fenced")
