@@ -182,7 +182,7 @@ def test_a_backlog_resumes_after_a_half_written_batch(spark, source, loaded, mon
     warehouse, upsert = TableFolder.scratch(spark, seed=source), Commit.upsert
 
     def fail_in_second_batch(commit, table, changes):
-        if commit.notes["finished_batch"] == 2 and table == FACT_WEATHER:
+        if table == FACT_WEATHER and commit.notes["finished_batch"] == 2:
             raise OSError("disk lost")
         upsert(commit, table, changes)
 
