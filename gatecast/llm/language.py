@@ -42,7 +42,7 @@ class LanguageTraining:
 
     The lexicon holds the ``lexicon_size`` commonest words, counted over all labelled documents. The
     weights are fitted on a bounded sample: for each of at most ``max_languages`` languages, up to
-    ``passages`` passages of twelve words, drawn from the whole texts of about ``documents``.
+    ``passages`` passages of twelve words, drawn from about ``documents`` distinct whole texts.
     """
 
     lexicon_size: int = 30_000
@@ -125,17 +125,22 @@ def train_language_model(
     """Fit a model to ``text`` and ``lang``, skipping rows without a language or a letter."""
     labelled = labelled.select("text", F.col("lang").cast("string")).dropna(subset=["lang"])
     labelled = labelled.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(training.max_languages + 1)))
+    texts = F.approx_count_distinct("text").alias("texts")
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("rows"), texts)
+    sizes = sorted(counted.take(training.max_languages + 1))
     if len(sizes) > training.max_languages:
         raise ValueError(f"There are more than max_languages={training.max_languages} labels.")
 
-    number = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
+    languages = [row["lang"] for row in sizes]
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     numbered = labelled.select("text", number.cast("int").alias("language"))
-    size = F.get(F.lit(list(sizes.values())).cast("array<long>"), "language")
 
-    lexicon = _lexicon(numbered, size, training).toArrow()
-    model = LanguageModel(list(sizes), lexicon, training.feature_bits)
-    _fit(model, _passages(numbered, size, training).toArrow(), training)
+    def of_language(figure: str) -> Column:
+        return F.get(F.lit([row[figure] for row in sizes]).cast("array<long>"), "language")
+
+    lexicon = _lexicon(numbered, of_language("rows"), training).toArrow()
+    model = LanguageModel(languages, lexicon, training.feature_bits)
+    _fit(model, _passages(numbered, of_language("texts"), training).toArrow(), training)
     return model
 
 
@@ -167,8 +172,9 @@ def _lexicon(labelled: DataFrame, size: Column, training: LanguageTraining) -> D
     return rated.orderBy(F.desc("rate"), "word", "language").limit(training.lexicon_size)
 
 
-def _passages(labelled: DataFrame, size: Column, training: LanguageTraining) -> DataFrame:
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), size) < training.documents)
+def _passages(labelled: DataFrame, texts: Column, training: LanguageTraining) -> DataFrame:
+    """The sample. Copies are drawn together, so the odds go by a language's distinct ``texts``."""
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), texts) < training.documents).distinct()
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text")
     passages = drawn.select("language", passage).distinct()
     return top_rows(passages, [F.xxhash64("text")], training.passages, "draw", ["language"])

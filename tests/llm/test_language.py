@@ -59,6 +59,19 @@ def test_a_word_of_no_language_follows_its_neighbours(spark, model):
     assert found == [(n, [name]) for n, name in enumerate(LANGUAGES)]
 
 
+def test_a_language_whose_documents_are_mostly_copies_is_still_learned(spark):
+    rng = Random(4)
+    rows = [(prose(rng, 100, "north"), "north") for _ in range(20)]
+    rows += 1000 * [(prose(rng, 100, "south"), "south") for _ in range(3)]
+    labelled = frame(spark, "text string, lang string", rows).coalesce(2)
+
+    model = train_language_model(labelled, LanguageTraining(documents=20))
+
+    unseen = documents(spark, [prose(rng, 30, language) for language in ("north", "south")])
+    found = tuples(with_languages(unseen, model), "doc_id", "lang_pred")
+    assert found == [(0, "north"), (1, "south")]
+
+
 def test_odd_rows(odd):
     rows = with_languages(odd, train_language_model(odd, LanguageTraining(epochs=1))).collect()
     assert len(rows) == len(ODD_ROWS)
