@@ -177,6 +177,17 @@ def test_venue_locations(spark):
     ]
 
 
+def test_a_list_or_an_object_as_a_coordinate_does_not_fall_back_on_the_default(spark):
+    default = {"defaultCoordinates": {"latitude": 1.5, "longitude": 2.5}}
+    location = default | {"latitude": [40.25], "longitude": {}}
+    misfit = document(2, {"venues": ["odd", {"id": 2, "location": location}]})
+
+    parsed = documents.parse_venues(frame(spark, VENUE_DOCS, [venues(1, (1, location)), misfit]))
+
+    found = tuples(documents.latest_locations(parsed), "venue_source_id", "latitude", "longitude")
+    assert found == [(1, None, None), (2, None, None)]
+
+
 def readings(spark, *docs):
     found = documents.latest_readings(documents.parse_weather(frame(spark, WEATHER_DOCS, docs)))
     rows = tuples(found, "reading_time", "temperature_c", "precipitation_mm", "wind_kmh", "doc_id")
@@ -199,6 +210,12 @@ def test_odd_items_do_not_shift_the_weather_lists(spark):
     ]
 
 
+def test_measures_written_as_text_count_only_if_they_are_decimal_numbers(spark):
+    cases = {"12.5": 12.5, " -3\t": -3.0, "": None, "NaN": None, "Infinity": None, "1,5": None}
+    docs = [weather(n, {f"2025-06-07T0{n}:00": given}) for n, given in enumerate(cases)]
+    assert [row[1] for row in readings(spark, *docs)] == list(cases.values())
+
+
 def test_the_first_reading_in_the_latest_document_wins_whole(spark):
     one, two = "2025-06-07T01:00", "2025-06-07T02:00"
     old = weather(9, {one: 10, two: 20}, fetched_at=EARLIER, precipitation=[1, 2])
