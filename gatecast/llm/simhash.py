@@ -53,10 +53,15 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, the one with the least ``doc_id``, with all its columns.
 
     A repeated row stays once. A row without id stays only if no row of its group has one.
+    While the rows that go are few enough for Spark to broadcast, only repeated texts are shuffled.
     """
-    firsts = _groups(documents, shingle_words, max_distance).where("key = first").select("key")
+    groups = _groups(documents, shingle_words, max_distance)
+    counted = groups.groupBy("key", F.expr("key = first").alias("leads")).count()
+    surplus = materialize(counted.where("count > 1 or not leads").drop("count"))
+    repeated = materialize(surplus.where("leads"))
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("document"))
-    return keyed.join(firsts.distinct(), "key", "semi").dropDuplicates(["key"]).select("document.*")
+    thinned = keyed.join(repeated, "key", "semi").dropDuplicates(["key"])
+    return keyed.join(surplus, "key", "anti").union(thinned).select("document.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:

@@ -69,6 +69,14 @@ def test_near_copies_are_grouped_and_the_first_of_each_group_stays(spark):
     assert tuples(simhash.drop_near_duplicates(corpus)) == kept
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = simhash.drop_near_duplicates(documents(spark, ["one text", "another", "One text"]))
+
+    assert sorted(kept.collect()) == [(0, "one text"), (1, "another")]
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert "hashpartitioning" not in final_plan
+
+
 def test_odd_rows(odd):
     groups = simhash.near_duplicate_groups(odd).collect()
     expected = {n: (plain.simhash(text), 1 if n in (2, 3) else n) for n, text, *_ in ODD_ROWS}
