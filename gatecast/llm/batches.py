@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import gatecast
-from gatecast.sources.files import Location
-from gatecast.sources.scratch import scratch_path
+from gatecast.shipping import ship_library
 
 CHUNK_BYTES = 2 * 2**20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -38,7 +31,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     own, it is given one of a chunk per batch.
     """
     spark = rows.sparkSession
-    _ship_library(spark)
+    ship_library(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
     return rows.mapInArrow(function, schema)
@@ -119,18 +112,3 @@ def _weights(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
     return pc.binary_length(column).fill_null(0).to_numpy()
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    package = Path(gatecast.__file__).parent
-    if not package.is_dir():
-        # It runs from an archive given to spark-submit, which the executors have too.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    shared = Location(spark, f"{scratch_path(spark, 'code')}/gatecast-{uuid4().hex}.zip")
-    shared.create(content.getvalue())
-    spark.sparkContext.addPyFile(shared.uri())

@@ -1,54 +1,57 @@
-"""The random forest, fitted by Spark ML."""
+"""The random forest, grown on the cluster a level of depth at a time."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil, sqrt
 from typing import ClassVar
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gatecast.operators.trees import NODES, TreeMeans, grow_trees
 from gatecast.plans.models.encoding import CATEGORY_INPUTS, LABEL, NUMERIC_INPUTS, Encoding
 from gatecast.sources.folders import Commit, TableFolder
+from gatecast.sources.scratch import materialize
 
-VECTOR = "features"
-MAX_GAMES_PER_TASK = 500_000
+TREE_INPUTS = [*(f"{n}_filled" for n in NUMERIC_INPUTS), *(f"{n}_crowd" for n in CATEGORY_INPUTS)]
+MAX_GAMES_PER_TASK = 250_000
 # Merging one more task's split statistics costs about as much as going through this many games.
 TASK_COST_IN_GAMES = 500
-# What each task may hold of the forest's split statistics. This grows the same trees as Spark's 256
-# and is as fast, but also fits when eight tasks share a heap of one gigabyte.
-TREE_STATISTICS_MB = 32
 
 
 @dataclass(frozen=True)
 class ForestTrees:
-    model: RandomForestRegressionModel
+    nodes: DataFrame
 
     @classmethod
     def load(cls, folder: TableFolder) -> ForestTrees:
-        return cls(RandomForestRegressionModel.load(folder.path("regressor")))
+        return cls(folder.read("nodes") if folder.has("nodes") else _spark_ml_nodes(folder))
 
     def save(self, commit: Commit) -> None:
-        self.model.save(commit.reserve("regressor"))
+        commit.replace("nodes", self.nodes)
 
     def predict(self, games: DataFrame, encoding: Encoding) -> DataFrame:
         """Add ``prediction``."""
-        return self.model.transform(_vectorize(games, encoding))
+        return _encode(games, encoding).withColumn("prediction", self._means.of(TREE_INPUTS))
+
+    @cached_property
+    def _means(self) -> TreeMeans:
+        return TreeMeans(self.nodes)
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest in which every input is eligible at every node.
 
-    Depth is limited because the statistics that Spark exchanges double with every level; Spark
-    allows 30 at most. Shallow trees cannot use one-hot columns well, as each split would set apart
+    Depth is limited because the statistics that tasks exchange double with every level; it may be
+    30 at most. Shallow trees cannot use one-hot columns well, as each split would set apart
     a single team. Each category is therefore ranked by its typical crowd in train, which lets one
     split divide all teams into those that draw more and those that draw less. See Wright and
     Koenig, "Splitting on categorical predictors in random forests", PeerJ, 2019.
 
-    Spark tries up to ``max_bins - 1`` thresholds per input, at its quantiles. Teams whose typical
+    Up to ``max_bins - 1`` thresholds are tried per input, at its quantiles. Teams whose typical
     crowds fall between the same two thresholds are therefore alike to the trees. The defaults are
     where validation error levels off.
     """
@@ -62,39 +65,41 @@ class Forest:
     model_type: ClassVar[type] = ForestTrees
 
     def fit(self, train: DataFrame, encoding: Encoding) -> ForestTrees:
-        # A fixed layout makes the bootstrap repeatable. Putting alike games side by side also
-        # makes them visit the same tree nodes in turn, which is much kinder to the CPU's caches.
-        rows = (
-            _vectorize(train, encoding)
-            .repartition(_task_count(train, encoding), "game_id")
-            .sortWithinPartitions("home_team_id_crowd", "day_of_week_crowd", "game_id")
-        )
-        forest = RandomForestRegressor(
-            labelCol=LABEL,
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            maxMemoryInMB=TREE_STATISTICS_MB,
+        nodes = grow_trees(
+            materialize(_encode(train, encoding).select("game_id", LABEL, *TREE_INPUTS)),
+            TREE_INPUTS,
+            LABEL,
+            "game_id",
+            trees=self.trees,
+            max_depth=self.max_depth,
+            max_bins=self.max_bins,
             seed=self.seed,
+            tasks=_task_count(train, encoding),
+            layout=["home_team_id_crowd", "day_of_week_crowd"],
         )
-        return ForestTrees(forest.fit(rows.select(VECTOR, LABEL)))
+        return ForestTrees(nodes)
 
 
-def _vectorize(games: DataFrame, encoding: Encoding) -> DataFrame:
-    numbers = [f"{name}_filled" for name in NUMERIC_INPUTS]
-    crowds = [f"{name}_crowd" for name in CATEGORY_INPUTS]
+def _encode(games: DataFrame, encoding: Encoding) -> DataFrame:
     # A number that train never had has no fill. As a constant it cannot influence a model.
-    complete = encoding.apply(games).fillna(0.0, numbers)
-    return VectorAssembler(inputCols=numbers + crowds, outputCol=VECTOR).transform(complete)
+    return encoding.apply(games).fillna(0.0, TREE_INPUTS)
+
+
+def _spark_ml_nodes(folder: TableFolder) -> DataFrame:
+    """The nodes of a forest that was saved as a Spark ML model."""
+    saved = folder.spark.read.parquet(f"{folder.path('regressor')}/data")
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    test = [split["featureIndex"], F.get(split["leftCategoriesOrThreshold"], 0)]
+    inner = (F.when(node.leftChild >= 0, part) for part in [*test, node.leftChild, node.rightChild])
+    return saved.select("treeID", node["id"], node["prediction"], *inner).toDF(*NODES.names)
 
 
 def _task_count(train: DataFrame, encoding: Encoding) -> int:
     """Each further task shortens a pass, but adds one more partial result to merge.
 
-    The two balance at about the square root below. Tasks must also stay small enough to cache.
+    The two balance at about the square root below. Tasks must also stay small enough to cache, and
+    where that takes more than there are cores, they come in full waves.
     """
     cores, games = train.sparkSession.sparkContext.defaultParallelism, encoding.train_games
     balanced = min(cores, ceil(sqrt(games / TASK_COST_IN_GAMES)))
-    return max(balanced, ceil(games / MAX_GAMES_PER_TASK))
+    return balanced * ceil(games / (balanced * MAX_GAMES_PER_TASK))
