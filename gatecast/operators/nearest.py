@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gatecast.operators.lookups import join_lookup
 
+# The hours of up to this many events are broadcast, so that the series are not shuffled at all.
+MAX_BROADCAST_EVENTS = 100_000
+
 
 def in_same_hour(a: Column, b: Column) -> Column:
     """Whether two times lie in the same hour of the clock."""
@@ -45,7 +48,8 @@ def with_nearest_reading(
     Only the readings on either side of the start of an event's hour can be its best. The series are
     cut into days, days that no event needs are dropped, and each of the others gives up just those
     two readings for each hour in demand. Revisions are settled among these alone, in an aggregate
-    that is reduced before its shuffle. ``events`` is read twice.
+    that is reduced before its shuffle. Whole days only stream past a hash table of the hours in
+    demand, so no task sorts them. ``events`` is read more than once.
     """
     if not timedelta(0) <= reach <= timedelta(hours=12):
         raise ValueError("The reach must be from 0 through 12 hours.")
@@ -56,6 +60,7 @@ def with_nearest_reading(
     slotted, key = events.withColumns(slot), [*place, *slot]
     demand = slotted.select(*key).distinct()
     demand = demand.withColumn("_day", F.explode(F.array_distinct(F.array("_from", "_to"))))
+    demand = demand.hint("broadcast" if events.count() <= MAX_BROADCAST_EVENTS else "shuffle_hash")
 
     listed = F.col("readings")
     days = F.array_distinct(listed[reading_time].cast("array<date>"))
@@ -74,11 +79,13 @@ def with_nearest_reading(
 
     before = F.array_max(F.filter(listed[reading_time], lambda time: time < F.col("_hour")))
     since = F.array_min(F.filter(listed[reading_time], lambda time: time >= F.col("_hour")))
-    sides = F.array(*(F.max(neighbour(F.col(side))) for side in ("_before", "_since")))
+    sides = {"_before": before, "_since": since}
+    # The aggregate sorts its input, so the two readings are picked out before it and not inside it.
     neighbours = (
-        daily.withColumns({"_before": before, "_since": since})
+        daily.withColumns(sides)
+        .select(*key, *(neighbour(F.col(side)).alias(side) for side in sides))
         .groupBy(*key)
-        .agg(F.array_compact(sides).alias("_sides"))
+        .agg(F.array_compact(F.array(*map(F.max, sides))).alias("_sides"))
     )
 
     def ranked(side: Column) -> Column:

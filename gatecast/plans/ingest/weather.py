@@ -36,7 +36,7 @@ def with_game_weather(games: DataFrame, weather: DataFrame) -> DataFrame:
     """Add ``MATCH_COLUMNS``, and the chosen ``reading`` itself, to rows with a start and a place.
 
     ``weather`` holds parsed documents. The measures are whole degrees Fahrenheit, millimetres and
-    km/h, all from the one reading. ``games`` is read twice, so pass a scan or a stored table.
+    km/h, all from the one reading. ``games`` is read repeatedly, so pass a scan or a stored table.
     """
     matched = with_nearest_reading(
         games, weather, PLACE, DOCUMENT_ORDER, "start_time", "reading_time", REACH

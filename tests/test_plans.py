@@ -81,6 +81,18 @@ def test_days_that_no_game_needs_are_dropped_before_revisions_are_settled(
     assert "Exchange" not in plan[settled:scanned]
 
 
+@pytest.mark.parametrize("count", [1, 200_000])
+def test_whole_days_of_readings_are_never_sorted(large_cluster, data_dir, plan_of, count):
+    columns = [f"timestamp_ntz'{NOON}' as start_time", "id / 1d as latitude", "0d as longitude"]
+    games = materialize(large_cluster.range(count).selectExpr(*columns))
+    weather = materialize(read_parsed(TableFolder(large_cluster, data_dir), WEATHER_DOCS))
+
+    plan = plan_of(with_game_weather(games, weather))
+
+    sorted_columns = re.findall(r"\) Sort\b.*\nInput .*", plan)
+    assert sorted_columns and not any("readings#" in each for each in sorted_columns)
+
+
 def test_filters_reach_the_scans(spark, data_dir, plan_of):
     plan = plan_of(reports.base_view_filtered(spark, data_dir, Selection(home_team="Owls")))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
