@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.statistics import share
+from gatecast.parallel import in_parallel
 from gatecast.plans.features.splits import VALID
 from gatecast.plans.models import scoring
 from gatecast.plans.models.learners import Learner
@@ -20,6 +21,9 @@ from gatecast.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# A fit leaves cores idle between its passes. This many months run together and fill those gaps.
+MONTHS_AT_ONCE = 4
+
 BACKTEST_FORECASTS = Table(
     "backtest_forecasts",
     struct(
@@ -54,8 +58,11 @@ def write_backtest(
     for month in skipped:
         log.warning("Skipping %s: there are no games to learn from or to calibrate on.", month)
 
+    jobs = [partial(_forecast, learner, games, m, sizes) for m in months if m not in skipped]
     with scratch_scope(output.spark), output.commit(skipped_months=[*map(str, skipped)]) as commit:
-        runs = [_forecast(learner, games, month, sizes) for month in months if month not in skipped]
+        runs = []
+        for first in range(0, len(jobs), MONTHS_AT_ONCE):
+            runs += in_parallel(output.spark, *jobs[first : first + MONTHS_AT_ONCE])
         none = output.spark.createDataFrame([], BACKTEST_FORECASTS.schema).limit(0)
         forecasts = commit.replace(BACKTEST_FORECASTS, reduce(DataFrame.union, runs, none))
         half_width = F.max(F.col("hi95") - F.col("pred_attendance")).alias("q95")

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+import threading
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from gatecast import definitions
-from gatecast.plans.models import chain, queries
+from gatecast.plans.models import backtest, chain, queries
 from gatecast.plans.models.forecasting import PUBLISHED_MODEL
 from gatecast.plans.models.learners import Forest, Ridge
 from gatecast.sources.folders import TableFolder
@@ -132,6 +133,17 @@ def test_a_backtest_learns_from_earlier_months_and_skips_those_without(spark, le
         assert month.rmse < 2 * NOISE < month.q95 * 1.2 and month.coverage > 0.88
 
 
+def test_a_backtest_runs_its_months_together(spark, league, monkeypatch):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def forecast(*_):
+        both_started.wait()
+        return spark.createDataFrame([], backtest.BACKTEST_FORECASTS.schema)
+
+    monkeypatch.setattr(backtest, "_forecast", forecast)
+    assert queries.backtest_by_month(spark, league, date(2025, 6, 1)).isEmpty()
+
+
 def test_importance_finds_the_inputs_that_the_crowds_follow(spark, league):
     ranked = queries.forest_input_importance(spark, league, SMALL_FOREST)
     home, day, *others = ranked.orderBy("importance_rank").collect()
