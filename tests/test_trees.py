@@ -8,6 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from gatecast.operators import trees
 from gatecast.operators.binning import level_thresholds
+from gatecast.operators.keys import with_missing_columns
 from gatecast.plans.models.forest import Forest, ForestTrees
 from gatecast.plans.models.training import AttendanceModel
 from gatecast.sources.folders import TableFolder
@@ -72,10 +73,12 @@ def test_thresholds_are_quantiles_and_a_frequent_value_costs_no_level(spark):
 
 
 def test_more_trees_take_no_more_passes_over_the_games(spark, games):
+    train = with_missing_columns(games, FEATURES.schema)
+
     def jobs(count: int) -> int:
         context, group = spark.sparkContext, f"forest of {count}"
         context.setLocalProperty("spark.jobGroup.id", group)
-        AttendanceModel.fit(Forest(trees=count, max_depth=8), games)
+        AttendanceModel.fit(Forest(trees=count, max_depth=8), train)
         context.setLocalProperty("spark.jobGroup.id", None)
         return len(context.statusTracker().getJobIdsForGroup(group))
 
