@@ -10,9 +10,9 @@ Trees are a table of ``NODES``. A row goes ``left`` if its ``input``, counted fr
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby, islice
 from math import e, factorial
 from operator import itemgetter
@@ -51,6 +51,7 @@ _DRAWS = np.searchsorted(
 ).astype(np.uint8)
 # Rows are added up this many at a time, to stay within the CPU's cache.
 _ROWS_PER_STEP = 2048
+_MAX_COMBINATIONS = 4096
 _NODES_PER_BATCH = 256
 
 
@@ -87,7 +88,7 @@ def grow_trees(
         .persist()
     )
     mergers = max(tasks, spark.sparkContext.defaultParallelism)
-    splits = [np.empty((0, 4), np.int64)] * trees
+    splits = [np.empty((0, 3), np.int64)] * trees
     nodes = parents = None
     try:
         for depth in range(max(max_depth, 1)):
@@ -103,7 +104,7 @@ def grow_trees(
             nodes = nodes.union(grown) if depth else grown
             unfinished = grown.where(F.col("lighter").isNotNull())
             parents = unfinished.select("tree", F.col("node").alias("parent"), "node", "histogram")
-            found = unfinished.select("tree", "node", "input", "cell", "lighter").toArrow()
+            found = unfinished.select("tree", "node", "cell", "lighter").toArrow()
             if not found:
                 break
             for tree, added in found.to_pandas().sort_values("node").groupby("tree"):
@@ -173,6 +174,51 @@ class _Grid:
         return own.astype(self.dtype)[np.searchsorted(self.bound[own], values)]
 
 
+@dataclass(frozen=True)
+class _Bundles:
+    """A block's inputs in bundles, so that one addition per row serves all inputs of a bundle.
+
+    ``by_row`` has each row's combination of cells in every bundle. ``combinations`` and ``cells``
+    pair each combination with the cells that it consists of.
+    """
+
+    grid: _Grid
+    by_row: np.ndarray
+    combinations: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, grid: _Grid, by_input: np.ndarray, most: int) -> _Bundles:
+        """Put inputs together as long as they cannot have more than ``most`` combinations."""
+        bundles = []
+        for codes, cells in sorted(map(pd.factorize, by_input), key=lambda each: len(each[1])):
+            table = cells[:, None]
+            if bundles and len(bundles[-1][1]) * len(cells) <= most:
+                earlier_codes, earlier = bundles.pop()
+                codes, used = pd.factorize(earlier_codes * len(cells) + codes)
+                table = np.hstack([earlier[used // len(cells)], table[used % len(cells)]])
+            bundles.append((codes, table))
+        codes, tables = zip(*bundles)
+        sizes, widths = np.array([table.shape for table in tables]).T
+        by_row = np.column_stack(codes) + (sizes.cumsum() - sizes)
+        return cls(
+            grid,
+            by_row.astype(np.min_scalar_type(sizes.sum())),
+            np.arange(sizes.sum()).repeat(widths.repeat(sizes)),
+            np.concatenate(tables, axis=None, dtype=np.intp),
+        )
+
+    def histogram(self, figures: np.ndarray, draws: np.ndarray, members: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.combinations[-1] + 1, complex)
+        for start in range(0, len(members), _ROWS_PER_STEP):
+            some = members[start : start + _ROWS_PER_STEP]
+            amounts = (figures.take(some) * draws.take(some)).repeat(self.by_row.shape[1])
+            np.add.at(sums, self.by_row.take(some, axis=0).ravel().astype(np.intp), amounts)
+        histogram = np.zeros(len(self.grid.bound), complex)
+        np.add.at(histogram, self.cells, sums.take(self.combinations))
+        return histogram
+
+
 def _pack(grid: _Grid, layout: Sequence[int], batches: Batches) -> Batches:
     """A task's rows as one block, with alike rows side by side."""
     if parts := [batch for batch in batches if len(batch)]:
@@ -185,17 +231,20 @@ def _pack(grid: _Grid, layout: Sequence[int], batches: Batches) -> Batches:
 
 def _add_up(grid: _Grid, splits: Broadcast, depth: int, blocks: Batches) -> Batches:
     """Each block's histograms for the roots, or for the lighter siblings at a depth."""
-    for keys, cells, labels in _records(blocks):
-        keys, figures = np.frombuffer(keys, np.uint64), 1 + 1j * np.frombuffer(labels)
-        by_input = np.frombuffer(cells, grid.dtype).reshape(-1, len(keys))
-        by_row = by_input.T.copy()
+
+    def histograms(keys: np.ndarray, cells: np.ndarray, figures: np.ndarray) -> Iterator[tuple]:
+        by_input = cells.reshape(-1, len(keys))
+        above = cache(lambda cell: _row_set(by_input[grid.input[cell]] > cell))
+        # Nodes halve with every level, and a bundle pays while it is smaller than a node.
+        bundles = _Bundles.of(grid, by_input, min(len(keys) >> depth + 1, _MAX_COMBINATIONS))
         for tree, of_tree in enumerate(splits.value):
             draws = _draws(keys, tree)
-            histograms = (
-                (tree, node // 2, node, _histogram(grid, by_row, figures, draws, members).tobytes())
-                for node, members in _members(by_input, np.flatnonzero(draws > 0), of_tree, depth)
-            )
-            yield from _batched(histograms, _HISTOGRAMS)
+            for node, members in _members(above, _row_set(draws > 0), of_tree, depth):
+                yield tree, node // 2, node, bundles.histogram(figures, draws, members).tobytes()
+
+    for keys, cells, labels in _records(blocks):
+        block = np.frombuffer(keys, np.uint64), np.frombuffer(cells, grid.dtype)
+        yield from _batched(histograms(*block, 1 + 1j * np.frombuffer(labels)), _HISTOGRAMS)
 
 
 def _draws(keys: np.ndarray, tree: int) -> np.ndarray:
@@ -205,36 +254,39 @@ def _draws(keys: np.ndarray, tree: int) -> np.ndarray:
     return _DRAWS.take(bits.view(np.int64))
 
 
+def _row_set(chosen: np.ndarray) -> np.ndarray:
+    """A set of rows as one bit for each, so that one operation on a word serves 64 rows."""
+    packed = np.packbits(chosen)
+    return np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.uint64)
+
+
 def _members(
-    by_input: np.ndarray, drawn: np.ndarray, splits: np.ndarray, depth: int
+    above: Callable[[int], np.ndarray], drawn: np.ndarray, splits: np.ndarray, depth: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node to add up at a depth, with the positions of its rows if it has any here."""
+    """Each node to add up at a depth, with the positions of its rows if it has any here.
+
+    ``drawn`` and the rows ``above`` a cell are row sets. A node keeps only its words that hold a
+    row, together with their places in the whole set.
+    """
+
+    def positions(places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(words.view(np.uint8)).view(bool).nonzero()[0]
+        return bits + (64 * (places - np.arange(len(places)))).take(bits >> 6)
+
+    waiting = {_ROOT: (np.arange(len(drawn)), drawn)}
     if depth == 0:
-        yield _ROOT, drawn
-    waiting = {_ROOT: drawn}
-    for node, number, cell, lighter in splits.tolist():
-        if (members := waiting.pop(node, None)) is None:
+        yield _ROOT, positions(*waiting[_ROOT])
+    for node, cell, lighter in splits.tolist():
+        if node not in waiting:
             continue
-        goes_right = by_input[number].take(members) > cell
-        on_right, is_last = np.count_nonzero(goes_right), node.bit_length() == depth
-        for child, size in ((2 * node, len(members) - on_right), (2 * node + 1, on_right)):
-            if size == len(members):
-                waiting[child] = members
-            elif size and (child == lighter or not is_last):
-                waiting[child] = members.compress(goes_right if child % 2 else ~goes_right)
+        places, words = waiting.pop(node)
+        right, is_last = words & above(cell).take(places), node.bit_length() == depth
+        for child in [lighter] if is_last else [2 * node, 2 * node + 1]:
+            side = right if child % 2 else words ^ right
+            if len(filled := (side != 0).nonzero()[0]):
+                waiting[child] = places.take(filled), side.take(filled)
         if is_last and lighter in waiting:
-            yield lighter, waiting.pop(lighter)
-
-
-def _histogram(
-    grid: _Grid, by_row: np.ndarray, figures: np.ndarray, draws: np.ndarray, members: np.ndarray
-) -> np.ndarray:
-    histogram = np.zeros(len(grid.bound), complex)
-    for start in range(0, len(members), _ROWS_PER_STEP):
-        some = members[start : start + _ROWS_PER_STEP]
-        amounts = (figures.take(some) * draws.take(some)).repeat(by_row.shape[1])
-        np.add.at(histogram, by_row.take(some, axis=0).ravel().astype(np.intp), amounts)
-    return histogram
+            yield lighter, positions(*waiting.pop(lighter))
 
 
 def _split(grid: _Grid, levels_left: int, parts: Batches) -> Batches:

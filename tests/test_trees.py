@@ -107,3 +107,17 @@ def test_a_forest_saved_by_spark_ml_still_predicts_the_same(spark, games):
 
     both = by_game(model.transform(vectors).drop("features").withColumn("own", loaded.of(INPUTS)))
     np.testing.assert_allclose(both.own, both.prediction, rtol=1e-12)
+
+
+@pytest.mark.parametrize("most, additions_per_row", [(0, 4), (50, 2), (4096, 1)])
+def test_bundled_inputs_give_the_same_histogram_with_fewer_additions(most, additions_per_row):
+    rng, levels = np.random.default_rng(2), [40, 2, 7, 3]
+    grid = trees._Grid.of([np.arange(count - 1) for count in levels])
+    cells = np.array([grid.cells(n, rng.integers(0, top, 5000)) for n, top in enumerate(levels)])
+    figures, draws = 1 + 1j * rng.integers(0, 9000, 5000), rng.poisson(1, 5000)
+    expected = [(figures * draws)[(cells == cell).any(axis=0)].sum() for cell in range(sum(levels))]
+
+    bundles = trees._Bundles.of(grid, cells, most)
+
+    assert bundles.by_row.shape == (5000, additions_per_row)
+    assert bundles.histogram(figures, draws, np.flatnonzero(draws)).tolist() == expected
