@@ -53,6 +53,9 @@ _DRAWS = np.searchsorted(
 _ROWS_PER_STEP = 2048
 _MAX_COMBINATIONS = 4096
 _NODES_PER_BATCH = 256
+# Predictions send sets of rows down this many levels. Further down, the nodes are so many that
+# following single rows is less work.
+_LEVELS_AS_SETS = 10
 
 
 def grow_trees(
@@ -132,11 +135,14 @@ class TreeMeans:
             )
             for side in ("left", "right")
         ]
+        asked = table[["input", "threshold"]].fillna({"input": 0, "threshold": np.inf})
+        tests = asked.drop_duplicates()
         arrays = (
             np.flatnonzero(~table.tree.duplicated()),
-            table["input"].fillna(0).to_numpy(np.intp),
-            table["threshold"].to_numpy(),
-            np.column_stack(children).ravel(),
+            asked.groupby(["input", "threshold"], sort=False).ngroup().to_numpy(),
+            tests["input"].to_numpy(np.intp),
+            tests["threshold"].to_numpy(),
+            np.array(children),
             table["mean"].to_numpy(),
         )
         self._arrays = nodes.sparkSession.sparkContext.broadcast(arrays)
@@ -335,22 +341,47 @@ def _split_node(grid: _Grid, node: int, histogram: np.ndarray, levels_left: int)
 def _descend(
     values: np.ndarray,
     roots: np.ndarray,
+    tests: np.ndarray,
     inputs: np.ndarray,
     thresholds: np.ndarray,
     children: np.ndarray,
     means: np.ndarray,
 ) -> np.ndarray:
-    flat, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
-    total = np.zeros(len(values))
+    """Nodes share their ``tests`` of an input against a threshold, and each is made only once."""
+    count, by_input = len(values), np.ascontiguousarray(values.T)
+    above = np.array([_row_set(by_input[n] > bound) for n, bound in zip(inputs, thresholds)])
+    reached = np.empty((2**_LEVELS_AS_SETS, above.shape[1]), np.uint64)
+    is_inner = children[0] != np.arange(len(means))
+    total = np.zeros(count)
     for root in roots:
-        before, at = None, np.full(len(values), root)
-        while not np.array_equal(before, at):
-            goes_right = flat.take(starts + inputs.take(at)) > thresholds.take(at)
-            before, at = at, children.take(at + at + goes_right)
+        at = _descend_as_sets(root, above, tests, children, reached)[:count]
+        rows = np.flatnonzero(is_inner.take(at))
+        while len(rows):
+            test = tests[at[rows]]
+            goes_right = by_input[inputs[test], rows] > thresholds[test]
+            at[rows] = children[goes_right.astype(np.intp), at[rows]]
+            rows = rows[is_inner[at[rows]]]
         total += means.take(at)
     return total / len(roots)
 
 
+def _descend_as_sets(
+    root: int, above: np.ndarray, tests: np.ndarray, children: np.ndarray, reached: np.ndarray
+) -> np.ndarray:
+    """Each row's node after the first levels. ``reached`` is room for those nodes' row sets."""
+    nodes, path = np.array([root]), np.zeros(64 * above.shape[1], np.uint16)
+    reached[0] = ~np.uint64(0)
+    for _ in range(_LEVELS_AS_SETS):
+        size = len(nodes)
+        left, right = reached[:size], reached[size : 2 * size]
+        above.take(tests.take(nodes), axis=0, out=right, mode="clip")
+        right &= left
+        left ^= right
+        path += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8)) * np.uint16(size)
+        nodes = children.take(nodes, axis=1).ravel()
+    return nodes.take(path)
+
+
 def _records(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in batch.columns))

@@ -121,3 +121,23 @@ def test_bundled_inputs_give_the_same_histogram_with_fewer_additions(most, addit
 
     assert bundles.by_row.shape == (5000, additions_per_row)
     assert bundles.histogram(figures, draws, np.flatnonzero(draws)).tolist() == expected
+
+
+def test_deep_trees_predict_as_if_walked_and_test_each_threshold_once(games):
+    settings = dict(trees=2, max_depth=12, max_bins=16, seed=0, tasks=1, layout=[])
+    nodes = trees.grow_trees(games, INPUTS, "attendance", "game_id", **settings)
+    by_place = {(node.tree, node.node): node for node in nodes.collect()}
+
+    def walk(tree, values):
+        node = by_place[tree, 1]
+        while node.left:
+            node = by_place[tree, node.left if values[node.input] <= node.threshold else node.right]
+        return node.mean
+
+    means = trees.TreeMeans(nodes)
+    found = by_game(games.withColumn("leaves", means.of(INPUTS)))
+
+    assert max(node for _, node in by_place).bit_length() == 13
+    assert list(found.leaves) == [(walk(0, row) + walk(1, row)) / 2 for row in found[INPUTS].values]
+    thresholds = means._arrays.value[3]
+    assert len(thresholds) == len({(node.input, node.threshold) for node in by_place.values()})
