@@ -106,9 +106,12 @@ def forecast_upcoming_games(
 ) -> DataFrame:
     """The forest's forecasts, with 95% intervals, for games scheduled on or after a date."""
     tables, output = TableFolder(spark, data_dir), TableFolder.scratch(spark)
-    split_folder, models = _trained(spark, data_dir, forest)
+    (split_folder, models), games = in_parallel(
+        spark,
+        lambda: _trained(spark, data_dir, forest),
+        lambda: materialize(upcoming.upcoming_features(tables, tables, as_of)),
+    )
     model = AttendanceModel.load(models, Forest.name)
-    games = upcoming.upcoming_features(tables, tables, as_of)
     written = forecasting.write_forecasts(model, games, split_folder, output, "upcoming_forecasts")
     return written.select("game_id", "game_date", "home_team_id", *forecasting.FORECAST_VALUES)
 

@@ -227,3 +227,16 @@ def test_the_chain_stops_at_a_failed_stage_and_resumes_there(spark, league, tmp_
     assert found.attendance.between(found.lo95, found.hi95).mean() > 0.88
     stored = tuples(TableFolder(spark, tmp_path / "warehouse").read(FORECASTS))
     assert [row for row in stored if row[2] == NOON] == OTHER_FORECASTS
+
+
+def test_upcoming_games_are_prepared_while_the_forest_is_trained(spark, league, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=20)
+
+    def meet(*_):
+        both_begun.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(queries, "_trained", meet)
+    monkeypatch.setattr(queries.upcoming, "upcoming_features", meet)
+    with pytest.raises(InterruptedError):
+        queries.forecast_upcoming_games(spark, league)
