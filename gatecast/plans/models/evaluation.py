@@ -49,11 +49,14 @@ def load_models(models: TableFolder, names: Sequence[str]) -> dict[str, Attendan
 
 
 def predict_splits(
-    models: Mapping[str, AttendanceModel], splits: TableFolder, split_names: Sequence[str]
+    models: Mapping[str, AttendanceModel],
+    splits: TableFolder,
+    split_names: Sequence[str],
+    carried: Sequence[str] = CARRIED_COLUMNS,
 ) -> DataFrame:
     """Every model's predictions for the given splits, computed once, as one table."""
     games = read_splits(splits, split_names)
-    columns = ["split_name", *(name for name in CARRIED_COLUMNS if name in games.columns)]
+    columns = ["split_name", *(name for name in carried if name in games.columns)]
     parts = (
         model.predict(games).select(F.lit(name).alias("model_name"), *columns, "pred_attendance")
         for name, model in models.items()

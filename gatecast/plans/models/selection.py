@@ -58,7 +58,8 @@ def select_model(
 ) -> DataFrame:
     """Write ``model_selection`` for the saved models and note the choice as ``selected_model``."""
     with scratch_scope(output.spark), output.commit() as commit:
-        predictions = predict_splits(load_models(models, names), splits, [TRAIN, VALID])
+        loaded, carried = load_models(models, names), ["game_date", "attendance"]
+        predictions = predict_splits(loaded, splits, [TRAIN, VALID], carried)
         ranking = commit.replace("model_selection", rank_for_production(predictions))
         commit.notes["selected_model"] = ranking.where("selected").first().model_name
     return ranking

@@ -213,3 +213,16 @@ def test_a_bad_file_publishes_nothing(spark, tmp_path):
     with pytest.raises(DuplicateKeyError):
         forecasting.publish(torn, warehouse)
     assert not warehouse.has(FORECASTS)
+
+
+def test_selection_stores_only_what_it_ranks_by(spark, splits, models, monkeypatch):
+    rank, columns = selection.rank_for_production, []
+
+    def watched(predictions):
+        columns.extend(predictions.columns)
+        return rank(predictions)
+
+    monkeypatch.setattr(selection, "rank_for_production", watched)
+    selection.select_model([Ridge.name], splits, models, TableFolder.scratch(spark))
+
+    assert columns == ["model_name", "split_name", "game_date", "attendance", "pred_attendance"]
