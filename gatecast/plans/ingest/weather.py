@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import round_half_even
 from gatecast.operators.nearest import in_same_hour, with_nearest_reading
-from gatecast.plans.ingest.documents import DOCUMENT_ORDER, read_parsed
+from gatecast.plans.ingest.documents import DOCUMENT_ORDER, parse_landed, read_parsed
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import DIM_VENUE, FACT_GAME, FACT_WEATHER, WEATHER_DOCS
 from gatecast.sources.scratch import materialize, scratch_scope
@@ -19,6 +19,8 @@ MEASURES = ["temperature_f", "precipitation", "wind_speed"]
 MATCH_COLUMNS = ["match_kind", "reading_time", *MEASURES]
 # Readings count from every UTC day that comes this close to the start.
 REACH = timedelta(hours=3)
+# Documents are searched once per month. For more months than this, parsing them all is less work.
+MAX_SEARCHED_MONTHS = 12
 
 
 def at_venue_coordinates(entries: DataFrame, venues: DataFrame) -> DataFrame:
@@ -58,6 +60,30 @@ def with_game_weather(games: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def read_weather_near(landing: TableFolder, games: DataFrame) -> DataFrame:
+    """Parse the weather documents that may have a reading on a day within reach of a game.
+
+    A reading's time spells out its day, so such a document either has that day in its text or
+    writes a digit or a hyphen as an escape. Searching the text costs far less than parsing it.
+    """
+    start = F.col("start_time")
+    days = F.explode(F.array(F.to_date(start - REACH), F.to_date(start + REACH))).alias("day")
+    months = (
+        games.select(days)
+        .dropna()
+        .groupBy(F.year("day"), F.month("day"))
+        .agg(F.collect_set(F.day("day")))
+        .take(MAX_SEARCHED_MONTHS + 1)
+    )
+    if len(months) > MAX_SEARCHED_MONTHS:
+        return read_parsed(landing, WEATHER_DOCS)
+    may_count = F.col("body").rlike(r"\\u00(?:3[0-9]|2[dD])")
+    for year, month, numbers in months:
+        any_day = "|".join(f"{number:02}" for number in numbers)
+        may_count |= F.col("body").rlike(f"{year:04}-{month:02}-(?:{any_day})")
+    return parse_landed(landing, WEATHER_DOCS, landing.read(WEATHER_DOCS).where(may_count))
+
+
 def backfill_weather(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
     """Look up the weather of stored games that have no measure at all, and upsert it.
 

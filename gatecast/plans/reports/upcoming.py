@@ -13,13 +13,12 @@ from gatecast.functions.numbers import round_half_even
 from gatecast.operators.lookups import join_lookup
 from gatecast.operators.ranking import latest_per_key
 from gatecast.plans.features.upcoming import entry_features, upcoming_entries
-from gatecast.plans.ingest.documents import read_parsed
-from gatecast.plans.ingest.weather import PLACE, with_game_weather
+from gatecast.plans.ingest.weather import PLACE, read_weather_near, with_game_weather
 from gatecast.plans.models.forecasting import FORECAST_VALUES, forecast
 from gatecast.plans.models.training import AttendanceModel
 from gatecast.plans.reports import executive, risk
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import DIM_VENUE, WEATHER_DOCS
+from gatecast.sources.schemas import DIM_VENUE
 from gatecast.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -70,5 +69,5 @@ def _with_expected_weather(
     # One row per name, so that a name stored twice cannot double a game.
     venues = latest_per_key(warehouse.read(DIM_VENUE), ["venue_name"], [-F.col("venue_id")])
     placed = join_lookup(entries, venues.select("venue_name", *PLACE), ["venue_name"])
-    matched = with_game_weather(materialize(placed), read_parsed(landing, WEATHER_DOCS))
+    matched = with_game_weather(materialize(placed), read_weather_near(landing, entries))
     return matched.withColumnRenamed("precipitation", "precipitation_mm").select(*_GAME, *_WEATHER)
