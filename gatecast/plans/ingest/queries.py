@@ -163,7 +163,7 @@ def load_games_and_weather(
     tables = TableFolder(spark, data_dir)
     warehouse = TableFolder.output(spark, output_dir, seed=tables)
     load.load_documents(tables, warehouse, load.LoadOptions(LoadScope(start, end, team)))
-    games = star.described_games(warehouse).join(warehouse.read(FACT_WEATHER), "game_id", "left")
+    games = star.described_games(warehouse, warehouse.read(FACT_WEATHER))
     return games.select(*star.GAME_COLUMNS, *dimensions.LOCATION, *weather.MEASURES)
 
 
@@ -196,8 +196,8 @@ def load_in_batches(
     tables = TableFolder(spark, data_dir)
     warehouse = TableFolder.output(spark, output_dir, seed=tables)
     load.load_backlog(tables, warehouse, cutoffs)
-    games = star.described_games(warehouse).select(*star.GAME_COLUMNS)
-    return games.join(warehouse.read(load.LOADED_GAMES), "game_id", "left")
+    games = star.described_games(warehouse, warehouse.read(load.LOADED_GAMES))
+    return games.select(*star.GAME_COLUMNS, "batch_no")
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

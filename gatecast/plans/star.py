@@ -52,7 +52,12 @@ def with_weather(games: DataFrame, warehouse: TableFolder) -> DataFrame:
     return games.join(measures, "game_id", "left")
 
 
-def described_games(warehouse: TableFolder) -> DataFrame:
-    """Every stored game with its date and names, which are null where an id has no row."""
-    dated = with_calendar(warehouse.read(FACT_GAME), warehouse, "left")
-    return with_names(dated, warehouse, "left")
+def described_games(warehouse: TableFolder, details: DataFrame | None = None) -> DataFrame:
+    """Every stored game with its date and names, which are null where an id has no row.
+
+    ``details`` by ``game_id`` are joined first, so that tasks sort games with ids and not names.
+    """
+    games = warehouse.read(FACT_GAME)
+    if details is not None:
+        games = games.join(details, "game_id", "left")
+    return with_names(with_calendar(games, warehouse, "left"), warehouse, "left")

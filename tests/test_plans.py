@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatecast.operators.lookups import join_lookup
+from gatecast.plans import star
 from gatecast.plans.ingest import queries as ingest
 from gatecast.plans.ingest.documents import read_parsed
 from gatecast.plans.ingest.weather import with_game_weather
 from gatecast.plans.reports import queries as reports
 from gatecast.plans.reports.views import Selection
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import WEATHER_DOCS
+from gatecast.sources.schemas import FACT_WEATHER, WEATHER_DOCS
 from gatecast.sources.scratch import materialize
 from tests.builders import NOON, frame, stored, tuples
 
@@ -109,3 +110,14 @@ def test_a_report_reads_only_what_it_needs(spark, data_dir, plan_of):
 def test_lists_per_team_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(reports.team_priority_games(spark, data_dir), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_games_are_joined_with_their_details_before_they_carry_names(
+    large_cluster, data_dir, plan_of
+):
+    tables = TableFolder(large_cluster, data_dir)
+
+    plan = plan_of(star.described_games(tables, tables.read(FACT_WEATHER)))
+
+    by_game = re.findall(r"\) Sort\b.*\n(Input .*)\nArguments: \[game_id", plan)
+    assert by_game and not any("venue_name" in columns for columns in by_game)
