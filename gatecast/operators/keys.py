@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +21,13 @@ def require_columns(rows: DataFrame, names: Sequence[str], source: str) -> None:
 
 
 def require_unique(rows: DataFrame, keys: Sequence[Sequence[str]], source: str) -> None:
-    """Raise ``DuplicateKeyError`` if any of the keys repeats. One pass checks them all."""
+    """Raise ``DuplicateKeyError`` if any of the keys repeats. One job checks them all."""
     columns = dict.fromkeys(name for key in keys for name in key)
-    counts = rows.groupingSets(keys, *columns).count()
+    per_key = (rows.select(F.lit(number).alias("_key"), *key) for number, key in enumerate(keys))
+    listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_key)
+    # An aggregate cannot reduce unique keys, and would hold all that a task scans in a hash table.
+    copies = Window.partitionBy(*columns, "_key").orderBy("_key")
+    counts = listed.withColumn("count", F.row_number().over(copies))
     # Sorting makes Spark check all partitions in one job rather than a few at a time.
     worst = counts.where(F.col("count") > 1).orderBy(F.desc("count")).first()
     if worst:
