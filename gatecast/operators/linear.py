@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gatecast.sources.scratch import materialize
 
+# A vector of up to this many numbers is broadcast, so that the matrix is not shuffled at each step.
+MAX_BROADCAST_UNKNOWNS = 1_000_000
+
 
 def transposed(matrix: DataFrame) -> DataFrame:
     return matrix.select("column", "row", "value").toDF("row", "column", "value")
@@ -35,8 +38,9 @@ def solve(matrix: DataFrame, target: DataFrame, tolerance: float, max_steps: int
     start = ["0d as solution", "nvl(value, 0d) as residual", "0d as way", "0d as image"]
     state = diagonal.join(target, "row", "left").selectExpr("row", "diagonal", *start)
     first = last = stride = 0.0
+    is_short = False
     for _ in range(max_steps + 1):
-        state, size, curvature = _with_response(matrix, state)
+        state, size, curvature, is_short = _with_response(matrix, state, is_short)
         first = first or size
         if size <= tolerance**2 * first:
             return state.select("row", F.col("solution").alias("value"))
@@ -46,9 +50,16 @@ def solve(matrix: DataFrame, target: DataFrame, tolerance: float, max_steps: int
     raise ArithmeticError(f"The solution has not settled after {max_steps} steps.")
 
 
-def _with_response(matrix: DataFrame, state: DataFrame) -> tuple[DataFrame, float, float]:
-    """Add ``response``, the matrix times the scaled residual, and take that residual's products."""
+def _with_response(
+    matrix: DataFrame, state: DataFrame, is_short: bool
+) -> tuple[DataFrame, float, float, bool]:
+    """Add ``response``, the matrix times the scaled residual, and take that residual's products.
+
+    Also finds whether the state ``is_short`` enough to be broadcast in the next step.
+    """
     scaled = state.selectExpr("row as column", "residual / diagonal as scaled")
+    if is_short:
+        scaled = F.broadcast(scaled)
     terms = matrix.join(scaled, "column").selectExpr("row", "value * scaled as response")
     sums = (F.expr(f"sum({name}) as {name}") for name in [*state.columns[1:], "response"])
     extended = state.unionByName(terms, allowMissingColumns=True).groupBy("row").agg(*sums)
@@ -57,8 +68,10 @@ def _with_response(matrix: DataFrame, state: DataFrame) -> tuple[DataFrame, floa
         products,
         F.expr("nvl(sum(residual * residual / diagonal), 0d) as size"),
         F.expr("sum(response * residual / diagonal) as curvature"),
+        F.expr(f"count(*) <= {MAX_BROADCAST_UNKNOWNS} as is_short"),
     )
-    return materialize(observed), products.get["size"], products.get["curvature"]
+    stored, found = materialize(observed), products.get
+    return stored, found["size"], found["curvature"], found["is_short"]
 
 
 def _advanced(state: DataFrame, momentum: float, stride: float) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from gatecast.plans.models import (
     selection,
 )
 from gatecast.plans.models.learners import Forest, Learner, Ridge
-from gatecast.plans.models.training import AttendanceModel, train_model
+from gatecast.plans.models.training import AttendanceModel, train_model, train_models
 from gatecast.plans.reports.upcoming import write_upcoming_report
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FORECASTS, MODEL_PREDICTIONS
@@ -268,7 +267,7 @@ def _trained(
 ) -> tuple[TableFolder, TableFolder]:
     """The folders of the written splits and of the models trained on them."""
     split_folder, models = _written_splits(spark, data_dir), TableFolder.scratch(spark)
-    in_parallel(spark, *(partial(train_model, each, split_folder, models) for each in learners))
+    train_models(learners, split_folder, models)
     return split_folder, models
 
 

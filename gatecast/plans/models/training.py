@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,11 @@ class AttendanceModel:
     regressor: Regressor
 
     @classmethod
-    def fit(cls, learner: Learner, train: DataFrame) -> AttendanceModel:
-        encoding = Encoding.learn(train)
+    def fit(
+        cls, learner: Learner, train: DataFrame, encoding: Encoding | None = None
+    ) -> AttendanceModel:
+        """Pass the ``encoding`` if it has been learned from the same games already."""
+        encoding = encoding or Encoding.learn(train)
         return cls(learner, encoding, learner.fit(train, encoding))
 
     @classmethod
@@ -54,13 +59,23 @@ class AttendanceModel:
         return scored.select(*games.columns, F.col("prediction").alias("pred_attendance"))
 
 
-def train_model(learner: Learner, splits: TableFolder, models: TableFolder) -> DataFrame:
+def train_models(learners: Sequence[Learner], splits: TableFolder, models: TableFolder) -> None:
+    """Run ``train_model`` for all learners at once. Their encoding is learned only once."""
+    with scratch_scope(models.spark):
+        encoding = Encoding.learn(read_split(splits, TRAIN))
+        jobs = (partial(train_model, each, splits, models, encoding) for each in learners)
+        in_parallel(models.spark, *jobs)
+
+
+def train_model(
+    learner: Learner, splits: TableFolder, models: TableFolder, encoding: Encoding | None = None
+) -> DataFrame:
     """Fit on the train split, save under the learner's name, and return validation predictions.
 
     Validation MAE, RMSE and R2 are logged and kept in the saved model's notes.
     """
     with scratch_scope(models.spark), models.subfolder(learner.name).commit() as commit:
-        model = AttendanceModel.fit(learner, read_split(splits, TRAIN))
+        model = AttendanceModel.fit(learner, read_split(splits, TRAIN), encoding)
         columns = ["game_id", "game_date", "attendance", "pred_attendance"]
         predicted = model.predict(read_split(splits, VALID)).select(*columns)
         predictions, _ = in_parallel(

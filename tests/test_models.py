@@ -12,9 +12,9 @@ from gatecast.plans.features.queries import export_time_splits
 from gatecast.plans.features.splits import TEST, TRAIN, VALID, read_split
 from gatecast.plans.features.upcoming import upcoming_features
 from gatecast.plans.models import evaluation, forecasting, selection
-from gatecast.plans.models.encoding import CATEGORY_INPUTS, NUMERIC_INPUTS
+from gatecast.plans.models.encoding import CATEGORY_INPUTS, NUMERIC_INPUTS, Encoding
 from gatecast.plans.models.learners import Forest, Ridge
-from gatecast.plans.models.training import AttendanceModel, train_model
+from gatecast.plans.models.training import AttendanceModel, train_model, train_models
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES, FORECASTS, MODEL_PREDICTIONS
 from tests.builders import NOON, frame, tuples
@@ -226,3 +226,13 @@ def test_selection_stores_only_what_it_ranks_by(spark, splits, models, monkeypat
     selection.select_model([Ridge.name], splits, models, TableFolder.scratch(spark))
 
     assert columns == ["model_name", "split_name", "game_date", "attendance", "pred_attendance"]
+
+
+def test_models_trained_together_learn_their_encoding_once(spark, splits, monkeypatch):
+    learn, learned, folder = Encoding.learn, [], TableFolder.scratch(spark)
+    monkeypatch.setattr(Encoding, "learn", lambda train: learned.append(train) or learn(train))
+
+    train_models([Forest(trees=1, max_depth=1), Ridge(tolerance=0.5)], splits, folder)
+
+    forest, ridge = (AttendanceModel.load(folder, each.name).encoding for each in (Forest, Ridge))
+    assert len(learned) == 1 and tuples(forest.categories) == tuples(ridge.categories) != []
