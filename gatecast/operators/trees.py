@@ -53,6 +53,7 @@ _DRAWS = np.searchsorted(
 _ROWS_PER_STEP = 2048
 _MAX_COMBINATIONS = 4096
 _NODES_PER_BATCH = 256
+_NODES_PER_SEARCH = 32
 # Predictions send sets of rows down this many levels. Further down, the nodes are so many that
 # following single rows is less work.
 _LEVELS_AS_SETS = 10
@@ -298,44 +299,65 @@ def _members(
 def _split(grid: _Grid, levels_left: int, parts: Batches) -> Batches:
     """Merge the histograms of each family, which come side by side, and split its children."""
 
-    def grown() -> Iterator[tuple]:
+    def children() -> Iterator[tuple[int, int, np.ndarray]]:
         for (tree, parent), family in groupby(_records(parts), itemgetter(0, 1)):
             merged = {}
             for _, _, node, part in family:
-                merged[node] = merged.get(node, 0) + np.frombuffer(part, complex)
+                histogram = np.frombuffer(part, complex)
+                merged[node] = merged[node] + histogram if node in merged else histogram
             if parent in merged:
                 lighter = max(merged)
                 merged[lighter ^ 1] = merged.pop(parent) - merged[lighter]
             for node, histogram in merged.items():
-                for found in _split_node(grid, node, histogram, levels_left):
+                yield tree, node, histogram
+
+    def grown(nodes: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[tuple]:
+        while some := list(islice(nodes, _NODES_PER_SEARCH)):
+            for (tree, node, histogram), best in zip(some, _best_splits(grid, some)):
+                for found in _split_node(grid, node, histogram, levels_left, *best):
                     yield tree, *found, *[None] * (len(_GROWN) - len(found) - 1)
 
-    return _batched(grown(), _GROWN)
+    return _batched(grown(children()), _GROWN)
+
 
+def _best_splits(grid: _Grid, nodes: Sequence[tuple[int, int, np.ndarray]]) -> Iterator[tuple]:
+    """For each node its total, the cell that removes most squared error, and the sum up to there.
 
-def _split_node(grid: _Grid, node: int, histogram: np.ndarray, levels_left: int) -> list[tuple]:
-    """The node with the split that removes most squared error; at the last level its leaves too."""
-    running = histogram.cumsum()
-    total = running[np.searchsorted(grid.input, 1) - 1]
+    The cell is -1 where no split removes any.
+    """
+    histograms = np.array([histogram for _, _, histogram in nodes])
+    below = histograms.cumsum(axis=1)
+    totals = below[:, [np.searchsorted(grid.input, 1) - 1]]
+    below -= totals * grid.input
+    above = totals - below
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = (below.imag / below.real - above.imag / above.real) ** 2 * below.real * above.real
+    gains = np.where((histograms.real > 0) & (above.real > 0), gains, 0)
+    cells = np.where(gains.any(axis=1), gains.argmax(axis=1), -1)
+    return zip(totals.ravel().tolist(), cells.tolist(), below[range(len(nodes)), cells].tolist())
+
+
+def _split_node(
+    grid: _Grid,
+    node: int,
+    histogram: np.ndarray,
+    levels_left: int,
+    total: complex,
+    cell: int,
+    left: complex,
+) -> list[tuple]:
+    """The node with its best split; at the last level its leaves too."""
     if not total.real:
         # Of very few rows a bootstrap may draw none. Such a tree has no say.
         return []
-    below = running - total * grid.input
-    cells = np.flatnonzero((histogram.real > 0) & (below.real < total.real))
-    left = below[cells]
-    right = total - left
-    left_mean, right_mean = left.imag / left.real, right.imag / right.real
-    gains = (left_mean - right_mean) ** 2 * left.real * right.real
     itself = (node, total.imag / total.real)
-    if not levels_left or not gains.any():
+    if not levels_left or cell < 0:
         return [itself]
-    best = gains.argmax()
-    cell, children = cells[best], (2 * node, 2 * node + 1)
-    itself += (grid.input[cell], grid.bound[cell], *children)
+    right, children = total - left, (2 * node, 2 * node + 1)
+    itself += (grid.input.item(cell), grid.bound.item(cell), *children)
     if levels_left == 1:
-        return [itself, *zip(children, (left_mean[best], right_mean[best]))]
-    lighter = children[int(right.real[best] < left.real[best])]
-    return [(*itself, cell, lighter, histogram.tobytes())]
+        return [itself, *zip(children, (left.imag / left.real, right.imag / right.real))]
+    return [(*itself, cell, children[right.real < left.real], histogram.tobytes())]
 
 
 def _descend(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,21 +43,25 @@ def count_values(train: DataFrame) -> DataFrame:
     they sort by number.
     """
 
-    def cell(name: str) -> Column:
-        def value_if(applies: bool, kind: str) -> Column:
-            return (F.col(name) if applies else F.lit(None)).cast(kind)
+    def cell(position: int, name: str) -> Column:
+        def value_if(kind: str) -> Column:
+            return (F.col(name) if kind == _kind(name) else F.lit(None)).cast(kind)
 
         return F.struct(
-            F.lit(name).alias("input_name"),
-            value_if(name in NUMERIC_INPUTS, "double").alias("number"),
-            value_if(name in CATEGORY_INPUTS, "string").alias("category"),
-            value_if(INPUTS[name].dataType == BIGINT, "bigint").alias("category_id"),
+            F.lit(position).alias("input"),
+            value_if("double").alias("number"),
+            value_if("string").alias("category"),
+            value_if("bigint").alias("category_id"),
         )
 
+    # Names and ids become text only after counting, once per value instead of once per game.
+    input_name = F.get(F.lit(INPUTS.names), "input").alias("input_name")
+    category = F.coalesce("category", F.col("category_id").cast("string")).alias("category")
     return materialize(
-        train.select(F.inline(F.array(*map(cell, INPUTS.names))), LABEL)
-        .groupBy("input_name", "number", "category", "category_id")
+        train.select(F.inline(F.array(*starmap(cell, enumerate(INPUTS.names)))), LABEL)
+        .groupBy("input", "number", "category", "category_id")
         .agg(F.count("*").alias("games"), F.sum(LABEL).alias("people"))
+        .select(input_name, "number", category, "category_id", "games", "people")
     )
 
 
@@ -149,12 +153,20 @@ class Encoding:
         encoded = self.fill_numbers(games)
         for name in CATEGORY_INPUTS:
             values = (F.col(column).alias(f"{name}_{column}") for column in known.columns[2:])
-            of_input = known.where(F.col("input_name") == name).select("category", *values)
+            category = F.col("category").try_cast(_kind(name)).alias("category")
+            of_input = known.where(F.col("input_name") == name).select(category, *values)
             if self.category_counts[name] <= MAX_BROADCAST_CATEGORIES:
                 of_input = F.broadcast(of_input)
-            keyed = encoded.withColumn("category", self._filled(name, "string"))
+            keyed = encoded.withColumn("category", self._filled(name, _kind(name)))
             encoded = keyed.join(of_input, "category", "left").drop("category")
         return encoded
 
     def _filled(self, name: str, kind: str) -> Column:
-        return F.coalesce(F.col(name).cast(kind), F.lit(self.fills[name]))
+        return F.coalesce(F.col(name).cast(kind), F.lit(self.fills[name]).cast(kind))
+
+
+def _kind(name: str) -> str:
+    """The type in which an input's values are counted and looked up."""
+    if name in NUMERIC_INPUTS:
+        return "double"
+    return "bigint" if INPUTS[name].dataType == BIGINT else "string"

@@ -1,5 +1,6 @@
 """Training, evaluating and publishing, checked by held-out accuracy, round trips and numpy."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from gatecast.plans.models.learners import Forest, Ridge
 from gatecast.plans.models.training import AttendanceModel, train_model, train_models
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES, FORECASTS, MODEL_PREDICTIONS
-from tests.builders import NOON, frame, tuples
+from tests.builders import NOON, frame, stored, tuples
 from tests.comparing import by_game, rmse
 
 
@@ -236,3 +237,15 @@ def test_models_trained_together_learn_their_encoding_once(spark, splits, monkey
 
     forest, ridge = (AttendanceModel.load(folder, each.name).encoding for each in (Forest, Ridge))
     assert len(learned) == 1 and tuples(forest.categories) == tuples(ridge.categories) != []
+
+
+def test_ids_are_looked_up_exactly_without_becoming_text(spark, capsys):
+    teams = [2**62, 2**62 + 1, 2**62 + 1, -3, None]
+    rows = [dict(game_id=n, home_team_id=team, attendance=10) for n, team in enumerate(teams)]
+    games = stored(spark, FEATURES, rows)
+
+    encoded = Encoding.learn(games).apply(games)
+
+    assert list(by_game(encoded).home_team_id_index) == [1, 2, 2, 0, 2]
+    encoded.explain()
+    assert not re.search(r"_id#\d+L as string", capsys.readouterr().out)

@@ -141,3 +141,24 @@ def test_deep_trees_predict_as_if_walked_and_test_each_threshold_once(games):
     assert list(found.leaves) == [(walk(0, row) + walk(1, row)) / 2 for row in found[INPUTS].values]
     thresholds = means._arrays.value[3]
     assert len(thresholds) == len({(node.input, node.threshold) for node in by_place.values()})
+
+
+def test_the_splits_of_many_nodes_are_found_in_one_search(monkeypatch):
+    grid, search, searches = trees._Grid.of([np.arange(2.0)]), trees._best_splits, []
+    monkeypatch.setattr(trees, "_best_splits", lambda *given: searches.append(1) or search(*given))
+    histograms = [[1 + 1j, 1 + 9j, 1 + 9j], [1 + 2j, 3 + 6j, 1 + 8j], [1 + 4j, 0, 2 + 8j], [0] * 3]
+    roots = [(n, 0, 1, np.array(each, complex).tobytes()) for n, each in enumerate(histograms)]
+
+    [grown] = trees._split(grid, 1, trees._batched(roots, trees._HISTOGRAMS))
+
+    found = grown.select(["tree", "node", "mean", "threshold"]).to_pylist()
+    assert [tuple(row.values()) for row in found] == [
+        (0, 1, 19 / 3, 0.0),
+        (0, 2, 1.0, None),
+        (0, 3, 9.0, None),
+        (1, 1, 3.2, 1.0),
+        (1, 2, 2.0, None),
+        (1, 3, 8.0, None),
+        (2, 1, 4.0, None),
+    ]
+    assert len(searches) == 1
