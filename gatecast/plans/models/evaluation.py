@@ -54,14 +54,14 @@ def predict_splits(
     split_names: Sequence[str],
     carried: Sequence[str] = CARRIED_COLUMNS,
 ) -> DataFrame:
-    """Every model's predictions for the given splits, computed once, as one table."""
+    """Every model's predictions for the given splits as one table, made anew at each reading."""
     games = read_splits(splits, split_names)
     columns = ["split_name", *(name for name in carried if name in games.columns)]
     parts = (
         model.predict(games).select(F.lit(name).alias("model_name"), *columns, "pred_attendance")
         for name, model in models.items()
     )
-    return materialize(reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def evaluate_models(
@@ -71,7 +71,7 @@ def evaluate_models(
     loaded = load_models(models, names)
     skipped = [name for name in names if name not in loaded]
     with scratch_scope(output.spark), output.commit(skipped_models=skipped) as commit:
-        predictions = predict_splits(loaded, splits, [VALID, TEST])
+        predictions = materialize(predict_splits(loaded, splits, [VALID, TEST]))
         widths = materialize(scoring.half_widths(predictions))
         brief = predictions.drop(*(set(CARRIED_COLUMNS) - set(BRIEF_COLUMNS)))
         intervals = scoring.with_intervals(split_rows(predictions, TEST), widths)

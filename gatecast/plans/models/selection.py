@@ -15,7 +15,7 @@ from gatecast.plans.models.forecasting import PUBLISHED_SUFFIX, publish, write_f
 from gatecast.plans.models.scoring import BY_MODEL, error_metrics
 from gatecast.plans.models.training import AttendanceModel
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.scratch import scratch_scope
+from gatecast.sources.scratch import materialize, scratch_scope
 
 
 def rank_for_production(predictions: DataFrame) -> DataFrame:
@@ -29,13 +29,17 @@ def rank_for_production(predictions: DataFrame) -> DataFrame:
     - ``weekly_rmse_spread``, the standard deviation of its validation error from week to week, with
       each week weighted by its games.
 
-    The test split plays no part, so that it remains a fair check of the chosen model.
+    The test split plays no part, so that it remains a fair check of the chosen model. The
+    predictions are read once, so they need not be stored.
     """
-    valid = split_rows(predictions, VALID)
-    in_train = error_metrics(split_rows(predictions, TRAIN), BY_MODEL)
-    overall = error_metrics(valid, BY_MODEL)
-    by_week = valid.withColumn("week", F.trunc("game_date", "week"))
-    weekly = error_metrics(by_week, [*BY_MODEL, "week"])
+    # Every game counts for its whole split, and a validation game for its week too.
+    whole, week = F.lit(None).cast("date"), F.trunc("game_date", "week")
+    spans = F.when(F.col("split_name") == VALID, F.array(whole, week)).otherwise(F.array(whole))
+    spanned = predictions.select("*", F.posexplode_outer(spans).alias("by_week", "week"))
+    figures = materialize(error_metrics(spanned, [*BY_MODEL, "split_name", "by_week", "week"]))
+    of_splits = figures.where("by_week = 0").drop("by_week", "week")
+    in_train, overall = split_rows(of_splits, TRAIN), split_rows(of_splits, VALID)
+    weekly = figures.where("by_week = 1")
 
     mean = F.sum(F.col("games") * F.col("rmse")) / F.sum("games")
     mean_square = F.sum(F.col("games") * F.col("rmse") ** 2) / F.sum("games")

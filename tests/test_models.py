@@ -7,6 +7,8 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gatecast.operators.keys import DuplicateKeyError
 from gatecast.plans.features.queries import export_time_splits
@@ -249,3 +251,26 @@ def test_ids_are_looked_up_exactly_without_becoming_text(spark, capsys):
     assert list(by_game(encoded).home_team_id_index) == [1, 2, 2, 0, 2]
     encoded.explain()
     assert not re.search(r"_id#\d+L as string", capsys.readouterr().out)
+
+
+def test_selection_predicts_each_game_once_and_stores_no_prediction(
+    spark, splits, models, monkeypatch
+):
+    predict, predicted = AttendanceModel.predict, spark.sparkContext.accumulator(0)
+    write, written = DataFrameWriter.parquet, []
+    counted = F.udf(lambda value: predicted.add(1) or value, "double").asNondeterministic()
+
+    def watched_predict(model, games):
+        return predict(model, games).withColumn("pred_attendance", counted("pred_attendance"))
+
+    def watched_write(writer, path):
+        write(writer, path)
+        written.extend(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(AttendanceModel, "predict", watched_predict)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    selection.select_model([Ridge.name], splits, models, TableFolder.scratch(spark))
+
+    sizes = splits.notes["split_sizes"]
+    assert predicted.value == sizes[TRAIN] + sizes[VALID]
+    assert "pred_attendance" not in written
