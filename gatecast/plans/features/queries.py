@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatecast.parallel import in_parallel
 from gatecast.plans.features import form, ratings, splits, table, upcoming
 from gatecast.plans.features.form import MODEL_SEASON, Period
 from gatecast.plans.ingest.load import load_documents
 from gatecast.sources.folders import TableFolder
+from gatecast.sources.scratch import materialize
 
 # The first day whose games count as not played yet, unless a query is given another.
 AS_OF = date(2025, 10, 20)
@@ -48,9 +50,13 @@ def feature_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the documents, refresh the features, and return the games that differ as a result."""
     tables = TableFolder(spark, data_dir)
     warehouse = TableFolder.scratch(spark, seed=tables)
-    load_documents(tables, warehouse)
-    refreshed = table.rebuild_features(warehouse, warehouse)
-    return table.feature_changes(table.game_features(tables), refreshed)
+    # Stored first, so that no task builds the earlier features and compares them at the same time.
+    before, _ = in_parallel(
+        spark,
+        lambda: materialize(table.game_features(tables).select("game_id", *table.WATCHED_COLUMNS)),
+        lambda: load_documents(tables, warehouse),
+    )
+    return table.feature_changes(before, table.rebuild_features(warehouse, warehouse))
 
 
 def upcoming_game_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

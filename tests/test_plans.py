@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatecast.operators.lookups import join_lookup
 from gatecast.plans import star
+from gatecast.plans.features import queries as features
 from gatecast.plans.ingest import queries as ingest
 from gatecast.plans.ingest.documents import read_parsed
 from gatecast.plans.ingest.weather import with_game_weather
@@ -121,3 +122,15 @@ def test_games_are_joined_with_their_details_before_they_carry_names(
 
     by_game = re.findall(r"\) Sort\b.*\n(Input .*)\nArguments: \[game_id", plan)
     assert by_game and not any("venue_name" in columns for columns in by_game)
+
+
+def test_features_are_compared_apart_from_the_tasks_that_build_them(
+    large_cluster, awkward_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(features, "load_documents", lambda *_: None)
+
+    changes = features.feature_changes_after_load(large_cluster, awkward_dir)
+
+    plan = plan_of(changes)
+    assert len(re.findall(r"\) Sort\b", plan)) == 2 and "Aggregate" not in plan
+    assert changes.isEmpty()
