@@ -47,9 +47,10 @@ def with_nearest_reading(
 
     Only the readings on either side of the start of an event's hour can be its best. The series are
     cut into days, days that no event needs are dropped, and each of the others gives up just those
-    two readings for each hour in demand. Revisions are settled among these alone, in an aggregate
-    that is reduced before its shuffle. Whole days only stream past a hash table of the hours in
-    demand, so no task sorts them. ``events`` is read more than once.
+    two readings for each hour in demand, or only the later if it lies within that hour. Revisions
+    are settled among these alone, in an aggregate that is reduced before its shuffle. Whole days
+    only stream past a hash table of the hours in demand, so no task sorts them. ``events`` is read
+    more than once.
     """
     if not timedelta(0) <= reach <= timedelta(hours=12):
         raise ValueError("The reach must be from 0 through 12 hours.")
@@ -71,19 +72,11 @@ def with_nearest_reading(
         .join(demand, [*place, "_day"])
     )
 
-    def neighbour(time: Column) -> Column:
-        """The day's first reading at that time, behind a rank that is greatest for the best."""
-        reading = F.get(listed, (F.array_position(listed[reading_time], time) - 1).cast("int"))
-        rank = F.struct((-F.abs(time - F.col("_hour"))).alias("closeness"), *version)
-        return F.when(time.isNotNull(), F.struct(rank.alias("rank"), reading.alias("reading")))
-
-    before = F.array_max(F.filter(listed[reading_time], lambda time: time < F.col("_hour")))
-    since = F.array_min(F.filter(listed[reading_time], lambda time: time >= F.col("_hour")))
-    sides = {"_before": before, "_since": since}
+    sides = ["_before", "_since"]
     # The aggregate sorts its input, so the two readings are picked out before it and not inside it.
     neighbours = (
-        daily.withColumns(sides)
-        .select(*key, *(neighbour(F.col(side)).alias(side) for side in sides))
+        _with_neighbours(daily, version, reading_time)
+        .select(*key, *sides)
         .groupBy(*key)
         .agg(F.array_compact(F.array(*map(F.max, sides))).alias("_sides"))
     )
@@ -91,8 +84,30 @@ def with_nearest_reading(
     def ranked(side: Column) -> Column:
         reading = side["reading"]
         for name in version:
-            reading = reading.withField(name, side["rank"][name])
+            reading = reading.withField(name, side[name])
         return F.struct(remoteness(moment, reading[reading_time]), reading.alias("reading"))
 
     best = F.array_min(F.transform("_sides", ranked))["reading"]
     return join_lookup(slotted, neighbours, key).select(*events.columns, best.alias("reading"))
+
+
+def _with_neighbours(daily: DataFrame, version: Sequence[str], reading_time: str) -> DataFrame:
+    """Add ``_before`` and ``_since``: the day's readings next to ``_hour`` that could be best."""
+    listed, hour = F.col("readings"), F.col("_hour")
+    times = listed[reading_time]
+
+    def neighbour(time: Column) -> Column:
+        """The day's first reading at that time, behind fields that are greatest for the best."""
+        reading = F.get(listed, (F.array_position(times, time) - 1).cast("int"))
+        closeness = (-F.abs(time - hour)).alias("_closeness")
+        return F.when(time.isNotNull(), F.struct(closeness, *version, reading.alias("reading")))
+
+    before, since = F.col("_before"), F.col("_since")
+    # A reading within the hour beats all before it, whichever versions they have.
+    hour_is_empty = since.isNull() | ~in_same_hour(hour, since)
+    last_before = F.array_max(F.filter(times, lambda time: time < hour))
+    return (
+        daily.withColumn("_since", F.array_min(F.filter(times, lambda time: time >= hour)))
+        .withColumn("_before", F.when(hour_is_empty, last_before))
+        .withColumns({"_before": neighbour(before), "_since": neighbour(since)})
+    )

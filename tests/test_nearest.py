@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gatecast.operators.nearest import with_nearest_reading
+from gatecast.operators.nearest import _with_neighbours, with_nearest_reading
 from tests.builders import frame, tuples
 
 REACH = timedelta(hours=3)
@@ -80,6 +80,19 @@ def test_the_first_reading_in_the_latest_version_wins_but_only_at_its_own_time(s
     assert found == [(1, 2, None), (2, 2, None), (3, 1, 11)]
 
 
+def test_a_day_with_a_reading_in_the_hour_gives_up_no_earlier_one(spark):
+    hour = datetime(2025, 6, 2, 18)
+    early, within, late = (hour + timedelta(minutes=minutes) for minutes in (-1, 59, 60))
+    days = [[early, hour], [early, within], [early, late], [early]]
+    rows = [(version, hour, [(time,) for time in day]) for version, day in enumerate(days)]
+    columns = "version int, _hour timestamp_ntz, readings array<struct<time: timestamp_ntz>>"
+
+    picked = _with_neighbours(frame(spark, columns, rows), ["version"], "time")
+
+    found = tuples(picked, "version", "_before.reading.time", "_since.reading.time")
+    assert found == [(0, None, hour), (1, None, within), (2, early, late), (3, early, None)]
+
+
 def test_a_reach_beyond_two_days_is_refused(spark):
     with pytest.raises(ValueError, match="reach"):
         match(spark, [], [], timedelta(hours=13))
