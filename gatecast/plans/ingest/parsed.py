@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.operators.lookups import join_lookup
+from gatecast.operators.sizing import as_hash_table
 from gatecast.plans.ingest.documents import parse_landed
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEED_DOCS, SCHEDULE_DOCS, VENUE_DOCS, WEATHER_DOCS, Table
@@ -37,7 +38,11 @@ class ParsedDocuments:
         if (first_new := new.agg(F.min("doc_id")).first()[0]) is not None:
             # Ids are given on arrival, so this bound lets the scan skip the bodies in older files.
             parsed = self._parse(kind, new.where(F.col("doc_id") >= first_new), kept)
-        return parsed.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+        # Ids alone tell whether anything must be left out. Mostly nothing is, and no content moves.
+        ids = wanted.select("doc_id").distinct()
+        if not parsed.join(ids, "doc_id", "left_anti").count():
+            return parsed
+        return parsed.join(as_hash_table(ids, self._landing.size(kind)), "doc_id", "left_semi")
 
     def _parse(self, kind: Table, documents: DataFrame, kept: TableFolder) -> DataFrame:
         rows = parse_landed(self._landing, kind, documents)

@@ -1,15 +1,17 @@
 """Joins from game facts to the rest of the warehouse's star schema.
 
 There are no broadcast hints, because teams and venues grow with the data. Spark broadcasts a
-dimension while its measured size allows it; beyond that it shuffles, and splits hot keys.
+dimension while its measured size allows it; beyond that it shuffles, and splits hot keys. Either
+way games stream past a hash table of the dimension, so no task sorts them to give them their names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gatecast.operators.sizing import as_hash_table
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import DIM_DATE, DIM_TEAM, DIM_VENUE, FACT_GAME, FACT_WEATHER
+from gatecast.sources.schemas import DIM_DATE, DIM_TEAM, DIM_VENUE, FACT_GAME, FACT_WEATHER, Table
 
 # A game as people read it, with names in place of ids.
 GAME_COLUMNS = [
@@ -27,7 +29,7 @@ GAME_COLUMNS = [
 
 def with_calendar(games: DataFrame, warehouse: TableFolder, how: str = "inner") -> DataFrame:
     """Add ``game_date``, ``day_of_week`` and ``weekend_flag``."""
-    return games.join(warehouse.read(DIM_DATE).drop("holiday_flag"), "date_id", how)
+    return games.join(_dimension(warehouse, DIM_DATE).drop("holiday_flag"), "date_id", how)
 
 
 def teams_as(side: str, teams: DataFrame) -> DataFrame:
@@ -37,11 +39,11 @@ def teams_as(side: str, teams: DataFrame) -> DataFrame:
 
 def with_names(games: DataFrame, warehouse: TableFolder, how: str = "inner") -> DataFrame:
     """Add ``home_team``, ``away_team`` and everything known about the venue."""
-    teams = warehouse.read(DIM_TEAM)
+    teams = _dimension(warehouse, DIM_TEAM)
     return (
         games.join(teams_as("home_team", teams), "home_team_id", how)
         .join(teams_as("away_team", teams), "away_team_id", how)
-        .join(warehouse.read(DIM_VENUE), "venue_id", how)
+        .join(_dimension(warehouse, DIM_VENUE), "venue_id", how)
     )
 
 
@@ -61,3 +63,7 @@ def described_games(warehouse: TableFolder, details: DataFrame | None = None) ->
     if details is not None:
         games = games.join(details, "game_id", "left")
     return with_names(with_calendar(games, warehouse, "left"), warehouse, "left")
+
+
+def _dimension(warehouse: TableFolder, table: Table) -> DataFrame:
+    return as_hash_table(warehouse.read(table), warehouse.size(table))

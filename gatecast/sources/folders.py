@@ -106,6 +106,13 @@ class TableFolder:
         # The limit tells Spark that there are no rows, so it drops the joins with them.
         return self.spark.createDataFrame([], table.schema).limit(0)
 
+    def size(self, table: Table) -> int:
+        """The bytes of the table's files, upserts included; 0 if it does not exist yet."""
+        if not self.has(table):
+            return 0
+        root, stored = self._locate(table)
+        return sum(Location(self.spark, f"{root}/{part}").size() for part in stored.parts)
+
     def path(self, table: Table | str) -> str:
         """Where other tools find a table that was written whole."""
         root, stored = self._locate(_declared(table))

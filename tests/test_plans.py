@@ -124,6 +124,21 @@ def test_games_are_joined_with_their_details_before_they_carry_names(
     assert by_game and not any("venue_name" in columns for columns in by_game)
 
 
+@pytest.mark.parametrize(
+    ("threshold", "join"),
+    [("-1", "ShuffledHash"), ("100b", "ShuffledHash"), ("10MB", "BroadcastHash")],
+)
+def test_games_are_never_sorted_to_be_given_their_names(
+    spark, large_cluster, awkward_dir, plan_of, threshold, join
+):
+    large_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    games = star.described_games(TableFolder(large_cluster, awkward_dir))
+
+    assert re.findall(r"\) (\w+)Join\b", plan_of(games)) == 4 * [join]
+    assert tuples(games) == tuples(star.described_games(TableFolder(spark, awkward_dir)))
+
+
 def test_features_are_compared_apart_from_the_tasks_that_build_them(
     large_cluster, awkward_dir, plan_of, monkeypatch
 ):
