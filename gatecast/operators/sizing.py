@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that are being sorted take ten to twenty times the bytes that they have in Parquet.
+FILE_BYTES_PER_TASK = 8 * 1024**2
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -18,6 +22,17 @@ def as_hash_table(rows: DataFrame, file_bytes: int) -> DataFrame:
     return rows if file_bytes <= _broadcast_bytes(rows.sparkSession) else rows.hint("shuffle_hash")
 
 
+def spread_for_join(rows: DataFrame, key: Sequence[str], other_bytes: int) -> DataFrame:
+    """Deal ``rows`` out so that a join by a unique ``key`` takes more tasks for a larger table.
+
+    ``other_bytes`` is the size of that table's files. Spark shuffles it into at least as many
+    partitions as ``rows`` have, or not at all if they are few enough to broadcast.
+    """
+    tasks = ceil(other_bytes / FILE_BYTES_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *key) if tasks > cores else rows
+
+
 def _broadcast_bytes(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gatecast.operators.sizing import as_hash_table
+from gatecast.operators.sizing import as_hash_table, spread_for_join
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import DIM_DATE, DIM_TEAM, DIM_VENUE, FACT_GAME, FACT_WEATHER, Table
 
@@ -61,6 +61,7 @@ def described_games(warehouse: TableFolder, details: DataFrame | None = None) ->
     """
     games = warehouse.read(FACT_GAME)
     if details is not None:
+        details = spread_for_join(details, FACT_GAME.key, warehouse.size(FACT_GAME))
         games = games.join(details, "game_id", "left")
     return with_names(with_calendar(games, warehouse, "left"), warehouse, "left")
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gatecast.operators import sizing
 from gatecast.operators.lookups import join_lookup
 from gatecast.plans import star
 from gatecast.plans.features import queries as features
@@ -14,7 +15,7 @@ from gatecast.plans.ingest.weather import with_game_weather
 from gatecast.plans.reports import queries as reports
 from gatecast.plans.reports.views import Selection
 from gatecast.sources.folders import TableFolder
-from gatecast.sources.schemas import FACT_WEATHER, WEATHER_DOCS
+from gatecast.sources.schemas import FACT_GAME, FACT_WEATHER, WEATHER_DOCS
 from gatecast.sources.scratch import materialize
 from tests.builders import NOON, frame, stored, tuples
 
@@ -139,6 +140,19 @@ def test_games_are_never_sorted_to_be_given_their_names(
     assert tuples(games) == tuples(star.described_games(TableFolder(spark, awkward_dir)))
 
 
+def test_more_stored_games_meet_their_details_in_more_tasks(large_cluster, data_dir, monkeypatch):
+    tables = TableFolder(large_cluster, data_dir)
+    monkeypatch.setattr(star, "with_calendar", lambda games, *_: games)
+    monkeypatch.setattr(star, "with_names", lambda games, *_: games)
+    expected = tuples(star.described_games(tables, tables.read(FACT_WEATHER)))
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", tables.size(FACT_GAME) // 150)
+
+    games = star.described_games(tables, tables.read(FACT_WEATHER))
+
+    assert games.rdd.getNumPartitions() >= 150
+    assert tuples(games) == expected
+
+
 def test_features_are_compared_apart_from_the_tasks_that_build_them(
     large_cluster, awkward_dir, plan_of, monkeypatch
 ):
