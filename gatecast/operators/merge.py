@@ -8,15 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.operators.ordered import row_numbers
+from gatecast.operators.sizing import spread_for_join
 
 
-def overlay(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def overlay(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], stored_bytes: int = 0
+) -> DataFrame:
     """The stored rows, with incoming rows added or put in their place whole, nulls included.
 
     Only the incoming keys take part in the join. While they are few enough for Spark to
-    broadcast, the stored table is not shuffled. Without a key all incoming rows are added.
+    broadcast, the stored table is not shuffled. Beyond that the join's tasks grow in number with
+    ``stored_bytes``, the size of the table's files. Without a key all incoming rows are added.
     """
-    untouched = stored.join(incoming.select(*key), list(key), "left_anti") if key else stored
+    untouched = stored
+    if key:
+        touched = spread_for_join(incoming.select(*key), key, stored_bytes)
+        untouched = stored.join(touched, list(key), "left_anti")
     return untouched.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import round_half_even
 from gatecast.operators.nearest import in_same_hour, with_nearest_reading
+from gatecast.operators.sizing import spread_for_join
 from gatecast.plans.ingest.documents import DOCUMENT_ORDER, parse_landed, read_parsed
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import DIM_VENUE, FACT_GAME, FACT_WEATHER, WEATHER_DOCS
@@ -90,6 +91,7 @@ def backfill_weather(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
     Returns what was found for each such game, which is also kept as ``weather_backfill``.
     """
     measured = warehouse.read(FACT_WEATHER).dropna(how="all", subset=MEASURES)
+    measured = spread_for_join(measured.select("game_id"), FACT_GAME.key, warehouse.size(FACT_GAME))
     games = (
         warehouse.read(FACT_GAME)
         .join(measured, "game_id", "left_anti")

@@ -198,7 +198,8 @@ class Commit:
             earlier = replace(stored, parts=stored.parts[1:]).scan(spark, root, table.schema)
             self._write(table, overlay(earlier, changes, table.key), on_top_of=stored.parts[:1])
         else:
-            self.rewrite(table, overlay(self.folder.read_or_empty(table), changes, table.key))
+            earlier = self.folder.read_or_empty(table)
+            self.rewrite(table, overlay(earlier, changes, table.key, self.folder.size(table)))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Like ``replace``, but each key keeps what it has in columns that are not declared."""

@@ -51,7 +51,10 @@ class StoredTable:
             spark.read.load(f"{root}/{part}", self.file_format, schema, **options)
             for part in self.parts
         )
-        return overlay(base, self._combine(upserts), self.key) if upserts else base
+        if not upserts:
+            return base
+        base_bytes = Location(spark, f"{root}/{self.parts[0]}").size()
+        return overlay(base, self._combine(upserts), self.key, base_bytes)
 
     def undeclared(self, spark: SparkSession, root: str, table: Table) -> DataFrame:
         """The key, and every other column of the first part's files that ``table`` lacks."""

@@ -153,6 +153,42 @@ def test_more_stored_games_meet_their_details_in_more_tasks(large_cluster, data_
     assert tuples(games) == expected
 
 
+def test_a_backfill_searches_and_rewrites_larger_tables_in_more_tasks(
+    spark, large_cluster, awkward_dir, plan_of, monkeypatch
+):
+    expected = tuples(ingest.backfill_missing_weather(spark, awkward_dir))
+    tables = TableFolder(large_cluster, awkward_dir)
+    smaller = min(tables.size(FACT_GAME), tables.size(FACT_WEATHER))
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", smaller // 150)
+    frames, plans = type(tables.read(FACT_GAME)), []
+    writer = frames.write.fget
+
+    def explained_writer(rows):
+        plans.append(plan_of(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frames, "write", property(explained_writer))
+
+    found = ingest.backfill_missing_weather(large_cluster, awkward_dir)
+
+    tasks = re.findall(r"hashpartitioning\(game_id#\w+, (\d+)\)", "".join(plans))
+    assert len(tasks) == 4 and min(map(int, tasks)) >= 150
+    assert tuples(found) == expected
+
+
+def test_a_large_table_is_not_shuffled_to_meet_a_few_upserts(spark, data_dir, plan_of, monkeypatch):
+    tables = TableFolder(spark, data_dir)
+    warehouse = TableFolder.scratch(spark, seed=tables)
+    for _ in range(2):
+        with warehouse.commit() as commit:
+            commit.upsert(FACT_WEATHER, tables.read(FACT_WEATHER).limit(1))
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", 1)
+
+    plan = plan_of(warehouse.read(FACT_WEATHER))
+
+    assert "BroadcastHashJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_features_are_compared_apart_from_the_tasks_that_build_them(
     large_cluster, awkward_dir, plan_of, monkeypatch
 ):
