@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,22 +60,25 @@ def merge_venues(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return merge(stored, venues, DIM_VENUE.key, fill=LOCATION)
 
 
-def write_dimension(commit: Commit, table: Table, merged: DataFrame, above: int = 0) -> DataFrame:
+def write_dimension(
+    commit: Commit, table: Table, merged: DataFrame, highest_id: int | None = None
+) -> DataFrame:
     """Upsert those merged rows that are new, with an id, or changed. Returns the whole dimension.
 
     If there are none, nothing is written. The stored names and ids must be unique either way.
+    New ids follow ``highest_id``, the highest in use, which is by default the highest stored.
     """
     stored = commit.folder.read_or_empty(table)
-    changes, highest, _ = in_parallel(
+    changes, _ = in_parallel(
         commit.folder.spark,
         lambda: materialize(merged.subtract(stored)),
-        lambda: stored.agg(F.max(table.surrogate_id)).first()[0],
         lambda: require_unique(stored, table.unique_keys, table.name),
     )
     if commit.folder.find(table) and changes.isEmpty():
         return stored
-    taken = max(highest or 0, above)
-    commit.upsert(table, assign_ids(changes, table.surrogate_id, table.key, above=taken))
+    if highest_id is None:
+        highest_id = _highest_stored_ids(commit, table)[table.surrogate_id]
+    commit.upsert(table, assign_ids(changes, table.surrogate_id, table.key, above=highest_id))
     return commit.read(table)
 
 
@@ -90,10 +94,12 @@ class Dimensions:
     def write(cls, commit: Commit, entries: DataFrame, league: str = DEFAULT_LEAGUE) -> Dimensions:
         """Merge all the entries, not only each game's last, into the three dimensions."""
         stored = commit.folder.read_or_empty
-        used = _highest_ids_in_games(commit)
+        known = _highest_stored_ids(commit, DIM_DATE, DIM_TEAM, DIM_VENUE)
+        used = _highest_ids_in_games(commit, known)
 
         def write(table: Table, merged: DataFrame) -> DataFrame:
-            return write_dimension(commit, table, merged, above=used[table.surrogate_id])
+            highest_id = max(known[table.surrogate_id], used[table.surrogate_id])
+            return write_dimension(commit, table, merged, highest_id)
 
         return cls(
             *in_parallel(
@@ -115,17 +121,33 @@ class Dimensions:
         )
 
 
-def _highest_ids_in_games(commit: Commit) -> dict[str, int]:
+def _highest_stored_ids(commit: Commit, *tables: Table) -> dict[str, int]:
+    """The highest id of each dimension, and 0 at least, by the name of its id column."""
+    ids = (commit.folder.read_or_empty(table).select(table.surrogate_id) for table in tables)
+    listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids)
+    highest = (F.greatest(F.max(name), F.lit(0)).alias(name) for name in listed.columns)
+    return listed.agg(*highest).first().asDict()
+
+
+def _highest_ids_in_games(commit: Commit, known: dict[str, int]) -> dict[str, int]:
     """A stored game may use an id that has no dimension row. A new row must not take that id.
 
     Loads only add ids that do have a row, so the games are searched once and the result is noted.
+    It is never below the ``known`` ids, so the scan can skip all files that have none above them.
     """
     if "highest_ids_in_games" in commit.folder.notes:
         return commit.folder.notes["highest_ids_in_games"]
-    highest = commit.folder.read_or_empty(FACT_GAME).agg(
+    beyond = commit.folder.read_or_empty(FACT_GAME).where(
+        (F.col("date_id") > known["date_id"])
+        | (F.col("home_team_id") > known["team_id"])
+        | (F.col("away_team_id") > known["team_id"])
+        | (F.col("venue_id") > known["venue_id"])
+    )
+    highest = beyond.agg(
         F.max("date_id").alias("date_id"),
         F.max(F.greatest("home_team_id", "away_team_id")).alias("team_id"),
         F.max("venue_id").alias("venue_id"),
     )
-    commit.notes["highest_ids_in_games"] = highest.fillna(0).first().asDict()
+    found = highest.fillna(0).first()
+    commit.notes["highest_ids_in_games"] = {name: max(found[name], known[name]) for name in known}
     return commit.notes["highest_ids_in_games"]

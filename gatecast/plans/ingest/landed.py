@@ -32,9 +32,11 @@ class Landed:
     unreadable: DataFrame
 
     @classmethod
-    def read(cls, landing: TableFolder, warehouse: TableFolder) -> Landed:
+    def read(
+        cls, landing: TableFolder, warehouse: TableFolder, digest: str | None = None
+    ) -> Landed:
         """All documents, of which only those that are new to the warehouse have to be parsed."""
-        parsed = ParsedDocuments(landing, warehouse)
+        parsed = ParsedDocuments(landing, warehouse, digest)
         return cls.of(*in_parallel(landing.spark, *(partial(parsed.read, kind) for kind in KINDS)))
 
     @classmethod
@@ -77,9 +79,13 @@ class Landed:
         """The schedule rows that are not accepted, each with its ``reason``."""
         return staging.skipped_entries(self.schedules, self.results)
 
-    def rejects(self) -> DataFrame:
-        """Every unreadable document and every entry that is not accepted, with the reason."""
-        entries = self.skipped().select(F.lit(SCHEDULE_DOCS.name).alias("source_table"), "*")
+    def rejects(self, skipped: DataFrame | None = None) -> DataFrame:
+        """Every unreadable document and every entry that is not accepted, with the reason.
+
+        Pass the ``skipped`` entries if they have been worked out already.
+        """
+        skipped = (self.skipped() if skipped is None else skipped).drop("fetched_at")
+        entries = skipped.select(F.lit(SCHEDULE_DOCS.name).alias("source_table"), "*")
         marks = {"entry_no": F.lit(WHOLE_DOCUMENT), "reason": F.lit(UNREADABLE)}
         return entries.unionByName(self.unreadable.withColumns(marks), allowMissingColumns=True)
 

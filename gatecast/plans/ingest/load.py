@@ -67,7 +67,8 @@ def load_documents(
     also keeps in its notes.
     """
     with scratch_scope(warehouse.spark), warehouse.commit(backlog=None) as commit:
-        _load_batch(commit, _read_landed(landing, warehouse, options), options, batch_no=1)
+        landed = _read_landed(landing, warehouse, options)
+        _load_batch(commit, landed, materialize(landed.skipped()), options, batch_no=1)
     return warehouse.notes["counters"]
 
 
@@ -85,7 +86,8 @@ def load_backlog(
     documents are parsed. Returns all batches' counters.
     """
     edges = [datetime.min, *sorted(cutoffs), datetime.max]
-    backlog = repr((edges[1:-1], options, landed_digest(landing)))
+    digest = landed_digest(landing)
+    backlog = repr((edges[1:-1], options, digest))
     finished = warehouse.notes["finished_batch"] if warehouse.notes.get("backlog") == backlog else 0
     if finished == len(edges) - 1:
         log.info("All %d batches are loaded already.", finished)
@@ -93,12 +95,14 @@ def load_backlog(
 
     fetched_at = F.col("fetched_at")
     with scratch_scope(warehouse.spark):
-        landed = _read_landed(landing, warehouse, options).settled()
+        landed = _read_landed(landing, warehouse, options, digest).settled()
+        skipped = materialize(landed.skipped().where(fetched_at >= utc_literal(edges[finished])))
         for batch_no in range(finished + 1, len(edges)):
             start, end = utc_literal(edges[batch_no - 1]), utc_literal(edges[batch_no])
-            schedules = landed.schedules.where((fetched_at >= start) & (fetched_at < end))
+            in_batch = (fetched_at >= start) & (fetched_at < end)
+            batch = replace(landed, schedules=landed.schedules.where(in_batch))
             with warehouse.commit(backlog=backlog, finished_batch=batch_no) as commit:
-                _load_batch(commit, replace(landed, schedules=schedules), options, batch_no)
+                _load_batch(commit, batch, skipped.where(in_batch), options, batch_no)
     return warehouse.notes["counters"]
 
 
@@ -129,11 +133,9 @@ def placed_games(landing: TableFolder, warehouse: TableFolder) -> DataFrame:
     return at_venue_coordinates(staging.last_entries(entries), venues)
 
 
-def with_entry_weather(
-    entries: DataFrame, stored_venues: DataFrame, weather: DataFrame
-) -> DataFrame:
-    """Add the weather at each entry's own start, where its venue lies once the load is merged."""
-    placed = at_venue_coordinates(entries, merge_venues(stored_venues, entries))
+def with_entry_weather(entries: DataFrame, venues: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the weather at each entry's own start, where the merged ``venues`` have its venue."""
+    placed = at_venue_coordinates(entries, venues)
     return with_game_weather(materialize(placed), weather).drop("reading")
 
 
@@ -156,31 +158,37 @@ def count_entries(loaded: DataFrame, skipped: DataFrame) -> DataFrame:
     )
 
 
-def _read_landed(landing: TableFolder, warehouse: TableFolder, options: LoadOptions) -> Landed:
+def _read_landed(
+    landing: TableFolder, warehouse: TableFolder, options: LoadOptions, digest: str | None = None
+) -> Landed:
     if options.scope == LoadScope():
-        return Landed.read(landing, warehouse)
+        return Landed.read(landing, warehouse, digest)
     return Landed.read_scope(landing, warehouse, options.scope, options.fallback_coordinates)
 
 
-def _load_batch(commit: Commit, landed: Landed, options: LoadOptions, batch_no: int) -> None:
+def _load_batch(
+    commit: Commit, landed: Landed, skipped: DataFrame, options: LoadOptions, batch_no: int
+) -> None:
     """Write one batch into a commit. Batches after the first add to the load's own records."""
     warehouse = commit.folder
     record = commit.replace if batch_no == 1 else commit.upsert
+    if batch_no > 1:
+        # Unreadable feeds, venues and weather belong to no batch; the first has recorded them.
+        landed = replace(landed, unreadable=landed.unreadable.limit(0))
     entries = located_entries(
         landed.schedules, landed.results, landed.locations, options.fallback_coordinates
     )
-    stored_venues = warehouse.read_or_empty(DIM_VENUE)
-    dimensions, weathered, _ = in_parallel(
+    dimensions, _ = in_parallel(
         warehouse.spark,
         lambda: Dimensions.write(commit, entries, options.league),
-        lambda: materialize(with_entry_weather(entries, stored_venues, landed.weather)),
-        lambda: record(REJECTS, landed.rejects()),
+        lambda: record(REJECTS, landed.rejects(skipped)),
     )
 
+    weathered = materialize(with_entry_weather(entries, dimensions.venues, landed.weather))
     games = materialize(staging.last_entries(weathered))
     counted, *_ = in_parallel(
         warehouse.spark,
-        lambda: count_entries(weathered, landed.skipped()).first().asDict(),
+        lambda: count_entries(weathered, skipped).first().asDict(),
         lambda: commit.upsert(FACT_GAME, dimensions.game_facts(games)),
         lambda: commit.upsert(FACT_WEATHER, games),
         lambda: record(LOADED_GAMES, games.withColumn("batch_no", F.lit(batch_no))),

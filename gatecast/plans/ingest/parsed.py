@@ -18,10 +18,15 @@ KINDS = (SCHEDULE_DOCS, FEED_DOCS, VENUE_DOCS, WEATHER_DOCS)
 
 
 class ParsedDocuments:
-    """What has been parsed of one landing folder, kept under ``_parsed`` in another folder."""
+    """What has been parsed of one landing folder, kept under ``_parsed`` in another folder.
 
-    def __init__(self, landing: TableFolder, keeper: TableFolder):
+    A caller that has the current ``landed_digest`` may pass it. Documents that were all parsed
+    under the same digest are then not compared with the landed ones id by id.
+    """
+
+    def __init__(self, landing: TableFolder, keeper: TableFolder, digest: str | None = None):
         self._landing = landing
+        self._digest = digest
         self._folder = keeper.subfolder(f"_parsed/{sha1(landing.root.encode()).hexdigest()[:16]}")
 
     def read(self, kind: Table, requests: DataFrame | None = None) -> DataFrame:
@@ -30,10 +35,13 @@ class ParsedDocuments:
         if requests is not None:
             wanted = join_lookup(wanted, requests.distinct(), requests.columns, "left_semi")
         kept = self._folder.subfolder(kind.name)
+        digest = self._digest if requests is None else None
         if not kept.version:
-            return self._parse(kind, wanted, kept)
+            return self._parse(kind, wanted, kept, digest)
 
         parsed = kept.read(kind.name)
+        if digest and digest == kept.notes.get("digest"):
+            return parsed
         new = wanted.join(parsed.select("doc_id").distinct(), "doc_id", "left_anti")
         if (first_new := new.agg(F.min("doc_id")).first()[0]) is not None:
             # Ids are given on arrival, so this bound lets the scan skip the bodies in older files.
@@ -44,9 +52,11 @@ class ParsedDocuments:
             return parsed
         return parsed.join(as_hash_table(ids, self._landing.size(kind)), "doc_id", "left_semi")
 
-    def _parse(self, kind: Table, documents: DataFrame, kept: TableFolder) -> DataFrame:
+    def _parse(
+        self, kind: Table, documents: DataFrame, kept: TableFolder, digest: str | None = None
+    ) -> DataFrame:
         rows = parse_landed(self._landing, kind, documents)
-        with kept.commit() as commit:
+        with kept.commit(digest=digest) as commit:
             commit.upsert(Table(kind.name, rows.schema.toNullable()), rows)
         return kept.read(kind.name)
 

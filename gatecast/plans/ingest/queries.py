@@ -83,7 +83,8 @@ def load_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     landed = Landed.read(tables, TableFolder.scratch(spark))
     entries = load.located_entries(landed.schedules, landed.results, landed.locations)
-    loaded = load.with_entry_weather(entries, tables.read(DIM_VENUE), landed.weather)
+    venues = dimensions.merge_venues(tables.read(DIM_VENUE), entries)
+    loaded = load.with_entry_weather(entries, venues, landed.weather)
     return load.count_entries(loaded, landed.skipped())
 
 

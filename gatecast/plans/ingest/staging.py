@@ -87,6 +87,6 @@ def skipped_entries(schedules: DataFrame, results: DataFrame) -> DataFrame:
     )
     return (
         join_lookup(schedules, feeds, ["game_id"])
-        .select("doc_id", "entry_no", "game_id", reason.alias("reason"))
+        .select("doc_id", "entry_no", "fetched_at", "game_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -44,6 +44,23 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """The physical plans of all that the test writes or takes a first row of, in any thread."""
+    frames, plans = type(spark.range(0)), []
+
+    def recorded(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    monkeypatch.setattr(frames, "first", recorded(frames.first))
+    return plans
+
+
 @pytest.fixture
 def small_groups_are_hot(monkeypatch):
     """Let a few dozen rows count as a hot group, so that small tests reach the slicing."""

@@ -1,6 +1,7 @@
 """The load as a whole: what it writes, what it leaves alone, and how it fails and resumes."""
 
 import json
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -203,6 +204,41 @@ def test_a_backlog_resumes_after_a_half_written_batch(spark, source, loaded, mon
     assert tuples(reopened.read(load.LOADED_GAMES)) == [(1, 1), (2, 2), (5, 2)]
 
 
+def test_batches_do_not_repeat_what_they_have_in_common(spark, source, plans_run):
+    load_backlog(source, TableFolder.scratch(spark, seed=source), [LATER])
+
+    def times(step):
+        return sum(bool(re.search(step, plan)) for plan in plans_run)
+
+    assert times("THEN no_feed") == 1
+    assert times(r"PushedFilters: .*Not\(EqualTo\(readable,true") == 1
+    assert times(r"key=\[venue_name.*max_by") == 2
+    assert times(r"PushedFilters: .*GreaterThan\(date_id,1\)") == 1
+
+
+def test_batches_account_for_odd_and_repeated_documents_as_one_load_does(spark, tmp_path):
+    # Made up for the test: responses that are missing, cut off or list nothing.
+    odd = {
+        "schedule_docs": [document(8, None, LATER), schedule(9)],
+        "feed_docs": [document(8, None, game_pk=3), feed(9, None)],
+        "venue_docs": [document(8, "{")],
+        "weather_docs": [document(8, "", LATER)],
+    }
+    landed = {name: 2 * [*docs, *odd[name]] for name, docs in LANDED.items()}
+    landing = TableFolder(spark, write_tables(tmp_path, **STORED, **landed))
+    whole, batched = (TableFolder.scratch(spark, seed=landing) for _ in range(2))
+
+    # The first batch is empty.
+    assert load_backlog(landing, batched, [NOON, LATER]) == load_documents(landing, whole)
+
+    rejects = batched.read(load.REJECTS)
+    assert rejects.columns == ["source_table", "doc_id", "entry_no", "game_id", "reason"]
+    assert tuples(rejects) == tuples(whole.read(load.REJECTS))
+    assert tuples(rejects.where("doc_id = 8"), "source_table") == [(name,) for name in sorted(odd)]
+    assert games_by_name(batched) == games_by_name(whole)
+    assert tuples(batched.read(FACT_WEATHER)) == tuples(whole.read(FACT_WEATHER))
+
+
 def test_a_rerun_parses_and_writes_only_what_is_new(spark, tmp_path, monkeypatch):
     landing = TableFolder(spark, write_tables(tmp_path, **STORED, **LANDED))
     warehouse = TableFolder.scratch(spark, seed=landing)

@@ -1,9 +1,9 @@
 import pytest
 
-from gatecast.plans.ingest.parsed import ParsedDocuments
+from gatecast.plans.ingest.parsed import ParsedDocuments, landed_digest
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import WEATHER_DOCS
-from tests.builders import tuples
+from tests.builders import tuples, weather, write_tables
 
 
 @pytest.mark.parametrize("still_landed", ["true", "doc_id % 2 = 0"])
@@ -25,3 +25,20 @@ def test_kept_documents_are_never_sorted_and_only_joined_if_some_have_gone(
     plan = capsys.readouterr().out
     assert "Sort" not in plan and ("Join" in plan) == (still_landed != "true")
     assert tuples(again, "doc_id") == tuples(first.where(still_landed), "doc_id")
+
+
+def test_ids_are_compared_only_once_the_landed_documents_have_changed(spark, tmp_path, plans_run):
+    keeper = TableFolder.scratch(spark)
+
+    def read(*ids):
+        docs = [weather(doc_id, {}) for doc_id in ids]
+        landing = TableFolder(spark, write_tables(tmp_path, weather_docs=docs))
+        parsed = ParsedDocuments(landing, keeper, landed_digest(landing))
+        plans_run.clear()
+        return [doc_id for (doc_id,) in tuples(parsed.read(WEATHER_DOCS), "doc_id")]
+
+    assert read(1, 2) == [1, 2] and plans_run
+    assert read(2, 1) == [1, 2] and not plans_run
+    assert read(2) == [2]
+    assert read(1, 2, 3) == [1, 2, 3]
+    assert read(1, 2) == [1, 2]
