weather_readings: shuffle whole days instead of single readings

Symptom: Settling revised readings shuffled about seven times the bytes of the weather documents.
Evidence: On 0.03 GB of documents, 4,123,448 rows and 203 MB crossed the shuffle, each reading with its own copy of the place and two of its document's version.
Fix: Documents are cut into days, revisions that list the same times are dropped before they leave their task, and days are unpacked into readings only after the last shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 804 -> 693 s, shuffle 2.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 604 -> 243 MB; at 6 GB of input CPU 3026 -> 2605 s, shuffle 12.88 -> 5.70 GB, spill 5.84 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 131 -> 93 s, peak JVM execution memory of a task 1745 -> 587 MB; with hot keys, at 1 GB of input CPU 693 -> 498 s, shuffle 2.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 47 -> 27 s, peak JVM execution memory of a task 604 -> 243 MB.

@@ -16,7 +16,7 @@ from gatecast.functions.json_values import json_integer, json_text
 from gatecast.functions.numbers import finite
 from gatecast.functions.text import parse_decimal
 from gatecast.operators.json_objects import parse_json_objects
-from gatecast.operators.ranking import latest_per_key
+from gatecast.operators.ranking import latest_per_key, top_rows
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import (
     DOUBLE,
@@ -65,6 +65,7 @@ _MEASURES = {
     "precipitation_mm": "precipitation",
     "wind_kmh": "windspeed_10m",
 }
+_READING = ["reading_time", *_MEASURES]
 WEATHER_BODY = struct(
     hourly=struct(time=ArrayType(STRING), **dict.fromkeys(_MEASURES.values(), ArrayType(DOUBLE)))
 )
@@ -194,13 +195,56 @@ def parse_weather(documents: DataFrame) -> DataFrame:
 
 
 def latest_readings(weather: DataFrame) -> DataFrame:
-    """One reading per place and time: the first one in the latest document that has it."""
-    listed = weather.select("*", F.posexplode_outer("readings").alias("position", "reading"))
-    readings = listed.where(F.col("position").isNotNull()).select(
-        "latitude", "longitude", "reading.*", "doc_id", "fetched_at", "position"
+    """One reading per place and time: the first one in the latest document that has it.
+
+    Readings are shuffled as whole days, so that their place and document are not sent with each.
+    Of the days that list the same times at a place only the latest can count, so a task sends just
+    that one, however often the day was fetched. The days that remain are settled time by time.
+    """
+    place, position = ["latitude", "longitude"], F.col("position")
+    same_times = ["day", *place, "reading_time"]
+    days = latest_per_key(_cut_into_days(weather), same_times, [*DOCUMENT_ORDER, -position])
+
+    # Days grow when they are unpacked, so Spark must not merge partitions by their shuffled size.
+    tasks = int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A window does not reuse a partitioning by floating-point columns, but does one by their hash.
+    readings = (
+        days.withColumn("place_day", F.xxhash64(*place, "day"))
+        .repartition(tasks, "place_day")
+        .select("*", F.posexplode(F.arrays_zip(*_READING)).alias("offset", "reading"))
+        .withColumn("position", position + F.col("offset"))
+        .select(*place, "reading.*", "doc_id", "fetched_at", "position", "place_day")
+    )
+    # An aggregate would sort the readings twice in the same task; a window sorts them once.
+    latest_first = [*map(F.desc, DOCUMENT_ORDER), position]
+    winners = top_rows(readings, latest_first, 1, "rank", by=["reading_time", "place_day", *place])
+    return winners.drop("position", "place_day", "rank")
+
+
+def _cut_into_days(weather: DataFrame) -> DataFrame:
+    """One row for each run of a document's readings that lie on one ``day``, with a list per field.
+
+    ``position`` is where the run starts. A document out of order may have several runs for a day.
+    """
+    days, starts = F.col("days"), F.col("starts")
+    changes = F.transform(days, lambda day, n: F.when(~day.eqNullSafe(F.get(days, n - 1)), n))
+    end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(days))
+    position = F.col("position")
+    return (
+        weather.withColumn("days", F.col("readings.reading_time").cast("array<date>"))
+        .withColumn("starts", F.array_compact(changes))
+        .select("*", F.posexplode_outer(starts).alias("run", "position"))
+        .where(position.isNotNull())
+        .withColumn("readings", F.slice("readings", position + 1, end - position))
+        .select(
+            F.get(days, position).alias("day"),
+            "latitude",
+            "longitude",
+            *DOCUMENT_ORDER,
+            position,
+            *(F.col("readings")[name].alias(name) for name in _READING),
+        )
     )
-    key = ["reading_time", "latitude", "longitude"]
-    return latest_per_key(readings, key, [*DOCUMENT_ORDER, -F.col("position")]).drop("position")
 
 
 _PARSERS = {

@@ -1,5 +1,6 @@
 """Reading landed documents. The broken and odd bodies here are made up for the tests."""
 
+import random
 from datetime import datetime, timedelta
 
 from gatecast.plans.ingest import documents, queries
@@ -224,3 +225,26 @@ def test_the_first_reading_in_the_latest_document_wins_whole(spark):
         ("01:00", None, None, 5.0, 1),
         ("02:00", 20.0, 2.0, None, 9),
     ]
+
+
+def test_overlapping_unordered_and_repeated_readings_against_plain_python(spark):
+    rng = random.Random(3)
+    moments = [datetime(2025, 6, 7, 23) + timedelta(minutes=30 * n) for n in range(5)]
+    places = [(0.0, 1.0), (-0.0, 1.0), (None, 1.0), (1.0, None), (None, None)]
+    # Made up for the test: responses that are missing, cut off or empty.
+    docs, expected = [document(-1, None), document(-2, '{"hourly": '), document(-3, {})], {}
+    for fetched_at, doc_id in sorted((rng.choice([EARLIER, NOON]), n) for n in range(150)):
+        place = rng.choice([*places, *((2.0, float(n)) for n in range(20))])
+        times = rng.choices(moments, k=rng.randrange(7))
+        celsius = [rng.choice([None, rng.random()]) for _ in times]
+        lists = {"time": [f"{time:%Y-%m-%dT%H:%M}" for time in times], "temperature_2m": celsius}
+        docs += rng.choice([1, 2]) * [weather(doc_id, {}, place, fetched_at, **lists)]
+        for time, value in reversed(list(zip(times, celsius))):
+            expected[(*place, time)] = (value, None, None, doc_id, fetched_at)
+    rng.shuffle(docs)
+
+    parsed = documents.parse_weather(frame(spark, WEATHER_DOCS, docs))
+    found = tuples(documents.latest_readings(parsed))
+
+    assert len(found) == len(expected) and {row[:3]: row[3:] for row in found} == expected
+    assert readings(spark) == []

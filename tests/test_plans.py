@@ -69,6 +69,14 @@ def test_a_body_is_parsed_once(spark, data_dir, plan_of, query):
     assert plan.count("from_json(StructField(content,") == plan.count("lengthOfJsonArray(") == 1
 
 
+def test_readings_are_shuffled_as_days_and_revised_days_are_dropped_first(spark, data_dir, plan_of):
+    plan = plan_of(ingest.weather_readings(spark, data_dir), "simple")
+
+    single_readings, whole_days = plan.split("posexplode(arrays_zip")
+    assert "Exchange" not in single_readings and single_readings.count("Sort ") == 1
+    assert whole_days.rindex("Exchange hashpartitioning") < whole_days.index("partial_max_by")
+
+
 def test_days_that_no_game_needs_are_dropped_before_revisions_are_settled(
     spark, data_dir, plan_of
 ):
