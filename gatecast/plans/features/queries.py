@@ -50,10 +50,11 @@ def feature_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the documents, refresh the features, and return the games that differ as a result."""
     tables = TableFolder(spark, data_dir)
     warehouse = TableFolder.scratch(spark, seed=tables)
+    compared = ["game_id", *table.WATCHED_COLUMNS]
     # Stored first, so that no task builds the earlier features and compares them at the same time.
     before, _ = in_parallel(
         spark,
-        lambda: materialize(table.game_features(tables).select("game_id", *table.WATCHED_COLUMNS)),
+        lambda: materialize(table.game_features(tables, weather=False).select(*compared)),
         lambda: load_documents(tables, warehouse),
     )
     return table.feature_changes(before, table.rebuild_features(warehouse, warehouse))

@@ -14,10 +14,13 @@ from gatecast.sources.schemas import FEATURES
 WATCHED_COLUMNS = ["game_date", "attendance", *(c for c in FEATURES.columns if "win_pct" in c)]
 
 
-def game_features(warehouse: TableFolder, period: Period = MODEL_SEASON) -> DataFrame:
+def game_features(
+    warehouse: TableFolder, period: Period = MODEL_SEASON, *, weather: bool = True
+) -> DataFrame:
     """Calendar, weather and both teams' form for every game played in the period.
 
     Form counts only earlier games of the same period, so later games never change a row.
+    Spark joins the weather even if none of it is selected; switch it off to leave its columns out.
     """
     games = played_games(warehouse, period)
     derived = {
@@ -25,8 +28,9 @@ def game_features(warehouse: TableFolder, period: Period = MODEL_SEASON) -> Data
         "month": F.month("game_date"),
         "start_time_utc": F.col("start_time"),
     }
-    joined = with_weather(games, warehouse).join(form_by_game(games), "game_id", "left")
-    return joined.withColumns(derived).select(*FEATURES.columns)
+    known = with_weather(games, warehouse) if weather else games
+    joined = known.join(form_by_game(games), "game_id", "left").withColumns(derived)
+    return joined.select(*(name for name in FEATURES.columns if name in joined.columns))
 
 
 def rebuild_features(

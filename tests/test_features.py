@@ -5,13 +5,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatecast.operators.keys import DuplicateKeyError
-from gatecast.plans.features import form, splits, table
+from gatecast.plans.features import form, queries, splits, table
 from gatecast.plans.features.form import Period
 from gatecast.plans.features.ratings import strength_ratings
 from gatecast.plans.features.upcoming import upcoming_features
 from gatecast.sources.folders import TableFolder
 from gatecast.sources.schemas import FEATURES
-from tests.builders import NOON, calendar, entry, frame, schedule, stored, tuples, write_tables
+from tests.builders import (
+    NOON,
+    calendar,
+    entry,
+    feed,
+    frame,
+    schedule,
+    stored,
+    tuples,
+    write_tables,
+)
 
 DAYS = [date(2025, 4, 1) + timedelta(days=n) for n in range(30)]
 
@@ -80,6 +90,29 @@ def test_feature_changes(spark):
     ]
 
 
+def test_only_the_refreshed_features_are_joined_with_the_weather(spark, tmp_path, plans_run):
+    # Game 2 lacks a score and game 3 its teams. Game 9 comes late, in repeated documents.
+    tables = season(
+        spark,
+        tmp_path,
+        [(0, 1, 2, 0, 1), (1, 1, 2, 1, 0), (2, 1, 2, None, 0), (3, None, None, 1, 0)],
+        dim_team=[(1, "Owls"), (2, "Moths")],
+        fact_weather=[(0, 60, 0, 5), (2,), (None, 70, 1, 6)],
+        schedule_docs=2 * [schedule(1, entry(9, "2025-04-01T18:00:00Z"))],
+        feed_docs=2 * [feed(1, 9)],
+    )
+
+    changes = queries.feature_changes_after_load(spark, tables.root)
+
+    assert tuples(changes, "game_id", "change_kind", "attendance", "home_win_pct_5") == [
+        (1, "changed", 100, 0.5),
+        (9, "added", 1000, 0.0),
+    ]
+    before, after = (plan for plan in plans_run if "Window [lag" in plan)
+    assert (before.count("LeftOuter"), after.count("LeftOuter")) == (1, 2)
+    assert "temperature_f" not in before and "temperature_f" in after
+
+
 def dated_games(spark, count, days):
     rng = random.Random(count)
     rows = [(rng.choice(DAYS[:days]), n, 1) for n in rng.sample(range(-999, 999), count)]
